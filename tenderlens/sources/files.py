@@ -1,0 +1,45 @@
+"""Small metadata operations on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    """The Hadoop file system that serves ``path``, and the path as a Hadoop object."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    return hadoop_path.getFileSystem(settings), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, target = _resolve(spark, path)
+    return file_system.exists(target)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in sorted order."""
+    file_system, target = _resolve(spark, pattern)
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Give a file or folder a new path on the same file system."""
+    file_system, origin = _resolve(spark, source)
+    if not file_system.rename(origin, _resolve(spark, destination)[1]):
+        raise OSError(f"Could not move {source} to {destination}")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write one small UTF-8 file."""
+    file_system, target = _resolve(spark, path)
+    stream = file_system.create(target)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

@@ -1,0 +1,47 @@
+"""Listing files as a collector saves them: each file is one indented JSON array of objects."""
+
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from tenderlens import schemas
+from tenderlens.sources.workspace import materialize
+
+_UNREADABLE = "_unreadable"
+
+
+class ListingFiles(NamedTuple):
+    """The listings of all readable files, and the ``file_path`` of each unreadable one."""
+
+    listings: DataFrame
+    unreadable: DataFrame
+
+
+def read_listing_files(spark: SparkSession, path: str) -> ListingFiles:
+    """Read a file or a folder of them. A broken file is reported and gives no listings."""
+    schema = StructType([*schemas.LISTING_FILE, StructField(_UNREADABLE, StringType())])
+    parsed = spark.read.json(path, schema, multiLine=True, columnNameOfCorruptRecord=_UNREADABLE)
+    broken_file = F.when(F.col(_UNREADABLE).isNotNull(), F.col("_metadata.file_path"))
+    # Files without listing ids get ids that rise through each file, which keeps its order.
+    listing_id = F.coalesce("listing_id", F.monotonically_increasing_id())
+    rows = materialize(
+        parsed.select(
+            listing_id.alias("listing_id"), *schemas.LISTING_FIELDS, broken_file.alias("file_path")
+        )
+    )
+    is_broken = F.col("file_path").isNotNull()
+    return ListingFiles(
+        listings=rows.where(~is_broken).drop("file_path"),
+        unreadable=rows.where(is_broken).select("file_path").distinct(),
+    )
+
+
+def write_listing_files(listings: DataFrame, path: str, listings_per_file: int = 10_000) -> None:
+    """Write listings as JSON array files, each for one range of ``listings_per_file`` ids."""
+    file_number = F.floor(F.col("listing_id") / listings_per_file)
+    in_order = F.sort_array(F.collect_list(F.struct(*schemas.LISTING_FILE.names)))
+    text = F.to_json(in_order, {"pretty": "true", "ignoreNullFields": "false"})
+    documents = listings.groupBy(file_number).agg(text.alias("value")).select("value")
+    documents.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)

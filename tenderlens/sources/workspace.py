@@ -1,0 +1,44 @@
+"""The shared folder in which jobs keep intermediate results and, by default, their outputs."""
+
+import logging
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for checkpoints, ready for ``DataFrame.checkpoint``.
+
+    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tenderlens-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
+    """Where a job writes: the caller's choice, or else a new folder under the shared one."""
+    folder = chosen or f"{shared_folder(spark)}/tenderlens/{job}-{uuid.uuid4().hex}"
+    log.info("%s writes to %s", job, folder)
+    return folder.rstrip("/")
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    Use it for a costly result with several readers, and to cut the lineage of a loop.
+    """
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
