@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.functions.dates import month_number, month_start, quarter_start
-from tenderlens.functions.prices import clean_price, payable, payable_total
+from tenderlens.functions.prices import clean_price, payable_total
 from tenderlens.functions.text import is_filled, is_rejected, or_empty, squash
 from tenderlens.operators.bids import bids
 from tenderlens.operators.cleaning import identified

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize
+from tenderlens.sources.workspace import materialize_step
 
 # A bid with more joint winners than this is never expanded into pairs of loser and winner.
 MASS_TIE_ABOVE = 16
@@ -69,7 +69,7 @@ def dominance(
     A vendor passes its score to those who came first in the bids where it did not, once for each
     such bid. One that never lost spreads its score over everyone.
     """
-    entered = materialize(entries(records).select("bid_id", "vendor_name", "is_first"))
+    entered = materialize_step(entries(records).select("bid_id", "vendor_name", "is_first"))
     defeats = _defeats(entered, mass_tie_above)
     vendors = entered.select(F.col("vendor_name").alias("winner")).distinct()
     vendor_count = max(vendors.count(), 1)
@@ -82,7 +82,7 @@ def dominance(
     for _ in range(iterations):
         total = Observation()
         flows = defeats.pass_on(received, score(passed_on))
-        received = materialize(flows.observe(total, F.sum("received").alias("passed_on")))
+        received = materialize_step(flows.observe(total, F.sum("received").alias("passed_on")))
         passed_on = total.get["passed_on"] or 0.0
 
     return (
@@ -108,11 +108,11 @@ def _defeats(entered: DataFrame, mass_tie_above: int) -> _Defeats:
     has_ties = not fields.where(is_mass_tie).isEmpty()
 
     def of_ties(links: DataFrame) -> DataFrame:
-        return materialize(links.where(is_mass_tie)) if has_ties else links.limit(0)
+        return materialize_step(links.where(is_mass_tie)) if has_ties else links.limit(0)
 
     direct = lookup(losses.where(~is_mass_tie), wins, ["bid_id"])
     return _Defeats(
-        direct=materialize(direct.groupBy("loser", "winner").agg(F.sum("share").alias("share"))),
+        direct=materialize_step(direct.groupBy("loser", "winner").agg(F.sum("share").alias("share"))),
         into_ties=of_ties(losses).drop("winners"),
         out_of_ties=of_ties(lookup(wins, fields, ["bid_id"])).drop("winners"),
         has_ties=has_ties,

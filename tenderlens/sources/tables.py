@@ -29,3 +29,8 @@ def write_table(
         path, mode="overwrite", partitionBy=partition_by
     )
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
+
+
+def read_output(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table that ``write_table`` wrote."""
+    return spark.read.parquet(f"{folder}/{name}.parquet")

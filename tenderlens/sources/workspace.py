@@ -38,7 +38,20 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
-    Use it for a costly result with several readers, and to cut the lineage of a loop.
+    Use it for a costly result that has several readers.
     """
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the state of a loop: as a table, whose true size Spark can see.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so after a few
+    iterations they are numbers so long that planning takes minutes.
+    """
+    spark = rows.sparkSession
+    shared_folder(spark)
+    path = f"{spark.sparkContext.getCheckpointDir()}/step-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -80,4 +80,6 @@ class InsightRefresh(StreamJob):
         self.summary.replace(insights.summary_of(self.tally.read()), batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
+        if self.summary.commits():
+            return self.summary.read()
+        return insights.summary_of(self.tally.read())
