@@ -13,12 +13,13 @@ from html import unescape
 
 _ATTRIBUTES = r"""(?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+"""
 _MARKUP = re.compile(
-    rf"""<(?: (script|style)(?=[\s/>]){_ATTRIBUTES}> .*? (?:</\1\s*>|\Z)
-            | (/?[a-z][^\s/<>]*+) ({_ATTRIBUTES}) >
+    rf"""<(?: ((?i:script|style))(?=[\s/>]){_ATTRIBUTES}> .*? (?:</(?i:\1)\s*>|\Z)
+            | (/?[a-zA-Z][^\s/<>]*+) ({_ATTRIBUTES}) >
+              (?:([^<]*+)</\2>)?  # most elements hold only text, and are taken in one step
             | !-- .*? (?:-->|\Z)
             | [!?][^<>]*+>
           )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
 
@@ -39,11 +40,13 @@ def _decode(text: str) -> str:
 class Element:
     """An element, as the ranges of its page's elements and text nodes that lie inside it."""
 
-    __slots__ = ("tag", "markup", "parent", "start", "end", "text_start", "text_end")
+    __slots__ = ("tag", "markup", "start", "end", "text_start", "text_end")
 
-    def __init__(self, tag: str, markup: str, parent: "Element | None", start: int, text: int):
-        self.tag, self.markup, self.parent = tag, markup, parent
-        self.start, self.text_start = start, text
+    def __init__(self, tag: str, markup: str, start: int, text_start: int):
+        self.tag = tag
+        self.markup = markup
+        self.start = start
+        self.text_start = text_start
         self.end = self.text_end = None
 
     def attribute(self, name: str) -> str | None:
@@ -53,60 +56,65 @@ class Element:
                 return _decode("".join(value))
         return None
 
-    def fits(self, step: str) -> bool:
-        """Whether the element fits one step of a selector, either 'tag' or '.class'."""
-        if not step.startswith("."):
-            return self.tag == step
-        return step[1:] in self.markup and step[1:] in (self.attribute("class") or "").split()
-
 
 class Page:
     """A page's elements and text nodes in document order, without comments, scripts or styles."""
 
     def __init__(self, html: str):
         pieces = _MARKUP.split(html)
-        self.root = current = Element("", "", None, 0, 0)
+        self.root = Element("", "", 0, 0)
         self.elements = elements = []
         self.texts = texts = [_decode(pieces[0])]
-        for tag, markup, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
+        unclosed = [self.root]
+        for tag, markup, content, text in zip(*(pieces[first::5] for first in range(2, 6))):
             if tag and tag[0] != "/":
-                element = Element(tag.lower(), markup, current, len(elements) + 1, len(texts))
+                element = Element(tag.lower(), markup, len(elements) + 1, len(texts))
                 elements.append(element)
-                if element.tag in _VOID_TAGS or markup.endswith("/"):
-                    element.end, element.text_end = len(elements), len(texts)
+                if content:
+                    texts.append(_decode(content) if "&" in content else content)
+                if content is not None or element.tag in _VOID_TAGS or markup.endswith("/"):
+                    element.end, element.text_end = element.start, len(texts)
                 else:
-                    current = element
-            elif tag and tag[1:].lower() == current.tag:
-                current.end, current.text_end = len(elements), len(texts)
-                current = current.parent
+                    unclosed.append(element)
+            elif tag and tag[1:].lower() == unclosed[-1].tag:
+                element = unclosed.pop()
+                element.end, element.text_end = len(elements), len(texts)
             if text:
                 texts.append(_decode(text) if "&" in text else text)
 
-    def inside(self, element: Element, *tags: str) -> list[Element]:
-        """The elements with one of the tags at any depth inside ``element``."""
-        return [inner for inner in self.elements[element.start : element.end] if inner.tag in tags]
+    def tagged(self, scope: Element, *tags: str) -> list[Element]:
+        """The elements with one of the tags at any depth inside ``scope``."""
+        return [inner for inner in self.elements[scope.start : scope.end] if inner.tag in tags]
+
+    def of_class(self, scope: Element, name: str) -> list[Element]:
+        """The elements with the class at any depth inside ``scope``."""
+        return [
+            inner
+            for inner in self.elements[scope.start : scope.end]
+            if name in inner.markup and name in (inner.attribute("class") or "").split()
+        ]
 
     def select(self, scope: Element, selector: str) -> list[Element]:
         """The elements inside ``scope`` that a descendant selector like '.bid_no a' finds."""
         found = [scope]
         for step in selector.split():
-            inner = (each for outer in found for each in self.elements[outer.start : outer.end])
-            found = [each for each in dict.fromkeys(inner) if each.fits(step)]
+            find, name = (self.of_class, step[1:]) if step[0] == "." else (self.tagged, step)
+            found = list({inner: None for outer in found for inner in find(outer, name)})
         return found
 
-    def text(self, element: Element, separator: str = "") -> str:
-        """All text inside the element."""
-        return separator.join(self.texts[element.text_start : element.text_end])
+    def text_nodes(self, element: Element) -> list[str]:
+        """The text nodes inside the element."""
+        return self.texts[element.text_start : element.text_end]
 
     def tables(self) -> list[list[list[str]]]:
         """Squashed cell texts by table, row and cell; a table includes those nested in it."""
-        return [
-            [
-                [" ".join(self.text(cell).split()) for cell in self.inside(row, "td", "th")]
-                for row in self.inside(table, "tr")
-            ]
-            for table in self.inside(self.root, "table")
-        ]
+
+        def cells(row: Element) -> list[str]:
+            texts = map("".join, map(self.text_nodes, self.tagged(row, "td", "th")))
+            return [" ".join(text.split()) for text in texts]
+
+        tables = self.tagged(self.root, "table")
+        return [[cells(row) for row in self.tagged(table, "tr")] for table in tables]
 
     def block(self, heading: str, required: tuple[str, ...]) -> list[str]:
         """The text nodes of the smallest element around ``heading`` with all ``required`` texts.
@@ -123,8 +131,8 @@ class Page:
             for element in reversed(around):
                 if element.tag in ("body", "html"):
                     break
-                if all(text in self.text(element) for text in required):
-                    return self.texts[element.text_start : element.text_end]
+                if all(text in "".join(self.text_nodes(element)) for text in required):
+                    return self.text_nodes(element)
         return []
 
     def cards(self, card: str, selectors: tuple[str, ...], attributes: tuple[str, ...]) -> list:
@@ -134,9 +142,9 @@ class Page:
         """
 
         def describe(element: Element) -> tuple:
-            links = self.inside(element, "a")
+            links = self.tagged(element, "a")
             values = [[link.attribute(name) for link in links] for name in attributes]
-            return self.texts[element.text_start : element.text_end], *values
+            return self.text_nodes(element), *values
 
         return [
             tuple([describe(match) for match in self.select(scope, path)] for path in selectors)

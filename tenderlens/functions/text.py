@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 # ``trim`` and ``\s`` know only ASCII, while portal texts are full of no-break spaces.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(ord("\N{IDEOGRAPHIC SPACE}") + 1))))
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_SPACES = f"{_SPACE}+"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 # What a missing value looks like once some tool has printed it as text.
@@ -19,8 +20,7 @@ REJECTED_STATUSES = ("disqualified", "non-compliant")
 
 def is_filled(text: Column | str) -> Column:
     """True where the text is neither null nor empty; never null."""
-    column = F.col(text) if isinstance(text, str) else text
-    return column.isNotNull() & (column != "")
+    return _column(text).isNotNull() & (_column(text) != "")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -35,12 +35,14 @@ def strip(text: Column | str) -> Column:
 
 def squash(text: Column | str) -> Column:
     """The stripped text with each run of white space reduced to one space."""
-    return F.trim(F.regexp_replace(text, f"{_SPACE}+", " "))
+    # Nearly all texts are plain already, and checking that costs a third of replacing.
+    is_plain = F.rlike(text, F.lit(r"^[ -~]*\z")) & ~F.contains(text, F.lit("  "))
+    return F.trim(F.when(is_plain, _column(text)).otherwise(F.regexp_replace(text, _SPACES, " ")))
 
 
 def without_white_space(text: Column | str) -> Column:
     """The text with all its white space deleted."""
-    return F.regexp_replace(text, f"{_SPACE}+", "")
+    return F.regexp_replace(text, _SPACES, "")
 
 
 def without(text: Column | str, *tokens: str) -> Column:
@@ -72,7 +74,8 @@ def title_case(text: Column | str) -> Column:
 def clean_status(raw_status: Column | str) -> Column:
     """A status, stripped and in title case; null for 'nan' and 'None', while '' stays."""
     status = strip(raw_status)
-    return F.when(~status.rlike(rf"^{_NULL_WORD}\z"), title_case(status))
+    titled = F.when(status.rlike(r"^[A-Z][a-z]*\z"), status).otherwise(title_case(status))
+    return F.when(~status.rlike(rf"^{_NULL_WORD}\z"), titled)
 
 
 def is_rejected(status: Column | str) -> Column:
@@ -95,3 +98,7 @@ def bracket_labels(name: Column | str) -> Column:
     """The distinct labels in a clean name: 'ACME(SME)( LCL )' has 'SME' and 'LCL'."""
     labels = F.regexp_extract_all(name, F.lit(r"\(([^()]*+)\)"))
     return F.array_distinct(F.array_remove(F.transform(labels, strip), ""))
+
+
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text

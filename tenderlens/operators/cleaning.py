@@ -4,15 +4,16 @@ Every rule applies only where its columns exist, so narrower datasets take the s
 """
 
 from collections.abc import Collection
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
 
 from tenderlens.functions.dates import portal_time
 from tenderlens.functions.prices import clean_price
 from tenderlens.functions.text import clean_name, clean_status, is_filled
-from tenderlens.operators.flags import with_flags
+from tenderlens.operators.flags import with_flags, with_row_flags
+from tenderlens.scale.groups import Groups
 from tenderlens.schemas import PRICE_FIELDS
 
 NAME_FIELDS = ("vendor_name", "winner_name")
@@ -33,19 +34,21 @@ def unidentified(rows: DataFrame) -> DataFrame:
 
 
 def normalise(records: DataFrame, only: Collection[str] | None = None) -> DataFrame:
-    """Clean names, statuses, prices and dates and fill in defaults, in all columns or ``only`` some.
+    """Clean names, statuses, prices and dates and fill in defaults; ``only`` limits the columns.
 
     This is a plain projection: the columns that a later step does not read cost nothing.
     """
-    fields = [field for field in records.schema if only is None or field.name in only]
-    values = {field.name: _normalised(field) for field in fields}
+    values = {
+        name: _clean_value(name, data_type == "string")
+        for name, data_type in records.dtypes
+        if only is None or name in only
+    }
     return records.withColumns({name: value for name, value in values.items() if value is not None})
 
 
-def _normalised(field: StructField) -> Column | None:
-    """A column's clean value, if it has a rule. Prices and dates that are not text stay the same."""
-    name = field.name
-    is_text = isinstance(field.dataType, StringType)
+@cache
+def _clean_value(name: str, is_text: bool) -> Column | None:
+    """A column's clean value, if it has a rule. Prices and dates that are not text are kept."""
     if name in NAME_FIELDS:
         return clean_name(name)
     if name in PRICE_FIELDS:
@@ -57,12 +60,22 @@ def _normalised(field: StructField) -> Column | None:
     return clean_status(name) if name == "status_flag" else None
 
 
+def normalised_bids(records: DataFrame) -> Groups:
+    """The normalised records of all bids, ready to be flagged."""
+    return Groups.of(identified(records), "bid_id").transform(normalise)
+
+
 def clean(records: DataFrame) -> DataFrame:
     """The dataset: the normalised records of all bids, with duplicate and anomaly flags."""
-    offers = normalise(identified(records) if "bid_id" in records.columns else records)
-    if "vendor_name" in offers.columns:
-        offers = offers.withColumn("normalized_vendor_name", F.col("vendor_name"))
-    return with_flags(offers)
+    if "bid_id" not in records.columns:
+        return with_row_flags(_with_name_copy(normalise(records)))
+    return with_flags(normalised_bids(records).transform(_with_name_copy))
+
+
+def _with_name_copy(offers: DataFrame) -> DataFrame:
+    if "vendor_name" not in offers.columns:
+        return offers
+    return offers.withColumn("normalized_vendor_name", F.col("vendor_name"))
 
 
 def name_dictionary(records: DataFrame) -> DataFrame:

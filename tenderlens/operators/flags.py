@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.columns import column_or_null
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import Groups
 from tenderlens.schemas import FIRST_RANK, PRICE_FIELDS
 
 # The reasons as they are published; the first is filled in with the name of a price column.
@@ -23,16 +23,11 @@ def is_dearer(price: Column, other: Column) -> Column:
     return price > other + PRICE_TOLERANCE
 
 
-def bid_facts(offers: DataFrame) -> list[Column]:
-    """The aggregates that the anomaly rules need to know of a record's whole bid."""
-    return [
-        F.min(column_or_null(offers, "vendor_price", "double")).alias("lowest_price"),
-        F.bool_or(column_or_null(offers, "vendor_rank") == FIRST_RANK).alias("has_first_rank"),
-    ]
-
-
 def anomaly_rules(prices: Mapping[str, Column], winner_price: Column) -> dict[str, Column]:
-    """Each reason with its condition, in published order, for rows that carry ``bid_facts``."""
+    """Each reason with its condition, in published order.
+
+    The rows must carry their bid's ``lowest_price`` and ``has_first_rank``.
+    """
     return {
         **{NOT_POSITIVE.format(name): prices[name] <= 0 for name in PRICE_FIELDS},
         WINNER_NOT_CHEAPEST: is_dearer(winner_price, F.col("lowest_price")),
@@ -40,41 +35,52 @@ def anomaly_rules(prices: Mapping[str, Column], winner_price: Column) -> dict[st
     }
 
 
-def with_flags(offers: DataFrame) -> DataFrame:
-    """Add ``duplicate_vendor_flag``, ``anomaly_flag`` and ``anomaly_reason``.
+def with_flags(bids: Groups) -> DataFrame:
+    """Add ``duplicate_vendor_flag``, ``anomaly_flag`` and ``anomaly_reason`` to records by bid.
 
-    A vendor is a duplicate if its name, or the lack of one, occurs twice in a bid. The facts
-    about vendors and bids are gathered on narrow rows, so the wide records are shuffled once.
+    A vendor is a duplicate if its name, or the lack of one, occurs twice in a bid.
     """
-    vendor = ["bid_id", "vendor_name"]
-    if not set(vendor) <= set(offers.columns):
-        return with_anomalies(offers.withColumn("duplicate_vendor_flag", F.lit(False)))
-    vendors = offers.groupBy(*vendor).agg((F.count("*") > 1).alias("duplicate_vendor_flag"))
-    facts = lookup(vendors, offers.groupBy("bid_id").agg(*bid_facts(offers)), ["bid_id"])
-    return _with_reasons(lookup(offers.drop("duplicate_vendor_flag"), facts, vendor, "left"))
+    if "vendor_name" not in bids.rows.columns:
+        return with_anomalies(bids.transform(_without_duplicates))
+    counted = bids.with_aggregates(_bid_facts(bids.rows), "vendor_name", {"_copies": F.count("*")})
+    flagged = counted.withColumn("duplicate_vendor_flag", F.col("_copies") > 1)
+    return _with_reasons(flagged.drop("_copies"))
+
+
+def with_row_flags(offers: DataFrame) -> DataFrame:
+    """Like ``with_flags`` for records without a bid column, to which few rules apply."""
+    unknown = {"lowest_price": F.lit(None), "has_first_rank": F.lit(None).cast("boolean")}
+    return _with_reasons(_without_duplicates(offers).withColumns(unknown))
 
 
-def with_anomalies(offers: DataFrame) -> DataFrame:
+def with_anomalies(bids: Groups) -> DataFrame:
     """Add ``anomaly_flag`` and ``anomaly_reason``, which lists the reasons joined by '; '."""
-    return _with_reasons(_with_bid_facts(offers))
+    return _with_reasons(bids.with_aggregates(_bid_facts(bids.rows)))
 
 
-def alerts(offers: DataFrame) -> DataFrame:
-    """One row per bid and reason, with the number of records it flags and the first of them."""
-    reasons = F.explode(F.array(*_reasons(offers))).alias("reason")
+def alerts(bids: Groups) -> DataFrame:
+    """One row per bid and reason, with the number of records it flags and the first of them.
+
+    Every bid also has a row with a null reason, unless all rules fire for all its records.
+    """
+    reasons = F.explode(F.array(*_reasons(bids.rows))).alias("reason")
     return (
-        _with_bid_facts(offers)
+        bids.with_aggregates(_bid_facts(bids.rows))
         .select("bid_id", "record_id", reasons)
-        .where(F.col("reason").isNotNull())
         .groupBy("bid_id", "reason")
         .agg(F.count("*").alias("flagged_records"), F.min("record_id").alias("first_record_id"))
     )
 
 
-def _with_bid_facts(offers: DataFrame) -> DataFrame:
-    if "bid_id" not in offers.columns:
-        return offers.withColumns({"lowest_price": F.lit(None), "has_first_rank": F.lit(True)})
-    return lookup(offers, offers.groupBy("bid_id").agg(*bid_facts(offers)), ["bid_id"], "left")
+def _bid_facts(offers: DataFrame) -> dict[str, Column]:
+    return {
+        "lowest_price": F.min(column_or_null(offers, "vendor_price", "double")),
+        "has_first_rank": F.bool_or(column_or_null(offers, "vendor_rank") == FIRST_RANK),
+    }
+
+
+def _without_duplicates(offers: DataFrame) -> DataFrame:
+    return offers.withColumn("duplicate_vendor_flag", F.lit(False))
 
 
 def _reasons(offers: DataFrame) -> list[Column]:

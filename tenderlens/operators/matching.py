@@ -13,7 +13,7 @@ from tenderlens.functions.prices import clean_price, extract_price
 from tenderlens.functions.text import is_filled, squash
 from tenderlens.operators.cleaning import identified
 from tenderlens.scale.containment import containment_join
-from tenderlens.scale.groups import first_per_key, lookup
+from tenderlens.scale.groups import Groups, first_per_key, lookup
 from tenderlens.schemas import (
     BUYER_FIELDS,
     EVALUATION_FIELDS,
@@ -29,25 +29,38 @@ _NAME_KEY = ["bid_id", "name"]
 
 @dataclass(frozen=True)
 class Matching:
-    """The tidied rows of both tables, and for each technical name the financial row it takes."""
+    """The outcome of ``match``.
 
-    technical: DataFrame
-    financial: DataFrame
-    matches: DataFrame
+    ``rows`` holds the named rows of both tables, each with counts of its bid and with the
+    ``quote`` of its name, if there is one. ``fallbacks`` holds the ``similar_quote`` of the
+    technical names that have none.
+    """
+
+    rows: DataFrame
+    fallbacks: DataFrame
 
     @property
     def evaluations(self) -> DataFrame:
         """One row per named technical row or, in a bid without any, per named financial row."""
-        named = is_filled("name")
-        sizes = self.technical.groupBy("bid_id").agg(F.count("*").cast("int").alias("num_bidders"))
-        matched = lookup(self.technical.where(named), self.matches, _NAME_KEY, "left")
-        matched = lookup(matched, sizes, ["bid_id"]).fillna({"match_kind": "none"})
-
-        alone = lookup(self.financial, self._evaluated_bids, ["bid_id"], "left_anti")
-        counts = alone.groupBy("bid_id").agg(F.count("*").cast("int").alias("num_bidders"))
-        alone = lookup(alone, counts, ["bid_id"]).withColumn("match_kind", F.lit("financial_only"))
-        both = matched.unionByName(alone, allowMissingColumns=True)
-        return both.select(*ROW_KEY, *EVALUATION_FIELDS, "match_kind")
+        is_technical, quote = F.col("is_technical"), F.coalesce("quote", "similar_quote")
+        kind = (
+            F.when(F.col("quote").isNotNull(), "exact")
+            .when(F.col("similar_quote").isNotNull(), "partial")
+            .otherwise("none")
+        )
+        either = {
+            "vendor_rank": (quote["vendor_rank"], F.col("vendor_rank")),
+            "vendor_price": (quote["vendor_price"], F.col("vendor_price")),
+            "num_bidders": (F.col("technical_rows").cast("int"), F.col("quotes").cast("int")),
+            "match_kind": (kind, "financial_only"),
+        }
+        values = {
+            name: F.when(is_technical, matched).otherwise(own)
+            for name, (matched, own) in either.items()
+        }
+        evaluated = self.rows.where(is_technical | ~F.col("is_evaluated"))
+        matched = lookup(evaluated, self.fallbacks, _NAME_KEY, "left").withColumns(values)
+        return matched.select(*ROW_KEY, *EVALUATION_FIELDS, "match_kind")
 
     @property
     def audit(self) -> DataFrame:
@@ -55,69 +68,71 @@ class Matching:
 
         A row is ``overwritten`` by a later one of its name, ``unused`` or ``shared``.
         """
-        served = (
-            self.technical.groupBy(*_NAME_KEY)
-            .count()
-            .join(self.matches, _NAME_KEY)
-            .groupBy("bid_id", F.col("quote_idx").alias("row_idx"))
-            .agg(F.sum("count").alias("rows_served"))
-        )
-        latest = self.financial.groupBy(*_NAME_KEY).agg(F.max("row_idx").alias("latest_idx"))
-        quotes = lookup(self.financial, self._evaluated_bids, ["bid_id"], "left_semi")
-        finding = (
-            F.when(F.col("row_idx") < F.col("latest_idx"), "overwritten")
-            .when(F.col("rows_served") == 0, "unused")
-            .otherwise("shared")
+        borrowed = self.fallbacks.groupBy("bid_id", "similar_quote.row_idx").agg(
+            F.sum("borrowers").alias("borrowers")
         )
+        is_overwritten = F.col("row_idx") < F.col("quote.row_idx")
+        served = F.when(is_overwritten, 0).otherwise(F.col("namesakes") + F.zeroifnull("borrowers"))
+        finding = F.when(is_overwritten, "overwritten").when(served == 0, "unused")
         return (
-            lookup(quotes, latest, _NAME_KEY)
-            .join(served, ROW_KEY, "left")
-            .fillna({"rows_served": 0})
-            .where(F.col("rows_served") != 1)
+            self.rows.where(~F.col("is_technical") & F.col("is_evaluated"))
+            .join(borrowed, ROW_KEY, "left")
+            .where(served != 1)
             .select(
                 *ROW_KEY,
                 "vendor_name",
-                finding.alias("finding"),
-                "rows_served",
+                finding.otherwise("shared").alias("finding"),
+                served.alias("rows_served"),
                 F.col("vendor_rank").eqNullSafe(FIRST_RANK).alias("is_l1"),
             )
         )
 
-    @property
-    def _evaluated_bids(self) -> DataFrame:
-        return self.technical.where(is_filled("name")).select("bid_id").distinct()
-
 
 def match(technical_rows: DataFrame, financial_rows: DataFrame) -> Matching:
-    """Find each technical name's quote: the one of equal name, or else the first similar one."""
-    technical = materialize(_tidy(technical_rows, "status_flag", "remarks"))
-    financial = materialize(
-        _tidy(financial_rows, "vendor_rank")
-        .where(is_filled("name"))
-        .withColumn("vendor_price", extract_price("price_text"))
-        .drop("price_text")
+    """Find each technical name's quote: the one of equal name, or else the first similar one.
+
+    Both tables are grouped together by bid and name, which settles the equal names without a
+    join. Only the names left over are searched for.
+    """
+    is_technical, is_named = F.col("is_technical"), is_filled("name")
+    quote_idx = F.when(~is_technical, F.col("row_idx"))
+    of_bid = {
+        "technical_rows": F.count_if(is_technical),
+        "is_evaluated": F.bool_or(is_technical & is_named),
+        "quotes": F.count_if(~is_technical & is_named),
+    }
+    of_name = {
+        "quote": F.max_by(F.struct("row_idx", "vendor_rank", "vendor_price"), quote_idx),
+        "position": F.min(quote_idx),
+        "namesakes": F.count_if(is_technical),
+    }
+    both = technical_rows.withColumn("is_technical", F.lit(True)).unionByName(
+        financial_rows.withColumn("is_technical", F.lit(False)), allowMissingColumns=True
     )
-    values = F.struct(F.col("row_idx").alias("quote_idx"), "vendor_rank", "vendor_price")
-    quotes = financial.groupBy(*_NAME_KEY).agg(
-        F.min("row_idx").alias("position"), F.max_by(values, "row_idx").alias("quote")
+    bids = Groups.of(both, "bid_id").transform(_tidy)
+    rows = materialize(bids.with_aggregates(of_bid, "name", of_name).where(is_named))
+
+    unmatched = rows.where(F.col("quote").isNull()).select(*_NAME_KEY, "namesakes").distinct()
+    quoted = rows.where(quote_idx == F.col("position")).select(
+        "bid_id", F.col("name").alias("quoted_name"), "position", "quote"
     )
-    names = technical.where(is_filled("name")).select(*_NAME_KEY).distinct()
-    exact = quotes.join(names, _NAME_KEY, "left_semi").withColumn("match_kind", F.lit("exact"))
-    unmatched = materialize(names.join(quotes, _NAME_KEY, "left_anti"))
-    offered = quotes.withColumnRenamed("name", "quoted_name")
-    partial = (
-        containment_join(unmatched, offered, "bid_id", "name", "quoted_name")
-        .groupBy(*_NAME_KEY)
-        .agg(F.min_by("quote", "position").alias("quote"), F.lit("partial").alias("match_kind"))
+    fallbacks = (
+        containment_join(unmatched, quoted, "bid_id", "name", "quoted_name")
+        .groupBy(*_NAME_KEY, F.col("namesakes").alias("borrowers"))
+        .agg(F.min_by("quote", "position").alias("similar_quote"))
     )
-    matches = exact.drop("position").unionByName(partial)
-    return Matching(technical, financial, matches.select(*_NAME_KEY, "quote.*", "match_kind"))
+    return Matching(rows, fallbacks)
 
 
-def _tidy(rows: DataFrame, *texts: str) -> DataFrame:
-    """The rows without copies, with squashed texts and the ``name`` by which they are matched."""
-    squashed = {text: squash(text) for text in ("vendor_name", *texts)}
-    tidied = rows.dropDuplicates(ROW_KEY).withColumns(squashed)
+def _tidy(rows: DataFrame) -> DataFrame:
+    """The rows without copies, with squashed texts, a price and the ``name`` to match on."""
+    texts = ("vendor_name", "vendor_rank", "status_flag", "remarks")
+    tidied = rows.distinct().select(
+        *ROW_KEY,
+        "is_technical",
+        *[squash(text).alias(text) for text in texts],
+        extract_price("price_text").alias("vendor_price"),
+    )
     return tidied.withColumn("name", F.lower("vendor_name"))
 
 
@@ -133,11 +148,12 @@ def assemble(listings: DataFrame, buyers: DataFrame, evaluations: DataFrame) ->
         F.col("vendor_name").alias("winner_name"),
         F.col("vendor_price").alias("winner_price"),
     )
+    winners = first_per_key(ranked_first, ["bid_id"], ["row_idx"]).drop("row_idx")
     bids = (
         first_per_key(listed, ["bid_id"], ["listing_id"])
         .join(buyers.dropDuplicates(["bid_id"]), "bid_id", "left")
         .fillna("", subset=BUYER_FIELDS)
-        .join(first_per_key(ranked_first, ["bid_id"], ["row_idx"]).drop("row_idx"), "bid_id", "left")
+        .join(winners, "bid_id", "left")
     )
     return lookup(evaluations, bids, ["bid_id"]).select(*RECORD_FIELDS, "row_idx")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tenderlens.operators import cleaning, flags, insights, quality
 from tenderlens.run import DATASET_CSV, DATASET_JSON, QUALITY, SUMMARY
+from tenderlens.scale.parallel import side_by_side
 from tenderlens.schemas import DATASET_FIELDS
 from tenderlens.sources import exports
 from tenderlens.sources.summary import summary_document, write_document
@@ -19,10 +20,14 @@ def clean_offers(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """Store the clean, flagged dataset and its quality counts; quarantine records without a bid."""
     folder = output_folder(spark, "clean_offers", output_dir)
     records = read_records(spark, data_dir)
-    write_table(cleaning.unidentified(records), folder, "quarantine")
     dataset = cleaning.clean(records).select("record_id", *DATASET_FIELDS)
     counts = Observation()
-    stored = write_table(dataset.observe(counts, *quality.quality_counts(dataset)), folder, "dataset")
+    counted = dataset.observe(counts, *quality.quality_counts(dataset))
+    stored, _ = side_by_side(
+        spark,
+        lambda: write_table(counted, folder, "dataset"),
+        lambda: write_table(cleaning.unidentified(records), folder, "quarantine"),
+    )
     write_document(spark, counts.get, f"{folder}/{QUALITY}")
     log.info("Cleaned the vendor records: %s", counts.get)
     return stored
@@ -48,8 +53,8 @@ def duplicate_vendors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that break an anomaly rule, with the reasons."""
-    offers = cleaning.normalise(cleaning.identified(read_records(spark, data_dir)))
-    flagged = flags.with_anomalies(offers).where("anomaly_flag")
+    bids = cleaning.normalised_bids(read_records(spark, data_dir))
+    flagged = flags.with_anomalies(bids).where("anomaly_flag")
     return flagged.select("record_id", "bid_id", "anomaly_reason")
 
 

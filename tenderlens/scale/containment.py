@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import has_hot_key, lookup
 
 # A group whose smaller side has no more texts than this is cheaper to compare than to index.
 DIRECT_LIMIT = 256
 
 
+def either_contains(first: Column, second: Column) -> Column:
+    """Whether either text contains the other."""
+    return first.contains(second) | second.contains(first)
+
+
 def containment_join(
     left: DataFrame,
     right: DataFrame,
@@ -24,26 +29,30 @@ def containment_join(
     and pieces are joined to whole texts by equality, so only true matches ever meet. A pair is
     returned once for each place at which it matches.
     """
-    sides = left.select(group, F.lit(True).alias("is_left"), F.length(left_text).alias("length"))
-    sides = sides.union(right.select(group, F.lit(False), F.length(right_text)))
-    is_left = F.col("is_left")
-    crowded = (
-        sides.groupBy(group, "length")
-        .agg(F.count_if(is_left).alias("lefts"), F.count_if(~is_left).alias("rights"))
+    is_match = either_contains(F.col(left_text), F.col(right_text))
+    if not has_hot_key(left, [group], direct_limit):
+        return lookup(left, right, [group]).where(is_match)
+    crowded = _profiles(left.select(group, left_text), right.select(group, right_text))
+    crowded = crowded.where(F.col("smaller_side") > direct_limit)
+    keyed_left = _with_pieces(left, left_text, group, crowded, "right_lengths", whole_is=True)
+    keyed_right = _with_pieces(right, right_text, group, crowded, "left_lengths", whole_is=False)
+    pairs = lookup(keyed_left, keyed_right.hint("merge"), [group, "_piece"])
+    return pairs.where(is_match).drop("_piece")
+
+
+def _profiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """From rows of group and text: each group's ``smaller_side`` and its texts' lengths."""
+    group, text = left.columns
+    sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
+    return (
+        sides.groupBy(group, F.length(text).alias("length"))
+        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
         .groupBy(group)
         .agg(
             F.least(F.sum("lefts"), F.sum("rights")).alias("smaller_side"),
             F.collect_list(F.when(F.col("lefts") > 0, F.col("length"))).alias("left_lengths"),
             F.collect_list(F.when(F.col("rights") > 0, F.col("length"))).alias("right_lengths"),
         )
-        .where(F.col("smaller_side") > direct_limit)
-    )
-    keyed_left = _with_pieces(left, left_text, group, crowded, "right_lengths", whole_is=True)
-    keyed_right = _with_pieces(right, right_text, group, crowded, "left_lengths", whole_is=False)
-    return (
-        lookup(keyed_left, keyed_right.hint("merge"), [group, "_piece"])
-        .where(F.contains(left_text, right_text) | F.contains(right_text, left_text))
-        .drop("_piece")
     )
 
 
@@ -52,8 +61,8 @@ def _with_pieces(
 ) -> DataFrame:
     """Repeat each row of a crowded group for the hash of every piece; other rows get a null.
 
-    The two sides tag a whole text and a proper piece the opposite way round, so that a piece can
-    meet only a whole text of the other side.
+    One side tags its whole texts as the other tags its pieces, so that a piece can meet only a
+    whole text of the other side.
     """
     size = F.length(text)
     other_lengths = F.filter(lengths, lambda length: length < size if whole_is else length <= size)

@@ -1,18 +1,77 @@
-"""Per-key work without a window over the key, which would put a hot key into a single task.
+"""Per-key work that never puts a hot key into a single task.
 
-The pattern is always the same: aggregate, which Spark combines before the shuffle, and join the
-result back with ``lookup``, which Spark can split.
+Aggregates are safe, as Spark combines them before the shuffle. Their results get back to the rows
+through ``lookup``, which Spark can split, or through a window once no key is known to be hot.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A key with more rows than this is hot. The session setting overrides the default.
+HOT_KEY_SETTING = "spark.tenderlens.hotKeyRows"
+HOT_KEY_ROWS = 10_000
+
 ROWS_PER_TILE = 512
 MAX_TILES = 1024
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
+    """Whether some key has more than ``limit`` rows. Runs a job that reads only the keys."""
+    if limit is None:
+        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    return not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit).isEmpty()
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Rows that are about to be given aggregates of their ``key``."""
+
+    rows: DataFrame
+    key: str
+    is_skewed: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> Self:
+        """Measure the groups and, if all are small, bring each one's rows together."""
+        is_skewed = has_hot_key(rows, [key])
+        return cls(rows if is_skewed else rows.repartition(key), key, is_skewed)
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        """Apply a step that neither changes the key nor adds rows."""
+        return replace(self, rows=step(self.rows))
+
+    def with_aggregates(
+        self,
+        of_key: Mapping[str, Column],
+        subkey: str | None = None,
+        of_subkey: Mapping[str, Column] | None = None,
+    ) -> DataFrame:
+        """Add aggregates of each row's key and, optionally, of its ``subkey`` within the key.
+
+        Small groups take one shuffle and a window. Skewed ones are aggregated on narrow rows and
+        joined back, so that the full rows are still shuffled only once.
+        """
+        levels = [([self.key], of_key)] + ([([self.key, subkey], of_subkey)] if subkey else [])
+        if not self.is_skewed:
+            return self.rows.withColumns(
+                {
+                    name: aggregate.over(Window.partitionBy(*keys))
+                    for keys, aggregates in reversed(levels)
+                    for name, aggregate in aggregates.items()
+                }
+            )
+        coarse, *fine = (
+            self.rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
+            for keys, aggregates in levels
+        )
+        facts = lookup(fine[0], coarse, [self.key]) if fine else coarse
+        return lookup(self.rows.drop(*of_key, *(of_subkey or ())), facts, levels[-1][0], "left")
+
+
 def lookup(
     rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -34,7 +93,7 @@ def tiled_join(
 
     Both sides carry the column ``size``, a bound on the key's rows on the right. Those rows are
     dealt into tiles by ``right_id``, and every row on the left visits each tile. Adaptive
-    execution cannot do this, as it sees only the join's input, which is far smaller than its output.
+    execution cannot do this: it sees only the join's input, which is far smaller than the output.
     """
     tiles = F.least(F.ceil(F.col(size) / ROWS_PER_TILE), F.lit(MAX_TILES))
     visitors = left.withColumn("_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))

@@ -12,6 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tenderlens.scale.groups import has_hot_key
 from tenderlens.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -25,12 +26,17 @@ class OrderedGroups:
     sliced: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    is_skewed: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice ``rows``. The slices are stored, as their bounds come from a random sample."""
+        """Store and slice ``rows``. Without a hot key, every group is a single slice."""
+        rows = materialize(rows)
+        if not has_hot_key(rows, keys):
+            return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), False)
+        # The bounds of the ranges come from a random sample, so they must be drawn only once.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(materialize(sliced), tuple(keys), tuple(order))
+        return cls(materialize(sliced), tuple(keys), tuple(order), True)
 
     @property
     def rows(self) -> DataFrame:
@@ -80,7 +86,8 @@ class OrderedGroups:
         return self.sliced.groupBy(*self.keys, _SLICE).agg(summary.alias(_CARRIED))
 
     def _within_slice(self, sort: Callable) -> WindowSpec:
-        return Window.partitionBy(*self.keys, _SLICE).orderBy(*map(sort, self.order))
+        parts = (*self.keys, _SLICE) if self.is_skewed else self.keys
+        return Window.partitionBy(*parts).orderBy(*map(sort, self.order))
 
     def _across_slices(self, sort: Callable) -> WindowSpec:
         slices = Window.partitionBy(*self.keys).orderBy(sort(_SLICE))
@@ -89,7 +96,8 @@ class OrderedGroups:
     def _with_column(self, name: str, column: Column, carried: DataFrame) -> Self:
         # Only a group that crosses the border of two slices carries anything over, so there are
         # fewer rows to broadcast than there are shuffle partitions.
-        joined = self.sliced.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
+        carried = F.broadcast(carried) if self.is_skewed else carried.limit(0)
+        joined = self.sliced.join(carried, [*self.keys, _SLICE], "left")
         return replace(self, sliced=joined.withColumn(name, column).drop(_CARRIED))
 
 

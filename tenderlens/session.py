@@ -10,6 +10,11 @@ SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Pages and texts shrink a lot in a shuffle but are costly to work on, so keep tasks small.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.files.openCostInBytes": "1m",
+    # A run has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark drop the checkpoints of finished iterations.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late they are, so their state must live off the heap.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tenderlens.operators.evaluation import evaluated_pages
 from tenderlens.operators.fetches import FETCH_ORDER
 from tenderlens.scale.groups import last_per_key
+from tenderlens.scale.parallel import spread
 from tenderlens.schemas import EVALUATION_FIELDS
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.streaming.job import StreamJob
@@ -33,7 +34,7 @@ class PageUpserts(StreamJob):
 
     def prepare(self, fetches: DataFrame) -> DataFrame:
         pages = fetches.where(F.col("html").isNotNull()).select("url", *FETCH_ORDER, "html")
-        return last_per_key(evaluated_pages(pages), ["url"], FETCH_ORDER)
+        return last_per_key(evaluated_pages(spread(pages)), ["url"], FETCH_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.pages.upsert(batch.drop("fetched_at"), batch_id)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import flags, insights
 from tenderlens.operators.cleaning import identified, normalise
+from tenderlens.scale.groups import Groups
 from tenderlens.schemas import PRICE_FIELDS
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.sources.workspace import materialize
@@ -40,9 +41,9 @@ class AnomalyAlerts(StreamJob):
         earlier = log_and_recall(batch, batch_id, f"{self.folder}/records", "bid_id")
         alert = F.struct("reason", "flagged_records", "first_record_id")
         # A bid has at most one alert per rule. One without any is stored too, to withdraw them.
-        raised = flags.alerts(materialize(batch.union(earlier)))
-        raised = raised.groupBy("bid_id").agg(F.collect_list(alert).alias("alerts"))
-        self.alerts.upsert(batch.select("bid_id").distinct().join(raised, "bid_id", "left"), batch_id)
+        raised = F.collect_list(F.when(F.col("reason").isNotNull(), alert)).alias("alerts")
+        bids = Groups.of(materialize(batch.union(earlier)), "bid_id")
+        self.alerts.upsert(flags.alerts(bids).groupBy("bid_id").agg(raised), batch_id)
 
     def result(self) -> DataFrame:
         return self.alerts.read().select("bid_id", F.inline("alerts"))
@@ -62,7 +63,9 @@ class InsightRefresh(StreamJob):
             spark, f"{folder}/tally", "metric string, subject string, amount double, bids long"
         )
         self.summary = CommittedTable(
-            spark, f"{folder}/summary", "metric string, place int, subject string, metric_value double"
+            spark,
+            f"{folder}/summary",
+            "metric string, place int, subject string, metric_value double",
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -73,8 +76,8 @@ class InsightRefresh(StreamJob):
         earlier = materialize(log_and_recall(batch, batch_id, f"{self.folder}/records", "bid_id"))
         revised = insights.revise_tally(
             self.tally.read(before=batch_id),
-            removed=insights.tally(flags.with_flags(earlier)),
-            added=insights.tally(flags.with_flags(batch.union(earlier))),
+            removed=insights.tally(flags.with_flags(Groups.of(earlier, "bid_id"))),
+            added=insights.tally(flags.with_flags(Groups.of(batch.union(earlier), "bid_id"))),
         )
         self.tally.replace(revised, batch_id)
         self.summary.replace(insights.summary_of(self.tally.read()), batch_id)
