@@ -34,7 +34,7 @@ def favoured_winners(records: DataFrame, min_wins: int = 3, min_share: float = 0
         .where(F.col("win_share") >= min_share)
     )
     return lookup(favoured, per_winner, ["winner_name"]).select(
-        *(*BUYER_KEY, "winner_name", "wins", "awards", "win_share", "uncontested_wins"),
+        *BUYER_KEY, "winner_name", "wins", "awards", "win_share", "uncontested_wins",
         (F.col("all_wins") - F.col("wins")).alias("wins_elsewhere"),
     )
 

@@ -27,21 +27,17 @@ def cobidding_pairs(records: DataFrame, min_shared: int = 3) -> DataFrame:
     attendance = _attendance(records)
     pairs = overlapping_sets(attendance, min_shared).withColumnsRenamed(_AS_VENDORS)
 
-    winners = bids(records).select(F.col("bid_id").alias("element"), F.col("winner_name").alias("owner"))
-    winners = winners.join(attendance, ["element", "owner"], "left_semi")
-    winner, loser = F.col("winner"), F.col("owner")
-    duels = (
-        lookup(attendance, winners.withColumnRenamed("owner", "winner"), ["element"])
-        .groupBy(F.least(winner, loser).alias("vendor_a"), F.greatest(winner, loser).alias("vendor_b"))
-        .agg(F.count_if(winner < loser).alias("wins_a"), F.count_if(winner > loser).alias("wins_b"))
-    )
+    named = bids(records).select("winner_name", "bid_id").toDF("owner", "element")
+    winners = named.join(attendance, ["owner", "element"], "left_semi").toDF("winner", "element")
+    duels = _count_both_ways(lookup(attendance, winners, ["element"]), "winner", "owner")
     return pairs.join(duels, _PAIR, "left").select(
         *_PAIR,
         F.col("shared").alias("shared_bids"),
         F.col("size_a").alias("bids_a"),
         F.col("size_b").alias("bids_b"),
         F.col("jaccard").alias("overlap"),
-        *[F.coalesce(wins, F.lit(0)).alias(wins) for wins in ("wins_a", "wins_b")],
+        F.zeroifnull("a_leads").alias("wins_a"),
+        F.zeroifnull("b_leads").alias("wins_b"),
     )
 
 
@@ -58,26 +54,27 @@ def rings(
     members = connected_components(ties, "owner_a", "owner_b").toDF("owner", "ring_name")
     partners = ties.select(F.explode(F.array("owner_a", "owner_b")).alias("owner"))
     partners = partners.groupBy("owner").agg(F.count("*").alias("tied_vendors"))
-    sizes = members.groupBy("ring_name").agg(F.count("*").alias("ring_size"))
-    joint_bids = (
+    figures = (
         lookup(attendance, members, ["owner"])
         .groupBy("ring_name", "element")
         .count()
         .groupBy("ring_name")
         .agg(F.count_if(F.col("count") >= 2).alias("ring_bids"))
+        .join(members.groupBy("ring_name").agg(F.count("*").alias("ring_size")), "ring_name")
+    )
+    return lookup(members.join(partners, "owner"), figures, ["ring_name"]).select(
+        F.col("owner").alias("vendor_name"), "ring_name", "ring_size", "tied_vendors", "ring_bids"
     )
-    return lookup(
-        members.join(partners, "owner"), sizes.join(joint_bids, "ring_name"), ["ring_name"]
-    ).select(F.col("owner").alias("vendor_name"), "ring_name", "ring_size", "tied_vendors", "ring_bids")
 
 
 def rivals(
     records: DataFrame, min_buyers: int = 5, min_similarity: Fraction = Fraction(1, 2)
 ) -> DataFrame:
     """The pairs of vendors that bid to largely the same offices, in the same bids or not."""
-    customers = named_offers(records).where(has_buyer()).select("vendor_name", *BUYER_KEY).distinct()
-    customers = customers.select(F.col("vendor_name").alias("owner"), F.struct(*BUYER_KEY).alias("element"))
-    pairs = overlapping_sets(materialize(customers), min_jaccard=min_similarity, min_size=min_buyers)
+    offers = named_offers(records).where(has_buyer())
+    customers = offers.select("vendor_name", F.to_json(F.array(*BUYER_KEY))).distinct()
+    customers = materialize(customers.toDF("owner", "element"))
+    pairs = overlapping_sets(customers, min_jaccard=min_similarity, min_size=min_buyers)
     return pairs.withColumnsRenamed(_AS_VENDORS).select(
         *_PAIR, F.col("shared").alias("shared_buyers"), F.col("jaccard").alias("similarity")
     )
@@ -85,17 +82,17 @@ def rivals(
 
 def rotation_pairs(records: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
     """The pairs of vendors of which each has come first while the other came second."""
-    leader, follower = F.col("leader"), F.col("follower")
-    a_leads, b_leads = F.col("a_leads"), F.col("b_leads")
-    return (
-        _leads(records, crowded_above)
-        .groupBy(F.least(leader, follower).alias("vendor_a"), F.greatest(leader, follower).alias("vendor_b"))
-        .agg(
-            F.count_if(leader < follower).alias("a_leads"),
-            F.count_if(leader > follower).alias("b_leads"),
-        )
-        .where((a_leads > 0) & (b_leads > 0))
-        .withColumn("balance", F.least(a_leads, b_leads) / F.greatest(a_leads, b_leads))
+    fewer, more = F.least("a_leads", "b_leads"), F.greatest("a_leads", "b_leads")
+    pairs = _count_both_ways(_leads(records, crowded_above), "leader", "follower")
+    return pairs.where(fewer > 0).withColumn("balance", fewer / more)
+
+
+def _count_both_ways(meetings: DataFrame, ahead: str, behind: str) -> DataFrame:
+    """For each pair in name order, how often one was ahead and how often the other."""
+    pair = [F.least(ahead, behind).alias("vendor_a"), F.greatest(ahead, behind).alias("vendor_b")]
+    return meetings.groupBy(pair).agg(
+        F.count_if(F.col(ahead) < F.col(behind)).alias("a_leads"),
+        F.count_if(F.col(ahead) > F.col(behind)).alias("b_leads"),
     )
 
 
@@ -131,8 +128,8 @@ def _leads(records: DataFrame, crowded_above: int) -> DataFrame:
     met = suggested.drop("seconds").unionByName(leads)
     candidates = met.select("leader", "follower").union(met.select("follower", "leader")).distinct()
     probes = lookup(candidates, _in_place(in_crowds, "leader"), ["leader"])
-    confirmed = lookup(probes, _in_place(in_crowds, "follower"), ["bid_id", "follower"], "left_semi")
-    return leads.unionByName(confirmed)
+    followers = _in_place(in_crowds, "follower")
+    return leads.unionByName(lookup(probes, followers, ["bid_id", "follower"], "left_semi"))
 
 
 def _in_place(placed: DataFrame, role: str, *columns: str) -> DataFrame:

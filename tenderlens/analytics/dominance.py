@@ -27,7 +27,7 @@ class _Defeats:
     has_ties: bool
 
     def pass_on(self, received: DataFrame, score: Column) -> DataFrame:
-        """What each winner receives next, given the last ``received`` and the ``score`` it makes."""
+        """What each winner receives next, from the last ``received`` and the ``score`` it makes."""
         losers = received.withColumnRenamed("winner", "loser")
 
         def flow(links: DataFrame, target: str) -> DataFrame:
@@ -110,9 +110,9 @@ def _defeats(entered: DataFrame, mass_tie_above: int) -> _Defeats:
     def of_ties(links: DataFrame) -> DataFrame:
         return materialize_step(links.where(is_mass_tie)) if has_ties else links.limit(0)
 
-    direct = lookup(losses.where(~is_mass_tie), wins, ["bid_id"])
+    pairs = lookup(losses.where(~is_mass_tie), wins, ["bid_id"]).groupBy("loser", "winner")
     return _Defeats(
-        direct=materialize_step(direct.groupBy("loser", "winner").agg(F.sum("share").alias("share"))),
+        direct=materialize_step(pairs.agg(F.sum("share").alias("share"))),
         into_ties=of_ties(losses).drop("winners"),
         out_of_ties=of_ties(lookup(wins, fields, ["bid_id"])).drop("winners"),
         has_ties=has_ties,

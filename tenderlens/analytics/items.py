@@ -43,7 +43,7 @@ def bundles(
     baskets = materialize(items.where(F.size("items") >= 2))
     total = baskets.count()
     needed = max(min_bids, math.ceil(min_support * total))
-    # FPGrowth turns the share back into a count; half a basket less keeps that clear of float error.
+    # FPGrowth turns the share back into a count; half a basket less avoids float error in that.
     support = min(1.0, (needed - 0.5) / max(total, 1))
     partitions = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets

@@ -44,8 +44,8 @@ def alias_clusters(technical_rows: DataFrame, financial_rows: DataFrame) -> Data
     """
 
     def names(rows: DataFrame, column: str) -> DataFrame:
-        named = rows.where(is_name("vendor_name"))
-        return materialize(named.select("bid_id", clean_name("vendor_name").alias(column)).distinct())
+        named = rows.where(is_name("vendor_name")).select("bid_id", clean_name("vendor_name"))
+        return materialize(named.toDF("bid_id", column).distinct())
 
     evaluated, quoted = names(technical_rows, "evaluated"), names(financial_rows, "quoted")
     links = containment_join(evaluated, quoted, "bid_id", "evaluated", "quoted")

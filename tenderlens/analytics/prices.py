@@ -44,8 +44,8 @@ def award_register(records: DataFrame) -> DataFrame:
     """One row per bid with its competition, its winner and the saving against the estimate."""
     estimate, paid = payable(F.col("bid_value")), payable(F.col("winner_price"))
     return bids(records).select(
-        *("bid_id", "item_category", "organisation", "award_time", "offers", "named_vendors"),
-        *("winner_name", "winner_price", "bid_value", "lowest_price", "highest_price"),
+        "bid_id", "item_category", "organisation", "award_time", "offers", "named_vendors",
+        "winner_name", "winner_price", "bid_value", "lowest_price", "highest_price",
         (100 * (estimate - paid) / estimate).alias("saving_pct"),
     )
 
@@ -90,7 +90,7 @@ def passed_over(records: DataFrame) -> DataFrame:
         bids(records, cheapest=cheapest)
         .where(is_dearer(paid, offered))
         .select(
-            *("bid_id", "winner_name", "winner_price"),
+            "bid_id", "winner_name", "winner_price",
             F.col("cheapest.vendor_name").alias("cheapest_vendor"),
             offered.alias("cheapest_price"),
             (paid - offered).alias("extra_cost"),
@@ -109,7 +109,7 @@ def unit_price_outliers(records: DataFrame, factor: float = 3, min_bids: int = 5
     price, median = F.col("unit_price"), F.col("median")
     is_far = (price > factor * median) | (median > factor * price)
     return lookup(purchases, typical, ["item_category"]).select(
-        *("bid_id", "item_category", "unit_price"),
+        "bid_id", "item_category", "unit_price",
         F.col("size").alias("category_bids"),
         median.alias("median_unit_price"),
         (is_far & (F.col("size") >= min_bids)).alias("is_outlier"),
@@ -132,7 +132,7 @@ def last_purchases(records: DataFrame) -> DataFrame:
         "previous", F.col("last")
     )
     return lookup(purchases, earlier.rows, [*series, "award_time"]).select(
-        *("bid_id", *series, "award_time", "unit_price"),
+        "bid_id", *series, "award_time", "unit_price",
         F.col("previous.bid_id").alias("previous_bid_id"),
         F.col("previous.unit_price").alias("previous_unit_price"),
         F.try_divide("unit_price", "previous.unit_price").alias("price_ratio"),

@@ -22,9 +22,8 @@ _SKETCH_MERGERS = 256
 
 def scorecard(records: DataFrame) -> DataFrame:
     """Each vendor's bids, wins, second places and rejections, and the value it won."""
-    awards = bids(records).select(
-        "bid_id", F.col("winner_name").alias("vendor_name"), "winner_price", F.lit(True).alias("won")
-    )
+    winner = F.col("winner_name").alias("vendor_name")
+    awards = bids(records).select("bid_id", winner, "winner_price", F.lit(True).alias("won"))
     return (
         entries(records)
         .join(awards, ["bid_id", "vendor_name"], "left")
@@ -65,15 +64,16 @@ def entry_cohorts(records: DataFrame) -> DataFrame:
     Both windows run over at most one row per quarter.
     """
     offers = normalise(named_offers(records), only=["award_date"])
+    vendor, cohort = Window.partitionBy("vendor_name"), Window.partitionBy("entry_quarter")
     return (
         with_computed(offers, active_quarter=quarter_start("award_date"))
         .where(F.col("active_quarter").isNotNull())
         .groupBy("vendor_name", "active_quarter")
         .agg(F.bool_or(F.col("vendor_rank") == FIRST_RANK).alias("came_first"))
-        .withColumn("entry_quarter", F.min("active_quarter").over(Window.partitionBy("vendor_name")))
+        .withColumn("entry_quarter", F.min("active_quarter").over(vendor))
         .groupBy("entry_quarter", "active_quarter")
         .agg(F.count("*").alias("active_vendors"), F.count_if("came_first").alias("l1_vendors"))
-        .withColumn("entrants", F.max("active_vendors").over(Window.partitionBy("entry_quarter")))
+        .withColumn("entrants", F.max("active_vendors").over(cohort))
         .select("entry_quarter", "active_quarter", "entrants", "active_vendors", "l1_vendors")
     )
 
@@ -119,6 +119,7 @@ def frequent_bidders(records: DataFrame, min_share: float = 0.001) -> DataFrame:
         .select("vendor_name", (F.spark_partition_id() % _SKETCH_MERGERS).alias("merger"))
         .groupBy("merger")
         .agg(sketch.alias("sketch"), F.count("*").alias("offers"))
+        .groupBy(F.lit("all"))  # Without a key Spark would merge nothing in empty tasks, and fail.
         .agg(vendors.alias("vendors"), F.sum("offers").alias("total_offers"))
         .select(F.inline("vendors").alias("vendor_name", "approx_offers"), "total_offers")
         .where(F.col("approx_offers") / F.col("total_offers") >= min_share)

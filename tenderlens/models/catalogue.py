@@ -46,7 +46,8 @@ def learn_vocabulary(tenders: DataFrame) -> DataFrame:
 def with_product(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``product`` of each row's ``item``; null if no part of it is in the vocabulary."""
     words = F.split("item", " ")
-    lengths = F.sequence(F.lit(1), F.least(F.lit(PRODUCT_WORDS), F.size(words) - F.col("start") + 1))
+    words_left = F.size(words) - F.col("start") + 1
+    lengths = F.sequence(F.lit(1), F.least(F.lit(PRODUCT_WORDS), words_left))
     runs = F.transform(lengths, lambda length: F.array_join(F.slice(words, "start", length), " "))
     phrases = (
         rows.select("item")

@@ -81,7 +81,7 @@ def _traits(records: DataFrame) -> DataFrame:
     )
     traits = materialize(
         figures.select(
-            *("bid_id", "item_category", "judged", "rejected"),
+            "bid_id", "item_category", "judged", "rejected",
             lead_item().alias("item"),
             F.ln("offers").alias("bidders"),
             (log_price("winner_price") - F.ln(unit_count(F.col("quantity")))).alias("unit_price"),
@@ -109,7 +109,7 @@ def _against_peers(traits: DataFrame) -> DataFrame:
 
 
 def _deviations(traits: DataFrame) -> dict[str, Column]:
-    """Scale each trait by the range of its middle 90%, or by its spread if it is mostly constant."""
+    """Scale each trait by the range of its middle 90% or, if mostly constant, by its spread."""
     summaries = [
         F.array_append(F.percentile_approx(trait, [0.05, 0.5, 0.95]), F.stddev_pop(trait))
         for trait in TRAITS

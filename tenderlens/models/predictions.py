@@ -51,7 +51,7 @@ def rejection_risk(records: DataFrame, cutoff: date, model_dir: str) -> Scored:
     """
     decided = identified(records).where(is_rejected("status_flag") | is_qualified("status_flag"))
     offers = normalise(decided, only=["vendor_name", "award_date"]).select(
-        *("record_id", "vendor_name", *_tender_columns()),
+        "record_id", "vendor_name", *_tender_columns(),
         F.trim(F.substring_index("vendor_name", "(", 1)).alias("firm"),
         F.col("award_date").alias("award_time"),
         is_rejected("status_flag").cast("double").alias("label"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_product
 from tenderlens.scale.groups import lookup
 from tenderlens.sources.tables import read_output, write_table
-from tenderlens.sources.workspace import materialize
+from tenderlens.sources.workspace import free_path, materialize
 
 _FOLDS = 10
 
@@ -91,7 +91,7 @@ class EffectsRegression:
         """Write the model's two tables and its weights."""
         write_table(self.vocabulary, folder, "vocabulary")
         write_table(self.effects, folder, "effects")
-        self.weights.write().overwrite().save(f"{folder}/weights")
+        self.weights.save(free_path(self.effects.sparkSession, folder, "weights"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row's id and ``prediction``. Unknown and missing levels count as average."""

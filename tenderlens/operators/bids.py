@@ -111,6 +111,6 @@ def replacement_report(before: DataFrame, revised: DataFrame, after: DataFrame)
             "bid_id",
             action.alias("merge_action"),
             F.coalesce("offers_before", F.lit(0)).alias("offers_before"),
-            *("offers_after", "lowest_price_before", "lowest_price_after"),
+            "offers_after", "lowest_price_before", "lowest_price_after",
         )
     )

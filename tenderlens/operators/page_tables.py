@@ -114,9 +114,9 @@ def header_history(pages: DataFrame) -> DataFrame:
     line = F.col("header_line")
     return (
         read_html(pages.select("fetched_at", "html"), tables=TABLES)
-        .select(month_start("fetched_at").alias("fetch_month"), F.explode(lines).alias("header_line"))
+        .withColumn("header_line", F.explode(lines))
         .where(line.rlike(f"{SELLER}|{evidence}"))
-        .groupBy("fetch_month", "header_line")
+        .groupBy(month_start("fetched_at").alias("fetch_month"), "header_line")
         .agg(F.count("*").alias("page_count"))
         .withColumn("first_month", F.min("fetch_month").over(Window.partitionBy(line)))
         .withColumn("recognised", line.contains(SELLER) & line.rlike(evidence))

@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from tenderlens.operators import cleaning, flags, insights, quality
-from tenderlens.run import DATASET_CSV, DATASET_JSON, QUALITY, SUMMARY
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.schemas import DATASET_FIELDS
 from tenderlens.sources import exports
-from tenderlens.sources.summary import summary_document, write_document
+from tenderlens.sources.summary import QUALITY, SUMMARY, summary_document, write_document
 from tenderlens.sources.tables import read_records, write_table
 from tenderlens.sources.workspace import materialize, output_folder
 
@@ -80,8 +79,8 @@ def export_dataset_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the clean dataset as CSV and return what the files hold."""
-    path = f"{output_folder(spark, 'export_dataset_csv', output_dir)}/{DATASET_CSV}"
-    exports.write_dataset_csv(cleaning.clean(read_records(spark, data_dir)), path)
+    folder = output_folder(spark, "export_dataset_csv", output_dir)
+    path = exports.write_dataset_csv(cleaning.clean(read_records(spark, data_dir)), folder)
     return exports.read_dataset_csv(spark, path)
 
 
@@ -89,6 +88,6 @@ def export_dataset_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the clean dataset as JSON and return what the files hold."""
-    path = f"{output_folder(spark, 'export_dataset_json', output_dir)}/{DATASET_JSON}"
-    exports.write_dataset_json(cleaning.clean(read_records(spark, data_dir)), path)
+    folder = output_folder(spark, "export_dataset_json", output_dir)
+    path = exports.write_dataset_json(cleaning.clean(read_records(spark, data_dir)), folder)
     return exports.read_dataset_json(spark, path)

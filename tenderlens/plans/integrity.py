@@ -34,7 +34,7 @@ def passed_over_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the awards whose unit price is off from their category's median by more than threefold."""
+    """Flag the awards whose unit price is more than threefold off their category's median."""
     return prices.unit_price_outliers(read_records(spark, data_dir))
 
 
@@ -77,7 +77,8 @@ def vendor_alias_clusters(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store a table that maps longer and shorter spellings of a vendor to one identity."""
+    folder = output_folder(spark, "vendor_alias_clusters", output_dir)
     aliases = names.alias_clusters(
         read_table(spark, data_dir, "technical_rows"), read_table(spark, data_dir, "financial_rows")
     )
-    return write_table(aliases, output_folder(spark, "vendor_alias_clusters", output_dir), "aliases")
+    return write_table(aliases, folder, "aliases")

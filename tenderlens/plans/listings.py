@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators import listings
 from tenderlens.operators.cards import harvest
-from tenderlens.run import LISTINGS, SNAPSHOTS
 from tenderlens.sources.commits import CommittedTable
-from tenderlens.sources.exports import write_json
-from tenderlens.sources.listing_files import read_listing_files
+from tenderlens.sources.exports import LISTINGS, write_json
+from tenderlens.sources.json_arrays import read_listing_files
 from tenderlens.sources.snapshots import archive_snapshots, read_archive
 from tenderlens.sources.tables import read_table, write_table
 from tenderlens.sources.workspace import output_folder
@@ -22,10 +21,9 @@ def harvest_listings(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read a listing from every card of the stored search pages and save them as JSON."""
-    path = f"{output_folder(spark, 'harvest_listings', output_dir)}/{LISTINGS}"
+    folder = output_folder(spark, "harvest_listings", output_dir)
     cards = harvest(read_table(spark, data_dir, "listing_pages").drop("fetched_at"))
-    write_json(cards, path)
-    return spark.read.json(path, cards.schema)
+    return spark.read.json(write_json(cards, folder, LISTINGS), cards.schema)
 
 
 def import_listing_files(
@@ -38,11 +36,11 @@ def import_listing_files(
     """
     folder = output_folder(spark, "import_listing_files", output_dir)
     loaded = read_listing_files(spark, files_dir)
-    checked = listings.with_problem(loaded.listings)
+    checked = listings.with_problem(loaded.rows)
     write_table(checked.where(F.col("problem").isNull()).drop("problem"), folder, "listings")
     write_table(checked.where(F.col("problem").isNotNull()), folder, "quarantine")
     if unreadable := write_table(loaded.unreadable, folder, "unreadable_files").count():
-        log.warning("%d unreadable files are named in %s/unreadable_files", unreadable, folder)
+        log.warning("%d files are unreadable; see %s/unreadable_files.parquet", unreadable, folder)
     return checked
 
 
@@ -50,9 +48,9 @@ def archive_listing_snapshots(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Archive the newest HTML of each search page, and list the archive with sizes and digests."""
-    path = f"{output_folder(spark, 'archive_listing_snapshots', output_dir)}/{SNAPSHOTS}"
-    archive_snapshots(read_table(spark, data_dir, "listing_pages"), path)
-    return read_archive(spark, path).select(
+    folder = output_folder(spark, "archive_listing_snapshots", output_dir)
+    archive_snapshots(read_table(spark, data_dir, "listing_pages"), folder)
+    return read_archive(spark, folder).select(
         "page_num",
         "snapshot_id",
         "crawl_id",

@@ -11,8 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.models import catalogue, markets, outliers, predictions, recommendation, segments
-from tenderlens.run import QUALITY
-from tenderlens.sources.summary import write_document
+from tenderlens.sources.summary import QUALITY, write_document
 from tenderlens.sources.tables import read_records, read_table, write_table
 from tenderlens.sources.workspace import output_folder
 

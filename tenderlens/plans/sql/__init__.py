@@ -14,10 +14,12 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def statements(folder: Path = _FOLDER) -> dict[str, str]:
     """A self-contained statement over the input tables for each SQL file in ``folder``."""
-    return {path.stem: _statement(path.read_text("utf-8")) for path in sorted(folder.glob("*.sql"))}
+    paths = sorted(folder.glob("*.sql"))
+    return {path.stem: with_relations(path.read_text("utf-8")) for path in paths}
 
 
-def _statement(text: str) -> str:
+def with_relations(text: str) -> str:
+    """The statement ``text``, preceded by the relations that it uses."""
     relations = _relations(text)
     if not relations:
         return text

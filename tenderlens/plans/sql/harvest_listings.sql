@@ -7,11 +7,11 @@ WITH parts AS (
     WHERE 'card' IN classes
 ), placed AS (
     SELECT c.card_idx, e.*, string_agg(
-        ' ' || array_to_string(outer_part.classes, ' ') || ' ', '' ORDER BY outer_part.start) AS path
+        ' ' || array_to_string(around.classes, ' ') || ' ', '' ORDER BY around.start) AS path
     FROM cards c
     JOIN parts e ON e.id = c.id AND e.start BETWEEN c.start AND c.stop
-    JOIN parts outer_part ON outer_part.id = c.id AND outer_part.start >= c.start
-                         AND outer_part.start < e.start AND e.start < outer_part.stop
+    JOIN parts around ON around.id = c.id AND around.start >= c.start
+                     AND around.start < e.start AND e.start < around.stop
     GROUP BY ALL
 ), found AS (
     SELECT id AS snapshot_id, card_idx,

@@ -1,5 +1,6 @@
 WITH compared AS (
-    SELECT *, [item_category, buyer_name, quantity, bid_value, award_date, result_page_url] AS shown,
+    SELECT *,
+           [item_category, buyer_name, quantity, bid_value, award_date, result_page_url] AS shown,
            shown IS DISTINCT FROM lag(shown) OVER sighted AS is_new
     FROM listings
     WHERE bid_id <> ''

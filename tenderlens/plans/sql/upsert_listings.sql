@@ -18,7 +18,8 @@ WITH known AS (
     FROM known k FULL JOIN cards c USING (bid_id)
 )
 SELECT bid_id, kept[1] AS item_category, kept[2] AS buyer_name, kept[3] AS quantity,
-       kept[4] AS bid_value, kept[5] AS award_date, kept[6] AS result_page_url, seen_at, merge_action
+       kept[4] AS bid_value, kept[5] AS award_date, kept[6] AS result_page_url,
+       seen_at, merge_action
 FROM (
     SELECT *, list_transform(later, lambda field, i: if(
         merge_action = 'inserted' OR merge_action = 'updated' AND field <> '', field, earlier[i]

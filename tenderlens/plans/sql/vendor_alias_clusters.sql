@@ -1,6 +1,7 @@
 -- uses: name_texts
 WITH RECURSIVE named AS (
-    SELECT bid_id, name, 'technical' AS side FROM technical_rows JOIN name_texts ON text = vendor_name
+    SELECT bid_id, name, 'technical' AS side
+    FROM technical_rows JOIN name_texts ON text = vendor_name
     UNION
     SELECT bid_id, name, 'financial' FROM financial_rows JOIN name_texts ON text = vendor_name
 ), links AS (

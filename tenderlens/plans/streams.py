@@ -20,8 +20,8 @@ def stream_offer_ingest(
     folder = output_folder(spark, "stream_offer_ingest", output_dir)
     job = OfferIngest(spark, folder, read_table(spark, data_dir, "result_pages"))
     return backfill(job, data_dir).select(
-        *("bid_id", "row_idx", "award_date", "vendor_name", "vendor_rank", "vendor_price"),
-        *("status_flag", "winner_name", "winner_price", "duplicate_vendor_flag", "anomaly_reason"),
+        "bid_id", "row_idx", "award_date", "vendor_name", "vendor_rank", "vendor_price",
+        "status_flag", "winner_name", "winner_price", "duplicate_vendor_flag", "anomaly_reason",
     )
 
 

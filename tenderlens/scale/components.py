@@ -13,11 +13,8 @@ from tenderlens.sources.workspace import materialize_step
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` that has an edge to another, with the smallest node it reaches as ``root``."""
-    links = materialize_step(
-        edges.where(F.col(one_end) != F.col(other_end))
-        .select(F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low"))
-        .distinct()
-    )
+    ends = edges.select(F.greatest(one_end, other_end), F.least(one_end, other_end))
+    links = materialize_step(ends.toDF("high", "low").where("high != low").distinct())
     while not _are_stars(links):
         links = materialize_step(_small_star(_large_star(links)))
     leaves = links.select(F.col("high").alias("node"), F.col("low").alias("root"))

@@ -3,10 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.scale.groups import has_hot_key, lookup
+from tenderlens.scale.groups import lookup
+from tenderlens.sources.workspace import materialize
 
-# A group whose smaller side has no more texts than this is cheaper to compare than to index.
-DIRECT_LIMIT = 256
+# A group with no more texts than this on the left is cheaper to compare than to index.
+DIRECT_LIMIT = 512
+
+_HEAD_LENGTH = 8
 
 
 def either_contains(first: Column, second: Column) -> Column:
@@ -22,62 +25,46 @@ def containment_join(
     right_text: str,
     direct_limit: int = DIRECT_LIMIT,
 ) -> DataFrame:
-    """Pair the rows of a group whose texts are equal or contain one another.
+    """Pair the rows of a group whose non-empty texts are equal or contain one another.
 
-    Where one side of a group is small, each text is simply checked against it. In the other
-    groups every text is cut into all its pieces that are as long as some text of the other side,
-    and pieces are joined to whole texts by equality, so only true matches ever meet. A pair is
-    returned once for each place at which it matches.
+    In a small group each text on the right is checked against the few on the left. A crowded
+    group is searched by equality joins, in which only true matches ever meet; it may return a
+    pair more than once.
     """
+    sizes = left.groupBy(group).count()
+    crowded = materialize(sizes.where(F.col("count") > direct_limit).select(group))
     is_match = either_contains(F.col(left_text), F.col(right_text))
-    if not has_hot_key(left, [group], direct_limit):
+    if crowded.isEmpty():
         return lookup(left, right, [group]).where(is_match)
-    crowded = _profiles(left.select(group, left_text), right.select(group, right_text))
-    crowded = crowded.where(F.col("smaller_side") > direct_limit)
-    keyed_left = _with_pieces(left, left_text, group, crowded, "right_lengths", whole_is=True)
-    keyed_right = _with_pieces(right, right_text, group, crowded, "left_lengths", whole_is=False)
-    pairs = lookup(keyed_left, keyed_right.hint("merge"), [group, "_piece"])
-    return pairs.where(is_match).drop("_piece")
-
 
-def _profiles(left: DataFrame, right: DataFrame) -> DataFrame:
-    """From rows of group and text: each group's ``smaller_side`` and its texts' lengths."""
-    group, text = left.columns
-    sides = left.withColumn("is_left", F.lit(True)).union(right.withColumn("is_left", F.lit(False)))
-    return (
-        sides.groupBy(group, F.length(text).alias("length"))
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
-        .groupBy(group)
-        .agg(
-            F.least(F.sum("lefts"), F.sum("rights")).alias("smaller_side"),
-            F.collect_list(F.when(F.col("lefts") > 0, F.col("length"))).alias("left_lengths"),
-            F.collect_list(F.when(F.col("rights") > 0, F.col("length"))).alias("right_lengths"),
-        )
-    )
+    compared = lookup(lookup(left, crowded, [group], "left_anti"), right, [group]).where(is_match)
+    left, right = (materialize(lookup(side, crowded, [group], "semi")) for side in (left, right))
+    left_in_right = _occurrences(left, left_text, right, right_text, group)
+    right_in_left = _occurrences(right, right_text, left, left_text, group)
+    return compared.unionByName(left_in_right).unionByName(right_in_left)
 
 
-def _with_pieces(
-    rows: DataFrame, text: str, group: str, crowded: DataFrame, lengths: str, whole_is: bool
+def _occurrences(
+    parts: DataFrame, part: str, wholes: DataFrame, whole: str, group: str
 ) -> DataFrame:
-    """Repeat each row of a crowded group for the hash of every piece; other rows get a null.
+    """The pairs in which the text ``whole`` contains the text ``part``.
 
-    One side tags its whole texts as the other tags its pieces, so that a piece can meet only a
-    whole text of the other side.
+    Wherever a whole shows the first few characters of some part, it is cut to the lengths that
+    such parts have, and these cuts are looked up among the parts.
     """
-    size = F.length(text)
-    other_lengths = F.filter(lengths, lambda length: length < size if whole_is else length <= size)
-    cuts = F.array_prepend(
-        F.transform(other_lengths, lambda length: _cut(length, not whole_is)), _cut(size, whole_is)
+    heads = parts.groupBy(group, F.left(part, F.lit(_HEAD_LENGTH)).alias("_head")).agg(
+        F.collect_set(F.length(part)).alias("_lengths")
     )
-    starts = F.sequence(F.lit(1), size - F.col("_length") + 1)
-    piece = F.xxhash64("_tag", F.substr(text, "_start", "_length"))
-    return (
-        lookup(rows, crowded, [group], "left")
-        .select(*rows.columns, F.inline_outer(cuts))
-        .withColumn("_start", F.explode_outer(starts))
-        .select(*rows.columns, F.when(F.col("_start").isNotNull(), piece).alias("_piece"))
+    widths = heads.groupBy(group).agg(F.collect_set(F.length("_head")).alias("_widths"))
+    places = (
+        lookup(wholes, widths, [group])
+        .withColumn("_width", F.explode("_widths"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), F.length(whole))))
+        .select(*wholes.columns, "_start", F.substr(whole, "_start", "_width").alias("_head"))
     )
-
-
-def _cut(length: Column, tag: bool) -> Column:
-    return F.struct(length.alias("_length"), F.lit(tag).alias("_tag"))
+    cuts = (
+        lookup(places, heads, [group, "_head"])
+        .withColumn("_length", F.explode("_lengths"))
+        .select(*wholes.columns, F.substr(whole, "_start", "_length").alias(part))
+    )
+    return lookup(cuts, parts, [group, part])

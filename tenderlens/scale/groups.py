@@ -55,21 +55,23 @@ class Groups:
         Small groups take one shuffle and a window. Skewed ones are aggregated on narrow rows and
         joined back, so that the full rows are still shuffled only once.
         """
-        levels = [([self.key], of_key)] + ([([self.key, subkey], of_subkey)] if subkey else [])
+        levels = [([self.key, subkey], of_subkey), ([self.key], of_key)]
+        levels = [(keys, aggregates) for keys, aggregates in levels if aggregates]
+        windowed = {
+            name: aggregate.over(Window.partitionBy(*keys))
+            for keys, aggregates in levels
+            for name, aggregate in aggregates.items()
+        }
         if not self.is_skewed:
-            return self.rows.withColumns(
-                {
-                    name: aggregate.over(Window.partitionBy(*keys))
-                    for keys, aggregates in reversed(levels)
-                    for name, aggregate in aggregates.items()
-                }
-            )
-        coarse, *fine = (
+            return self.rows.withColumns(windowed)
+        facts, *coarser = (
             self.rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
             for keys, aggregates in levels
         )
-        facts = lookup(fine[0], coarse, [self.key]) if fine else coarse
-        return lookup(self.rows.drop(*of_key, *(of_subkey or ())), facts, levels[-1][0], "left")
+        if coarser:
+            facts = lookup(facts, coarser[0], [self.key])
+        finest_keys, _ = levels[0]
+        return lookup(self.rows.drop(*windowed), facts, finest_keys, "left")
 
 
 def lookup(

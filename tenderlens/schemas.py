@@ -57,7 +57,7 @@ def _schema(*names: str, **types: DataType) -> StructType:
 
 TABLES = {
     "listing_pages": _schema(
-        *("snapshot_id", "crawl_id", "page_num", "fetched_at", "html"),
+        "snapshot_id", "crawl_id", "page_num", "fetched_at", "html",
         snapshot_id=_LONG,
         crawl_id=_LONG,
         page_num=_INT,
@@ -83,6 +83,7 @@ TABLES = {
 }
 
 LISTING_FILE = _schema("listing_id", *LISTING_FIELDS, listing_id=_LONG)
+RECORD_FILE = _schema("record_id", *RECORD_FIELDS, record_id=_LONG, num_bidders=_INT)
 
 # Prices are kept as text so that a checkpoint holds currency texts and numbers alike.
 CHECKPOINT = _schema(*RECORD_FIELDS, "row_idx", num_bidders=_INT, row_idx=_LONG)

@@ -102,38 +102,38 @@ class CommittedTable:
         )
 
 
-class KeyedTable:
-    """A table with one row per key, for the upserts of a stream.
+class BatchLog(CommittedTable):
+    """A table that a stream adds to in every batch. It is rewritten as one commit now and then."""
 
-    An upsert writes only its own rows, and the newest row of each key is picked on reading.
-    Every ``compact_every`` upserts the table is rewritten, which keeps reading cheap.
-    """
+    compact_every = 32
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_every: int = 32,
-    ):
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. Repeating a batch changes nothing."""
+        earlier = self.commits(before=batch_id)
+        if len(earlier) < self.compact_every:
+            self.append(rows, batch_id)
+        else:
+            self.replace(self.condense(rows.unionByName(self.read_commits(earlier))), batch_id)
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """The rows that a rewrite has to keep."""
+        return rows
+
+
+class KeyedTable(BatchLog):
+    """A table with one row per key. An upsert writes only its own rows; the newest ones count."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        super().__init__(spark, path, f"{schema}, _batch long")
         self.keys = keys
-        self.compact_every = compact_every
-        self.changes = CommittedTable(spark, path, f"{schema}, _batch long")
 
-    def read(self) -> DataFrame:
+    def current(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self.changes.read()).drop("_batch")
+        return self.condense(self.read()).drop("_batch")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or replace the rows, at most one per key. Repeating a batch changes nothing."""
-        stamped = rows.withColumn("_batch", F.lit(batch_id))
-        earlier = self.changes.commits(before=batch_id)
-        if len(earlier) < self.compact_every:
-            self.changes.append(stamped, batch_id)
-        else:
-            merged = stamped.unionByName(self.changes.read_commits(earlier))
-            self.changes.replace(self._newest(merged), batch_id)
+        """Insert or replace the rows, of which there may be one per key."""
+        self.add(rows.withColumn("_batch", F.lit(batch_id)), batch_id)
 
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, self.keys, ["_batch"])
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.keys, ["_batch"])

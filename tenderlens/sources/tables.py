@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens import schemas
+from tenderlens.sources.workspace import free_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,11 +24,9 @@ def write_table(
     With ``partition_by`` the rows are rebalanced first, so that a small partition gets one file
     and a large one is written by many tasks.
     """
-    path = f"{folder}/{name}.parquet"
+    path = free_path(rows.sparkSession, folder, f"{name}.parquet")
     balanced = rows.hint("rebalance", partition_by) if partition_by else rows
-    balanced.write.option("partitionOverwriteMode", "static").parquet(
-        path, mode="overwrite", partitionBy=partition_by
-    )
+    balanced.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 

@@ -3,12 +3,16 @@
 import logging
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tenderlens.sources import files
+
 log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SUPERSEDED = "superseded"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +39,16 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
     return folder.rstrip("/")
 
 
+def free_path(spark: SparkSession, folder: str, name: str) -> str:
+    """The path for the output ``name``. An earlier output is kept under ``superseded``."""
+    path = f"{folder}/{name}"
+    if files.exists(spark, path):
+        files.make_folder(spark, f"{folder}/{SUPERSEDED}")
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+        files.move(spark, path, f"{folder}/{SUPERSEDED}/{stamp}-{name}")
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 

@@ -12,6 +12,7 @@ from tenderlens.operators.cards import PORTAL_URL, harvest
 from tenderlens.operators.cleaning import clean, identified, unidentified
 from tenderlens.operators.extraction import extract
 from tenderlens.operators.listings import unprocessed
+from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.sources.workspace import materialize
@@ -68,9 +69,12 @@ class OfferIngest(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         done = touched_by(batch, self.dataset.read(before=batch_id), "bid_id")
         extraction = extract(materialize(unprocessed(batch, done)), self.fetches)
-        self.dataset.append(clean(materialize(extraction.records)), batch_id)
-        self.failures.append(extraction.failures, batch_id)
-        self.quarantine.append(unidentified(batch), batch_id)
+        side_by_side(
+            batch.sparkSession,
+            lambda: self.dataset.append(clean(materialize(extraction.records)), batch_id),
+            lambda: self.failures.append(extraction.failures, batch_id),
+            lambda: self.quarantine.append(unidentified(batch), batch_id),
+        )
 
     def result(self) -> DataFrame:
         return self.dataset.read()
@@ -128,4 +132,4 @@ class ResultDelay(StreamJob):
         self.delays.upsert(delays, batch_id)
 
     def result(self) -> DataFrame:
-        return self.delays.read()
+        return self.delays.current()

@@ -40,7 +40,7 @@ class PageUpserts(StreamJob):
         self.pages.upsert(batch.drop("fetched_at"), batch_id)
 
     def result(self) -> DataFrame:
-        rows = self.pages.read().select("url", "fetch_id", F.inline("evaluations"))
+        rows = self.pages.current().select("url", "fetch_id", F.inline("evaluations"))
         return rows.select("url", "row_idx", "fetch_id", *EVALUATION_FIELDS)
 
 

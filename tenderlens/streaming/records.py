@@ -46,7 +46,7 @@ class AnomalyAlerts(StreamJob):
         self.alerts.upsert(flags.alerts(bids).groupBy("bid_id").agg(raised), batch_id)
 
     def result(self) -> DataFrame:
-        return self.alerts.read().select("bid_id", F.inline("alerts"))
+        return self.alerts.current().select("bid_id", F.inline("alerts"))
 
 
 class InsightRefresh(StreamJob):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.commits import CommittedTable
+from tenderlens.sources.commits import BatchLog
 
 
 def first_sightings(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -39,6 +39,6 @@ def touched_by(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
 
 def log_and_recall(batch: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
     """Add the batch to the log at ``path`` and return the earlier rows of the keys it touches."""
-    log = CommittedTable(batch.sparkSession, path, batch.schema)
-    log.append(batch, batch_id)
+    log = BatchLog(batch.sparkSession, path, batch.schema)
+    log.add(batch, batch_id)
     return touched_by(batch, log.read(before=batch_id), key)

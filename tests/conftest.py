@@ -1,4 +1,4 @@
-"""Fixtures: one small Spark session, and the folder with the sample tables."""
+"""Fixtures: one small Spark session, and folders with sample, odd and empty tables."""
 
 import os
 from collections.abc import Iterator
@@ -7,7 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tenderlens.scale.groups import HOT_KEY_SETTING
 from tenderlens.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,22 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def skew_spark(spark: SparkSession) -> SparkSession:
+    """A session in which three rows make a key hot, and small data is still cut into slices."""
+    session = spark.newSession()
+    session.conf.set(HOT_KEY_SETTING, "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session

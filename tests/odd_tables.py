@@ -12,30 +12,34 @@ from tests.pages import buyer_block, card, escaped, html_table, page, result_url
 from tests.support import NOON
 
 NAMES = (
-    *(None, "", " \t", "nan", " None", "Acme", "ACME ", "acme(sme)", "Acme (SME)( lcl )()"),
-    *("Acme\xa0 Works", "ACME WORKS", "Acme Work", "Bolt", "Bolt & Co.", "Colt", "Olt", "B"),
-    *("Émile", "émile\x1f", "Emile", "कवि", "कव", "Zero\N{ZERO WIDTH SPACE}", "Zero"),
-    *("Zero\N{GRINNING FACE}", "Zero\N{FULLWIDTH DIGIT ONE}", 'Say "hi", \\ bye', "((Deep))"),
+    None, "", " \t", "nan", " None", "Acme", "ACME ", "acme(sme)", "Acme (SME)( lcl )()",
+    "Acme\xa0 Works", "ACME WORKS", "Acme Work", "Bolt", "Bolt & Co.", "Colt", "Olt", "B",
+    "Émile", "émile\x1f", "Emile", "कवि", "कव", "Zero\N{ZERO WIDTH SPACE}", "Zero",
+    "Zero\N{GRINNING FACE}", "Zero\N{FULLWIDTH DIGIT ONE}", 'Say "hi", \\ bye', "((Deep))",
 )
 PRICES = (
-    *(None, "", "100", "100", "100.005", "100.02", "₹1,25,000", " ₹\xa0250 ", "Rs. 500", "Rs.500"),
-    *("0", "-5", "1.5 Cr.", "2 Cr", "1e3", "+.5", "7.", "1_000", "1.5d", "0x10", "nan", "N/A"),
-    *("90", "110", "INR 95", "1 000"),
+    None, "", "100", "100", "100.005", "100.02", "₹1,25,000", " ₹\xa0250 ", "Rs. 500", "Rs.500",
+    "0", "-5", "1.5 Cr.", "2 Cr", "1e3", "+.5", "7.", "1_000", "1.5d", "0x10", "nan", "N/A",
+    "90", "110", "INR 95", "1 000",
 )
 RANKS = (None, "", "L1", "L1", "L2", "L2", "L3", "l1", "L1 ", "-")
-STATUSES = (None, "", "Qualified", " qualified", "DISQUALIFIED\xa0", "non-compliant", "nan", "2nd  try")
+STATUSES = (
+    None, "", "nan", "2nd  try",
+    "Qualified", " qualified", "DISQUALIFIED\xa0", "non-compliant",
+)
 REMARKS = (None, "", "Late", " late ", 'Said "no",\nthen\r\nleft\r', "C:\\papers\\", "Ünfit " * 400)
 DATES = (
-    *(None, "", "31-02-2025 9:00 PM", "05-06-2025 25:00 PM", "5-6-2025 9:00 PM", "To be announced"),
-    *("01-01-2024 12:00 AM", "15-01-2024 12:00 AM", "29-01-2024 12:01 AM", "30-01-2024 12:00 PM"),
-    *("10-02-2024 9:00 AM", "10-03-2024 2:30 AM", "31-12-2024 11:59 PM", "01-07-2025 12:00 AM"),
+    None, "", "31-02-2025 9:00 PM", "05-06-2025 25:00 PM", "5-6-2025 9:00 PM", "To be announced",
+    "01-01-2024 12:00 AM", "15-01-2024 12:00 AM", "29-01-2024 12:01 AM", "30-01-2024 12:00 PM",
+    "10-02-2024 9:00 AM", "10-03-2024 2:30 AM", "31-12-2024 11:59 PM", "01-07-2025 12:00 AM",
 )
 CATEGORIES = (
-    *(None, "", "Ink Pad", "Ink Pad", "Ink Pad", "Ink Pad", "INK PAD", " , "),
-    *("Ink Pad, Box  File,ink pad", "Box File,Seal Wax,Ink Pad", "Seal Wax,,Box File"),
+    None, "", "Ink Pad", "Ink Pad", "Ink Pad", "Ink Pad", "INK PAD", " , ",
+    "Ink Pad, Box  File,ink pad", "Box File,Seal Wax,Ink Pad", "Seal Wax,,Box File",
 )
 QUANTITIES = (None, "", "1", "2", "2", "010", "0", "12 sets", "1234567890", "3\n")
 PLACES = (None, "", "North", "North", "North", "North", "South", "*")
+BUYER_TEXTS = ("Name:", "Name: Clerk", "Ministry:", "Ministry:\xa0Of  Ice ", "Office:", "Yard", " ")
 HEADERS = (
     ("Seller Name", "Status (EMD)", "Status", "Remarks"),
     ("Seller", "Total Price", "Rank"),
@@ -132,9 +136,8 @@ class _Maker(Random):
         attempt = {"fetch_id": number, "url": result_url(self.hot(40)), "fetched_at": self.moment()}
         if number and self.random() < 0.3:
             return attempt | {"error": self.choice([None, "Timed out", "Reset\nby peer"])}
-        texts = ["Name:", "Name: Clerk", "Ministry:", "Ministry:\xa0Of  Salt ", "Office:", "Yard", " "]
         tables = [self.vendor_table() for _ in range(self.randrange(5))]
-        return attempt | {"html": page(buyer_block(*self.choices(texts, k=7)), *tables)}
+        return attempt | {"html": page(buyer_block(*self.choices(BUYER_TEXTS, k=7)), *tables)}
 
     def vendor_table(self) -> str:
         def cell(header: str) -> str | None:
