@@ -16,23 +16,31 @@ from tenderlens.schemas import FIRST_RANK
 BUYER_LEVELS = ("ministry", "department", "organisation")
 
 
+def winner_counts(records: DataFrame) -> DataFrame:
+    """The number of bids that each vendor won."""
+    awards = bids(records).where(F.col("winner_name").isNotNull())
+    return awards.groupBy("winner_name").agg(F.count("*").alias("wins"))
+
+
 def top_winners(records: DataFrame, places: int = TOP_PLACES) -> DataFrame:
     """The vendors that won the most bids."""
-    awards = bids(records).where(F.col("winner_name").isNotNull())
-    wins = awards.groupBy("winner_name").agg(F.count("*").alias("wins"))
-    return leaders(wins, "wins", "winner_name", places)
+    return leaders(winner_counts(records), "wins", "winner_name", places)
 
 
-def top_categories(records: DataFrame, places: int = TOP_PLACES) -> DataFrame:
-    """The categories with the most records per bid. A bid with two categories counts in both."""
+def category_competition(records: DataFrame) -> DataFrame:
+    """Each category's bids and its records per bid. A bid with two categories counts in both."""
     bid_count = F.count_distinct("bid_id")
-    categories = (
+    return (
         identified(records)
         .where(F.col("item_category").isNotNull())
         .groupBy("item_category")
         .agg(bid_count.alias("bids"), (F.count("*") / bid_count).alias("avg_bidders"))
     )
-    return leaders(categories, "avg_bidders", "item_category", places)
+
+
+def top_categories(records: DataFrame, places: int = TOP_PLACES) -> DataFrame:
+    """The categories with the most records per bid."""
+    return leaders(category_competition(records), "avg_bidders", "item_category", places)
 
 
 def buyer_rollup(records: DataFrame) -> DataFrame:

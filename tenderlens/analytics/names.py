@@ -14,25 +14,33 @@ def one_slip_apart(records: DataFrame) -> DataFrame:
     """All pairs of clean names that differ by one inserted, deleted or replaced character.
 
     Two such names become equal when at most one character is deleted from each. Names are joined
-    on these variants, so a name meets only those that are nearly equal to it.
+    on hashes of these variants, so a name meets only those that are nearly equal to it.
     """
-    names = (
+    names = materialize(
         records.where(is_name("vendor_name"))
         .groupBy(clean_name("vendor_name").alias("name"))
         .agg(F.count("*").alias("records"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    # Deleting just past the end leaves the name as it is.
-    deleted = F.explode(F.sequence(F.lit(1), F.length("name") + 1))
-    variant = F.xxhash64(F.overlay("name", F.lit(""), F.col("deleted"), 1))
-    variants = names.withColumn("deleted", deleted).select(
-        variant.alias("variant"), "name", "records"
+    # Deleting any letter of a run gives the same variant, and deleting past the end the name.
+    at, one = F.col("at"), F.lit(1)
+    variants = (
+        names.withColumn("at", F.explode(F.sequence(one, F.length("name") + 1)))
+        .where((at == 1) | (F.substr("name", at, one) != F.substr("name", at - 1, one)))
+        .select(F.xxhash64(F.overlay("name", F.lit(""), at, one)), "id")
+    )
+    candidates = (
+        variants.toDF("variant", "id_a")
+        .join(variants.toDF("variant", "id_b").hint("merge"), "variant")
+        .where("id_a != id_b")
+        .select("id_a", "id_b")
+        .distinct()
     )
     return (
-        variants.toDF("variant", "name_a", "records_a")
-        .join(variants.toDF("variant", "name_b", "records_b").hint("merge"), "variant")
-        .where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b") == 1))
+        candidates.join(names.toDF("name_a", "records_a", "id_a"), "id_a")
+        .join(names.toDF("name_b", "records_b", "id_b"), "id_b")
+        .where((F.col("name_a") < F.col("name_b")) & (F.levenshtein("name_a", "name_b", 1) == 1))
         .select("name_a", "name_b", "records_a", "records_b")
-        .distinct()
     )
 
 

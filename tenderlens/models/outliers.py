@@ -5,21 +5,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.functions.prices import payable, unit_count
-from tenderlens.functions.text import is_rejected
+from tenderlens.functions.text import is_filled, is_rejected
 from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_product
 from tenderlens.operators.bids import bids
+from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.operators.columns import with_computed
 from tenderlens.scale.groups import lookup
 from tenderlens.sources.workspace import materialize
 
 TRAITS = (
-    "bidders",
-    "unit_price",
-    "quote_spread",
-    "runner_up_gap",
-    "winner_premium",
-    "rejections",
-    "repeated_vendors",
+    "bidders",  # the number of vendors
+    "recurring_field",  # how many bids have exactly the same vendors
+    "unit_price",  # what the winner gets per unit
+    "quote_spread",  # how far the quotes lie apart
+    "runner_up_gap",  # the second place's price against the first's
+    "winner_premium",  # the winner's price against the cheapest quote
+    "rejections",  # the share of vendors that were rejected
 )
 
 # These traits are measured against the product's median, which needs this many bids to count.
@@ -67,36 +68,50 @@ def unusual_bids(records: DataFrame) -> DataFrame:
 
 def _traits(records: DataFrame) -> DataFrame:
     """One row per bid. Prices and counts are compared as logarithms, that is by their ratios."""
-
-    def log_price(name: str) -> Column:
-        return F.ln(payable(F.col(name)))
-
-    figures = bids(
-        records,
-        cheapest=F.min(log_price("vendor_price")),
-        spread=F.stddev_samp(log_price("vendor_price")),
-        named=F.count("vendor_name"),
-        judged=F.count("status_flag"),
-        rejected=F.count_if(is_rejected("status_flag")),
-    )
-    traits = materialize(
-        figures.select(
-            "bid_id", "item_category", "judged", "rejected",
+    paid = _log_price("winner_price")
+    figures = materialize(
+        bids(records)
+        .join(_fields(records), "bid_id")
+        .select(
+            "bid_id", "item_category", "field", "bidders", "quote_spread", "rejections",
             lead_item().alias("item"),
-            F.ln("offers").alias("bidders"),
-            (log_price("winner_price") - F.ln(unit_count(F.col("quantity")))).alias("unit_price"),
-            F.ln(F.col("spread") + _SPREAD_FLOOR).alias("quote_spread"),
-            (log_price("l2_price") - log_price("l1_price")).alias("runner_up_gap"),
-            (log_price("winner_price") - F.col("cheapest")).alias("winner_premium"),
-            (1 - F.try_divide("named_vendors", "named")).alias("repeated_vendors"),
+            (paid - F.ln(unit_count(F.col("quantity")))).alias("unit_price"),
+            (_log_price("l2_price") - _log_price("l1_price")).alias("runner_up_gap"),
+            (paid - F.col("cheapest")).alias("winner_premium"),
         )
     )
-    # Two extra offers in the divisor make nine rejections in ten weigh more than one in one.
-    rejections = F.when(F.col("judged") > 0, F.col("rejected") / (F.col("judged") + 2))
-    described = with_product(traits, learn_vocabulary(traits)).withColumn("rejections", rejections)
+    repeats = figures.where(F.col("field").isNotNull()).groupBy("field")
+    repeats = repeats.agg(F.ln(F.count("*")).alias("recurring_field"))
+    described = lookup(with_product(figures, learn_vocabulary(figures)), repeats, ["field"], "left")
     return _against_peers(materialize(described)).select("bid_id", *TRAITS)
 
 
+def _fields(records: DataFrame) -> DataFrame:
+    """Figures on each bid's vendors, every one counted once. ``field`` is a hash of their names."""
+    vendors = (
+        normalise(identified(records), only=("vendor_name", "vendor_price"))
+        .groupBy("bid_id", "vendor_name")
+        .agg(
+            F.min(_log_price("vendor_price")).alias("quote"),
+            F.bool_or(is_rejected("status_flag")).alias("is_rejected"),
+            F.bool_or(is_filled("status_flag")).alias("is_judged"),
+        )
+    )
+    # Two extra vendors in the divisor make nine rejections in ten weigh more than one in one.
+    rejections = F.count_if("is_rejected") / (F.count_if("is_judged") + 2)
+    return vendors.groupBy("bid_id").agg(
+        F.when(F.count("vendor_name") > 1, F.bit_xor(F.xxhash64("vendor_name"))).alias("field"),
+        F.ln(F.count("*")).alias("bidders"),
+        F.min("quote").alias("cheapest"),
+        F.ln(F.stddev_samp("quote") + _SPREAD_FLOOR).alias("quote_spread"),
+        F.when(F.bool_or("is_judged"), rejections).alias("rejections"),
+    )
+
+
+def _log_price(name: str) -> Column:
+    return F.ln(payable(F.col(name)))
+
+
 def _against_peers(traits: DataFrame) -> DataFrame:
     usual = [
         F.when(F.count(trait) >= _MIN_PEERS, F.percentile_approx(trait, 0.5)).alias(trait)

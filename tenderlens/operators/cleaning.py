@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.dates import portal_time
 from tenderlens.functions.prices import clean_price
-from tenderlens.functions.text import clean_name, clean_status, is_filled
+from tenderlens.functions.text import clean_name, clean_status, is_filled, is_rejected
 from tenderlens.operators.flags import with_flags, with_row_flags
 from tenderlens.scale.groups import Groups
 from tenderlens.schemas import PRICE_FIELDS
@@ -88,3 +88,14 @@ def name_dictionary(records: DataFrame) -> DataFrame:
         .agg(F.count_if(is_vendor).alias("as_vendor"), F.count_if(~is_vendor).alias("as_winner"))
         .select("raw_name", clean_name("raw_name").alias("clean_name"), "as_vendor", "as_winner")
     )
+
+
+def status_dictionary(records: DataFrame) -> DataFrame:
+    """Every raw status with its clean form, whether it means rejection, and how often it occurs."""
+    statuses = records.where(F.col("status_flag").isNotNull()).groupBy("status_flag").count()
+    return statuses.select(
+        F.col("status_flag").alias("raw_status"),
+        clean_status("status_flag").alias("clean_status"),
+        is_rejected("status_flag").alias("rejected"),
+        F.col("count").alias("records"),
+    )

@@ -37,6 +37,11 @@ def clean_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.name_dictionary(read_records(spark, data_dir))
 
 
+def clean_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every status text with its clean form and whether it counts as a rejection."""
+    return cleaning.status_dictionary(read_records(spark, data_dir))
+
+
 def clean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the three prices of every record as numbers."""
     records = read_records(spark, data_dir)
@@ -62,6 +67,16 @@ def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(read_records(spark, data_dir))
 
 
+def unreadable_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the price and date texts that cleaning cannot read, by their shape."""
+    return quality.unreadable_formats(read_records(spark, data_dir))
+
+
+def conflicting_bids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bids whose records disagree on the category, date, value or winner."""
+    return quality.conflicts(read_records(spark, data_dir))
+
+
 def insight_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise participation, price gaps, top winners, top categories and data quality."""
     return summarise_records(read_records(spark, data_dir), output_dir)

@@ -14,11 +14,21 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.gaps(read_records(spark, data_dir))
 
 
+def winner_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the awards of every vendor that has won any."""
+    return competition.winner_counts(read_records(spark, data_dir))
+
+
 def top_repeat_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five vendors with the most awards."""
     return competition.top_winners(read_records(spark, data_dir))
 
 
+def category_competition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every category's number of bids and of bidders per bid."""
+    return competition.category_competition(read_records(spark, data_dir))
+
+
 def top_competitive_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the five categories whose bids draw the most bidders."""
     return competition.top_categories(read_records(spark, data_dir))

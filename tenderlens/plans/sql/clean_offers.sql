@@ -1,16 +1,12 @@
--- uses: offers, flag_anomalies
+-- uses: offers, clean_statuses, flag_anomalies
 SELECT record_id, bid_id, item_category, buyer_name, quantity, bid_value, award_date,
        result_page_url, address, ministry, department, organisation, office, state, vendor_name,
-       coalesce(vendor_rank, 'Unknown') AS vendor_rank, vendor_price,
-       nullif(nullif(array_to_string(list_transform(
-           regexp_extract_all(
-               regexp_replace(
-                   status_flag, '^[\t-\r\x1c-\x1f\x{85}\pZ]+|[\t-\r\x1c-\x1f\x{85}\pZ]+$', '', 'g'),
-               '\pL+|\PL*'),
-           lambda run: upper(run[1]) || lower(run[2:])), ''), 'Nan'), 'None') AS status_flag,
+       coalesce(vendor_rank, 'Unknown') AS vendor_rank, vendor_price, clean_status AS status_flag,
        coalesce(remarks, '') AS remarks, num_bidders, winner_name, winner_price,
        vendor_name AS normalized_vendor_name,
        count(*) OVER (PARTITION BY bid_id, vendor_name) > 1 AS duplicate_vendor_flag,
        flagged.anomaly_reason IS NOT NULL AS anomaly_flag,
        coalesce(flagged.anomaly_reason, '') AS anomaly_reason
-FROM offers LEFT JOIN flag_anomalies flagged USING (record_id, bid_id)
+FROM offers
+LEFT JOIN clean_statuses ON raw_status = offers.status_flag
+LEFT JOIN flag_anomalies flagged USING (record_id, bid_id)

@@ -1,10 +1,4 @@
--- uses: offers
+-- uses: category_competition
 SELECT row_number() OVER (ORDER BY avg_bidders DESC, item_category)::INTEGER AS place, *
-FROM (
-    SELECT item_category, count(DISTINCT bid_id) AS bids,
-           count(*) / count(DISTINCT bid_id) AS avg_bidders
-    FROM offers
-    WHERE item_category IS NOT NULL
-    GROUP BY ALL
-)
+FROM category_competition
 QUALIFY place <= 5

@@ -18,6 +18,9 @@ HOT_KEY_ROWS = 10_000
 ROWS_PER_TILE = 512
 MAX_TILES = 1024
 
+# Grouping keys with the aggregates to compute for them, by name.
+_Level = tuple[list[str], Mapping[str, Column]]
+
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
     """Whether some key has more than ``limit`` rows. Runs a job that reads only the keys."""
@@ -57,21 +60,30 @@ class Groups:
         """
         levels = [([self.key, subkey], of_subkey), ([self.key], of_key)]
         levels = [(keys, aggregates) for keys, aggregates in levels if aggregates]
-        windowed = {
-            name: aggregate.over(Window.partitionBy(*keys))
-            for keys, aggregates in levels
-            for name, aggregate in aggregates.items()
-        }
-        if not self.is_skewed:
-            return self.rows.withColumns(windowed)
-        facts, *coarser = (
-            self.rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
-            for keys, aggregates in levels
-        )
-        if coarser:
-            facts = lookup(facts, coarser[0], [self.key])
-        finest_keys, _ = levels[0]
-        return lookup(self.rows.drop(*windowed), facts, finest_keys, "left")
+        return (_by_join if self.is_skewed else _by_window)(self.rows, levels)
+
+
+def _by_window(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+    """One sort serves all levels. It goes by a hash first, as ids tend to start alike."""
+    finest_keys, _ = levels[0]
+    hashed = rows.withColumn("_hash", F.xxhash64(finest_keys[0]))
+    windowed = {
+        name: aggregate.over(Window.partitionBy("_hash", *keys))
+        for keys, aggregates in levels
+        for name, aggregate in aggregates.items()
+    }
+    return hashed.sortWithinPartitions("_hash", *finest_keys).withColumns(windowed).drop("_hash")
+
+
+def _by_join(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+    finest_keys, _ = levels[0]
+    facts, *coarser = (
+        rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
+        for keys, aggregates in levels
+    )
+    if coarser:
+        facts = lookup(facts, coarser[0], finest_keys[:1])
+    return lookup(rows.drop(*facts.drop(*finest_keys).columns), facts, finest_keys, "left")
 
 
 def lookup(

@@ -7,6 +7,7 @@ import pytest
 
 from tenderlens.analytics.collusion import rings, rotation_pairs
 from tenderlens.analytics.dominance import dominance
+from tenderlens.analytics.names import one_slip_apart
 from tenderlens.models.markets import markets
 from tenderlens.operators.bids import entries
 from tenderlens.plans import sql
@@ -57,6 +58,22 @@ def test_rotation_does_not_depend_on_which_bids_count_as_crowded(spark, odd_dir,
     assert_same_rows(rows_of(rotation_pairs(read_records(spark, odd_dir), crowded_above)), expected)
 
 
+def test_names_one_slip_apart(spark):
+    random = Random(2)
+    letters = "AAÉक\N{GRINNING FACE}"
+    names = {"".join(random.choices(letters, k=random.randint(1, 5))) for _ in range(200)}
+    long_names = ["A" * 3000, "A" * 3001]
+
+    def slips(name):
+        cuts = [(name[:at], name[at:]) for at in range(len(name) + 1)]
+        inserted = {head + letter + tail for head, tail in cuts for letter in letters}
+        return inserted | {head + new + tail[1:] for head, tail in cuts for new in [*letters, ""]}
+
+    expected = [(name, other) for name in names for other in slips(name) & names if name < other]
+    found = one_slip_apart(records_of(spark, [names, long_names]))
+    assert rows_of(found, "name_a", "name_b") == sorted([*expected, tuple(long_names)])
+
+
 def test_a_ring_is_a_chain_of_ties(spark):
     fields = ["AB"] * 4 + ["BC"] * 4 + ["AC", "AZ"] + ["XY"] * 3 + ["X"] * 5
     expected = [("A", "A", 3, 1, 9), ("B", "A", 3, 2, 9), ("C", "A", 3, 1, 9)]
