@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_product
 from tenderlens.scale.groups import lookup
+from tenderlens.scale.parallel import side_by_side
 from tenderlens.sources.tables import read_output, write_table
 from tenderlens.sources.workspace import free_path, materialize
 
@@ -89,9 +90,13 @@ class EffectsRegression:
 
     def save(self, folder: str) -> None:
         """Write the model's two tables and its weights."""
-        write_table(self.vocabulary, folder, "vocabulary")
-        write_table(self.effects, folder, "effects")
-        self.weights.save(free_path(self.effects.sparkSession, folder, "weights"))
+        spark = self.effects.sparkSession
+        side_by_side(
+            spark,
+            lambda: write_table(self.vocabulary, folder, "vocabulary"),
+            lambda: write_table(self.effects, folder, "effects"),
+            lambda: self.weights.save(free_path(spark, folder, "weights")),
+        )
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row's id and ``prediction``. Unknown and missing levels count as average."""

@@ -89,18 +89,18 @@ def vendor_rows(pages: DataFrame, kind: TableKind) -> DataFrame:
 
 def with_vendor_rows(pages: DataFrame, *kinds: TableKind) -> DataFrame:
     """Replace ``tables`` by one array of vendor rows per kind, named after it and never null."""
-    readers = {TECHNICAL.name: _technical_rows, FINANCIAL.name: _financial_rows}
-    arrays = {}
+    tables, vendors = {}, {}
     for kind in kinds:
-        layout = F.col(f"{kind.name}_layout")
-        rows = _counted_rows(F.coalesce(F.get("tables", layout["table_idx"]), F.array()))
-        arrays[f"{kind.name}_table"] = rows
-    chosen = with_computed(_with_layouts(pages, kinds), **arrays)
-    vendors = {
-        kind.name: readers[kind.name](F.col(f"{kind.name}_table"), F.col(f"{kind.name}_layout"))
-        for kind in kinds
-    }
-    return with_computed(chosen, **vendors).select(*pages.drop("tables").columns, *vendors)
+        layout, table = F.col(f"{kind.name}_layout"), f"{kind.name}_table"
+        read_rows = _technical_rows if kind is TECHNICAL else _financial_rows
+        tables[table] = _counted_rows(F.coalesce(F.get("tables", layout["table_idx"]), F.array()))
+        vendors[kind.name] = read_rows(F.col(table), layout)
+    return (
+        _with_layouts(pages, kinds)
+        .transform(with_computed, **tables)
+        .transform(with_computed, **vendors)
+        .select(*pages.drop("tables").columns, *vendors)
+    )
 
 
 def header_history(pages: DataFrame) -> DataFrame:

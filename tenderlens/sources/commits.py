@@ -7,7 +7,9 @@ written twice; ``superseded`` tells a retention job what it may remove.
 
 import re
 import uuid
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -18,7 +20,7 @@ from tenderlens.scale.groups import last_per_key
 from tenderlens.sources import files
 
 _MARKER = "_COMMITTED-"
-_MARKER_PATH = re.compile(rf"(.*/(\d+)-(full|added)-\w+)/{_MARKER}(\d+)")
+_MARKER_PATH = re.compile(rf"(.*/(\d+)-(full|added)-\w+\.(\w+))/{_MARKER}(\d+)")
 
 
 class Commit(NamedTuple):
@@ -28,11 +30,14 @@ class Commit(NamedTuple):
     is_full: bool
     rows: int
     path: str
+    file_format: str
 
 
 class CommittedTable:
     """A table with atomic appends and replacements, for one writer at a time.
 
+    New commits are written in ``file_format``; old ones are read in the format they have.
+
     A stream passes its batch id as the commit ``number`` and reads ``before`` that number. A
     replayed batch then sees what it saw the first time, and its finished writes are skipped.
     """
@@ -66,11 +71,15 @@ class CommittedTable:
 
     def read_commits(self, commits: Sequence[Commit], **options: str) -> DataFrame:
         """The rows that the given commits wrote."""
-        paths = [commit.path for commit in commits if commit.rows]
+        paths = defaultdict(list)
+        for commit in commits:
+            if commit.rows:
+                paths[commit.file_format].append(commit.path)
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.load(paths, self.file_format, self.schema, **options)
+        parts = [self.spark.read.load(paths[kind], kind, self.schema, **options) for kind in paths]
+        return reduce(lambda rows, more: rows.union(more), parts)
 
     def append(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Add all of ``rows`` or, if the job stops, none of them."""
@@ -86,19 +95,20 @@ class CommittedTable:
             number = max(history, default=-1) + 1
         if number in history:
             return history[number]
-        path = f"{self.path}/{number:08d}-{'full' if is_full else 'added'}-{uuid.uuid4().hex}"
+        kind = "full" if is_full else "added"
+        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex}.{self.file_format}"
         written = Observation()
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
         typed.observe(written, F.count("*").alias("rows")).write.save(path, self.file_format)
         files.write_text(self.spark, f"{path}/{_MARKER}{written.get['rows']}", "")
-        return Commit(number, is_full, written.get["rows"], path)
+        return Commit(number, is_full, written.get["rows"], path, self.file_format)
 
     def _history(self) -> list[Commit]:
         markers = files.glob(self.spark, f"{self.path}/*/{_MARKER}*")
         found = (match.groups() for match in map(_MARKER_PATH.fullmatch, markers) if match)
         return sorted(
-            Commit(int(number), kind == "full", int(rows), path)
-            for path, number, kind, rows in found
+            Commit(int(number), kind == "full", int(rows), path, file_format)
+            for path, number, kind, file_format, rows in found
         )
 
 

@@ -1,6 +1,8 @@
 """What all stream jobs have in common: an inbox of files, a checkpoint and a stored result."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tenderlens import schemas
 from tenderlens.sources import files
-from tenderlens.sources.workspace import materialize
+from tenderlens.sources.workspace import is_single_machine, materialize
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StreamJob(ABC):
@@ -46,14 +50,15 @@ class StreamJob(ABC):
         """
         streams = [self._read_inbox(f"{inbox}/{name}", name, max_files) for name in self.inputs]
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/stream_checkpoint")
             .foreachBatch(self._run_batch)
             .trigger(**trigger)
-            .start()
         )
+        with _state_sized_for(self.spark):
+            return writer.start()
 
     def _read_inbox(self, path: str, table: str, max_files: int | None) -> DataFrame:
         files.make_folder(self.spark, path)
@@ -65,3 +70,20 @@ class StreamJob(ABC):
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         # A stateful batch must be computed exactly once, even if ``apply`` has nothing to write.
         self.apply(materialize(batch), batch_id)
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession) -> Iterator[None]:
+    """On one machine, let a stream that starts now keep no more state partitions than cores.
+
+    Spark never merges state partitions, and each of them writes files in every batch.
+    """
+    configured, cores = int(spark.conf.get(_PARTITIONS)), spark.sparkContext.defaultParallelism
+    if configured <= cores or not is_single_machine(spark):
+        yield
+        return
+    spark.conf.set(_PARTITIONS, cores)
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -10,7 +10,8 @@ from tenderlens import schemas
 from tenderlens.functions.text import is_filled
 from tenderlens.operators.cards import PORTAL_URL, harvest
 from tenderlens.operators.cleaning import clean, identified, unidentified
-from tenderlens.operators.extraction import extract
+from tenderlens.operators.extraction import decide, read_pages
+from tenderlens.operators.fetches import deciding_fetches
 from tenderlens.operators.listings import unprocessed
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
@@ -50,15 +51,16 @@ class NewBids(StreamJob):
 class OfferIngest(StreamJob):
     """Extracts, cleans and appends each listed bid once, from a static table of fetches.
 
-    A bid that fails or has no vendors is tried again when it is listed again. Failed listings
-    and those without a bid id go to the tables ``failures`` and ``quarantine``.
+    The pages are read once, when the job is made, so no batch has to scan their HTML. A bid that
+    fails or has no vendors is tried again when it is listed again. Failed listings and those
+    without a bid id go to the tables ``failures`` and ``quarantine``.
     """
 
     inputs = ("listings",)
 
     def __init__(self, spark: SparkSession, folder: str, fetches: DataFrame):
         super().__init__(spark, folder)
-        self.fetches = fetches
+        self.pages = read_pages(deciding_fetches(fetches))
         columns = StructType([*schemas.DATASET, StructField("row_idx", IntegerType())])
         self.dataset = CommittedTable(spark, f"{folder}/dataset", columns)
         self.failures = CommittedTable(
@@ -68,7 +70,7 @@ class OfferIngest(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         done = touched_by(batch, self.dataset.read(before=batch_id), "bid_id")
-        extraction = extract(materialize(unprocessed(batch, done)), self.fetches)
+        extraction = decide(materialize(unprocessed(batch, done)), self.pages)
         side_by_side(
             batch.sparkSession,
             lambda: self.dataset.append(clean(materialize(extraction.records)), batch_id),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tenderlens.operators import flags, insights
 from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.scale.groups import Groups
+from tenderlens.scale.parallel import side_by_side
 from tenderlens.schemas import PRICE_FIELDS
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.sources.workspace import materialize
@@ -74,11 +75,10 @@ class InsightRefresh(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         earlier = materialize(log_and_recall(batch, batch_id, f"{self.folder}/records", "bid_id"))
-        revised = insights.revise_tally(
-            self.tally.read(before=batch_id),
-            removed=insights.tally(flags.with_flags(Groups.of(earlier, "bid_id"))),
-            added=insights.tally(flags.with_flags(Groups.of(batch.union(earlier), "bid_id"))),
+        removed, added = side_by_side(
+            batch.sparkSession, lambda: _tally(earlier), lambda: _tally(batch.union(earlier))
         )
+        revised = insights.revise_tally(self.tally.read(before=batch_id), removed, added)
         self.tally.replace(revised, batch_id)
         self.summary.replace(insights.summary_of(self.tally.read()), batch_id)
 
@@ -86,3 +86,7 @@ class InsightRefresh(StreamJob):
         if self.summary.commits():
             return self.summary.read()
         return insights.summary_of(self.tally.read())
+
+
+def _tally(offers: DataFrame) -> DataFrame:
+    return insights.tally(flags.with_flags(Groups.of(offers, "bid_id")))
