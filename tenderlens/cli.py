@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.cards import PORTAL_URL
@@ -21,10 +22,16 @@ log = logging.getLogger(__name__)
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command in ``argv``, or else the one that the process was started with."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tenderlens").setLevel(logging.INFO)
-    arguments.command(arguments)
+    try:
+        arguments.command(arguments)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        parser.error(f"no input at {error.getMessageParameters()['path']}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -35,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.set_defaults(command=_run)
     whole.add_argument("--data", default=".", help="folder with the input tables")
     whole.add_argument("--output", required=True, help="folder for the checkpoint and the exports")
-    whole.add_argument("--max-bids", type=int, default=0, help="take only the first N listings")
+    whole.add_argument("--max-bids", type=_count, default=0, help="only the first N listings")
     whole.add_argument("--resume", action="store_true", help="keep the bids of the checkpoint")
     whole.add_argument("--resume-from", help="JSON array of records to begin the checkpoint with")
     whole.add_argument("--checkpoint-format", choices=["parquet", "json"], default="parquet")
@@ -55,6 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number from 0 up")
+    return int(text)
+
+
 def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     options = RunOptions(

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.tenderlens.hotKeyRows"
 HOT_KEY_ROWS = 10_000
 
+# So many hot keys are salted. Any further one is small enough to leave to adaptive execution.
+_SALTED_KEYS = 1000
+
 ROWS_PER_TILE = 512
 MAX_TILES = 1024
 
@@ -22,26 +25,27 @@ MAX_TILES = 1024
 _Level = tuple[list[str], Mapping[str, Column]]
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int | None = None) -> bool:
-    """Whether some key has more than ``limit`` rows. Runs a job that reads only the keys."""
-    if limit is None:
-        limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    return not rows.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > limit).isEmpty()
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the hottest keys, if any is hot. Runs a job that reads only the keys."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
+    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+    return [key.hash for key in hottest.collect()]
 
 
 @dataclass(frozen=True)
 class Groups:
-    """Rows that are about to be given aggregates of their ``key``."""
+    """Rows that are about to be given aggregates of their ``key``, and its ``hot_keys``."""
 
     rows: DataFrame
     key: str
-    is_skewed: bool
+    hot: Sequence[int]
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> Self:
         """Measure the groups and, if all are small, bring each one's rows together."""
-        is_skewed = has_hot_key(rows, [key])
-        return cls(rows if is_skewed else rows.repartition(key), key, is_skewed)
+        hot = hot_keys(rows, [key])
+        return cls(rows if hot else rows.repartition(key), key, hot)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """Apply a step that neither changes the key nor adds rows."""
@@ -60,7 +64,7 @@ class Groups:
         """
         levels = [([self.key, subkey], of_subkey), ([self.key], of_key)]
         levels = [(keys, aggregates) for keys, aggregates in levels if aggregates]
-        return (_by_join if self.is_skewed else _by_window)(self.rows, levels)
+        return _by_join(self.rows, levels, self.hot) if self.hot else _by_window(self.rows, levels)
 
 
 def _by_window(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
@@ -75,26 +79,41 @@ def _by_window(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
     return hashed.sortWithinPartitions("_hash", *finest_keys).withColumns(windowed).drop("_hash")
 
 
-def _by_join(rows: DataFrame, levels: Sequence[_Level]) -> DataFrame:
+def _by_join(rows: DataFrame, levels: Sequence[_Level], hot: Sequence[int]) -> DataFrame:
     finest_keys, _ = levels[0]
     facts, *coarser = (
         rows.groupBy(*keys).agg(*[each.alias(name) for name, each in aggregates.items()])
         for keys, aggregates in levels
     )
     if coarser:
-        facts = lookup(facts, coarser[0], finest_keys[:1])
-    return lookup(rows.drop(*facts.drop(*finest_keys).columns), facts, finest_keys, "left")
+        facts = lookup(facts, coarser[0], finest_keys[:1], hot=hot)
+    if len(finest_keys) > 1:
+        hot = hot_keys(rows, finest_keys)
+    return lookup(rows.drop(*facts.drop(*finest_keys).columns), facts, finest_keys, "left", hot)
 
 
 def lookup(
-    rows: DataFrame, values: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    values: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot: Sequence[int] = (),
 ) -> DataFrame:
     """Join ``values`` to ``rows`` on ``keys``, any of which may be hot. Null matches null.
 
     Adaptive execution splits a hot partition only if both sides of the join come straight from a
     shuffle. A plain join against an aggregate reuses the aggregate's partitioning and so is never
     split; null-safe equality gives each side a shuffle of its own.
+
+    The ``hot_keys`` given as ``hot`` are salted besides: their rows stay as spread out as they
+    are, and their values are sent to every part.
     """
+    if hot:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+        copies = values.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        return lookup(salted, copies, [*keys, "_salt"], how).drop("_salt")
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(values.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())

@@ -12,7 +12,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tenderlens.scale.groups import has_hot_key
+from tenderlens.scale.groups import hot_keys
 from tenderlens.sources.workspace import materialize
 
 _SLICE = "_slice"
@@ -32,7 +32,7 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Store and slice ``rows``. Without a hot key, every group is a single slice."""
         rows = materialize(rows)
-        if not has_hot_key(rows, keys):
+        if not hot_keys(rows, keys):
             return cls(rows.withColumn(_SLICE, F.lit(0)), tuple(keys), tuple(order), False)
         # The bounds of the ranges come from a random sample, so they must be drawn only once.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())

@@ -4,26 +4,29 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can be set only while a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
+    # Let Spark drop the intermediate results that no DataFrame needs any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A run has more stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every Column call makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# These apply unless the cluster or ``spark-submit`` says otherwise. No result depends on them.
+DEFAULT_SETTINGS = {
     # Split the partition of a hot join key even where that costs one more shuffle.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Pages and texts shrink a lot in a shuffle but are costly to work on, so keep tasks small.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.files.openCostInBytes": "1m",
-    # A run has more stages than the default cache of generated code holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Let Spark drop the checkpoints of finished iterations.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The streams accept rows however late they are, so their state must live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site for every Column call makes wide plans slow to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -34,4 +37,8 @@ def build_session(
     builder = SparkSession.builder.appName("tenderlens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(overrides or {})}).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark

@@ -38,6 +38,21 @@ def test_lookup_against_an_aggregate_splits_a_hot_key(spark, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
+    key = F.when(F.col("id") % 3 == 0, None).otherwise(F.col("id")).alias("key")
+    rows = spark.range(60_000, numPartitions=32).select(key)
+    static_plans = {
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    with settings(spark, static_plans):
+        sized = groups.Groups.of(rows, "key").with_aggregates({"size": F.count("*")})
+        assert rows_of(sized.groupBy("size").count()) == [(1, 40_000), (20_000, 20_000)]
+        tasks = sized.groupBy(F.spark_partition_id()).agg(F.count("size"))
+        assert max(size for _, size in rows_of(tasks)) < 6000
+
+
 def test_tiled_join_makes_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(groups, "ROWS_PER_TILE", 3)
     members = [(key, size, member) for key, size in enumerate([1, 20]) for member in range(size)]
