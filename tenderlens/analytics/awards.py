@@ -10,7 +10,7 @@ from tenderlens.functions.text import is_filled
 from tenderlens.operators.bids import BUYER_KEY, bids, has_buyer
 from tenderlens.scale.groups import lookup
 from tenderlens.scale.sequences import OrderedGroups
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 _AWARD_ORDER = ("award_time", "bid_id")
 

@@ -13,7 +13,7 @@ from tenderlens.operators.bids import BUYER_KEY, bids, entries, has_buyer, named
 from tenderlens.scale.components import connected_components
 from tenderlens.scale.groups import lookup, tiled_join
 from tenderlens.scale.overlap import overlapping_sets
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 # A bid is crowded if its tied first and second places make more combinations than this.
 CROWDED_ABOVE = 1024

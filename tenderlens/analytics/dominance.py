@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize_step
+from tenderlens.workspace import materialize_step
 
 # A bid with more joint winners than this is never expanded into pairs of loser and winner.
 MASS_TIE_ABOVE = 16

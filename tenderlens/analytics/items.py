@@ -12,7 +12,7 @@ from tenderlens.functions.text import item_names
 from tenderlens.operators.bids import bids
 from tenderlens.operators.columns import with_computed
 from tenderlens.operators.listings import latest_listings
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 
 def demand(listings: DataFrame) -> DataFrame:

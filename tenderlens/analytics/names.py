@@ -7,7 +7,7 @@ from tenderlens.functions.text import clean_name, is_name
 from tenderlens.scale.components import connected_components
 from tenderlens.scale.containment import containment_join
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 
 def one_slip_apart(records: DataFrame) -> DataFrame:

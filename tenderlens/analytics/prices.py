@@ -10,7 +10,7 @@ from tenderlens.operators.columns import with_computed
 from tenderlens.operators.flags import is_dearer
 from tenderlens.scale.groups import lookup
 from tenderlens.scale.sequences import OrderedGroups, medians
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 
 def gaps(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from tenderlens.functions.text import is_filled, item_names
 from tenderlens.scale.components import connected_components
 from tenderlens.scale.groups import lookup
 from tenderlens.sources.tables import read_output, write_table
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 # The portal cuts categories at 99 characters, of which a last space is then trimmed.
 CUT_FROM_LENGTH = 98

@@ -1,9 +1,10 @@
 """Markets: groups of vendors that mostly compete with each other.
 
 The search runs on the graph that links vendors to bids, which has one edge per offer, rather
-than on pairs of vendors. It raises that graph's modularity (Barber, 2007): the share of edges
-inside a market beyond what chance would put there. Vendors and bids take turns in choosing their
-best market, and in between small markets merge into larger ones.
+than on pairs of vendors. It raises that graph's modularity (Barber, 2007): the share of edge
+weight inside markets beyond what chance would put there. Every bid starts as a market of its own.
+Vendors and bids then take turns in choosing their best market, and in between small markets merge
+into larger ones.
 """
 
 from pyspark.sql import DataFrame
@@ -11,9 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize_step
-
-_VENDOR, _BID = "vendor_name", "bid_id"
+from tenderlens.workspace import materialize_step
 
 
 def markets(records: DataFrame, sweeps: int = 4) -> DataFrame:
@@ -22,91 +21,90 @@ def markets(records: DataFrame, sweeps: int = 4) -> DataFrame:
     ``inside_share`` is the share of its rivals, counted bid by bid, that are in its own market.
     A vendor that never met a rival is a market by itself and has none.
     """
-    entered = materialize_step(entries(records).select(_BID, _VENDOR))
-    contested = _with_degree(entered, _BID).where(F.col(f"{_BID}_degree") > 1)
-    edges = materialize_step(_with_degree(contested, _VENDOR))
-    edge_count = edges.count()
-
-    busiest = F.max_by(_VENDOR, F.struct(f"{_VENDOR}_degree", _VENDOR))
-    of_bids = edges.groupBy(_BID).agg(F.xxhash64(busiest).alias("market"))
-    of_vendors, ties = _choose(edges, of_bids, _VENDOR, _BID, edge_count)
+    ids = [F.xxhash64("bid_id").alias("bid"), F.xxhash64("vendor_name").alias("vendor")]
+    entered = materialize_step(entries(records).select("vendor_name", *ids))
+    fields = entered.groupBy("bid").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
+    # An offer weighs more the more rivals it meets, though not so much that a few huge bids decide
+    # everything. Whole numbers keep the result independent of the order of sums.
+    weight = F.floor(10 * F.sqrt("rivals")).alias("weight")
+    edges = lookup(entered, fields, ["bid"]).select("bid", "vendor", "rivals", weight)
+    edges = materialize_step(edges)
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+
+    of_bids = fields.select("bid", F.col("bid").alias("market"))
+    ties = _ties(edges, "vendor", of_bids)
+    of_vendors = materialize_step(_best_markets(ties, total))
     for _ in range(sweeps):
-        merged = _merge(of_vendors, ties, edge_count)
-        of_bids, _ = _choose(edges, merged, _BID, _VENDOR, edge_count)
-        of_vendors, ties = _choose(edges, of_bids, _VENDOR, _BID, edge_count)
-    return _describe(entered, edges, materialize_step(of_vendors))
-
-
-def _with_degree(edges: DataFrame, node: str) -> DataFrame:
-    return lookup(edges, edges.groupBy(node).agg(F.count("*").alias(f"{node}_degree")), [node])
-
-
-def _choose(
-    edges: DataFrame, settled: DataFrame, chooser: str, other: str, edge_count: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each chooser's best ``market`` given the other side's, and its ``links`` to every market."""
-    degree = f"{chooser}_degree"
-    ties = materialize_step(
-        lookup(edges, settled, [other])
-        .groupBy(chooser, degree, "market")
-        .agg(F.count("*").alias("links"))
+        merged = _merge(of_vendors, ties, total)
+        of_bids = _best_markets(_ties(edges, "bid", merged), total)
+        ties = _ties(edges, "vendor", of_bids)
+        of_vendors = materialize_step(_best_markets(ties, total))
+    return _describe(entered, edges, of_vendors)
+
+
+def _ties(edges: DataFrame, side: str, settled: DataFrame) -> DataFrame:
+    """The ``weight`` from each node of one side to each ``market`` of the settled other side."""
+    placed = lookup(edges, settled, settled.columns[:1])
+    return materialize_step(placed.groupBy(side, "market").agg(F.sum("weight").alias("weight")))
+
+
+def _best_markets(ties: DataFrame, total: int) -> DataFrame:
+    """For each node the market to which its weight most exceeds what chance would give."""
+    node = ties.columns[0]
+    shares = ties.groupBy("market").agg((F.sum("weight") / total).alias("share"))
+    strengths = ties.groupBy(node).agg(F.sum("weight").alias("strength"))
+    gain = F.col("weight") - F.col("strength") * F.col("share")
+    return (
+        lookup(lookup(ties, shares, ["market"]), strengths, [node])
+        .groupBy(node)
+        .agg(F.max_by("market", F.struct(gain, "market")).alias("market"))
     )
-    weights = ties.groupBy("market").agg((F.sum("links") / edge_count).alias("weight"))
-    gain = F.col("links") - F.col(degree) * F.col("weight")
-    best = F.max_by("market", F.struct(gain, "market")).alias("market")
-    return lookup(ties, weights, ["market"]).groupBy(chooser).agg(best), ties
 
 
-def _merge(of_vendors: DataFrame, ties: DataFrame, edge_count: int) -> DataFrame:
+def _merge(of_vendors: DataFrame, ties: DataFrame, total: int) -> DataFrame:
     """Move the vendors of each market to the one it gains most by joining, if that is larger."""
-    of_vendors = materialize_step(of_vendors)
-    flows = materialize_step(
-        lookup(ties.withColumnRenamed("market", "partner"), of_vendors, [_VENDOR])
+    flows = lookup(ties.withColumnRenamed("market", "partner"), of_vendors, ["vendor"])
+    outward = flows.selectExpr("market", "partner", "weight AS sent", "0 AS got")
+    pairs = materialize_step(
+        outward.union(outward.select("partner", "market", "got", "sent"))
         .groupBy("market", "partner")
-        .agg(F.sum("links").alias("links"))
-    )
-    both_ways = flows.withColumn("is_outward", F.lit(True)).union(
-        flows.select("partner", "market", "links", F.lit(False))
+        .agg(*[F.sum(name).cast("double").alias(name) for name in ("sent", "got")])
     )
-    volumes = both_ways.groupBy("market").agg(
-        F.sum(F.when(F.col("is_outward"), F.col("links")).otherwise(0.0)).alias("offered"),
-        F.sum(F.when(~F.col("is_outward"), F.col("links")).otherwise(0.0)).alias("received"),
+    volumes = pairs.groupBy("market").agg(
+        F.struct(F.sum("sent").alias("sent"), F.sum("got").alias("got"), "market").alias("own")
     )
-    pairs = both_ways.where("market != partner").groupBy("market", "partner")
-    pairs = lookup(pairs.agg(F.sum("links").alias("links")), volumes, ["market"])
-    pairs = lookup(pairs, volumes.toDF("partner", "its_offered", "its_received"), ["partner"])
-
-    by_chance = F.expr("offered * its_received + received * its_offered") / edge_count
-    gain = F.col("links") - by_chance
-    growth = F.expr("its_offered + its_received - offered - received")
-    is_larger = (growth > 0) | ((growth == 0) & (F.col("partner") > F.col("market")))
-    target = F.max_by(F.when(is_larger, F.col("partner")), F.struct(gain, "partner"))
+    pairs = lookup(pairs.where("market != partner"), volumes, ["market"])
+    pairs = lookup(pairs, volumes.toDF("partner", "its"), ["partner"])
+
+    own, its = F.col("own"), F.col("its")
+    by_chance = (own["sent"] * its["got"] + own["got"] * its["sent"]) / total
+    gain = F.col("sent") + F.col("got") - by_chance
+    target = F.max_by(F.when(its > own, F.col("partner")), F.struct(gain, "partner"))
     moves = pairs.where(gain > 0).groupBy("market").agg(target.alias("target"))
     moved = lookup(of_vendors, moves, ["market"], "left")
-    return moved.select(_VENDOR, F.coalesce("target", "market").alias("market"))
+    return moved.select("vendor", F.coalesce("target", "market").alias("market"))
 
 
 def _describe(entered: DataFrame, edges: DataFrame, of_vendors: DataFrame) -> DataFrame:
-    vendors = entered.groupBy(_VENDOR).agg(F.count("*").alias("bids"))
-    vendors = vendors.join(of_vendors, _VENDOR, "left")
+    vendors = entered.groupBy("vendor", "vendor_name").agg(F.count("*").alias("bids"))
+    vendors = vendors.join(of_vendors, "vendor", "left")
     names = (
         vendors.where(F.col("market").isNotNull())
         .groupBy("market")
         .agg(
-            F.min_by(_VENDOR, F.struct(-F.col("bids"), _VENDOR)).alias("market_name"),
+            F.min_by("vendor_name", F.struct(-F.col("bids"), "vendor_name")).alias("market_name"),
             F.count("*").alias("market_size"),
         )
     )
-    placed = lookup(edges, of_vendors, [_VENDOR])
-    inside = F.sum(F.col("count") - 1) / F.sum(F.col(f"{_BID}_degree") - 1)
+    placed = lookup(edges, of_vendors, ["vendor"])
     shares = (
-        lookup(placed, placed.groupBy(_BID, "market").count(), [_BID, "market"])
-        .groupBy(_VENDOR)
-        .agg(inside.alias("inside_share"))
+        lookup(placed, placed.groupBy("bid", "market").count(), ["bid", "market"])
+        .groupBy("vendor")
+        .agg((F.sum(F.col("count") - 1) / F.sum("rivals")).alias("inside_share"))
     )
-    return lookup(vendors.join(shares, _VENDOR, "left"), names, ["market"], "left").select(
-        _VENDOR,
-        F.coalesce("market_name", _VENDOR).alias("market_name"),
+    return lookup(vendors.join(shares, "vendor", "left"), names, ["market"], "left").select(
+        "vendor_name",
+        F.coalesce("market_name", "vendor_name").alias("market_name"),
         F.coalesce("market_size", F.lit(1)).alias("market_size"),
         "bids",
         "inside_share",

@@ -11,7 +11,7 @@ from tenderlens.operators.bids import bids
 from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.operators.columns import with_computed
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 TRAITS = (
     "bidders",  # the number of vendors

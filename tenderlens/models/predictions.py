@@ -19,7 +19,7 @@ from tenderlens.operators.bids import BUYER_KEY, bids
 from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.operators.insights import CONTESTED_ABOVE
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 REJECTION = Design("record_id", ("vendor_name", "firm", "product", "organisation", "buyer"))
 COMPETITION = Design("bid_id", ("item", "product", "organisation", "buyer"), ("log_units",))

@@ -19,7 +19,7 @@ from tenderlens.models.predictions import Scored, is_before
 from tenderlens.operators.bids import BUYER_KEY, bids, entries
 from tenderlens.scale.groups import lookup, top_per_key
 from tenderlens.sources.tables import read_output, write_table
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 SUGGESTIONS = 10
 CONTEXTS = ((*BUYER_KEY, "family"), ("state", "family"), BUYER_KEY, ("family",), ())

@@ -17,7 +17,7 @@ from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_produc
 from tenderlens.scale.groups import lookup
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.sources.tables import read_output, write_table
-from tenderlens.sources.workspace import free_path, materialize
+from tenderlens.workspace import free_path, materialize
 
 _FOLDS = 10
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.analytics.vendors import scorecard
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 _PROFILE = ("bids", "win_rate", "rejection_rate")
 

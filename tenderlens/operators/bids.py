@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.text import is_filled, is_name, is_rejected
 from tenderlens.operators.cleaning import identified, normalise
-from tenderlens.scale.groups import lookup
 from tenderlens.schemas import (
     BUYER_PLACE_FIELDS,
     FIRST_RANK,
@@ -81,36 +80,3 @@ def entries(records: DataFrame) -> DataFrame:
             F.bool_or(is_rejected("status_flag")).alias("is_rejected"),
         )
     )
-
-
-def replace_bids(stored: DataFrame, revised: DataFrame) -> DataFrame:
-    """The stored records, with those of every bid in ``revised`` replaced as a whole."""
-    kept = lookup(stored, revised.select("bid_id").distinct(), ["bid_id"], "left_anti")
-    return kept.unionByName(revised)
-
-
-def replacement_report(before: DataFrame, revised: DataFrame, after: DataFrame) -> DataFrame:
-    """For each bid what ``replace_bids`` did, with its size and lowest price before and after."""
-
-    def figures(records: DataFrame, when: str) -> DataFrame:
-        return records.groupBy("bid_id").agg(
-            F.count("*").alias(f"offers_{when}"),
-            F.min("vendor_price").alias(f"lowest_price_{when}"),
-        )
-
-    action = (
-        F.when(F.col("offers_revised").isNull(), "kept")
-        .when(F.col("offers_before").isNull(), "inserted")
-        .otherwise("replaced")
-    )
-    return (
-        figures(after, "after")
-        .join(figures(before, "before"), "bid_id", "left")
-        .join(figures(revised, "revised"), "bid_id", "left")
-        .select(
-            "bid_id",
-            action.alias("merge_action"),
-            F.coalesce("offers_before", F.lit(0)).alias("offers_before"),
-            "offers_after", "lowest_price_before", "lowest_price_after",
-        )
-    )

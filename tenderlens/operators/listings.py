@@ -1,6 +1,4 @@
-"""Work lists, merges and history of bid listings."""
-
-from collections.abc import Sequence
+"""Validation, merges and history of bid listings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +6,10 @@ from pyspark.sql import functions as F
 from tenderlens.functions.text import is_filled
 from tenderlens.operators.cleaning import identified
 from tenderlens.operators.extraction import MISSING_URL
-from tenderlens.scale.groups import last_per_key, lookup
+from tenderlens.scale.groups import last_per_key
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.schemas import LISTING_DETAILS, LISTING_FIELDS
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 MISSING_BID_ID = "Missing bid_id"
 
@@ -22,74 +20,12 @@ def with_problem(listings: DataFrame) -> DataFrame:
     return listings.withColumn("problem", problem.when(~is_filled("result_page_url"), MISSING_URL))
 
 
-def first_listings(listings: DataFrame, order: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` listings that name a bid."""
-    return identified(listings).orderBy(*order).limit(limit)
-
-
-def unprocessed(listings: DataFrame, records: DataFrame) -> DataFrame:
-    """The listings whose bid has no vendor records yet."""
-    done = identified(records).select("bid_id").distinct()
-    return lookup(listings, done, ["bid_id"], "left_anti")
-
-
 def latest_listings(listings: DataFrame) -> DataFrame:
     """Each bid's most recent listing, with the time it was collected as ``seen_at``."""
     latest = last_per_key(identified(listings), ["bid_id"], ["collected_at", "listing_id"])
     return latest.drop("listing_id").withColumnRenamed("collected_at", "seen_at")
 
 
-def failure_history(failures: DataFrame) -> DataFrame:
-    """Per bid, the number of distinct failed ``attempts`` and the time and error of the last."""
-    age = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("failed_at")
-    return (
-        identified(failures)
-        .distinct()
-        .groupBy("bid_id")
-        .agg(
-            F.count("*").alias("attempts"),
-            F.max("failed_at").alias("last_failed_at"),
-            F.min_by("error", F.struct(age, "error")).alias("last_error"),
-        )
-    )
-
-
-def work_list(listings: DataFrame, records: DataFrame, failures: DataFrame) -> DataFrame:
-    """One row per listed bid without records, with its first usable link and past failures."""
-    linked_id = F.when(is_filled("result_page_url"), F.col("listing_id"))
-    bids = (
-        identified(listings)
-        .groupBy("bid_id")
-        .agg(
-            F.coalesce(F.min(linked_id), F.min("listing_id")).alias("listing_id"),
-            F.min_by("result_page_url", linked_id).alias("result_page_url"),
-            F.count("*").alias("times_listed"),
-        )
-    )
-    failed = failure_history(failures).select("bid_id", F.col("attempts").alias("earlier_failures"))
-    return (
-        bids.join(records.select("bid_id").distinct(), "bid_id", "left_anti")
-        .join(failed, "bid_id", "left")
-        .fillna({"earlier_failures": 0})
-    )
-
-
-def progress(listings: DataFrame, records: DataFrame) -> DataFrame:
-    """One row: how many records there are, of how many bids, and how many listed bids are left."""
-    mentions = records.select("bid_id", F.lit(1).alias("records"))
-    mentions = mentions.union(listings.select("bid_id", F.lit(0)))
-    is_done = F.col("records") > 0
-    return (
-        mentions.groupBy("bid_id")
-        .agg(F.sum("records").alias("records"))
-        .agg(
-            F.coalesce(F.sum("records"), F.lit(0)).alias("records_loaded"),
-            F.count_if(is_filled("bid_id") & is_done).alias("bids_done"),
-            F.count_if(is_filled("bid_id") & ~is_done).alias("bids_pending"),
-        )
-    )
-
-
 def merge_cards(current: DataFrame, cards: DataFrame) -> DataFrame:
     """Merge harvested cards into a table of ``latest_listings`` and name each ``merge_action``.
 

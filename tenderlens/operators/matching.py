@@ -21,7 +21,7 @@ from tenderlens.schemas import (
     LISTING_FIELDS,
     RECORD_FIELDS,
 )
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 ROW_KEY = ["bid_id", "row_idx"]
 _NAME_KEY = ["bid_id", "name"]

@@ -10,7 +10,7 @@ from tenderlens.schemas import DATASET_FIELDS
 from tenderlens.sources import exports
 from tenderlens.sources.summary import QUALITY, SUMMARY, summary_document, write_document
 from tenderlens.sources.tables import read_records, write_table
-from tenderlens.sources.workspace import materialize, output_folder
+from tenderlens.workspace import materialize, output_folder
 
 log = logging.getLogger(__name__)
 

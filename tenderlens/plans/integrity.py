@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlens.analytics import awards, collusion, names, prices
 from tenderlens.analytics.dominance import dominance
 from tenderlens.sources.tables import read_records, read_table, write_table
-from tenderlens.sources.workspace import output_folder
+from tenderlens.workspace import output_folder
 
 
 def favoured_winners(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import listings
+from tenderlens.operators import backlog, listings
 from tenderlens.operators.cards import harvest
 from tenderlens.sources.commits import CommittedTable
 from tenderlens.sources.exports import LISTINGS, write_json
 from tenderlens.sources.json_arrays import read_listing_files
 from tenderlens.sources.snapshots import archive_snapshots, read_archive
 from tenderlens.sources.tables import read_table, write_table
-from tenderlens.sources.workspace import output_folder
+from tenderlens.workspace import output_folder
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +62,7 @@ def archive_listing_snapshots(
 
 def pending_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bids that the next run has to process, with their link and earlier failures."""
-    return listings.work_list(
+    return backlog.work_list(
         read_table(spark, data_dir, "listings"),
         read_table(spark, data_dir, "offer_records"),
         read_table(spark, data_dir, "past_failures"),

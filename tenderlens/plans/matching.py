@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.operators.matching import Matching, assemble, match, price_readings
 from tenderlens.sources.tables import read_table, write_table
-from tenderlens.sources.workspace import materialize, output_folder
+from tenderlens.workspace import materialize, output_folder
 
 
 def extract_prices(spark: SparkSession, data_dir: str) -> DataFrame:

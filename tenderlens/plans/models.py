@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tenderlens.models import catalogue, markets, outliers, predictions, recommendation, segments
 from tenderlens.sources.summary import QUALITY, write_document
 from tenderlens.sources.tables import read_records, read_table, write_table
-from tenderlens.sources.workspace import output_folder
+from tenderlens.workspace import output_folder
 
 log = logging.getLogger(__name__)
 

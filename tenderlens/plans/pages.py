@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tenderlens.operators import buyers, evaluation, fetches, page_tables
+from tenderlens.operators import buyers, evaluation, fetches, page_tables, revisions
 from tenderlens.sources.tables import read_table, write_table
-from tenderlens.sources.workspace import output_folder
+from tenderlens.workspace import output_folder
 
 
 def current_result_pages(
@@ -56,7 +56,7 @@ def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how vendors, ranks and prices changed from one fetch of a page to the next."""
-    return evaluation.revisions(_pages(spark, data_dir, "url", "fetched_at"))
+    return revisions.vendor_changes(_pages(spark, data_dir, "url", "fetched_at"))
 
 
 def _pages(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

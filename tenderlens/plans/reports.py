@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tenderlens.analytics import competition, items, prices, vendors
 from tenderlens.functions.dates import month_start
 from tenderlens.sources.tables import read_records, read_table, write_table
-from tenderlens.sources.workspace import output_folder
+from tenderlens.workspace import output_folder
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ To go on with live data afterwards, call ``start`` on the same stream job and ou
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens.sources.tables import read_table
-from tenderlens.sources.workspace import output_folder
 from tenderlens.streaming.listings import NewBids, OfferIngest, ResultDelay
 from tenderlens.streaming.pages import FetchHealth, PageUpserts
 from tenderlens.streaming.records import AnomalyAlerts, InsightRefresh
 from tenderlens.streaming.replay import backfill
+from tenderlens.workspace import output_folder
 
 
 def stream_offer_ingest(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize_step
+from tenderlens.workspace import materialize_step
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 # A group with no more texts than this on the left is cheaper to compare than to index.
 DIRECT_LIMIT = 512

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import lookup, tiled_join
 from tenderlens.scale.sequences import OrderedGroups
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 
 def overlapping_sets(

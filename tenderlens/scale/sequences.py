@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import hot_keys
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 _SLICE = "_slice"
 _CARRIED = "_carried"

@@ -1,4 +1,4 @@
-"""Field lists and declared schemas of the input tables and of the published dataset."""
+"""Field lists and declared schemas of the input tables and of what is published."""
 
 from pyspark.sql.types import (
     BooleanType,
@@ -43,6 +43,27 @@ DATASET_FIELDS = (
 PRICE_FIELDS = ("bid_value", "winner_price", "vendor_price")
 FAILURE_FIELDS = ("bid_id", "url", "error")
 
+# The insight metrics as they are published, in the order of the summary document.
+METRICS = (
+    "total_bids",
+    "total_vendors",
+    "avg_bidders_per_bid",
+    "bids_above_3_bidders_pct",
+    "avg_l1_l2_gap",
+    "top_repeat_winners",
+    "most_competitive_categories",
+    "duplicate_vendors",
+    "anomalies_detected",
+    "malformed_prices",
+)
+RANKED_METRICS = ("top_repeat_winners", "most_competitive_categories")
+MEAN_METRICS = (
+    "avg_bidders_per_bid",
+    "bids_above_3_bidders_pct",
+    "avg_l1_l2_gap",
+    "most_competitive_categories",
+)
+
 # The ranks that the portal gives to the winning offer and to the runner-up.
 FIRST_RANK = "L1"
 SECOND_RANK = "L2"

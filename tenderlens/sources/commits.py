@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tenderlens import files
 from tenderlens.scale.groups import last_per_key
-from tenderlens.sources import files
 
 _MARKER = "_COMMITTED-"
 _MARKER_PATH = re.compile(rf"(.*/(\d+)-(full|added)-\w+\.(\w+))/{_MARKER}(\d+)")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens import schemas
-from tenderlens.sources.workspace import materialize
+from tenderlens.workspace import materialize
 
 _UNREADABLE = "_unreadable"
 

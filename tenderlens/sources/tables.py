@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tenderlens import schemas
-from tenderlens.sources.workspace import free_path
+from tenderlens.workspace import free_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

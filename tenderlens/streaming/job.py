@@ -8,9 +8,8 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tenderlens import schemas
-from tenderlens.sources import files
-from tenderlens.sources.workspace import is_single_machine, materialize
+from tenderlens import files, schemas
+from tenderlens.workspace import is_single_machine, materialize
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 

@@ -8,17 +8,17 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tenderlens import schemas
 from tenderlens.functions.text import is_filled
+from tenderlens.operators.backlog import unprocessed
 from tenderlens.operators.cards import PORTAL_URL, harvest
 from tenderlens.operators.cleaning import clean, identified, unidentified
 from tenderlens.operators.extraction import decide, read_pages
 from tenderlens.operators.fetches import deciding_fetches
-from tenderlens.operators.listings import unprocessed
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.sources.commits import CommittedTable, KeyedTable
-from tenderlens.sources.workspace import materialize
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.state import first_sightings, log_and_recall, touched_by
+from tenderlens.workspace import materialize
 
 
 class NewBids(StreamJob):

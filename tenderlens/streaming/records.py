@@ -13,9 +13,9 @@ from tenderlens.scale.groups import Groups
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.schemas import PRICE_FIELDS
 from tenderlens.sources.commits import CommittedTable, KeyedTable
-from tenderlens.sources.workspace import materialize
 from tenderlens.streaming.job import StreamJob
 from tenderlens.streaming.state import log_and_recall
+from tenderlens.workspace import materialize
 
 _RULE_FIELDS = ("bid_id", "record_id", "vendor_rank", *PRICE_FIELDS)
 

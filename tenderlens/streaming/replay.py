@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.sources import files
+from tenderlens import files
 from tenderlens.sources.tables import read_table
 from tenderlens.streaming.job import StreamJob
 

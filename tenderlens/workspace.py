@@ -4,10 +4,11 @@ import logging
 import tempfile
 import uuid
 from datetime import UTC, datetime
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.sources import files
+from tenderlens import files
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_single_machine(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tenderlens-")
-    if not in_use:
+    folder = folder.rstrip("/")
+    if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:

@@ -12,12 +12,16 @@ from tenderlens.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# The tests run many tiny jobs, for which optimising compilation never pays off.
+QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.buffer.pageSize": "2m",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",

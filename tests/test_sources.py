@@ -18,7 +18,7 @@ from tenderlens.sources.checkpoint import Checkpoint
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.sources.snapshots import archive_snapshots, read_archive
 from tenderlens.sources.tables import read_table
-from tenderlens.sources.workspace import shared_folder
+from tenderlens.workspace import shared_folder
 from tests.pages import result_url
 from tests.support import NOON, frame, rows_of, table
 
