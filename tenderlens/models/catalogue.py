@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tenderlens.functions.text import is_filled, item_names
+from tenderlens.operators.columns import with_computed
 from tenderlens.scale.components import connected_components
 from tenderlens.scale.groups import lookup
 from tenderlens.sources.tables import read_output, write_table
@@ -45,20 +46,22 @@ def learn_vocabulary(tenders: DataFrame) -> DataFrame:
 
 def with_product(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Add the ``product`` of each row's ``item``; null if no part of it is in the vocabulary."""
-    words = F.split("item", " ")
-    words_left = F.size(words) - F.col("start") + 1
+    words_left = F.size("words") - F.col("start") + 1
     lengths = F.sequence(F.lit(1), F.least(F.lit(PRODUCT_WORDS), words_left))
-    runs = F.transform(lengths, lambda length: F.array_join(F.slice(words, "start", length), " "))
+    with_whole = F.when(F.col("start") == 1, F.array_union(lengths, F.array(words_left)))
     phrases = (
         rows.select("item")
         .distinct()
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size(words))))
-        .select("item", F.explode(F.array_append(runs, F.col("item"))).alias("phrase"))
+        .transform(with_computed, item_id=F.md5("item"), words=F.split("item", " "))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("words"))))
+        .withColumn("length", F.explode(with_whole.otherwise(lengths)))
+        .select("item_id", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
     )
     strength = F.struct("mentions", F.length("phrase"), "phrase")
-    products = lookup(phrases, vocabulary, ["phrase"]).groupBy("item")
+    products = lookup(phrases, vocabulary, ["phrase"]).groupBy("item_id")
     products = products.agg(F.max_by("phrase", strength).alias("product"))
-    return lookup(rows, products, ["item"], "left")
+    identified = rows.withColumn("item_id", F.md5("item"))
+    return lookup(identified, products, ["item_id"], "left").drop("item_id")
 
 
 @dataclass(frozen=True)

@@ -28,7 +28,8 @@ def segment_vendors(records: DataFrame, segments: int = 5, seed: int = 1) -> Dat
     points = vendors.withColumn("point", point)
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True).fit(points)
     profiles = vendors.groupBy(*_PROFILE).count().withColumn("point", point)
-    clustering = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-3, weightCol="count")
+    # Only the row solver copes with fewer profiles than segments.
+    clustering = KMeans(k=segments, seed=seed, maxIter=100, weightCol="count", solver="row")
     model = clustering.fit(materialize(scaler.transform(profiles).sortWithinPartitions(*_PROFILE)))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

@@ -12,6 +12,7 @@ from tenderlens.functions.dates import portal_time
 from tenderlens.models.catalogue import category_families
 from tenderlens.models.outliers import unusual_bids
 from tenderlens.models.predictions import rejection_risk
+from tenderlens.models.segments import segment_vendors
 from tenderlens.plans import models, sql
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.sources.tables import read_output, read_records
@@ -135,6 +136,12 @@ def test_segments_are_compact(spark, sample_dir, tmp_path):
     assert dict(rows_of(profiles, "segment", "vendors")) == vendors.segment.value_counts().to_dict()
 
 
+def test_fewer_profiles_than_segments(spark):
+    records = [{"bid_id": bid_id, "vendor_name": name} for bid_id, name in ("1A", "1B", "1C", "2C")]
+    segmented = segment_vendors(table(spark, "offer_records", records))
+    assert rows_of(segmented, "vendor_name", "segment") == [("A", 0), ("B", 0), ("C", 1)]
+
+
 def test_planted_oddities_score_highest(spark):
     random = Random(1)
 
