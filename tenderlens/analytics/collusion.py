@@ -28,8 +28,9 @@ def cobidding_pairs(records: DataFrame, min_shared: int = 3) -> DataFrame:
     pairs = overlapping_sets(attendance, min_shared).withColumnsRenamed(_AS_VENDORS)
 
     named = bids(records).select("winner_name", "bid_id").toDF("owner", "element")
-    winners = named.join(attendance, ["owner", "element"], "left_semi").toDF("winner", "element")
-    duels = _count_both_ways(lookup(attendance, winners, ["element"]), "winner", "owner")
+    winners = named.join(attendance.hint("merge"), ["owner", "element"], "left_semi")
+    beaten = lookup(attendance, winners.toDF("winner", "element"), ["element"])
+    duels = _count_both_ways(beaten, "winner", "owner")
     return pairs.join(duels, _PAIR, "left").select(
         *_PAIR,
         F.col("shared").alias("shared_bids"),

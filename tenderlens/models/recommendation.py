@@ -93,7 +93,7 @@ def recommend(records: DataFrame, cutoff: date, model_dir: str) -> Scored:
     busiest = model.favourites.where(F.col("context") == _context(()))
     later_entries = lookup(entered, later, ["bid_id"], "left_semi")
     quality = {
-        "model_hits": suggested.join(entered, ["bid_id", "vendor_name"]).count(),
+        "model_hits": suggested.join(entered.hint("merge"), ["bid_id", "vendor_name"]).count(),
         "baseline_hits": lookup(later_entries, busiest, ["vendor_name"], "left_semi").count(),
     }
     return Scored(suggested, quality)

@@ -62,9 +62,10 @@ def overlapping_sets(
         ["owner"],
         "left",
     ).withColumn("owner", either("owner_b", "owner_a"))
+    memberships = ranked.select("owner", "element", "position").hint("merge")
     shared = F.col("shared")
     return (
-        lookup(probes, ranked.select("owner", "element", "position"), ["owner", "element"], "left")
+        lookup(probes, memberships, ["owner", "element"], "left")
         .groupBy(*pair)
         .agg((F.max("in_prefixes") + F.count("position")).alias("shared"))
         .where(shared >= required)

@@ -61,9 +61,10 @@ class CommittedTable:
         return live
 
     def superseded(self) -> list[str]:
-        """The folders of commits that have been replaced since."""
-        live = set(self.commits())
-        return [commit.path for commit in self._history() if commit not in live]
+        """The folders of commits that neither readers nor a replay of the last batch need."""
+        live = self.commits()
+        needed = {*live, *self.commits(before=live[-1].number)} if live else set()
+        return [commit.path for commit in self._history() if commit not in needed]
 
     def read(self, before: int | None = None, **options: str) -> DataFrame:
         """The rows as of now, or as they were before a commit. Later commits do not affect them."""
@@ -77,7 +78,7 @@ class CommittedTable:
                 paths[commit.file_format].append(commit.path)
         if not paths:
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return self.spark.range(0).select(nulls).limit(0)
+            return self.spark.range(1).select(nulls).limit(0)
         parts = [self.spark.read.load(paths[kind], kind, self.schema, **options) for kind in paths]
         return reduce(lambda rows, more: rows.union(more), parts)
 

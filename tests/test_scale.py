@@ -53,6 +53,14 @@ def test_salting_spreads_a_hot_key_without_adaptive_execution(spark):
         assert max(size for _, size in rows_of(tasks)) < 6000
 
 
+def test_top_rows_are_limited_before_the_shuffle(spark, capsys):
+    rows = spark.range(1000, numPartitions=4).withColumn("key", F.col("id") % 2)
+    top = groups.top_per_key(rows, ["key"], [F.desc("id")], places=2)
+    assert rows_of(top) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
+    top.explain()
+    assert "WindowGroupLimit" in capsys.readouterr().out.partition("Exchange")[2]
+
+
 def test_tiled_join_makes_every_pair_once(spark, monkeypatch):
     monkeypatch.setattr(groups, "ROWS_PER_TILE", 3)
     members = [(key, size, member) for key, size in enumerate([1, 20]) for member in range(size)]

@@ -75,6 +75,7 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
         stored.replace(spark.range(8).where(F.assert_true(F.col("id") < 7, "stopped").isNull()))
     assert rows_of(stored.read()) == [(0,), (1,), (2,)]
     stored.replace(stored.read().where("id > 1"))
+    assert stored.superseded() == []
     stored.append(spark.range(5, 6))
     assert rows_of(stored.read()) == [(2,), (5,)]
     assert [Path(path).name for path in stored.superseded()] == [Path(first.path).name]
