@@ -35,6 +35,12 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder. Only for folders that the calling job has just made under a fresh name."""
+    file_system, target = _resolve(spark, path)
+    file_system.delete(target, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, target = _resolve(spark, path)

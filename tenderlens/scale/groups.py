@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 HOT_KEY_SETTING = "spark.tenderlens.hotKeyRows"
 HOT_KEY_ROWS = 10_000
 
-# So many hot keys are salted. Any further one is small enough to leave to adaptive execution.
-_SALTED_KEYS = 1000
-
 ROWS_PER_TILE = 512
 MAX_TILES = 1024
 
@@ -25,11 +22,19 @@ MAX_TILES = 1024
 _Level = tuple[list[str], Mapping[str, Column]]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the hottest keys, if any is hot. Runs a job that reads only the keys."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    hottest = sizes.where(F.col("count") > limit).orderBy(F.desc("count")).limit(_SALTED_KEYS)
+def hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> list[int]:
+    """The hashes of the hottest keys, if any is hot. Runs a job that reads only the keys.
+
+    At most one key per shuffle partition is named: of P partitions, the key in place P + 1 holds
+    less than a P-th of the rows, so it cannot even double an average task. Rows that are already
+    counted give their count in the column ``weight``.
+    """
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+    partitions = int(settings.get("spark.sql.shuffle.partitions"))
+    size = F.sum(weight) if weight else F.count("*")
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(size.alias("size"))
+    hottest = sizes.where(F.col("size") > limit).orderBy(F.desc("size")).limit(partitions)
     return [key.hash for key in hottest.collect()]
 
 

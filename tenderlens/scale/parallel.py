@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -15,6 +16,13 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows out to all cores before costly work, unless they come from enough files."""
+    """Deal a scan out to all cores before costly work, if fewer of its splits than that have rows.
+
+    That is so only for small inputs; a large one, or a stream, is never shuffled. With few files,
+    a job that reads no column counts the splits.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or len(rows.inputFiles()) < cores else rows
+    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+        return rows
+    splits = rows.select(F.spark_partition_id()).distinct().take(cores)
+    return rows if len(splits) == cores else rows.repartition(cores)

@@ -1,9 +1,9 @@
 """The shared folder in which jobs keep intermediate results and, by default, their outputs."""
 
 import logging
-import tempfile
 import uuid
 from datetime import UTC, datetime
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,8 @@ log = logging.getLogger(__name__)
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SUPERSEDED = "superseded"
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs its tasks in its own process rather than on a cluster."""
@@ -24,16 +26,12 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, ready for ``DataFrame.checkpoint``.
 
-    Only a single-machine session may go without the setting; it then gets a temporary folder.
+    A session without that setting gets a folder in its warehouse, which executors share too.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    if not folder:
-        if not is_single_machine(spark):
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tenderlens-")
-    folder = folder.rstrip("/")
+    folder = (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -71,8 +69,50 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so after a few
     iterations they are numbers so long that planning takes minutes.
     """
-    spark = rows.sparkSession
+    return _write_step(rows, _fresh_folder(rows.sparkSession))
+
+
+class Steps:
+    """The intermediate tables of one job, which give their disk space back when it is done.
+
+    Use it as a context manager. Nothing that reads a table from ``store`` may leave the block;
+    ``keep`` writes the result that does. Either way the shuffle files behind a table go as soon
+    as it is written, so a job needs room for its largest step and not for the sum of them.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._folder = _fresh_folder(spark)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        files.remove(self._spark, self._folder)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that lasts until the end of the block."""
+        return self._write(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` into a table that outlasts the block."""
+        return self._write(rows, _fresh_folder(self._spark))
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        before = self._spark.conf.get(_DROP_SHUFFLE_FILES)
+        self._spark.conf.set(_DROP_SHUFFLE_FILES, "true")
+        try:
+            return _write_step(rows, path)
+        finally:
+            if before != "true":
+                self._spark.conf.set(_DROP_SHUFFLE_FILES, before)
+
+
+def _fresh_folder(spark: SparkSession) -> str:
     shared_folder(spark)
-    path = f"{spark.sparkContext.getCheckpointDir()}/step-{uuid.uuid4().hex}"
+    return f"{spark.sparkContext.getCheckpointDir()}/step-{uuid.uuid4().hex}"
+
+
+def _write_step(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
