@@ -7,7 +7,7 @@ prefixes of all the others, and only then have their whole sets compared. No fil
 Texts are read three times, and whole sets are stored only for documents that have a candidate:
 
 1. every document gets the digest of its set, and the common shingles are counted;
-2. the prefixes of the first order are shuffled, to find the sets that share one at all;
+2. the prefixes of the first order are shuffled, to find the sets that can have a partner;
 3. those sets are built in full and linked.
 """
 
@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
-from tenderlens.llm.dedup.shingles import GlobalOrders, set_digest, shingle_set
+from tenderlens.llm.dedup.shingles import GlobalOrders, set_digest, shingle_sets
 from tenderlens.llm.support.batches import PerWorker, bounded, list_array, offsets_of
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name
 from tenderlens.llm.support.expressions import or_empty
@@ -29,6 +29,8 @@ from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
+_EVIDENCE_DIVISOR = 16
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -47,6 +49,10 @@ class JaccardJoin:
         if self.words < 1 or self.orders < 2 or not 0 < self.percent <= 100:
             raise ValueError(f"Need words >= 1, orders >= 2 and 0 < percent <= 100, not {self}")
 
+    def evidence(self, size: int) -> int:
+        """A small part, at least one, of the shingles that a set shares with any similar one."""
+        return 1 + size * self.percent // (100 * _EVIDENCE_DIVISOR)
+
 
 def near_duplicate_groups(documents: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -128,7 +134,7 @@ def _summaries(texts: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            sets = [shingle_set(text, join.words) for text in batch["text"].to_pylist()]
+            sets = list(shingle_sets(batch["text"].to_pylist(), join.words))
             digests = list(map(set_digest, sets))
             pooled = np.sort(np.concatenate(list(dict(zip(digests, sets)).values())))
             repeats = [pooled[1:][pooled[1:] == pooled[:-1]], *[pooled[:0]] * (len(sets) - 1)]
@@ -163,38 +169,41 @@ def _least_repeats(counts: DataFrame, most_shingles: int) -> int:
 
 
 def _sharing_a_prefix(texts: DataFrame, orders: PerWorker, join: JaccardJoin) -> DataFrame:
-    """The ``key`` (hashed digest) of the sets whose first prefix may meet that of another set.
+    """The ``key`` (hashed digest) of the sets whose first prefix meets others often enough.
 
-    A prefix that holds a common shingle is taken to, without looking. So only rare shingles are
-    brought together, each once per batch, and none of them makes a large group.
+    Most long texts share some shingle by chance. So the prefixes here are a little longer, which
+    makes similar sets share many of their shingles (Wang, Li and Feng, 2012). Common shingles
+    count as shared without looking: only rare ones are brought together, each once per batch,
+    and none of them makes a large group.
     """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            sets = _distinct_sets(batch, join)
-            found = [orders.value.prefix(shingles, join.percent) for shingles in sets.values()]
-            rare = [prefix[orders.value.levels_of(prefix) == 0] for prefix in found]
-            has_common = [len(part) < len(prefix) for part, prefix in zip(rare, found)]
-            yield pa.record_batch(
-                {"node": list(sets), "rare": list_array(rare), "has_common": has_common}
-            )
-
-    sets = texts.select("text").mapInArrow(
-        prefixes, "node binary, rare array<long>, has_common boolean"
-    )
-    # Such a set also posts its own key as a shingle, which marks it without a second pass.
-    posted = F.when(F.col("has_common"), F.array_append("rare", F.col("key")))
-    postings = sets.withColumn("key", F.xxhash64("node")).select(
-        "key", F.explode(posted.otherwise(F.col("rare"))).alias("shingle")
-    )
-    holders = Window.partitionBy("shingle")
+            sets, rare, needed = _distinct_sets(batch, join), [], []
+            for shingles in sets.values():
+                size, smallest_partner = len(shingles), len(shingles) * join.percent // 100
+                prefix = orders.value.prefix(shingles, join.percent, shared=join.evidence(size))
+                rare.append(prefix[orders.value.levels_of(prefix) == 0])
+                needed.append(join.evidence(smallest_partner) - (len(prefix) - len(rare[-1])))
+            yield pa.record_batch({"node": list(sets), "rare": list_array(rare), "needed": needed})
+
+    sets = texts.select("text").mapInArrow(prefixes, "node binary, rare array<long>, needed long")
+    keyed = sets.withColumn("key", F.xxhash64("node"))
+    postings = keyed.select("key", "needed", F.explode_outer("rare").alias("shingle"))
+    holders = Window.partitionBy(F.coalesce("shingle", "key"))
     is_shared = F.min("key").over(holders) != F.max("key").over(holders)
-    marked = postings.select("key", (is_shared | (F.col("shingle") == F.col("key"))).alias("meets"))
-    return marked.where("meets").select("key").distinct()
+    return (
+        postings.withColumn("is_shared", is_shared)
+        .where("is_shared OR needed <= 0")
+        .groupBy("key", "needed")
+        .count()
+        .where("count >= needed")
+        .select("key")
+    )
 
 
 def _distinct_sets(batch: pa.RecordBatch, join: JaccardJoin) -> dict[bytes, np.ndarray]:
-    sets = (shingle_set(text, join.words) for text in batch["text"].unique().to_pylist())
+    sets = shingle_sets(batch["text"].to_pylist(), join.words)
     return {set_digest(shingles): shingles for shingles in sets}
 
 

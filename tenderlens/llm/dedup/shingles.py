@@ -1,29 +1,43 @@
 """Sets of word shingles, and their prefixes under several global orders of the shingles."""
 
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
 import numpy as np
 import xxhash
 
-from tenderlens.llm.support.batches import hash_words, scramble, sorted_distinct
+from tenderlens.llm.support.batches import scramble, sorted_distinct
+from tenderlens.llm.support.words import hashed_words
 
 # Any odd multiplier makes a shingle's hash depend on the order of its words.
 _WORD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
-_SIEVE_BITS = 24
 
+# A sieve with 16 to 32 slots per common shingle spares most rare ones the binary search.
+_SPARE_SIEVE_BITS = 4
+
+
+def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
+    """The sorted hashes of each text's distinct shingles. Fewer than ``width`` words make one."""
+    for words, offsets in hashed_words([text.lower() for text in texts]):
+        windows = _windows(words, width)
+        for start, end in pairwise(offsets.tolist()):
+            if end - start < width:
+                yield _windows(words[start:end], end - start)
+            else:
+                yield sorted_distinct(windows[start : end - width + 1])
 
-def shingle_set(text: bytes, width: int) -> np.ndarray:
-    """The sorted hashes of a text's distinct shingles. Fewer than ``width`` words make one."""
-    words = hash_words(text.lower().split())
-    width = min(width, len(words))
-    count = len(words) - width + 1
-    shingles = words[:count].copy()
+
+def _windows(words: np.ndarray, width: int) -> np.ndarray:
+    count = max(len(words) - width + 1, 0)
+    hashes = words[:count].copy()
     for place in range(1, width):
-        shingles *= _WORD_FACTOR
-        shingles += words[place : place + count]
-    return sorted_distinct(shingles)
+        hashes *= _WORD_FACTOR
+        hashes += words[place : place + count]
+    return hashes
 
 
 def set_digest(shingles: np.ndarray) -> bytes:
-    """Sixteen bytes that stand for a set from ``shingle_set``."""
+    """Sixteen bytes that stand for a set from ``shingle_sets``."""
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
@@ -38,23 +52,24 @@ class GlobalOrders:
         by_hash = np.argsort(common)
         self._common = common[by_hash]
         self._levels = 1 + np.log2(repeats[by_hash]).astype(np.uint8)
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[_sieve_slots(common)] = True
+        sieve_bits = len(common).bit_length() + _SPARE_SIEVE_BITS
+        self._sieve_shift = np.uint64(64 - sieve_bits)
+        self._sieve = np.zeros(1 << sieve_bits, bool)
+        self._sieve[common >> self._sieve_shift] = True
 
     def levels_of(self, shingles: np.ndarray) -> np.ndarray:
         """The frequency level of each shingle: 0 if it is rare."""
         levels = np.zeros(len(shingles), np.uint8)
-        suspects = np.flatnonzero(self._sieve[_sieve_slots(shingles)])
-        places = np.searchsorted(self._common, shingles[suspects], "right") - 1
-        levels[suspects] = self._levels[places] * (self._common[places] == shingles[suspects])
+        (suspects,) = self._sieve[(shingles >> self._sieve_shift).view(np.int64)].nonzero()
+        if len(suspects):
+            places = self._common.searchsorted(shingles[suspects], "right") - 1
+            levels[suspects] = self._levels[places] * (self._common[places] == shingles[suspects])
         return levels
 
-    def prefix(self, shingles: np.ndarray, percent: int, order: int = 0) -> np.ndarray:
-        """The first shingles of a sorted set, so many that any similar set shares one of them."""
-        length = len(shingles) * (100 - percent) // 100 + 1
+    def prefix(
+        self, shingles: np.ndarray, percent: int, order: int = 0, shared: int = 1
+    ) -> np.ndarray:
+        """A sorted set's first shingles: enough to hold ``shared`` of those in any similar set."""
+        length = len(shingles) * (100 - percent) // 100 + shared
         permuted = shingles[np.argsort(scramble(shingles, order))] if order else shingles
         return permuted[np.argsort(self.levels_of(permuted), kind="stable")[:length]]
-
-
-def _sieve_slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(64 - _SIEVE_BITS)).astype(np.intp)

@@ -46,12 +46,16 @@ def readable(text: str) -> Column:
 def bounded(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``BATCH_BYTES`` of ``column``. No row is cut."""
     for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        starts = np.flatnonzero(np.diff(ends // BATCH_BYTES, prepend=-1))
-        for start, end in pairwise([*starts.tolist(), batch.num_rows]):
+        for start, end in stretches(pc.binary_length(batch[column]).to_numpy(), BATCH_BYTES):
             yield batch.slice(start, end - start)
 
 
+def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
+    """Cut items into ranges whose sizes, but for the first item's, add up to under ``limit``."""
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit, prepend=-1))
+    return pairwise([*starts.tolist(), len(sizes)])
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

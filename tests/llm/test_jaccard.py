@@ -78,7 +78,9 @@ def test_similar_sets_share_a_prefix_under_every_order(both, only_one, only_othe
     common = np.array([it for it in universe if chance.random() < 0.5], np.uint64)
     orders = GlobalOrders(common, np.array([chance.randint(2, 99) for _ in common]))
     if 100 * both >= 75 * len(universe):
-        assert set(orders.prefix(one, 75, order)) & set(orders.prefix(other, 75, order))
+        shared = chance.randint(1, both)
+        first, second = (set(orders.prefix(it, 75, order, shared)) for it in (one, other))
+        assert len(first & second) >= shared
 
 
 def test_two_crowds_in_one_bucket_are_linked_without_comparing_all_pairs(spark):
