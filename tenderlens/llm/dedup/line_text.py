@@ -1,70 +1,88 @@
 """What is computed from the text of lines: normal forms, SimHash signatures, edit distances."""
 
-import re
 import string
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from tenderlens.llm.support.batches import hash_words, scramble, sorted_distinct
+from tenderlens.llm.support.batches import scramble, sorted_distinct
+from tenderlens.llm.support.words import Words, hashed_words
 
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK Symbols blocks.
-_WIDE_PUNCTUATION = re.compile(r"[\u0080-\u00BF\u2000-\u206F\u3000-\u303F]")
+_WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _ASCII_SEPARATORS = string.punctuation.encode() + bytes(range(0x1C, 0x20))
 _FOLD_ASCII = bytes.maketrans(
     string.digits.encode() + _ASCII_SEPARATORS, b"0" * 10 + b" " * len(_ASCII_SEPARATORS)
 )
 
-# A word's hash shares 64 bits with the number of its line, so that one sort removes repeats.
-_WORD_BITS = np.uint64(48)
-_LINES_AT_ONCE = 1024
+# A word's hash gives up these bits to the number of its line, so that one sort removes repeats.
+_LINE_BITS = np.uint64(20)
+_WORD_BITS = np.uint64(64) - _LINE_BITS
 
 # Eight counters of one byte each are added in a single 64-bit sum.
 _LOW_BITS = np.uint64(0x0101010101010101)
 _COUNTER_LIMIT = 255
 
 
-def normal_lines(text: str) -> list[bytes]:
-    """Each line as its words, case-folded, without punctuation, every digit read as 0."""
-    folded = _WIDE_PUNCTUATION.sub(" ", text).casefold().encode().translate(_FOLD_ASCII)
-    return [b" ".join(line.split()) for line in folded.split(b"\n")]
+def normalised(texts: pa.StringArray) -> list[bytes]:
+    """The texts in lower case, with spaces for punctuation and every digit read as 0."""
+    lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
+    return [text.translate(_FOLD_ASCII) for text in lowered.cast(pa.binary()).to_pylist()]
 
 
-def simhashes(lines: Sequence[bytes], width: int) -> np.ndarray:
-    """A signature of ``width`` 64-bit integers for each normal line, which must have a word.
+def sign_lines(lines: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which of some lines have a word; for those, a hash of their words in order and a SimHash.
 
-    Every bit is the majority vote of the line's *distinct* words. Weighting words by their count
-    would make all long lines of a language look alike, through its articles and conjunctions.
+    A SimHash is ``width`` 64-bit integers. Every bit is the majority vote of the line's
+    *distinct* words. Weighting words by their count would make all long lines of a language look
+    alike, through its articles and conjunctions.
     """
-    parts = [
-        _simhashes(lines[start : start + _LINES_AT_ONCE], width)
-        for start in range(0, len(lines), _LINES_AT_ONCE)
-    ]
-    return np.concatenate(parts) if parts else np.empty((0, width), np.int64)
+    has_words, forms, signatures = [], [np.empty(0, np.int64)], [np.empty((0, width), np.int64)]
+    for hashes, offsets in hashed_words(lines):
+        has_words.append(np.diff(offsets) > 0)
+        if len(hashes):
+            filled = Words(hashes, sorted_distinct(offsets))
+            forms.append(_sequence_hashes(filled))
+            signatures.append(_simhashes(filled, width))
+    return np.concatenate(has_words), np.concatenate(forms), np.concatenate(signatures)
 
 
-def _simhashes(lines: Sequence[bytes], width: int) -> np.ndarray:
-    numbers = np.arange(len(lines), dtype=np.uint64) << _WORD_BITS
-    words = hash_words(b" ".join(lines).split()) >> (np.uint64(64) - _WORD_BITS)
-    tagged = sorted_distinct(np.repeat(numbers, [line.count(b" ") + 1 for line in lines]) | words)
-    features = tagged << (np.uint64(64) - _WORD_BITS)
+def _sequence_hashes(lines: Words) -> np.ndarray:
+    places = np.arange(len(lines.hashes)) - np.repeat(lines.offsets[:-1], np.diff(lines.offsets))
+    placed = scramble(lines.hashes + places.view(np.uint64), 0)
+    return np.add.reduceat(placed, lines.offsets[:-1]).view(np.int64)
+
+
+def _simhashes(lines: Words, width: int) -> np.ndarray:
+    sizes = np.diff(lines.offsets)
+    numbers = np.arange(len(sizes), dtype=np.uint64) << _WORD_BITS
+    tagged = sorted_distinct(np.repeat(numbers, sizes) | (lines.hashes >> _LINE_BITS))
+    features = tagged << _LINE_BITS
 
     line_starts = np.searchsorted(tagged, numbers)
-    run_starts = np.union1d(line_starts, np.arange(0, len(tagged), _COUNTER_LIMIT))
+    voters = np.diff(line_starts, append=len(tagged))
+    # A line with more words than a counter can hold is counted in several runs.
+    cuts = np.arange(0, len(tagged), _COUNTER_LIMIT)
+    is_in_long_line = voters[tagged[cuts] >> _WORD_BITS] > _COUNTER_LIMIT
+    run_starts = sorted_distinct(np.concatenate([line_starts, cuts[is_in_long_line]]))
     counters = np.empty((len(run_starts), width, 8), np.uint64)
     for part in range(width):
         hashes = scramble(features, part)
         for bit in range(8):
-            ones = (hashes >> np.uint64(bit)) & _LOW_BITS
-            counters[:, part, bit] = np.add.reduceat(ones, run_starts)
+            counters[:, part, bit] = np.add.reduceat(hashes & _LOW_BITS, run_starts)
+            hashes >>= np.uint64(1)
 
     per_run = counters.view(np.uint8).reshape(len(run_starts), -1)
-    first_runs = np.searchsorted(run_starts, line_starts)
-    votes = np.add.reduceat(per_run, first_runs, dtype=np.int32)
-    voters = np.diff(line_starts, append=len(tagged)).astype(np.int32)
+    first_runs = np.searchsorted(run_starts, np.append(line_starts, len(tagged)))
+    votes = per_run[first_runs[:-1]].astype(np.int32)
+    for line in np.flatnonzero(voters > _COUNTER_LIMIT):
+        votes[line] = per_run[first_runs[line] : first_runs[line + 1]].sum(axis=0)
     # Ties go to 1 and 0 in turn, so that short lines do not crowd into a few blocks.
     tie_break = np.arange(votes.shape[1], dtype=np.int32) % 2
-    return np.packbits(2 * votes + tie_break > voters[:, None], axis=1).view(np.int64)
+    is_set = 2 * votes + tie_break > voters[:, None].astype(np.int32)
+    return np.packbits(is_set, axis=1).view(np.int64)
 
 
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:

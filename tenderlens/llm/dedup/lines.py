@@ -1,7 +1,7 @@
 """Fuzzy line deduplication across a corpus: SimHash, pigeonhole blocks, edit similarity.
 
-Lines are compared in their normal form (see ``line_text.normal_lines``), which a 64-bit hash
-stands for. Equal forms collapse in an aggregate, however often they occur. Each distinct form's
+A line's *form* is its words after ``line_text.normalised``, and a 64-bit hash stands for the
+form. Equal forms collapse in an aggregate, however often they occur. Each distinct form's
 SimHash is cut into blocks of 32 bits; signatures that differ in fewer bits than there are blocks
 agree in a whole block, and so do many that differ in more. Forms that share a block are linked
 if their words are similar enough, and each connected group keeps its first occurrence.
@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.dedup.line_text import normal_lines, simhashes, within_edits
+from tenderlens.llm.dedup.line_text import normalised, sign_lines, within_edits
 from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
-from tenderlens.llm.support.batches import bounded, hash_words, readable
+from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
 from tenderlens.scale.groups import hot_keys, lookup
@@ -96,21 +96,19 @@ def _occurrences(documents: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            rows, numbers, forms = [], [], []
-            for row, text in enumerate(batch["text"].to_pylist()):
-                for number, form in enumerate(normal_lines(text)):
-                    if form:
-                        rows.append(row)
-                        numbers.append(number)
-                        forms.append(form)
-            owners = pa.array(rows, pa.int32())
+            texts = [text.split(b"\n") for text in normalised(batch["text"])]
+            counts = list(map(len, texts))
+            lines = [line for text in texts for line in text]
+            has_words, forms, signatures = sign_lines(lines, len(fuzzy.parts))
+            owners = np.repeat(np.arange(len(texts)), counts)[has_words]
+            numbers = np.flatnonzero(has_words) - offsets_of(counts)[owners]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "content": batch["content"].take(owners),
-                    "line": pa.array(numbers, pa.int32()),
-                    "node": hash_words(forms).view(np.int64),
-                    **dict(zip(fuzzy.parts, simhashes(forms, len(fuzzy.parts)).T)),
+                    "line": numbers.astype(np.int32),
+                    "node": forms,
+                    **dict(zip(fuzzy.parts, signatures.T)),
                 }
             )
 
@@ -166,12 +164,12 @@ def _with_words(documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines) -> Da
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    def are_similar(*lines: str) -> bool:
-        one, other = (normal_lines(line)[0].split() for line in lines)
+    def are_similar(*lines: bytes) -> bool:
+        one, other = (line.split() for line in lines)
         return within_edits(one, other, max(len(one), len(other)) * (100 - percent) // 100)
 
     for batch in bounded(batches, "of_one"):
-        verdicts = map(are_similar, batch["of_one"].to_pylist(), batch["of_other"].to_pylist())
+        verdicts = map(are_similar, normalised(batch["of_one"]), normalised(batch["of_other"]))
         yield batch.select(["one", "other"]).filter(pa.array(verdicts, pa.bool_()))
 
 

@@ -7,7 +7,6 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +67,6 @@ def list_array(arrays: Sequence[np.ndarray], dtype: type = np.int64) -> pa.ListA
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def hash_words(words: Sequence[bytes]) -> np.ndarray:
-    """A 64-bit hash of each word."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def scramble(hashes: np.ndarray, seed: int) -> np.ndarray:
     """A random-looking permutation of the 64-bit integers, a different one for each seed."""
     mixed = hashes + np.uint64((seed + 1) * _GOLDEN_GAMMA % 2**64)
