@@ -127,9 +127,9 @@ def _grouped(documents: DataFrame, join: JaccardJoin) -> DataFrame:
 def _summaries(texts: DataFrame, join: JaccardJoin) -> DataFrame:
     """Each row's set as ``node`` (its digest) and ``n_shingles``.
 
-    The first row of each batch also lists the ``repeats``: every further occurrence of a shingle
-    in the batch's different sets. Counting those finds the common shingles without a shuffle of
-    all of them.
+    The first row of each batch also lists the shingles that are ``repeated`` among the batch's
+    different sets, and their ``repeats``. Adding those up finds the common shingles without a
+    shuffle of all of them.
     """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,23 +137,29 @@ def _summaries(texts: DataFrame, join: JaccardJoin) -> DataFrame:
             sets = list(shingle_sets(batch["text"].to_pylist(), join.words))
             digests = list(map(set_digest, sets))
             pooled = np.sort(np.concatenate(list(dict(zip(digests, sets)).values())))
-            repeats = [pooled[1:][pooled[1:] == pooled[:-1]], *[pooled[:0]] * (len(sets) - 1)]
+            repeated, repeats = np.unique(pooled[1:][pooled[1:] == pooled[:-1]], return_counts=True)
+            in_first_row = pa.array([0, *[len(repeated)] * len(sets)], pa.int32())
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "content": batch["content"],
                     "node": digests,
                     "n_shingles": list(map(len, sets)),
-                    "repeats": list_array(repeats),
+                    "repeated": pa.ListArray.from_arrays(in_first_row, repeated.view(np.int64)),
+                    "repeats": pa.ListArray.from_arrays(in_first_row, repeats),
                 }
             )
 
-    schema = "doc_id long, content long, node binary, n_shingles long, repeats array<long>"
-    return texts.mapInArrow(summarise, schema)
+    return texts.mapInArrow(
+        summarise,
+        "doc_id long, content long, node binary, n_shingles long, "
+        "repeated array<long>, repeats array<long>",
+    )
 
 
 def _global_orders(summaries: DataFrame, join: JaccardJoin) -> PerWorker:
-    counts = summaries.select(F.explode("repeats").alias("shingle")).groupBy("shingle").count()
+    seen = summaries.select(F.inline(F.arrays_zip("repeated", "repeats")))
+    counts = seen.groupBy("repeated").agg(F.sum("repeats").alias("count"))
     common = counts.where(F.col("count") >= _least_repeats(counts, join.common_shingles)).toArrow()
     shingles, repeats = (column.to_numpy() for column in common.columns)
     return PerWorker(summaries.sparkSession, GlobalOrders, shingles.astype(np.uint64), repeats)

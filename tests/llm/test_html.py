@@ -51,8 +51,8 @@ def test_layouts_that_training_never_saw(trained, layout):
 
 
 def test_markup_references_and_white_space():
-    page = """<title>No</title><article><p>a<b>b</b>\n&nbsp;&lt;p&gt;&amp;amp;<br>&#x1F600;<!-- c -->
-        <script>"</p>"</script><style>p{}</style><![odd]> 1 < 2<p><b>open<p>last"""
+    page = """<title>No</title><article><p>a<b>b</b>\n&nbsp;&lt;p&gt;&amp;amp;<br>&#x1F600;
+        <!-- c --><script>"</p>"</script><style>p{}</style><![odd]> 1 < 2<p><b>open<p>last"""
     assert main_text(page, BlockClassifier()) == "ab <p>&amp; 😀 1 < 2 open last"
 
 
