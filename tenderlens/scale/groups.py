@@ -18,6 +18,9 @@ HOT_KEY_ROWS = 10_000
 ROWS_PER_TILE = 512
 MAX_TILES = 1024
 
+# A sieve broadcasts at most this many words of 64 bits.
+SIEVE_WORDS = 1 << 22
+
 # Grouping keys with the aggregates to compute for them, by name.
 _Level = tuple[list[str], Mapping[str, Column]]
 
@@ -124,6 +127,19 @@ def lookup(
     return rows.join(values.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` is among the wanted ones, and perhaps others, unshuffled.
+
+    The wanted keys are broadcast as a bitmap of bounded size. Keys share a bit only if they are a
+    multiple of that size apart, so an exact join has to follow, once the rows are narrower.
+    """
+    word = F.pmod(F.shiftright(key, 6), F.lit(SIEVE_WORDS))
+    bit = F.expr(f"shiftleft(1L, CAST(`{key}` & 63 AS INT))")
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, right_id: str
 ) -> DataFrame:

@@ -101,6 +101,12 @@ class OrderedGroups:
         return replace(self, sliced=joined.withColumn(name, column).drop(_CARRIED))
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's position from 1 in a total ``order``, without gathering the rows."""
+    ordered = OrderedGroups.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return ordered.with_position(name).rows.select(*rows.columns, name)
+
+
 def medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str) -> DataFrame:
     """Each group's ``size`` and the exact ``median`` of its values, which must not be null."""
     ordered = OrderedGroups.of(rows.select(*keys, value, row_id), keys, [value, row_id])

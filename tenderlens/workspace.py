@@ -26,12 +26,16 @@ def is_single_machine(spark: SparkSession) -> bool:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints, ready for ``DataFrame.checkpoint``.
 
-    A session without that setting gets a folder in its warehouse, which executors share too.
+    Only a single-machine session may go without the setting; it then uses its warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
-    folder = (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints").rstrip("/")
+    if not folder:
+        if not is_single_machine(spark):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
+    folder = folder.rstrip("/")
     if not in_use or urlparse(folder).path not in in_use:
         context.setCheckpointDir(folder)
     return folder
