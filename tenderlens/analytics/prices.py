@@ -8,7 +8,7 @@ from tenderlens.functions.text import is_filled, is_rejected, or_empty
 from tenderlens.operators.bids import bids, named_offers, price_gap
 from tenderlens.operators.columns import with_computed
 from tenderlens.operators.flags import is_dearer
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.sequences import OrderedGroups, medians
 from tenderlens.workspace import materialize
 
@@ -108,7 +108,8 @@ def unit_price_outliers(records: DataFrame, factor: float = 3, min_bids: int = 5
     typical = medians(purchases, ["item_category"], "unit_price", "bid_id")
     price, median = F.col("unit_price"), F.col("median")
     is_far = (price > factor * median) | (median > factor * price)
-    return lookup(purchases, typical, ["item_category"]).select(
+    hot = hot_keys(purchases, ["item_category"])
+    return lookup(purchases, typical, ["item_category"], hot=hot).select(
         "bid_id", "item_category", "unit_price",
         F.col("size").alias("category_bids"),
         median.alias("median_unit_price"),

@@ -1,8 +1,9 @@
-"""Products and product families, learned from free-text categories without any word list.
+"""Products and product families, learned from free-text categories without any list of goods.
 
-An item's *product* is the run of its words that is most often tendered as an item of its own:
-'Made to order - Heavy Duty Kerb Stone 9"' is a 'KERB STONE'. Products form *families* through
-the bids that list them together.
+An item's *product* is the run of its words that ends a noun phrase and is most often tendered as
+an item of its own: 'Made to order - Heavy Duty Kerb Stone 9"' is a 'KERB STONE', but a 'Paper
+Shredder' is not 'PAPER'. Products form *families* through the bids that list them together.
+Every item of a category counts, and their order does not.
 """
 
 from dataclasses import dataclass
@@ -14,59 +15,70 @@ from pyspark.sql import functions as F
 from tenderlens.functions.text import is_filled, item_names
 from tenderlens.operators.columns import with_computed
 from tenderlens.scale.components import connected_components
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.sources.tables import read_output, write_table
 from tenderlens.workspace import materialize
 
-# The portal cuts categories at 99 characters, of which a last space is then trimmed.
-CUT_FROM_LENGTH = 98
+# The portal cuts a category off after this many characters.
+PORTAL_WIDTH = 99
 
-# The longest product name that is recognised inside a longer item.
-PRODUCT_WORDS = 8
+# A product joins another's family only if they share this part of its bids.
+MIN_SHARE = 0.1
 
-
-def lead_item() -> Column:
-    """The first item of ``item_category``, which is what a bid is mainly about."""
-    return F.get(item_names("item_category"), 0)
+# A word that opens a qualifier, and so ends the noun phrase before it: a size or a preposition.
+_QUALIFIER = r"^(?:\P{L}|.*[0-9]|(?:AT|BY|FOR|FROM|IN|OF|ON|PER|WITH|WITHOUT)$)"
 
 
 def learn_vocabulary(tenders: DataFrame) -> DataFrame:
-    """Every ``phrase`` that stands as a whole item, with its number of ``mentions``."""
+    """Every ``phrase`` that is surely a whole item, with its ``mentions`` and its ``product``.
+
+    An item that only ever ends a category of the portal's width may be a stump. It is resolved
+    against these phrases by ``with_products``, and counts like any other.
+    """
     items = item_names("item_category")
-    is_cut = (F.length("item_category") >= CUT_FROM_LENGTH) & (F.size(items) > 1)
-    whole = F.when(is_cut, F.slice(items, 1, F.size(items) - 1)).otherwise(items)
-    return (
+    is_full = F.length("item_category").between(PORTAL_WIDTH - 1, PORTAL_WIDTH)
+    may_be_cut = is_full & (F.col("at") == F.size(items) - 1)
+    phrases = materialize(
         tenders.groupBy("item_category")
         .count()
-        .select(F.explode(whole).alias("phrase"), "count")
+        .select("*", F.posexplode(items).alias("at", "phrase"))
         .groupBy("phrase")
-        .agg(F.sum("count").alias("mentions"))
+        .agg(F.sum("count").alias("mentions"), F.bool_and(may_be_cut).alias("is_doubtful"))
+        .where(~F.col("is_doubtful"))
+        .select("phrase", "mentions", F.col("phrase").alias("product"))
     )
-
-
-def with_product(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Add the ``product`` of each row's ``item``; null if no part of it is in the vocabulary."""
-    words_left = F.size("words") - F.col("start") + 1
-    lengths = F.sequence(F.lit(1), F.least(F.lit(PRODUCT_WORDS), words_left))
-    with_whole = F.when(F.col("start") == 1, F.array_union(lengths, F.array(words_left)))
-    phrases = (
-        rows.select("item")
-        .distinct()
-        .transform(with_computed, item_id=F.md5("item"), words=F.split("item", " "))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), F.array_size("words"))))
-        .withColumn("length", F.explode(with_whole.otherwise(lengths)))
-        .select("item_id", F.array_join(F.slice("words", "start", "length"), " ").alias("phrase"))
+    heads = _heads(_split(phrases.select(F.col("phrase").alias("item"))), phrases)
+    named = phrases.join(heads, F.md5("phrase") == F.col("item_id"))
+    return materialize(named.select("phrase", "mentions", F.col("head").alias("product")))
+
+
+def with_products(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add the sorted ``products`` of all items of each row's ``item_category``; never null.
+
+    An item that names no known product is completed to the phrases that begin like it. If those
+    are of several products it has none, and if there are none it is a product of its own.
+    """
+    categories = rows.select("item_category").distinct()
+    listed = categories.withColumn("item", F.explode(item_names("item_category")))
+    listed = materialize(listed.select(F.md5("item_category").alias("category_id"), "item"))
+    items = _split(listed.select("item").distinct())
+    completed = F.when(F.isnull("completion"), F.col("item")).otherwise(F.col("completion.product"))
+    resolved = (
+        items.drop("words")
+        .join(_heads(items, vocabulary), "item_id", "left")
+        .join(_completions(items, vocabulary), "item_id", "left")
+        .select("item", F.coalesce("head", completed).alias("product"))
     )
-    strength = F.struct("mentions", F.length("phrase"), "phrase")
-    products = lookup(phrases, vocabulary, ["phrase"]).groupBy("item_id")
-    products = products.agg(F.max_by("phrase", strength).alias("product"))
-    identified = rows.withColumn("item_id", F.md5("item"))
-    return lookup(identified, products, ["item_id"], "left").drop("item_id")
+    products = lookup(listed, resolved, ["item"]).groupBy("category_id")
+    products = products.agg(F.sort_array(F.collect_set("product")).alias("products"))
+    keyed = rows.withColumn("category_id", F.md5("item_category"))
+    joined = lookup(keyed, products, ["category_id"], "left", hot_keys(keyed, ["category_id"]))
+    return joined.withColumn("products", F.coalesce("products", F.array())).drop("category_id")
 
 
 @dataclass(frozen=True)
 class Catalogue:
-    """A vocabulary of items, and the ``family`` of each ``product``."""
+    """A vocabulary of items, and the ``family`` and number of ``bids`` of each ``product``."""
 
     vocabulary: DataFrame
     families: DataFrame
@@ -75,33 +87,31 @@ class Catalogue:
     def learn(cls, tenders: DataFrame) -> Self:
         """Learn from one ``item_category`` per bid.
 
-        Every product joins the one it is most often listed with, counting only pairs with a
-        bid's lead item. A family is named after its most tendered product.
+        Every product joins the one it is most often listed with, if that is in ``MIN_SHARE`` of
+        its bids or more. A family is named after its most tendered product.
         """
-        vocabulary = materialize(learn_vocabulary(tenders))
-        listed = _listed_products(tenders.groupBy("item_category").count(), vocabulary)
-        listed = materialize(listed.where(F.col("product").isNotNull()))
-        leads = listed.where("at = 0").select("item_category", F.col("product").alias("lead"))
-        pairs = lookup(listed, leads, ["item_category"]).where("product != lead")
+        vocabulary = learn_vocabulary(tenders)
+        lists = with_products(tenders.groupBy("item_category").count(), vocabulary)
+        lists = materialize(lists.groupBy("products").agg(F.sum("count").alias("count")))
+        listed = lists.withColumn("product", F.explode("products"))
+        products = listed.groupBy("product").agg(F.sum("count").alias("bids"))
         partners = (
-            pairs.select("product", F.col("lead").alias("partner"), "count")
-            .union(pairs.select("lead", "product", "count"))
+            listed.withColumn("partner", F.explode("products"))
+            .where("product != partner")
             .groupBy("product", "partner")
-            .agg(F.sum("count").alias("bids"))
+            .agg(F.sum("count").alias("shared"))
             .groupBy("product")
-            .agg(F.max_by("partner", F.struct("bids", "partner")).alias("partner"))
-        )
-        groups = connected_components(partners, "product", "partner").toDF("product", "root")
-        products = (
-            listed.groupBy("product")
-            .agg(F.sum("count").alias("bids"))
-            .join(groups, "product", "left")
-            .withColumn("root", F.coalesce("root", "product"))
+            .agg(F.max(F.struct("shared", "partner")).alias("best"))
+            .join(products, "product")
+            .where(F.col("best.shared") >= MIN_SHARE * F.col("bids"))
         )
-        names = products.groupBy("root").agg(
+        groups = connected_components(partners, "product", "best.partner").toDF("product", "root")
+        rooted = products.join(groups, "product", "left")
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "product")))
+        names = rooted.groupBy("root").agg(
             F.max_by("product", F.struct("bids", "product")).alias("family")
         )
-        return cls(vocabulary, lookup(products, names, ["root"]).select("product", "family"))
+        return cls(vocabulary, lookup(rooted, names, ["root"]).select("product", "family", "bids"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -114,14 +124,24 @@ class Catalogue:
         write_table(self.families, folder, "families")
 
     def classify(self, rows: DataFrame) -> DataFrame:
-        """Add the ``product`` and ``family`` of the first known item of each ``item_category``."""
-        listed = _listed_products(rows.select("item_category").distinct(), self.vocabulary)
-        classes = (
+        """Add the ``family`` that most products of each ``item_category`` belong to.
+
+        ``product`` is the most tendered of those, which also settles a tie between families.
+        """
+        described = materialize(with_products(rows, self.vocabulary))
+        lists = described.select("products").distinct()
+        listed = lists.select(_list_id().alias("list_id"), F.explode("products").alias("product"))
+        winners = (
             lookup(listed, self.families, ["product"])
-            .groupBy("item_category")
-            .agg(*[F.min_by(name, "at").alias(name) for name in ("product", "family")])
+            .groupBy("list_id", "family")
+            .agg(F.count("*").alias("votes"), F.max(F.struct("bids", "product")).alias("top"))
+            .groupBy("list_id")
+            .agg(F.max(F.struct("votes", "top", "family")).alias("winner"))
+            .select("list_id", "winner.top.product", "winner.family")
         )
-        return lookup(rows, classes, ["item_category"], "left")
+        keyed = described.withColumn("list_id", _list_id()).drop("products")
+        hot = hot_keys(keyed, ["list_id"])
+        return lookup(keyed, winners, ["list_id"], "left", hot).drop("list_id")
 
 
 def category_families(records: DataFrame, listings: DataFrame) -> DataFrame:
@@ -142,7 +162,48 @@ def category_families(records: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _listed_products(categories: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """One row per category and item, with the item's position ``at`` and its ``product``."""
-    items = categories.select("*", F.posexplode(item_names("item_category")).alias("at", "item"))
-    return with_product(items, vocabulary)
+def _list_id() -> Column:
+    return F.md5(F.array_join("products", ","))
+
+
+def _split(items: DataFrame) -> DataFrame:
+    return with_computed(items, item_id=F.md5("item"), words=F.split("item", " "))
+
+
+def _heads(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per ``item_id``, the product of the commonest phrase that ends a noun phrase in it.
+
+    Runs of every length that the vocabulary has are tried; n lengths take n * n / 2 words.
+    """
+    (lengths,) = vocabulary.agg(F.collect_set(F.size(F.split("phrase", " ")))).first()
+    end, length = F.col("end"), F.col("length")
+    runs = (
+        items.withColumn("end", F.explode(F.sequence(F.lit(1), F.size("words"))))
+        .where(F.coalesce(F.get("words", end).rlike(_QUALIFIER), F.lit(True)))
+        .withColumn("length", F.explode(F.lit(sorted(lengths)).cast("array<int>")))
+        .where(length <= end)
+        .select("item_id", F.array_join(F.slice("words", end - length + 1, length), " "))
+        .toDF("item_id", "phrase")
+    )
+    strength = F.struct("mentions", F.length("phrase"), "phrase")
+    known = lookup(runs, vocabulary, ["phrase"])
+    return known.groupBy("item_id").agg(F.max_by("product", strength).alias("head"))
+
+
+def _completions(items: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per ``item_id``, what its longest tail (all of it, or two words or more) is the start of."""
+    sizes = F.sequence(F.lit(1), F.least(F.length("phrase"), F.lit(PORTAL_WIDTH)))
+    agreed = F.when(F.min("product") == F.max("product"), F.min("product")).alias("product")
+    stems = (
+        vocabulary.withColumn("size", F.explode(sizes))
+        .groupBy(F.left("phrase", "size").alias("stem"))
+        .agg(F.struct(agreed).alias("completion"))
+    )
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - 1, F.lit(1)))
+    tails = (
+        items.where(F.length("item") <= PORTAL_WIDTH)
+        .withColumn("start", F.explode(starts))
+        .withColumn("stem", F.array_join(F.slice("words", "start", F.size("words")), " "))
+    )
+    completed = lookup(tails, stems, ["stem"]).groupBy("item_id")
+    return completed.agg(F.min_by("completion", "start").alias("completion"))

@@ -4,7 +4,7 @@ The search runs on the graph that links vendors to bids, which has one edge per
 than on pairs of vendors. It raises that graph's modularity (Barber, 2007): the share of edge
 weight inside markets beyond what chance would put there. Every bid starts as a market of its own.
 Vendors and bids then take turns in choosing their best market, and in between small markets merge
-into larger ones.
+into larger ones, for as long as that raises the modularity.
 """
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,11 @@ from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
 from tenderlens.workspace import materialize_step
 
+# A smaller rise in modularity than this is rounding noise.
+_NOISE = 1e-9
 
-def markets(records: DataFrame, sweeps: int = 4) -> DataFrame:
+
+def markets(records: DataFrame) -> DataFrame:
     """Each vendor's market, which is named after its busiest member.
 
     ``inside_share`` is the share of its rivals, counted bid by bid, that are in its own market.
@@ -34,12 +37,19 @@ def markets(records: DataFrame, sweeps: int = 4) -> DataFrame:
     of_bids = fields.select("bid", F.col("bid").alias("market"))
     ties = _ties(edges, "vendor", of_bids)
     of_vendors = materialize_step(_best_markets(ties, total))
-    for _ in range(sweeps):
+    modularity = _modularity(of_vendors, total)
+    while True:
         merged = _merge(of_vendors, ties, total)
         of_bids = _best_markets(_ties(edges, "bid", merged), total)
         ties = _ties(edges, "vendor", of_bids)
-        of_vendors = materialize_step(_best_markets(ties, total))
-    return _describe(entered, edges, of_vendors)
+        swept = materialize_step(_best_markets(ties, total))
+        if (reached := _modularity(swept, total)) <= modularity + _NOISE:
+            return _describe(entered, edges, of_vendors)
+        of_vendors, modularity = swept, reached
+
+
+def _modularity(of_vendors: DataFrame, total: int) -> float:
+    return (of_vendors.agg(F.sum("gain")).first()[0] or 0.0) / total
 
 
 def _ties(edges: DataFrame, side: str, settled: DataFrame) -> DataFrame:
@@ -57,7 +67,8 @@ def _best_markets(ties: DataFrame, total: int) -> DataFrame:
     return (
         lookup(lookup(ties, shares, ["market"]), strengths, [node])
         .groupBy(node)
-        .agg(F.max_by("market", F.struct(gain, "market")).alias("market"))
+        .agg(F.max(F.struct(gain.alias("gain"), "market")).alias("best"))
+        .select(node, "best.market", "best.gain")
     )
 
 

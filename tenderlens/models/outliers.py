@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.prices import payable, unit_count
 from tenderlens.functions.text import is_filled, is_rejected
-from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_product
+from tenderlens.models.catalogue import learn_vocabulary, with_products
 from tenderlens.operators.bids import bids
 from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.operators.columns import with_computed
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.workspace import materialize
 
 TRAITS = (
@@ -23,7 +23,7 @@ TRAITS = (
     "rejections",  # the share of vendors that were rejected
 )
 
-# These traits are measured against the product's median, which needs this many bids to count.
+# These traits are measured against the products' medians, which need this many bids to count.
 _PER_PRODUCT = ("bidders", "unit_price")
 _MIN_PEERS = 5
 
@@ -74,7 +74,6 @@ def _traits(records: DataFrame) -> DataFrame:
         .join(_fields(records), "bid_id")
         .select(
             "bid_id", "item_category", "field", "bidders", "quote_spread", "rejections",
-            lead_item().alias("item"),
             (paid - F.ln(unit_count(F.col("quantity")))).alias("unit_price"),
             (_log_price("l2_price") - _log_price("l1_price")).alias("runner_up_gap"),
             (paid - F.col("cheapest")).alias("winner_premium"),
@@ -82,7 +81,8 @@ def _traits(records: DataFrame) -> DataFrame:
     )
     repeats = figures.where(F.col("field").isNotNull()).groupBy("field")
     repeats = repeats.agg(F.ln(F.count("*")).alias("recurring_field"))
-    described = lookup(with_product(figures, learn_vocabulary(figures)), repeats, ["field"], "left")
+    listed = with_products(figures, learn_vocabulary(figures))
+    described = lookup(listed, repeats, ["field"], "left", hot_keys(figures, ["field"]))
     return _against_peers(materialize(described)).select("bid_id", *TRAITS)
 
 
@@ -117,10 +117,13 @@ def _against_peers(traits: DataFrame) -> DataFrame:
         F.when(F.count(trait) >= _MIN_PEERS, F.percentile_approx(trait, 0.5)).alias(trait)
         for trait in _PER_PRODUCT
     ]
-    known = traits.where(F.col("product").isNotNull())
-    peers = known.groupBy("product").agg(F.struct(*usual).alias("usual"))
+    listed = traits.select("bid_id", F.explode("products").alias("product"), *_PER_PRODUCT)
+    peers = listed.groupBy("product").agg(F.struct(*usual).alias("usual"))
+    means = [F.avg(F.col("usual")[trait]).alias(trait) for trait in _PER_PRODUCT]
+    compared = lookup(listed, peers, ["product"], hot=hot_keys(listed, ["product"]))
+    of_bids = compared.groupBy("bid_id").agg(F.struct(*means).alias("usual"))
     relative = {trait: F.col(trait) - F.col("usual")[trait] for trait in _PER_PRODUCT}
-    return lookup(traits, peers, ["product"], "left").withColumns(relative)
+    return traits.join(of_bids, "bid_id", "left").withColumns(relative)
 
 
 def _deviations(traits: DataFrame) -> dict[str, Column]:

@@ -129,7 +129,7 @@ def _ranking_quality(scored: DataFrame) -> dict:
     count = scored.count()
 
     def area(column: str) -> float | None:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column)
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol=column, numBins=0)
         return evaluator.evaluate(scored) if count else None
 
     return {"scored": count, "model_auc": area("prediction"), "baseline_auc": area("baseline")}

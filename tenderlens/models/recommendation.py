@@ -17,7 +17,7 @@ from tenderlens.functions.text import is_filled
 from tenderlens.models.catalogue import Catalogue
 from tenderlens.models.predictions import Scored, is_before
 from tenderlens.operators.bids import BUYER_KEY, bids, entries
-from tenderlens.scale.groups import lookup, top_per_key
+from tenderlens.scale.groups import hot_keys, lookup, top_per_key
 from tenderlens.sources.tables import read_output, write_table
 from tenderlens.workspace import materialize
 
@@ -66,10 +66,20 @@ class Recommender:
 
     def suggest(self, tenders: DataFrame) -> DataFrame:
         """The likeliest vendors of each tender, by ``place`` from 1."""
-        settings = _contexts(tenders, self.catalogue)
+        settings = materialize(_contexts(tenders, self.catalogue))
         contexts = settings.select("bid_id", F.explode("contexts").alias("context"))
+        # Every tender has the last context. Its few favourites are attached without a join.
+        is_general = F.col("context") == _context(())
+        general = [
+            F.struct(F.lit(row.vendor_name), F.lit(row.score))
+            for row in self.favourites.where(is_general).take(SUGGESTIONS)
+        ]
+        everywhere = F.array(*general).cast("array<struct<vendor_name: string, score: double>>")
+        own = contexts.where(~is_general)
         scores = (
-            lookup(contexts, self.favourites, ["context"])
+            lookup(own, self.favourites, ["context"], hot=hot_keys(own, ["context"]))
+            .select("bid_id", "vendor_name", "score")
+            .union(settings.select("bid_id", F.inline(everywhere)))
             .groupBy("bid_id", "vendor_name")
             .agg(F.max("score").alias("score"))
         )

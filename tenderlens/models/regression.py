@@ -13,8 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tenderlens.models.catalogue import lead_item, learn_vocabulary, with_product
-from tenderlens.scale.groups import lookup
+from tenderlens.functions.text import item_names
+from tenderlens.models.catalogue import learn_vocabulary, with_products
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.sources.tables import read_output, write_table
 from tenderlens.workspace import free_path, materialize
@@ -27,7 +28,8 @@ class Design:
     """What to fit: the ``label`` of rows known by ``row_id``, in an MLlib ``family``.
 
     ``factors`` and ``numbers`` name columns; ``item`` and ``product`` are derived from
-    ``item_category``. ``smoothing`` is the number of average rows that each level starts with.
+    ``item_category``, and a row with several takes the mean of their effects. ``smoothing`` is
+    the number of average rows that each level starts with.
     """
 
     row_id: str
@@ -53,7 +55,7 @@ class EffectsRegression:
         The weights are fitted on effects that leave out the fold of the row's own bid. Otherwise
         a level with a single row would seem to predict that row perfectly.
         """
-        vocabulary = materialize(learn_vocabulary(training))
+        vocabulary = learn_vocabulary(training)
         mean = training.agg(F.avg("label")).first()[0] or 0.0
         folded = training.withColumn("fold", F.pmod(F.xxhash64("bid_id"), F.lit(_FOLDS)))
         levels = _levels(design, folded, vocabulary, "fold", "label")
@@ -69,7 +71,8 @@ class EffectsRegression:
         effects = folds.groupBy("factor", "level").agg(F.max(excess / rows).alias("effect"))
         held_out = ((excess - F.col("excess")) / (rows - F.col("rows"))).alias("effect")
         keys = ["factor", "level", "fold"]
-        encoded = lookup(levels, folds.select(*keys, held_out), keys, "left")
+        hot = hot_keys(levels, keys)
+        encoded = lookup(levels, folds.select(*keys, held_out), keys, "left", hot)
 
         examples = _features(design, encoded, "label").select("features", "label", F.lit(1.0))
         regression = GeneralizedLinearRegression(
@@ -101,22 +104,25 @@ class EffectsRegression:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Each row's id and ``prediction``. Unknown and missing levels count as average."""
         levels = _levels(self.design, rows, self.vocabulary)
-        encoded = lookup(levels, self.effects, ["factor", "level"], "left")
+        keys = ["factor", "level"]
+        encoded = lookup(levels, self.effects, keys, "left", hot_keys(levels, keys))
         predicted = self.weights.transform(_features(self.design, encoded))
         return predicted.select(self.design.row_id, "prediction")
 
 
 def _levels(design: Design, rows: DataFrame, vocabulary: DataFrame, *kept: str) -> DataFrame:
-    """One row per input row and ``factor`` number, so that one join serves all factors."""
-    described = with_product(rows.withColumn("item", lead_item()), vocabulary)
+    """One row per input row, ``factor`` number and ``level``, so that one join serves them all."""
+    several = {"item": item_names("item_category"), "product": F.col("products")}
+    levels = F.array(*[several.get(name, F.array(name)) for name in design.factors])
     columns = (design.row_id, *design.numbers, *kept)
-    stored = materialize(described.select(*columns, F.array(*design.factors).alias("levels")))
-    return stored.select(*columns, F.posexplode("levels").alias("factor", "level"))
+    stored = materialize(with_products(rows, vocabulary).select(*columns, levels.alias("levels")))
+    by_factor = stored.select(*columns, F.posexplode("levels").alias("factor", "levels"))
+    return by_factor.select(*columns, "factor", F.explode_outer("levels").alias("level"))
 
 
 def _features(design: Design, encoded: DataFrame, *kept: str) -> DataFrame:
     effects = [
-        F.max(F.when(F.col("factor") == number, F.col("effect")))
+        F.avg(F.when(F.col("factor") == number, F.col("effect")))
         for number in range(len(design.factors))
     ]
     values = [F.coalesce(value, F.lit(0.0)) for value in (*effects, *design.numbers)]

@@ -172,7 +172,7 @@ def test_variants_and_cut_lists_join_their_products_family(spark):
         "INK  PAD ": ("INK PAD", "INK PAD"),
         'Made to order - Ink Pad 9" for the yard': ("INK PAD", "INK PAD"),
         "Box File": ("INK PAD", "BOX FILE"),
-        cut_list: ("INK PAD", "BOX FILE"),
+        cut_list: ("INK PAD", "INK PAD"),
         "Kerb Stone": ("KERB STONE", "KERB STONE"),
         "Heavy Duty Kerb Stone": ("KERB STONE", "KERB STONE"),
     }
@@ -183,3 +183,23 @@ def test_variants_and_cut_lists_join_their_products_family(spark):
     )
     found = rows_of(category_families(records, listings))
     assert {text: (family, product) for text, family, product, _ in found} == expected
+
+
+def test_families_compare_like_with_like_and_use_every_item(spark):
+    nine_words = "Self Propelled Twin Drum Vibratory Road Roller Spare Kit"
+    filler = "X" * 70
+    products = {
+        "Paper Shredder": "PAPER SHREDDER",
+        "Cement": "CEMENT",
+        f"Spare {nine_words} for the depot": nine_words.upper(),
+        f"{filler} Extra Fine Granite Kerb Sto": "KERB STONE",
+        "Sand Bag,Ink Pad,Kerb Stone": "KERB STONE",
+        "Ink Pad,Kerb Stone,Sand Bag": "KERB STONE",
+        f"{filler} Unique Whole Last Item Here": f"{filler} UNIQUE WHOLE LAST ITEM HERE",
+    }
+    common = ["Paper", "Laptop", "Cement", "Ink Pad", "Kerb Stone", nine_words] * 25
+    texts = [*products, *common, *["Paper Shredder"] * 4, "Laptop,Cement", *["Ink Pad"] * 9]
+    rows = [{"bid_id": str(at), "item_category": text} for at, text in enumerate(texts)]
+    found = category_families(table(spark, "offer_records", rows), table(spark, "listings", []))
+    classes = {text: (family, product) for text, family, product, _ in rows_of(found)}
+    assert [classes[text] for text in products] == [(name, name) for name in products.values()]
