@@ -43,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--data", default=".", help="folder with the input tables")
     whole.add_argument("--output", required=True, help="folder for the checkpoint and the exports")
     whole.add_argument("--max-bids", type=_count, default=0, help="only the first N listings")
+    whole.add_argument("--saves", type=_count, default=0, help="save progress N times")
     whole.add_argument("--resume", action="store_true", help="keep the bids of the checkpoint")
     whole.add_argument("--resume-from", help="JSON array of records to begin the checkpoint with")
     whole.add_argument("--checkpoint-format", choices=["parquet", "json"], default="parquet")
@@ -76,6 +77,7 @@ def _run(arguments: argparse.Namespace) -> None:
         resume=arguments.resume or bool(arguments.resume_from),
         checkpoint_format=arguments.checkpoint_format,
         portal_url=arguments.portal_url,
+        saves=arguments.saves,
     )
     if arguments.resume_from:
         options.checkpoint(spark).adopt(_readable(read_record_files(spark, arguments.resume_from)))

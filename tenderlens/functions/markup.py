@@ -61,6 +61,7 @@ class Page:
     """A page's elements and text nodes in document order, without comments, scripts or styles."""
 
     def __init__(self, html: str):
+        self.source = html
         pieces = _MARKUP.split(html)
         self.root = Element("", "", 0, 0)
         self.elements = elements = []

@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import last_per_key
+from tenderlens.scale.parallel import spread
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
 
 def stored_pages(fetches: DataFrame, *columns: str) -> DataFrame:
-    """``fetch_id``, ``columns`` and ``html`` of every fetch that gave a page, without copies."""
-    pages = fetches.where(F.col("html").isNotNull()).select("fetch_id", *columns, "html")
-    return pages.dropDuplicates(["fetch_id"])
+    """``fetch_id``, ``columns`` and ``html`` of every fetch that gave a page.
+
+    Repeated rows stay. Their readers drop them after parsing, so that no HTML is shuffled.
+    """
+    pages = spread(fetches.select("fetch_id", *columns, "html"))
+    return pages.where(F.col("html").isNotNull())
 
 
 def deciding_fetches(fetches: DataFrame) -> DataFrame:
-    """For each URL its newest fetch that gave a page or, if none did, its newest failure."""
-    return last_per_key(fetches, ["url"], [F.col("html").isNotNull(), *FETCH_ORDER])
+    """Each ``url`` with the ``fetch_id`` of its newest page or, without one, its newest failure."""
+    narrow = fetches.select("url", F.col("html").isNotNull().alias("has_page"), *FETCH_ORDER)
+    return last_per_key(narrow, ["url"], ["has_page", *FETCH_ORDER]).select("url", "fetch_id")
 
 
 def current_pages(fetches: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The one Python stage of the library: turn an ``html`` column into columns of raw texts."""
+"""The one Python stage of the tender jobs: turn an ``html`` column into columns of raw texts."""
 
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tenderlens.functions import markup
@@ -19,10 +19,15 @@ TEXTS = ArrayType(StringType())
 
 
 class PagePart(NamedTuple):
-    """Something to read from every page, and the type of the column that will hold it."""
+    """Something to read from every page, and the array type of the column that will hold it.
+
+    With an ``error_column``, a page on which reading raises gives an empty array and puts the
+    error's message there. Without one, the error fails the job.
+    """
 
     read: Callable[[markup.Page], object]
     data_type: DataType
+    error_column: str | None = None
 
 
 def read_html(pages: DataFrame, **parts: PagePart) -> DataFrame:
@@ -31,20 +36,31 @@ def read_html(pages: DataFrame, **parts: PagePart) -> DataFrame:
     A null ``html`` reads like an empty page.
     """
     kept = pages.drop("html").schema
-    added = [StructField(name, part.data_type) for name, part in parts.items()]
-    readers = [part.read for part in parts.values()]
-    arrow_types = [to_arrow_type(field.dataType) for field in added]
-    names = [*kept.names, *parts]
+    added = StructType([StructField(name, part.data_type) for name, part in parts.items()])
+    readers = [(name, part.read, part.error_column) for name, part in parts.items()]
+    for _, _, error_column in readers:
+        if error_column:
+            added.add(error_column, StringType())
+    arrow_schema = to_arrow_schema(added)
+
+    def read_page(source: str) -> dict:
+        page, found = None, {}
+        for name, read, error_column in readers:
+            try:
+                page = page or markup.Page(source)
+                found[name] = read(page)
+            except Exception as error:
+                if not error_column:
+                    raise
+                found |= {name: [], error_column: str(error) or type(error).__name__}
+        return found
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             *columns, html = batch.columns
-            found = [[] for _ in readers]
-            for source in html:
-                page = markup.Page((source.as_py() or b"").decode(errors="replace"))
-                for values, read in zip(found, readers):
-                    values.append(read(page))
-            yield pa.record_batch([*columns, *map(pa.array, found, arrow_types)], names=names)
+            rows = [read_page((source.as_py() or b"").decode(errors="replace")) for source in html]
+            found = pa.RecordBatch.from_pylist(rows, arrow_schema)
+            yield pa.record_batch([*columns, *found.columns], names=[*kept.names, *added.names])
 
     sources = pages.select(*kept.names, F.col("html").cast("binary"))
     return sources.mapInArrow(read_batches, StructType([*kept, *added]))

@@ -69,6 +69,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
         .select(*keys, F.posexplode("tables").alias("table_idx", "rows"))
         .select(*keys, "table_idx", F.posexplode(_counted_rows("rows")).alias("row_idx", "cells"))
         .select(*keys, "table_idx", "row_idx", F.posexplode("cells").alias("cell_idx", "cell_text"))
+        .distinct()
     )
 
 
@@ -76,15 +77,14 @@ def layouts(pages: DataFrame) -> DataFrame:
     """For each page and kind of table found: the table's number and the column of each role."""
     keys = pages.drop("html").columns
     found = F.array_compact(F.array(*[f"{kind.name}_layout" for kind in KINDS]))
-    return _with_layouts(read_html(pages, tables=TABLES)).select(*keys, F.inline(found))
+    return _with_layouts(read_html(pages, tables=TABLES)).select(*keys, F.inline(found)).distinct()
 
 
 def vendor_rows(pages: DataFrame, kind: TableKind) -> DataFrame:
     """The named vendors in each page's table of one kind."""
     keys = pages.drop("html").columns
-    return with_vendor_rows(read_html(pages, tables=TABLES), kind).select(
-        *keys, F.inline(kind.name)
-    )
+    vendors = with_vendor_rows(read_html(pages, tables=TABLES), kind)
+    return vendors.select(*keys, F.inline(kind.name)).distinct()
 
 
 def with_vendor_rows(pages: DataFrame, *kinds: TableKind) -> DataFrame:
@@ -113,11 +113,11 @@ def header_history(pages: DataFrame) -> DataFrame:
     lines = F.array_distinct(F.transform("tables", _header_line))
     line = F.col("header_line")
     return (
-        read_html(pages.select("fetched_at", "html"), tables=TABLES)
+        read_html(pages.select("fetch_id", "fetched_at", "html"), tables=TABLES)
         .withColumn("header_line", F.explode(lines))
         .where(line.rlike(f"{SELLER}|{evidence}"))
         .groupBy(month_start("fetched_at").alias("fetch_month"), "header_line")
-        .agg(F.count("*").alias("page_count"))
+        .agg(F.count_distinct("fetch_id").alias("page_count"))
         .withColumn("first_month", F.min("fetch_month").over(Window.partitionBy(line)))
         .withColumn("recognised", line.contains(SELLER) & line.rlike(evidence))
     )

@@ -52,7 +52,7 @@ def _revised_fetches(pages: DataFrame) -> DataFrame:
 
     evaluated = evaluated_pages(pages.select("url", *FETCH_ORDER, "html"))
     fetches = evaluated.withColumn("quotes", F.transform("evaluations", mention))
-    history = OrderedGroups.of(fetches.drop("evaluations"), ["url"], FETCH_ORDER)
+    history = OrderedGroups.of(fetches.drop("evaluations").distinct(), ["url"], FETCH_ORDER)
     compared = history.with_previous("before", F.struct("fetch_id", "quotes")).rows
     return compared.where(F.col("before.quotes") != F.col("quotes"))
 

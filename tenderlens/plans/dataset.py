@@ -8,6 +8,7 @@ from tenderlens.operators import cleaning, flags, insights, quality
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.schemas import DATASET_FIELDS
 from tenderlens.sources import exports
+from tenderlens.sources.database import DatabaseTables
 from tenderlens.sources.summary import QUALITY, SUMMARY, summary_document, write_document
 from tenderlens.sources.tables import read_records, write_table
 from tenderlens.workspace import materialize, output_folder
@@ -82,14 +83,36 @@ def insight_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
     return summarise_records(read_records(spark, data_dir), output_dir)
 
 
-def summarise_records(records: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Clean raw records with whatever columns they have, and write and return their summary."""
+def summarise_records(
+    records: DataFrame, output_dir: str | None = None, export: bool = False
+) -> DataFrame:
+    """Clean raw records with whatever columns they have, and write and return their summary.
+
+    With ``export`` the clean dataset is written too, as CSV and as JSON.
+    """
     folder = output_folder(records.sparkSession, "insight_summary", output_dir)
-    summary = materialize(insights.summarise(cleaning.clean(records)))
+    dataset = cleaning.clean(records)
+    if export:
+        dataset = materialize(dataset)
+        exports.write_dataset_csv(dataset, folder)
+        exports.write_dataset_json(dataset, folder)
+    summary = materialize(insights.summarise(dataset))
     write_document(records.sparkSession, summary_document(summary), f"{folder}/{SUMMARY}")
     return summary
 
 
+def export_database_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the clean dataset as linked tables, check their keys, and return what they hold."""
+    folder = output_folder(spark, "export_database_tables", output_dir)
+    records = read_records(spark, data_dir)
+    write_table(cleaning.unidentified(records), folder, "quarantine")
+    tables = DatabaseTables.write(cleaning.clean(records), folder)
+    tables.validate()
+    return tables.joined()
+
+
 def export_dataset_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,7 @@ DATASET_FIELDS = (
     "anomaly_reason",
 )
 PRICE_FIELDS = ("bid_value", "winner_price", "vendor_price")
+ORIGIN_FIELDS = ("listing_id", "saved_at")
 FAILURE_FIELDS = ("bid_id", "url", "error")
 
 # The insight metrics as they are published, in the order of the summary document.
@@ -107,7 +108,10 @@ LISTING_FILE = _schema("listing_id", *LISTING_FIELDS, listing_id=_LONG)
 RECORD_FILE = _schema("record_id", *RECORD_FIELDS, record_id=_LONG, num_bidders=_INT)
 
 # Prices are kept as text so that a checkpoint holds currency texts and numbers alike.
-CHECKPOINT = _schema(*RECORD_FIELDS, "row_idx", num_bidders=_INT, row_idx=_LONG)
+CHECKPOINT = _schema(
+    *RECORD_FIELDS, "row_idx", *ORIGIN_FIELDS,
+    num_bidders=_INT, row_idx=_LONG, listing_id=_LONG, saved_at=_TIME,
+)
 
 DATASET = _schema(
     *DATASET_FIELDS,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tenderlens import schemas
+from tenderlens.scale.sequences import numbered
 from tenderlens.workspace import materialize
 
 _UNREADABLE = "_unreadable"
@@ -39,17 +40,30 @@ def write_listing_files(listings: DataFrame, path: str, listings_per_file: int =
 
 
 def _read_arrays(spark: SparkSession, path: str, schema: StructType) -> Loaded:
-    """Objects that lack the schema's first field, the id, get ids that keep each file's order."""
-    row_id = schema.names[0]
     with_remains = StructType([*schema, StructField(_UNREADABLE, StringType())])
-    broken_file = F.when(F.col(_UNREADABLE).isNotNull(), F.col("_metadata.file_path"))
+    objects = spark.read.json(
+        path, with_remains, multiLine=True, columnNameOfCorruptRecord=_UNREADABLE
+    )
     rows = materialize(
-        spark.read.json(path, with_remains, multiLine=True, columnNameOfCorruptRecord=_UNREADABLE)
-        .select(*schema.names, broken_file.alias("file_path"))
-        .withColumn(row_id, F.coalesce(row_id, F.monotonically_increasing_id()))
+        objects.select(
+            *schema.names,
+            F.col(_UNREADABLE).isNotNull().alias("is_broken"),
+            "_metadata.file_path",
+            F.monotonically_increasing_id().alias("in_file"),
+        )
     )
-    is_broken = F.col("file_path").isNotNull()
     return Loaded(
-        rows=rows.where(~is_broken).drop("file_path"),
-        unreadable=rows.where(is_broken).select("file_path").distinct(),
+        rows=_with_ids(rows.where("NOT is_broken"), schema.names[0]).select(schema.names),
+        unreadable=rows.where("is_broken").select("file_path").distinct(),
     )
+
+
+def _with_ids(rows: DataFrame, row_id: str) -> DataFrame:
+    """Number the objects that lack an id by file path and position, after the largest given id."""
+    largest, missing = rows.agg(F.max(row_id), F.count_if(F.isnull(row_id))).first()
+    if not missing:
+        return rows
+    placed = numbered(rows.where(F.isnull(row_id)), ["file_path", "in_file"], "place")
+    last_used = -1 if largest is None else largest
+    filled = placed.withColumn(row_id, F.col("place") + last_used).drop("place")
+    return rows.where(F.isnotnull(row_id)).unionByName(filled)

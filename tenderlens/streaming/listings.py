@@ -11,8 +11,7 @@ from tenderlens.functions.text import is_filled
 from tenderlens.operators.backlog import unprocessed
 from tenderlens.operators.cards import PORTAL_URL, harvest
 from tenderlens.operators.cleaning import clean, identified, unidentified
-from tenderlens.operators.extraction import decide, read_pages
-from tenderlens.operators.fetches import deciding_fetches
+from tenderlens.operators.extraction import ResultPages, decide
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.sources.commits import CommittedTable, KeyedTable
@@ -51,16 +50,16 @@ class NewBids(StreamJob):
 class OfferIngest(StreamJob):
     """Extracts, cleans and appends each listed bid once, from a static table of fetches.
 
-    The pages are read once, when the job is made, so no batch has to scan their HTML. A bid that
-    fails or has no vendors is tried again when it is listed again. Failed listings and those
-    without a bid id go to the tables ``failures`` and ``quarantine``.
+    Pages are parsed when the job is made and stored, so no batch scans HTML and a restart parses
+    only those that are new. A bid that fails or has no vendors is tried again when it is listed
+    again. Failed listings and those without a bid id go to ``failures`` and ``quarantine``.
     """
 
     inputs = ("listings",)
 
     def __init__(self, spark: SparkSession, folder: str, fetches: DataFrame):
         super().__init__(spark, folder)
-        self.pages = read_pages(deciding_fetches(fetches))
+        self.pages = _parsed_once(ResultPages.of(fetches), f"{folder}/pages")
         columns = StructType([*schemas.DATASET, StructField("row_idx", IntegerType())])
         self.dataset = CommittedTable(spark, f"{folder}/dataset", columns)
         self.failures = CommittedTable(
@@ -82,6 +81,14 @@ class OfferIngest(StreamJob):
         return self.dataset.read()
 
 
+def _parsed_once(pages: ResultPages, path: str) -> DataFrame:
+    """All deciding fetches, parsed, from a table to which those that it lacks are added."""
+    schema = pages.parse(pages.deciding).schema.toNullable()
+    stored = CommittedTable(pages.fetches.sparkSession, path, schema)
+    stored.append(pages.parse(pages.deciding.join(stored.read(), "fetch_id", "left_anti")))
+    return materialize(stored.read().join(pages.deciding, "fetch_id", "left_semi"))
+
+
 class ResultDelay(StreamJob):
     """Measures how long each listing waits for the first fetch of its result page.
 

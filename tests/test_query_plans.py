@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tenderlens.operators.extraction import ResultPages
 from tenderlens.plans import dataset, pages, reports
+from tenderlens.sources.tables import read_table
 
 
 @pytest.fixture
@@ -45,7 +47,6 @@ def test_one_filtered_scan_of_only_the_needed_columns(plan_of, job, columns):
         (dataset.clean_prices, 0, 0),
         (dataset.flag_anomalies, 1, 0),
         (reports.price_gaps, 1, 0),
-        (pages.evaluate_result_pages, 1, 1),
     ],
 )
 def test_shuffles_and_python_stages(plan_of, job, shuffles, python_stages):
@@ -56,3 +57,16 @@ def test_shuffles_and_python_stages(plan_of, job, shuffles, python_stages):
 def test_a_hot_bid_is_never_put_into_a_window(skew_spark, sample_dir, capsys):
     dataset.flag_anomalies(skew_spark, sample_dir).explain("formatted")
     assert steps(capsys.readouterr().out, "Window") == 0
+
+
+def test_html_is_never_sorted_or_shuffled(spark, sample_dir, tmp_path, capsys):
+    fetches = read_table(spark, sample_dir, "result_pages")
+    files = spark.sparkContext.defaultParallelism
+    fetches.repartition(files).write.parquet(f"{tmp_path}/result_pages.parquet")
+    stored = ResultPages.of(read_table(spark, tmp_path, "result_pages"))
+    for rows in (stored.parse(stored.deciding), pages.evaluate_result_pages(spark, tmp_path)):
+        rows.explain("formatted")
+        plan = capsys.readouterr().out
+        moved = re.findall(r"^\(\d+\) (?:Exchange|Sort).*\nInput.*", plan, re.MULTILINE)
+        assert moved and not any("html#" in step for step in moved)
+    assert (steps(plan, "Exchange"), steps(plan, "MapInArrow")) == (1, 1)
