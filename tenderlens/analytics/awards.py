@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tenderlens.functions.prices import payable_total
 from tenderlens.functions.text import is_filled
 from tenderlens.operators.bids import BUYER_KEY, bids, has_buyer
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.workspace import materialize
 
+BURST_GAP = timedelta(days=14)
+
 _AWARD_ORDER = ("award_time", "bid_id")
+_SERIES = (*BUYER_KEY, "item_category")
 
 
 def favoured_winners(records: DataFrame, min_wins: int = 3, min_share: float = 0.25) -> DataFrame:
@@ -54,26 +57,39 @@ def winner_streaks(records: DataFrame, min_wins: int = 3) -> DataFrame:
 
 
 def purchase_bursts(
-    records: DataFrame, max_gap: timedelta = timedelta(days=14), min_bids: int = 3
+    records: DataFrame, max_gap: timedelta = BURST_GAP, min_bids: int = 3
 ) -> DataFrame:
     """Runs of an office's bids in one category that follow each other within ``max_gap``.
 
     Such a burst may be one purchase that was cut up to stay below an approval limit.
     """
-    series = (*BUYER_KEY, "item_category")
-    purchases = _dated_bids(records, "item_category", "winner_price")
-    ordered = OrderedGroups.of(purchases.where(is_filled("item_category")), series, _AWARD_ORDER)
-    bursts = ordered.with_run_number(
-        "burst", F.col("award_time"), lambda previous, time: time - previous > F.lit(max_gap)
-    )
     return (
-        bursts.rows.groupBy(*series, "burst")
+        _numbered_bursts(records, max_gap)
+        .groupBy(*_SERIES, "burst")
         .agg(*_span("bids"), payable_total(F.col("winner_price")).alias("awarded_value"))
         .where(F.col("bids") >= min_bids)
-        .select("first_bid_id", *series, "bids", "started_at", "ended_at", "awarded_value")
+        .select("first_bid_id", *_SERIES, "bids", "started_at", "ended_at", "awarded_value")
     )
 
 
+def bids_in_bursts(
+    records: DataFrame, max_gap: timedelta = BURST_GAP, min_bids: int = 3
+) -> DataFrame:
+    """The ``bid_id`` of every bid in one of the ``purchase_bursts``."""
+    numbered, burst = materialize(_numbered_bursts(records, max_gap)), [*_SERIES, "burst"]
+    long_enough = numbered.groupBy(*burst).count().where(F.col("count") >= min_bids)
+    hot = hot_keys(numbered, burst)
+    return lookup(numbered, long_enough, burst, "left_semi", hot).select("bid_id")
+
+
+def _numbered_bursts(records: DataFrame, max_gap: timedelta) -> DataFrame:
+    purchases = _dated_bids(records, "item_category", "winner_price")
+    ordered = OrderedGroups.of(purchases.where(is_filled("item_category")), _SERIES, _AWARD_ORDER)
+    return ordered.with_run_number(
+        "burst", F.col("award_time"), lambda previous, time: time - previous > F.lit(max_gap)
+    ).rows
+
+
 def _dated_bids(records: DataFrame, *columns: str) -> DataFrame:
     dated = bids(records).where(has_buyer() & F.col("award_time").isNotNull())
     return dated.select(*BUYER_KEY, *_AWARD_ORDER, *columns)

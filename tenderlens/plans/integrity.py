@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tenderlens.analytics import awards, collusion, names, prices
+from tenderlens.analytics import audit, awards, collusion, names, price_levels, prices
 from tenderlens.analytics.dominance import dominance
 from tenderlens.sources.tables import read_records, read_table, write_table
 from tenderlens.workspace import output_folder
@@ -82,3 +82,24 @@ def vendor_alias_clusters(
         read_table(spark, data_dir, "technical_rows"), read_table(spark, data_dir, "financial_rows")
     )
     return write_table(aliases, folder, "aliases")
+
+
+def bid_audit_list(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store one work list of the bids that any screen flags, by priority within each ministry."""
+    folder = output_folder(spark, "bid_audit_list", output_dir)
+    return write_table(audit.audit_list(read_records(spark, data_dir)), folder, "audit_list")
+
+
+def explain_missing_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell why a bid has no L1 vendor, and who probably won it."""
+    return audit.missing_winners(read_records(spark, data_dir))
+
+
+def unit_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the level of unit prices by month, unaffected by changes in what is bought."""
+    return price_levels.price_index(read_records(spark, data_dir))
+
+
+def competition_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate how unit prices differ, within a category, when twice as many vendors bid."""
+    return price_levels.competition_effect(read_records(spark, data_dir))
