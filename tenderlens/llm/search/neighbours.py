@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.search import ranking
 from tenderlens.llm.search.hashing import (
     HashTables,
     as_matrix,
@@ -24,6 +23,14 @@ from tenderlens.llm.search.hashing import (
     slot_width,
     tune,
 )
+from tenderlens.llm.search.ranking import (
+    SHORTLISTS,
+    exact_neighbours,
+    merge_shortlists,
+    shortlist,
+    shortlist_batch,
+    usable_vectors,
+)
 from tenderlens.llm.support.batches import offsets_of, sorted_distinct
 from tenderlens.scale.groups import lookup, top_per_key
 from tenderlens.scale.parallel import spread
@@ -86,7 +93,7 @@ class NeighbourIndex:
         row, and other columns are ignored. Of rows with equal vectors only the few with the
         smallest ids can ever be among a query's neighbours, so they stand for the rest.
         """
-        distinct = ranking.usable_vectors(embeddings).distinct()
+        distinct = usable_vectors(embeddings).distinct()
         leading = top_per_key(distinct, ["embedding"], ["vec_id"], options.neighbours + 1)
         vectors = materialize_step(leading.drop("place"))
         layout = _fit_layout(vectors, options)
@@ -102,7 +109,7 @@ class NeighbourIndex:
         layout, count = self.layout, self.options.neighbours
         entries = self.rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket"))
         entries = entries.withColumn("cell", F.pmod("bucket", F.lit(layout.cells)))
-        visits = materialize_step(_visits(spread(ranking.usable_vectors(queries)), layout))
+        visits = materialize_step(_visits(spread(usable_vectors(queries)), layout))
         # An ordinary cell is one tile and one block.
         parts = F.ceil(F.count("*") / (2 * self.options.cell_rows))
         cells = materialize_step(
@@ -124,9 +131,9 @@ class NeighbourIndex:
         meetings = tiled.groupBy(*group).cogroup(blocked.groupBy(*group))
         shortlists = meetings.applyInArrow(
             lambda rows, asked: _search_cell(rows, asked, layout.dimension, count),
-            ranking.SHORTLISTS,
+            SHORTLISTS,
         )
-        return ranking.merge_shortlists(shortlists, count)
+        return merge_shortlists(shortlists, count)
 
 
 def _one_of(parts: str, row_id: str) -> Column:
@@ -149,7 +156,7 @@ def _fit_layout(vectors: DataFrame, options: SearchOptions) -> Layout:
     sample = vectors.orderBy(F.xxhash64("vec_id", F.lit(options.seed))).limit(options.sample_rows)
     sample = sample.toArrow().sort_by("vec_id")
     query_ids, queries = sample["vec_id"].to_numpy(), _matrix(sample, dimension)
-    truth = ranking.exact_neighbours(vectors, query_ids, queries, options.neighbours)
+    truth = exact_neighbours(vectors, query_ids, queries, options.neighbours)
     known = vectors.join(F.broadcast(truth), "vec_id").toArrow()
     owners = np.searchsorted(query_ids, known["query_id"].to_numpy())
     queries, neighbours = lift_queries(queries), lift_rows(_matrix(known, dimension), largest_norm)
@@ -231,5 +238,5 @@ def _search_cell(entries: pa.Table, visits: pa.Table, dimension: int, count: int
         sizes = np.searchsorted(buckets, keys, "right") - starts
         places = np.arange(sizes.sum()) + np.repeat(starts - offsets_of(sizes)[:-1], sizes)
         rows = sorted_distinct(row_of_entry[places])
-        found.append(ranking.shortlist(query_id, query, ids[rows], vectors[rows], count))
-    return pa.Table.from_batches([ranking.shortlist_batch(query_ids, found)])
+        found.append(shortlist(query_id, query, ids[rows], vectors[rows], count))
+    return pa.Table.from_batches([shortlist_batch(query_ids, found)])
