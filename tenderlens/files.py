@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import math
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(target) or [])
 
 
+def split_count(spark: SparkSession, path: str) -> int:
+    """Into how many splits of full size Spark cuts a file."""
+    file_system, target = _resolve(spark, path)
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return math.ceil(file_system.getFileStatus(target).getLen() / split_bytes)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, target = _resolve(spark, path)

@@ -2,10 +2,12 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from tenderlens import files
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
@@ -16,13 +18,14 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores before costly work, if fewer of its splits than that have rows.
+    """Deal a scan out to all cores before costly work, if its files have fewer splits than that.
 
-    That is so only for small inputs; a large one, or a stream, is never shuffled. With few files,
-    a job that reads no column counts the splits.
+    That is so only for small files; any other input, and a stream, is never shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or len(rows.inputFiles()) >= cores:
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = [] if rows.isStreaming else rows.inputFiles()
+    if not 0 < len(paths) < cores:
         return rows
-    splits = rows.select(F.spark_partition_id()).distinct().take(cores)
-    return rows if len(splits) == cores else rows.repartition(cores)
+    splits = sum(files.split_count(spark, unquote(path)) for path in paths)
+    return rows.repartition(cores) if splits < cores else rows
