@@ -50,8 +50,8 @@ def write_tables(folder: Path, **rows: Iterable[Mapping]) -> str:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(statement)
         return result.columns, result.fetchall()
 

@@ -1,13 +1,13 @@
 """Reports and screens on small made-up bids, against rows that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
 from tenderlens.analytics import audit, awards, price_levels, prices
-from tenderlens.plans import integrity
-from tests.support import assert_same_rows, rows_of, table
+from tenderlens.plans import dataset, integrity, reports
+from tests.support import assert_same_rows, rows_of, table, write_tables
 
 
 def bid(bid_id, *offers, **fields):
@@ -26,6 +26,77 @@ def records(spark, *bids):
     return table(spark, "offer_records", [record for each in bids for record in each])
 
 
+@pytest.fixture(scope="module")
+def market_dir(tmp_path_factory):
+    """One office buys ink five times; X wins three in a row, then nobody, then Y."""
+
+    def ink(number, day, winner, price, *offers):
+        office = {"organisation": "Port", "office": "North", "item_category": "Ink"}
+        award = {"award_date": f"0{day}-01-2025 12:00 AM", "quantity": "2", "bid_value": "Rs. 20"}
+        return bid(f"B{number}", *offers, winner_name=winner, winner_price=price, **office, **award)
+
+    bids = [
+        ink(1, 1, " x", "10", ("x", "L1", "10"), ("X ", "L1", "11"), ("y", "L2", "12")),
+        ink(2, 2, "X", "8", ("x", "L1", "8"), ("y", "L2", "2", "Disqualified"), ("z", "", "2")),
+        ink(3, 2, "x", "30", ("x", "L1", "30")),
+        ink(4, 3, "None", None, (None,), ("nan",)),
+        ink(5, 4, "y", "15", ("y", "L1", "15"), ("x", "L2", "14.995")),
+        bid("B4", ("z",), item_category="Tar", winner_name="z"),
+        bid("B6", ("w",), item_category="", winner_name="w"),
+        bid("", ("x", "L1"), item_category="Ink", winner_name="x"),
+    ]
+    rows = [record for each in bids for record in each]
+    return write_tables(tmp_path_factory.mktemp("market"), offer_records=rows)
+
+
+def day(number):
+    return datetime(2025, 1, number)
+
+
+MARKET_REPORTS = {
+    reports.top_repeat_winners: [(1, "X", 3), (2, "W", 1), (3, "Y", 1)],
+    reports.top_competitive_categories: [(1, "Ink", 5, 2.2), (2, "", 1, 1.0), (3, "Tar", 1, 1.0)],
+    reports.category_concentration: [("Ink", 4, 2, "X", 0.75, 0.625)],
+    reports.vendor_scorecard: [
+        ("W", 1, 1, 0, 0, 1.0, 0.0),
+        ("X", 4, 3, 1, 0, 0.75, 48.0),
+        ("Y", 3, 1, 2, 1, 1 / 3, 15.0),
+        ("Z", 2, 0, 0, 0, 0.0, 0.0),
+    ],
+    dataset.duplicate_vendors: [(1, "B1", "X", 2, 2, 2), (8, "B4", None, 2, 1, 0)],
+    integrity.favoured_winners: [("Port", "North", "X", 3, 4, 0.75, 1, 0)],
+    integrity.winner_streaks: [("B1", "Port", "North", "X", 3, day(1), day(2))],
+    integrity.cobidding_pairs: [("X", "Y", 3, 4, 3, 0.75, 2, 1)],
+    integrity.winner_rotation_pairs: [("X", "Y", 2, 1, 0.5)],
+    integrity.quote_spread_screen: [("B2", 3, 4.0, 12**0.5 / 4, 2)],
+    integrity.passed_over_quotes: [("B2", "X", 8.0, "Y", 2.0, 6.0, True)],
+    integrity.last_purchase_price: [
+        ("B1", "Port", "Ink", day(1), 5.0, None, None, None),
+        ("B2", "Port", "Ink", day(2), 4.0, "B1", 5.0, 0.8),
+        ("B3", "Port", "Ink", day(2), 15.0, "B1", 5.0, 3.0),
+        ("B5", "Port", "Ink", day(4), 7.5, "B3", 15.0, 0.5),
+    ],
+}
+
+
+@pytest.mark.parametrize("job", MARKET_REPORTS)
+def test_reports_on_a_small_market(spark, market_dir, job):
+    assert_same_rows(rows_of(job(spark, market_dir)), MARKET_REPORTS[job])
+
+
+def test_the_award_register_is_stored_by_month(spark, market_dir, tmp_path):
+    register = reports.bid_outcomes(spark, market_dir, str(tmp_path))
+    assert rows_of(register, "bid_id", "offers", "named_vendors", "winner_name", "saving_pct") == [
+        ("B1", 3, 2, "X", 50),
+        ("B2", 3, 3, "X", 60),
+        ("B3", 1, 1, "X", -50),
+        ("B4", 3, 1, None, None),
+        ("B5", 2, 2, "Y", 25),
+        ("B6", 1, 1, "W", None),
+    ]
+    assert sorted(spark.read.parquet(str(it)).count() for it in tmp_path.glob("*/*=*")) == [1, 5]
+
+
 def test_gaps_use_the_lowest_prices_and_allow_a_tie(spark):
     given = records(
         spark,
