@@ -134,7 +134,10 @@ class _BlockParser(HTMLParser):
         outer = self._stack[-1]
         naming = " ".join(attributes[name] for name in _NAMING_ATTRIBUTES if name in attributes)
         names = frozenset(word.lower() for word in _NAME_WORD.findall(naming))
-        is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        # A whole page is hidden only until its scripts have loaded.
+        is_hidden = tag not in ("body", "html") and (
+            "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
+        )
         is_boundary = tag in _BLOCK or not names.isdisjoint(_INLINE_ADVERTS)
         element = outer.element
         if is_boundary:

@@ -64,7 +64,8 @@ def _boilerplate(page: Page) -> list[bool]:
             return False
         if landmarks[at] and marks == {"header"}:
             return not in_article[at]
-        return not (landmarks[at] and paragraphs[at] and 2 * chars[at] > chars[0])
+        holds_story = (landmarks[at] or element.tag == "article") and paragraphs[at]
+        return not (holds_story and 2 * chars[at] > chars[0])
 
     return _inherit(page, [is_marked(*each) for each in enumerate(page.elements)])
 

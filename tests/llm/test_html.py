@@ -56,6 +56,11 @@ def test_markup_references_and_white_space():
     assert main_text(page, BlockClassifier()) == "ab <p>&amp; 😀 1 < 2 open last"
 
 
+def test_marks_on_the_story_itself_do_not_remove_it():
+    page = f"<body hidden><nav>{LINKS}</nav><article class='has-comments'><p>{ONE}</article>"
+    assert main_text(page, BlockClassifier()) == ONE
+
+
 def test_neighbours_outvote_a_doubtful_block():
     page = f"<div><p>{ONE}<p><a href=/>Source</a><p>{TWO}</div>"
     assert BlockClassifier().log_odds(parse_page(page))[1] < 0

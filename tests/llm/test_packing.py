@@ -124,3 +124,10 @@ def test_sample_documents_fill_their_sequences(spark, sample_dir, encoders):
     packed = queries.packed_layout(spark, sample_dir).collect()
     loads = check_packing(packed, rows, encoders[1], 1024)
     assert sum(loads) > 0.98 * 1024 * len(loads)
+
+
+def test_a_full_cache_forgets_but_stays_right(monkeypatch):
+    monkeypatch.setattr("tenderlens.llm.tokens.ids._CACHE_BYTES", 2000)
+    cached, encode = load(queries.PACKING_TOKENIZER)
+    for text in (prose(seed % 3, 300) for seed in range(6)):
+        assert unpack_ids(cached.encode(pa.array([text]))[0].as_py()) == encode(text)
