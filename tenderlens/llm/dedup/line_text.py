@@ -12,6 +12,8 @@ from tenderlens.llm.support.words import Words, hashed_words
 
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK Symbols blocks.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
+# Scripts that are written without spaces: Thai and Lao, the kana, and the CJK ideographs.
+_UNSPACED = r"[\x{E00}-\x{EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 _ASCII_SEPARATORS = string.punctuation.encode() + bytes(range(0x1C, 0x20))
 _FOLD_ASCII = bytes.maketrans(
     string.digits.encode() + _ASCII_SEPARATORS, b"0" * 10 + b" " * len(_ASCII_SEPARATORS)
@@ -21,23 +23,32 @@ _FOLD_ASCII = bytes.maketrans(
 _LINE_BITS = np.uint64(20)
 _WORD_BITS = np.uint64(64) - _LINE_BITS
 
-# Eight counters of one byte each are added in a single 64-bit sum.
-_LOW_BITS = np.uint64(0x0101010101010101)
-_COUNTER_LIMIT = 255
+# Fewer voters find more edited lines, but let unrelated lines meet through their common words.
+VOTERS = 9
+
+_ALTERNATE_BITS = np.uint32(0x55555555)
 
 
 def normalised(texts: pa.StringArray) -> list[bytes]:
-    """The texts in lower case, with spaces for punctuation and every digit read as 0."""
-    lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
+    """The texts in lower case, with spaces for punctuation and every digit read as 0.
+
+    In a script without spaces, every character becomes a word.
+    """
+    spaced = pc.replace_substring_regex(texts, f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
+    lowered = pc.utf8_lower(spaced)
     return [text.translate(_FOLD_ASCII) for text in lowered.cast(pa.binary()).to_pylist()]
 
 
 def sign_lines(lines: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Which of some lines have a word; for those, a hash of their words in order and a SimHash.
 
-    A SimHash is ``width`` 64-bit integers. Every bit is the majority vote of the line's
-    *distinct* words. Weighting words by their count would make all long lines of a language look
-    alike, through its articles and conjunctions.
+    A SimHash is ``width`` 64-bit integers, or twice as many blocks of 32 bits. Every bit is a
+    majority vote of the line's *distinct* words; weighting words by their count would make all
+    long lines of a language look alike, through its articles and conjunctions.
+
+    The projection is sparse: in each block, only the ``VOTERS`` words that come first in the
+    block's own random order have a vote. An edit then spoils a few blocks and leaves the others
+    whole. If all words voted everywhere, it would flip about as many bits, but in every block.
     """
     has_words, forms, signatures = [], [np.empty(0, np.int64)], [np.empty((0, width), np.int64)]
     for hashes, offsets in hashed_words(lines):
@@ -59,30 +70,30 @@ def _simhashes(lines: Words, width: int) -> np.ndarray:
     sizes = np.diff(lines.offsets)
     numbers = np.arange(len(sizes), dtype=np.uint64) << _WORD_BITS
     tagged = sorted_distinct(np.repeat(numbers, sizes) | (lines.hashes >> _LINE_BITS))
-    features = tagged << _LINE_BITS
-
-    line_starts = np.searchsorted(tagged, numbers)
-    voters = np.diff(line_starts, append=len(tagged))
-    # A line with more words than a counter can hold is counted in several runs.
-    cuts = np.arange(0, len(tagged), _COUNTER_LIMIT)
-    is_in_long_line = voters[tagged[cuts] >> _WORD_BITS] > _COUNTER_LIMIT
-    run_starts = sorted_distinct(np.concatenate([line_starts, cuts[is_in_long_line]]))
-    counters = np.empty((len(run_starts), width, 8), np.uint64)
-    for part in range(width):
-        hashes = scramble(features, part)
-        for bit in range(8):
-            counters[:, part, bit] = np.add.reduceat(hashes & _LOW_BITS, run_starts)
-            hashes >>= np.uint64(1)
-
-    per_run = counters.view(np.uint8).reshape(len(run_starts), -1)
-    first_runs = np.searchsorted(run_starts, np.append(line_starts, len(tagged)))
-    votes = per_run[first_runs[:-1]].astype(np.int32)
-    for line in np.flatnonzero(voters > _COUNTER_LIMIT):
-        votes[line] = per_run[first_runs[line] : first_runs[line + 1]].sum(axis=0)
+    starts = np.searchsorted(tagged, numbers)
+    distinct = np.diff(starts, append=len(tagged))
+    tags, words = np.repeat(numbers, distinct), tagged << _LINE_BITS
+
+    seats = np.arange(VOTERS)[:, None]
+    places, is_taken = np.minimum(starts + seats, len(tagged) - 1), seats < distinct
+    # Multiplying by an odd number permutes the hashes, in another way for each block.
+    orders = scramble(np.arange(2 * width, dtype=np.uint64), 0) | np.uint64(1)
+    ballots = np.empty((VOTERS, len(sizes), len(orders)), np.uint32)
+    for block, order in enumerate(orders):
+        ranked = np.sort(tags | (words * order >> _LINE_BITS))
+        ballots[:, :, block] = scramble(ranked[places] << _LINE_BITS, block) * is_taken
+    return _majority(ballots, np.minimum(distinct, VOTERS)).view(np.int64)
+
+
+def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """By line and block, the bits that are set in most of the line's ballots."""
+    at_least = np.zeros((len(ballots) // 2 + 2, *ballots.shape[1:]), np.uint32)
+    at_least[0] = ~at_least[0]
+    for ballot in ballots:
+        at_least[1:] |= at_least[:-1] & ballot
+    lines = np.arange(len(voters))
     # Ties go to 1 and 0 in turn, so that short lines do not crowd into a few blocks.
-    tie_break = np.arange(votes.shape[1], dtype=np.int32) % 2
-    is_set = 2 * votes + tie_break > voters[:, None].astype(np.int32)
-    return np.packbits(is_set, axis=1).view(np.int64)
+    return at_least[voters // 2 + 1, lines] | (at_least[(voters + 1) // 2, lines] & _ALTERNATE_BITS)
 
 
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:
