@@ -5,10 +5,11 @@ been put into it, so a write that stops midway is simply never read. Nothing is
 written twice; ``superseded`` tells a retention job what it may remove.
 """
 
+import math
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,18 +21,26 @@ from tenderlens import files
 from tenderlens.scale.groups import last_per_key
 
 _MARKER = "_COMMITTED-"
-_MARKER_PATH = re.compile(rf"(.*/(\d+)-(full|added)-\w+\.(\w+))/{_MARKER}(\d+)")
+_MARKER_PATH = re.compile(rf"(.*/(\d+)-from-(\d+)-\w+\.(\w+))/{_MARKER}(\d+)")
+
+# Commits lie in subfolders of this many, so that finding the recent ones lists no old ones.
+SHELF_COMMITS = 64
 
 
 class Commit(NamedTuple):
-    """One finished write. A full commit replaces all that came before it."""
+    """One finished write. It stands for all the commits from ``first`` to its own ``number``."""
 
     number: int
-    is_full: bool
+    first: int
     rows: int
     path: str
     file_format: str
 
+    @property
+    def is_merged(self) -> bool:
+        """Whether it replaces earlier commits."""
+        return self.first < self.number
+
 
 class CommittedTable:
     """A table with atomic appends and replacements, for one writer at a time.
@@ -51,20 +60,15 @@ class CommittedTable:
         self.file_format = file_format
 
     def commits(self, before: int | None = None) -> list[Commit]:
-        """The commits that make up the table: the last full one and those after it."""
-        live: list[Commit] = []
-        for commit in self._history():
-            if before is None or commit.number < before:
-                if commit.is_full:
-                    live.clear()
-                live.append(commit)
-        return live
+        """The commits that make up the table, oldest first: those that no later one replaces."""
+        return sorted(self._live(before))
 
     def superseded(self) -> list[str]:
         """The folders of commits that neither readers nor a replay of the last batch need."""
         live = self.commits()
         needed = {*live, *self.commits(before=live[-1].number)} if live else set()
-        return [commit.path for commit in self._history() if commit not in needed]
+        history = self._found_in(f"{self.path}/shelf-*")
+        return [commit.path for commit in history if commit not in needed]
 
     def read(self, before: int | None = None, **options: str) -> DataFrame:
         """The rows as of now, or as they were before a commit. Later commits do not affect them."""
@@ -84,50 +88,74 @@ class CommittedTable:
 
     def append(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Add all of ``rows`` or, if the job stops, none of them."""
-        return self._commit(rows, number, is_full=False)
+        return self._commit(rows, number, first=None)
 
     def replace(self, rows: DataFrame, number: int | None = None) -> Commit:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._commit(rows, number, is_full=True)
+        return self._commit(rows, number, first=0)
 
-    def _commit(self, rows: DataFrame, number: int | None, is_full: bool) -> Commit:
-        history = {commit.number: commit for commit in self._history()}
+    def _commit(self, rows: DataFrame, number: int | None, first: int | None) -> Commit:
+        newest = next(self._live(None if number is None else number + 1), None)
         if number is None:
-            number = max(history, default=-1) + 1
-        if number in history:
-            return history[number]
-        kind = "full" if is_full else "added"
-        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex}.{self.file_format}"
+            number = newest.number + 1 if newest else 0
+        elif newest and newest.number == number:
+            return newest
+        first = number if first is None else first
+        path = self._fresh_path(number, first)
         written = Observation()
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.observe(written, F.count("*").alias("rows")).write.save(path, self.file_format)
+        self._write(typed.observe(written, F.count("*").alias("rows")), path, first < number)
         files.write_text(self.spark, f"{path}/{_MARKER}{written.get['rows']}", "")
-        return Commit(number, is_full, written.get["rows"], path, self.file_format)
-
-    def _history(self) -> list[Commit]:
-        markers = files.glob(self.spark, f"{self.path}/*/{_MARKER}*")
+        return Commit(number, first, written.get["rows"], path, self.file_format)
+
+    def _write(self, rows: DataFrame, path: str, is_merged: bool) -> None:
+        rows.write.save(path, self.file_format)
+
+    def _fresh_path(self, number: int, first: int) -> str:
+        shelf = f"{self.path}/shelf-{number - number % SHELF_COMMITS:012d}"
+        return f"{shelf}/{number:08d}-from-{first}-{uuid.uuid4().hex}.{self.file_format}"
+
+    def _live(self, before: int | None) -> Iterator[Commit]:
+        """The table's commits, newest first. Only the shelves that hold one are listed."""
+        limit = math.inf if before is None else before
+        for shelf in reversed(files.glob(self.spark, f"{self.path}/shelf-*")):
+            if int(shelf.rpartition("-")[2]) < limit:
+                for commit in reversed(self._found_in(shelf)):
+                    if commit.number < limit:
+                        yield commit
+                        limit = commit.first
+
+    def _found_in(self, shelves: str) -> list[Commit]:
+        markers = files.glob(self.spark, f"{shelves}/*/{_MARKER}*")
         found = (match.groups() for match in map(_MARKER_PATH.fullmatch, markers) if match)
         return sorted(
-            Commit(int(number), kind == "full", int(rows), path, file_format)
-            for path, number, kind, file_format, rows in found
+            Commit(int(number), int(first), int(rows), path, file_format)
+            for path, number, first, file_format, rows in found
         )
 
 
 class BatchLog(CommittedTable):
-    """A table that a stream adds to in every batch. It is rewritten as one commit now and then."""
+    """A table that a stream adds to in every batch.
+
+    Now and then the recent batches are merged, together with older merges that are no longer than
+    the new one. So the commits, and the rewrites of a row, grow with the logarithm of the batches.
+    """
 
-    compact_every = 32
+    compact_every = 8
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. Repeating a batch changes nothing."""
-        earlier = self.commits(before=batch_id)
-        if len(earlier) < self.compact_every:
+        earlier, merged = self.commits(before=batch_id), []
+        if sum(not commit.is_merged for commit in earlier) < self.compact_every:
             self.append(rows, batch_id)
-        else:
-            self.replace(self.condense(rows.unionByName(self.read_commits(earlier))), batch_id)
+            return
+        while earlier and earlier[-1].number - earlier[-1].first < batch_id - earlier[-1].number:
+            merged.append(earlier.pop())
+        together = rows.unionByName(self.read_commits(merged))
+        self._commit(self.condense(together), batch_id, merged[-1].first)
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        """The rows that a rewrite has to keep."""
+        """The rows that a merge has to keep."""
         return rows
 
 

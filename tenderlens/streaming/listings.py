@@ -16,7 +16,7 @@ from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.sources.commits import CommittedTable, KeyedTable
 from tenderlens.streaming.job import StreamJob
-from tenderlens.streaming.state import first_sightings, log_and_recall, touched_by
+from tenderlens.streaming.state import History, first_sightings, log_and_recall
 from tenderlens.workspace import materialize
 
 
@@ -66,13 +66,20 @@ class OfferIngest(StreamJob):
             spark, f"{folder}/failures", "bid_id string, url string, error string"
         )
         self.quarantine = CommittedTable(spark, f"{folder}/quarantine", schemas.TABLES["listings"])
+        self.ingested = History(spark, f"{folder}/ingested", "bid_id string", "bid_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        done = touched_by(batch, self.dataset.read(before=batch_id), "bid_id")
+        done = self.ingested.recall(identified(batch), batch_id)
         extraction = decide(materialize(unprocessed(batch, done)), self.pages)
+
+        def store_records() -> None:
+            commit = self.dataset.append(clean(materialize(extraction.records)), batch_id)
+            bids = self.dataset.read_commits([commit]).select("bid_id").distinct()
+            self.ingested.add(bids, batch_id)
+
         side_by_side(
             batch.sparkSession,
-            lambda: self.dataset.append(clean(materialize(extraction.records)), batch_id),
+            store_records,
             lambda: self.failures.append(extraction.failures, batch_id),
             lambda: self.quarantine.append(unidentified(batch), batch_id),
         )

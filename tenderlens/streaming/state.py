@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tenderlens.scale.groups import lookup
-from tenderlens.sources.commits import BatchLog
+from tenderlens.scale.sequences import OrderedGroups
+from tenderlens.sources.commits import BatchLog, Commit
 
 
 def first_sightings(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -29,16 +31,56 @@ def first_sightings(stream: DataFrame, key: str, order: Sequence[str]) -> DataFr
     )
 
 
-def touched_by(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``history`` whose key occurs in the batch.
+class History(BatchLog):
+    """A stream's rows so far, from which a batch recalls those of its keys, which are not null.
 
-    If the batch's keys turn out small enough, Spark broadcasts them and only scans the history.
+    Merges are written in the order of the key, and the range of keys in each file is noted beside
+    them. A batch then reads the few recent batches and only those older files whose range holds
+    one of its keys. Unlike in a state store, the rows of a hot key are never gathered.
     """
-    return lookup(history, batch.select(key).distinct(), [key], "left_semi")
+
+    rows_per_file = 100_000
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: str):
+        super().__init__(spark, path, schema)
+        self.key = key
+
+    def recall(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows of earlier batches whose key occurs in this one."""
+        keys = batch.select(self.key).distinct()
+        commits = [commit for commit in self.commits(before=batch_id) if commit.rows]
+        rows = self.read_commits([commit for commit in commits if not commit.is_merged])
+        merges = [commit for commit in commits if commit.is_merged]
+        if merges and (paths := self._files_around(keys, merges)):
+            rows = rows.union(self.spark.read.schema(self.schema).parquet(*paths))
+        return lookup(rows, keys, [self.key], "left_semi")
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        # The hash of the row lets a hot key span several tasks.
+        ranged = rows.repartitionByRange(self.key, F.xxhash64(*rows.columns))
+        return ranged.sortWithinPartitions(self.key)
+
+    def _write(self, rows: DataFrame, path: str, is_merged: bool) -> None:
+        rows.write.option("maxRecordsPerFile", self.rows_per_file).parquet(path)
+        if is_merged:
+            file = F.substring_index("_metadata.file_path", "/", -3).alias("file")
+            by_file = self.spark.read.schema(self.schema).parquet(path).groupBy(file)
+            ranges = by_file.agg(F.min(self.key).alias("low"), F.max(self.key).alias("high"))
+            ranges.write.parquet(f"{path}-ranges")
+
+    def _files_around(self, keys: DataFrame, merges: Sequence[Commit]) -> list[str]:
+        """Sort the files' lowest keys in among the wanted ones; each looks at the next of those."""
+        ranges = self.spark.read.parquet(*[f"{commit.path}-ranges" for commit in merges])
+        points = ranges.unionByName(keys.toDF("low"), allowMissingColumns=True)
+        marked = points.withColumns({"line": F.lit(0), "is_wanted": F.isnull("file")})
+        ordered = OrderedGroups.of(marked, ["line"], ["low", "is_wanted", "file"])
+        ahead = ordered.with_next("wanted", F.when(F.col("is_wanted"), F.col("low"))).rows
+        hits = ahead.where(F.col("wanted") <= F.col("high")).select("file")
+        return [f"{self.path}/{hit.file}" for hit in hits.collect()]
 
 
 def log_and_recall(batch: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
     """Add the batch to the log at ``path`` and return the earlier rows of the keys it touches."""
-    log = BatchLog(batch.sparkSession, path, batch.schema)
-    log.add(batch, batch_id)
-    return touched_by(batch, log.read(before=batch_id), key)
+    history = History(batch.sparkSession, path, batch.schema, key)
+    history.add(batch, batch_id)
+    return history.recall(batch, batch_id)

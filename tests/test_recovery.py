@@ -75,7 +75,7 @@ def test_a_stream_ignores_a_page_without_url_and_parses_none_twice(spark, tmp_pa
 def test_a_report_leaves_a_damaged_checkpoint_alone(spark, empty_dir, tmp_path):
     checkpoint = Checkpoint(spark, str(tmp_path))
     checkpoint.adopt(table(spark, "offer_records", [{"bid_id": "A"}]).coalesce(1))
-    [file] = tmp_path.glob("checkpoint/*/part-*")
+    [file] = tmp_path.glob("checkpoint/*/*/part-*")
     content = file.read_bytes()
     file.write_bytes(content[:40])
     assert rows_of(runs.checkpoint_progress(spark, empty_dir, str(tmp_path))) == [(0, 0, 0)]

@@ -9,11 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tenderlens import files
+from tenderlens.sources import commits
 from tenderlens.streaming.listings import NewBids, OfferIngest, ResultDelay
 from tenderlens.streaming.pages import FetchHealth, PageUpserts
 from tenderlens.streaming.records import AnomalyAlerts, InsightRefresh
+from tenderlens.streaming.state import History
 from tests.pages import card, page, result_page, result_url
-from tests.support import NOON, arrow_table, rows_of, table
+from tests.support import NOON, arrow_table, frame, rows_of, table
 
 
 def deliver(job, crash=False, **tables):
@@ -119,3 +122,29 @@ def test_the_summary_forgets_what_late_records_undo(spark, tmp_path):
     summary = rows_of(deliver(job, crash=True, offer_records=later))
     assert ("avg_l1_l2_gap", 0, "", 1.5) in summary and ("total_vendors", 0, "", 9.0) in summary
     assert [row for row in summary if row[1]] == [("top_repeat_winners", 1, "NEW", 3.0)]
+
+
+def test_a_late_record_finds_its_bid_in_a_merge_that_was_replayed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits.BatchLog, "compact_every", 1)
+    job = AnomalyAlerts(spark, str(tmp_path))
+    deliver(job, offer_records=[offer(1, "A", "L2", "9")])
+    deliver(job, crash=True, offer_records=[offer(2, "B", "L2", "9")])
+    alerts = deliver(job, offer_records=[offer(3, "A", "L3", "9"), offer(4, "B", "L1", "9")])
+    assert rows_of(alerts) == [("A", "Missing L1 vendor in bid", 2, 1)]
+
+
+def test_a_batch_reads_no_more_as_the_history_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(commits, "SHELF_COMMITS", 2)
+    history = History(spark, str(tmp_path), "id long", "id")
+    history.compact_every, history.rows_per_file = 1, 10
+    late = frame(spark, "id long", [(-1,), (10,), (39,), (9999,)])
+    for batch_id in range(8):
+        history.add(spark.range(20 * batch_id, 20 * batch_id + 20, numPartitions=1), batch_id)
+        if batch_id in (1, 5, 7):
+            recalled = history.recall(late, batch_id + 1)
+            assert rows_of(recalled) == [(10,), (39,)] and len(recalled.inputFiles()) == 2
+    assert [(it.first, it.number) for it in history.commits(before=7)] == [(0, 3), (4, 5), (6, 6)]
+
+    listed, glob = [], files.glob
+    monkeypatch.setattr(files, "glob", lambda *where: listed.append(where) or glob(*where))
+    assert history.read().count() == 160 and len(listed) == 2
