@@ -5,6 +5,7 @@ saved model, and reports how it did beside a simple baseline. Of a scored bid it
 known before the offers are evaluated.
 """
 
+from collections.abc import Callable
 from datetime import date
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ from tenderlens.operators.bids import BUYER_KEY, bids
 from tenderlens.operators.cleaning import identified, normalise
 from tenderlens.operators.insights import CONTESTED_ABOVE
 from tenderlens.scale.groups import lookup
+from tenderlens.scale.sequences import medians
 from tenderlens.workspace import materialize
 
 REJECTION = Design("record_id", ("vendor_name", "firm", "product", "organisation", "buyer"))
@@ -56,7 +58,7 @@ def rejection_risk(records: DataFrame, cutoff: date, model_dir: str) -> Scored:
         F.col("award_date").alias("award_time"),
         is_rejected("status_flag").cast("double").alias("label"),
     )
-    scored = _score(REJECTION, offers, cutoff, model_dir, "vendor_name", F.avg("label"))
+    scored = _score(REJECTION, offers, cutoff, model_dir, "vendor_name", _mean_labels)
     rows = scored.select("record_id", F.col("label") == 1, "prediction")
     return Scored(rows.toDF("record_id", "rejected", "risk"), _ranking_quality(scored))
 
@@ -67,7 +69,7 @@ def competition_chance(records: DataFrame, cutoff: date, model_dir: str) -> Scor
     tenders = bids(records).select(
         *_tender_columns(), "award_time", _log_units(), contested.alias("label")
     )
-    scored = _score(COMPETITION, tenders, cutoff, model_dir, "item_category", F.avg("label"))
+    scored = _score(COMPETITION, tenders, cutoff, model_dir, "item_category", _mean_labels)
     rows = scored.select("bid_id", F.col("label") == 1, "prediction")
     return Scored(rows.toDF("bid_id", "above_3_bidders", "chance"), _ranking_quality(scored))
 
@@ -84,8 +86,7 @@ def winning_price(records: DataFrame, cutoff: date, model_dir: str) -> Scored:
         .select(*_tender_columns(), "award_time", "winner_price", _log_units())
         .withColumn("label", label)
     )
-    median = F.percentile_approx("label", 0.5)
-    scored = _score(UNIT_PRICE, tenders, cutoff, model_dir, "item_category", median)
+    scored = _score(UNIT_PRICE, tenders, cutoff, model_dir, "item_category", _median_labels)
     errors = scored.agg(
         F.count("*").alias("scored"),
         F.avg(F.abs(F.col("prediction") - F.col("label"))).alias("model_log_error"),
@@ -106,8 +107,21 @@ def _log_units() -> Column:
     return F.ln(unit_count(F.col("quantity"))).alias("log_units")
 
 
+def _mean_labels(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(F.avg("label").alias("baseline"))
+
+
+def _median_labels(rows: DataFrame, key: str) -> DataFrame:
+    return medians(rows, [key], "label", "bid_id").select(key, F.col("median").alias("baseline"))
+
+
 def _score(
-    design: Design, rows: DataFrame, cutoff: date, model_dir: str, key: str, typical: Column
+    design: Design,
+    rows: DataFrame,
+    cutoff: date,
+    model_dir: str,
+    key: str,
+    typical: Callable[[DataFrame, str], DataFrame],
 ) -> DataFrame:
     """The labelled rows from ``cutoff`` on, with the ``prediction`` of a model of the earlier ones.
 
@@ -118,9 +132,11 @@ def _score(
     EffectsRegression.fit(design, training).save(model_dir)
     predicted = EffectsRegression.load(rows.sparkSession, design, model_dir).predict(later)
 
-    per_key = training.where(F.col(key).isNotNull()).groupBy(key).agg(typical.alias("baseline"))
-    overall = training.agg(typical).first()[0] or 0.0
-    compared = lookup(later, per_key, [key], "left").fillna({"baseline": overall})
+    per_key = typical(training.where(F.col(key).isNotNull()), key)
+    overall = typical(training.withColumn(key, F.lit("")), key).first()
+    compared = lookup(later, per_key, [key], "left").fillna(
+        {"baseline": overall.baseline if overall else 0.0}
+    )
     return materialize(compared.join(predicted, design.row_id))
 
 
