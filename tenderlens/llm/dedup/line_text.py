@@ -96,6 +96,20 @@ def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
     return at_least[voters // 2 + 1, lines] | (at_least[(voters + 1) // 2, lines] & _ALTERNATE_BITS)
 
 
+def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
+    """For each line, its number of words and then ``width`` integers with a bit set per word.
+
+    Every bit that only one of two lines has stands for a word that takes an edit.
+    """
+    found = []
+    for hashes, offsets in hashed_words(lines):
+        sizes = np.diff(offsets)
+        bits = np.zeros((len(sizes), 64 * width), bool)
+        bits[np.repeat(np.arange(len(sizes)), sizes), hashes % np.uint64(64 * width)] = True
+        found.append(np.column_stack([sizes, np.packbits(bits, axis=1).view(np.int64)]))
+    return np.concatenate(found)
+
+
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and substitutions turn one into the other.
 

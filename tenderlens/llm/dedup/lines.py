@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.dedup.line_text import normalised, sign_lines, within_edits
+from tenderlens.llm.dedup.line_text import normalised, outlines, sign_lines, within_edits
 from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
@@ -27,6 +27,7 @@ from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _BLOCK_BITS = 32
+_WORD_MASKS = [f"mask_{number}" for number in range(4)]
 
 
 @dataclass(frozen=True)
@@ -136,11 +137,12 @@ def _similar_forms(
     members = steps.store(in_shared_buckets(steps, dealt))
     # A form that shares many blocks is central to its group, and so a good first probe.
     ranks = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    contenders = steps.store(_with_words(documents, forms.join(ranks, "node"), fuzzy))
+    contenders = steps.store(_outlined(_with_words(documents, forms.join(ranks, "node"), fuzzy)))
 
     def is_close(one: Column, other: Column) -> Column:
         differences = [F.bit_count(one[part].bitwiseXOR(other[part])) for part in fuzzy.parts]
-        return reduce(add, differences) <= fuzzy.max_distance
+        is_near = reduce(add, differences) <= fuzzy.max_distance
+        return is_near & _may_be_similar(one, other, fuzzy.percent)
 
     def verify(pairs: DataFrame) -> DataFrame:
         compared = with_both_ends(pairs, contenders, "words")
@@ -163,6 +165,32 @@ def _with_words(documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines) -> Da
     return fetched.drop("line").distinct()
 
 
+def _outlined(forms: DataFrame) -> DataFrame:
+    """Add each form's ``line_text.outlines`` to its ``traits``."""
+    names = ["length", *_WORD_MASKS]
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "words"):
+            columns = map(pa.array, outlines(normalised(batch["words"]), len(_WORD_MASKS)).T)
+            yield pa.record_batch([*batch.columns, *columns], [*batch.column_names, *names])
+
+    schema = ", ".join([forms.schema.toDDL(), *(f"{name} long" for name in names)])
+    traits = F.struct("traits.*", *names).alias("traits")
+    return forms.mapInArrow(outline, schema).select("node", "rank", "words", traits)
+
+
+def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
+    """Rules out, by their outlines, only lines that are sure to be too many edits apart."""
+
+    def lacking(first: Column, second: Column) -> Column:
+        masks = (first[mask].bitwiseAND(F.bitwise_not(second[mask])) for mask in _WORD_MASKS)
+        return reduce(add, map(F.bit_count, masks))
+
+    lengths = one["length"], other["length"]
+    edits = F.greatest(F.abs(lengths[0] - lengths[1]), lacking(one, other), lacking(other, one))
+    return 100 * edits <= F.greatest(*lengths) * (100 - percent)
+
+
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     def are_similar(*lines: bytes) -> bool:
         one, other = (line.split() for line in lines)
