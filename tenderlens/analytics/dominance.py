@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
-from tenderlens.workspace import materialize_step
+from tenderlens.workspace import Steps
 
 # A bid with more joint winners than this is never expanded into pairs of loser and winner.
 MASS_TIE_ABOVE = 16
@@ -69,9 +69,16 @@ def dominance(
     A vendor passes its score to those who came first in the bids where it did not, once for each
     such bid. One that never lost spreads its score over everyone.
     """
-    entered = materialize_step(entries(records).select("bid_id", "vendor_name", "is_first"))
-    defeats = _defeats(entered, mass_tie_above)
-    vendors = entered.select(F.col("vendor_name").alias("winner")).distinct()
+    with Steps(records.sparkSession) as steps:
+        entered = steps.store(entries(records).select("bid_id", "vendor_name", "is_first"))
+        defeats = _defeats(steps, entered, mass_tie_above)
+        vendors = entered.select(F.col("vendor_name").alias("winner")).distinct()
+        return steps.keep(_scored(steps, vendors, defeats, iterations, damping))
+
+
+def _scored(
+    steps: Steps, vendors: DataFrame, defeats: _Defeats, iterations: int, damping: float
+) -> DataFrame:
     vendor_count = max(vendors.count(), 1)
 
     # All vendors share evenly whatever does not arrive along a link, which is everything at first.
@@ -82,7 +89,7 @@ def dominance(
     for _ in range(iterations):
         total = Observation()
         flows = defeats.pass_on(received, score(passed_on))
-        received = materialize_step(flows.observe(total, F.sum("received").alias("passed_on")))
+        received = steps.store(flows.observe(total, F.sum("received").alias("passed_on")))
         passed_on = total.get["passed_on"] or 0.0
 
     return (
@@ -96,7 +103,7 @@ def dominance(
     )
 
 
-def _defeats(entered: DataFrame, mass_tie_above: int) -> _Defeats:
+def _defeats(steps: Steps, entered: DataFrame, mass_tie_above: int) -> _Defeats:
     wins = entered.where("is_first").select("bid_id", F.col("vendor_name").alias("winner"))
     losses = entered.where("not is_first").select("bid_id", F.col("vendor_name").alias("loser"))
     fields = wins.groupBy("bid_id").agg(F.count("*").alias("winners"))
@@ -108,11 +115,11 @@ def _defeats(entered: DataFrame, mass_tie_above: int) -> _Defeats:
     has_ties = not fields.where(is_mass_tie).isEmpty()
 
     def of_ties(links: DataFrame) -> DataFrame:
-        return materialize_step(links.where(is_mass_tie)) if has_ties else links.limit(0)
+        return steps.store(links.where(is_mass_tie)) if has_ties else links.limit(0)
 
     pairs = lookup(losses.where(~is_mass_tie), wins, ["bid_id"]).groupBy("loser", "winner")
     return _Defeats(
-        direct=materialize_step(pairs.agg(F.sum("share").alias("share"))),
+        direct=steps.store(pairs.agg(F.sum("share").alias("share"))),
         into_ties=of_ties(losses).drop("winners"),
         out_of_ties=of_ties(lookup(wins, fields, ["bid_id"])).drop("winners"),
         has_ties=has_ties,

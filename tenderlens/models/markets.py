@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
 from tenderlens.scale.groups import lookup
-from tenderlens.workspace import materialize_step
+from tenderlens.workspace import Steps
 
 # A smaller rise in modularity than this is rounding noise.
 _NOISE = 1e-9
@@ -25,26 +25,31 @@ def markets(records: DataFrame) -> DataFrame:
     A vendor that never met a rival is a market by itself and has none.
     """
     ids = [F.xxhash64("bid_id").alias("bid"), F.xxhash64("vendor_name").alias("vendor")]
-    entered = materialize_step(entries(records).select("vendor_name", *ids))
-    fields = entered.groupBy("bid").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
     # An offer weighs more the more rivals it meets, though not so much that a few huge bids decide
     # everything. Whole numbers keep the result independent of the order of sums.
     weight = F.floor(10 * F.sqrt("rivals")).alias("weight")
-    edges = lookup(entered, fields, ["bid"]).select("bid", "vendor", "rivals", weight)
-    edges = materialize_step(edges)
-    total = edges.agg(F.sum("weight")).first()[0] or 1
+    with Steps(records.sparkSession) as steps:
+        entered = steps.store(entries(records).select("vendor_name", *ids))
+        fields = entered.groupBy("bid").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
+        edges = lookup(entered, fields, ["bid"]).select("bid", "vendor", "rivals", weight)
+        edges = steps.store(edges)
+        of_vendors = _search(steps, edges, fields.select("bid", F.col("bid").alias("market")))
+        return steps.keep(_describe(entered, edges, of_vendors))
+
 
-    of_bids = fields.select("bid", F.col("bid").alias("market"))
-    ties = _ties(edges, "vendor", of_bids)
-    of_vendors = materialize_step(_best_markets(ties, total))
+def _search(steps: Steps, edges: DataFrame, of_bids: DataFrame) -> DataFrame:
+    """Each vendor's market, once another sweep from the bids' markets gains nothing."""
+    total = edges.agg(F.sum("weight")).first()[0] or 1
+    ties = steps.store(_ties(edges, "vendor", of_bids))
+    of_vendors = steps.store(_best_markets(ties, total))
     modularity = _modularity(of_vendors, total)
     while True:
-        merged = _merge(of_vendors, ties, total)
-        of_bids = _best_markets(_ties(edges, "bid", merged), total)
-        ties = _ties(edges, "vendor", of_bids)
-        swept = materialize_step(_best_markets(ties, total))
+        merged = _merge(steps, of_vendors, ties, total)
+        of_bids = _best_markets(steps.store(_ties(edges, "bid", merged)), total)
+        ties = steps.store(_ties(edges, "vendor", of_bids))
+        swept = steps.store(_best_markets(ties, total))
         if (reached := _modularity(swept, total)) <= modularity + _NOISE:
-            return _describe(entered, edges, of_vendors)
+            return of_vendors
         of_vendors, modularity = swept, reached
 
 
@@ -55,7 +60,7 @@ def _modularity(of_vendors: DataFrame, total: int) -> float:
 def _ties(edges: DataFrame, side: str, settled: DataFrame) -> DataFrame:
     """The ``weight`` from each node of one side to each ``market`` of the settled other side."""
     placed = lookup(edges, settled, settled.columns[:1])
-    return materialize_step(placed.groupBy(side, "market").agg(F.sum("weight").alias("weight")))
+    return placed.groupBy(side, "market").agg(F.sum("weight").alias("weight"))
 
 
 def _best_markets(ties: DataFrame, total: int) -> DataFrame:
@@ -72,11 +77,11 @@ def _best_markets(ties: DataFrame, total: int) -> DataFrame:
     )
 
 
-def _merge(of_vendors: DataFrame, ties: DataFrame, total: int) -> DataFrame:
+def _merge(steps: Steps, of_vendors: DataFrame, ties: DataFrame, total: int) -> DataFrame:
     """Move the vendors of each market to the one it gains most by joining, if that is larger."""
     flows = lookup(ties.withColumnRenamed("market", "partner"), of_vendors, ["vendor"])
     outward = flows.selectExpr("market", "partner", "weight AS sent", "0 AS got")
-    pairs = materialize_step(
+    pairs = steps.store(
         outward.union(outward.select("partner", "market", "got", "sent"))
         .groupBy("market", "partner")
         .agg(*[F.sum(name).cast("double").alias(name) for name in ("sent", "got")])

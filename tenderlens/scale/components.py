@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.groups import lookup
-from tenderlens.workspace import materialize_step
+from tenderlens.workspace import Steps
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Each ``node`` that has an edge to another, with the smallest node it reaches as ``root``."""
     ends = edges.select(F.greatest(one_end, other_end), F.least(one_end, other_end))
-    links = materialize_step(ends.toDF("high", "low").where("high != low").distinct())
-    while not _are_stars(links):
-        links = materialize_step(_small_star(_large_star(links)))
-    leaves = links.select(F.col("high").alias("node"), F.col("low").alias("root"))
-    return leaves.union(links.select("low", "low").distinct())
+    with Steps(edges.sparkSession) as steps:
+        links = steps.store(ends.toDF("high", "low").where("high != low").distinct())
+        while not _are_stars(links):
+            links = steps.store(_small_star(_large_star(links)))
+        leaves = links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        return steps.keep(leaves.union(links.select("low", "low").distinct()))
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

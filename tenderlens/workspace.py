@@ -68,10 +68,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_step(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, for the state of a loop: as a table, whose true size Spark can see.
+    """Like ``materialize``, but as a table, whose true size Spark can see.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so after a few
-    iterations they are numbers so long that planning takes minutes.
+    A checkpoint inherits the size estimate of its plan, and joins multiply estimates. The table
+    stays in the shared folder, so a loop should use ``Steps`` instead.
     """
     return _write_step(rows, _fresh_folder(rows.sparkSession))
 

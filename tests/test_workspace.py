@@ -1,12 +1,18 @@
 """Intermediate tables, and the helpers that decide whether rows are moved."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
+
+from tenderlens.analytics.dominance import dominance
+from tenderlens.models.markets import markets
+from tenderlens.scale.components import connected_components
 from tenderlens.scale.groups import SIEVE_WORDS, sieve
 from tenderlens.scale.parallel import spread
-from tenderlens.workspace import Steps
-from tests.support import frame, rows_of, settings
+from tenderlens.workspace import Steps, shared_folder
+from tests.support import frame, rows_of, settings, table
 
 
 def test_steps_remove_their_tables_but_not_the_kept_one(spark):
@@ -19,6 +25,27 @@ def test_steps_remove_their_tables_but_not_the_kept_one(spark):
     assert rows_of(kept) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (partial(connected_components, one_end="bid_id", other_end="vendor_name"), 5),
+        (partial(dominance, iterations=2), 3),
+        (markets, 3),
+    ],
+)
+def test_iterative_jobs_leave_only_their_result(spark, job, rows):
+    offers = [
+        {"bid_id": bid_id, "vendor_name": name, "vendor_rank": f"L{place}"}
+        for bid_id, names in (("1", "AB"), ("2", "BC"))
+        for place, name in enumerate(names, 1)
+    ]
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/step-*"))
+    result = job(table(spark, "offer_records", offers))
+    assert len(set(shared.glob("*/step-*")) - before) == 1
+    assert len(result.collect()) == rows
+
+
 def test_only_a_file_with_few_splits_is_spread(spark, tmp_path):
     path = str(tmp_path / "with space")
     spark.range(100_000).coalesce(1).write.parquet(path)
