@@ -135,13 +135,13 @@ def _pre_tokenised(chunks: DataFrame, vocabulary: PerWorker) -> DataFrame:
 
 
 def _gathered(chunks: DataFrame) -> DataFrame:
-    """Each text's chunks in order. Repeated rows bring each chunk several times."""
+    """Each text's chunks in order. They are held once, however often its row is repeated."""
     listed = chunks.groupBy("doc_id", "content").agg(
-        F.sort_array(F.collect_list(F.struct("chunk", "pieces"))).alias("chunks"),
+        F.sort_array(F.collect_set(F.struct("chunk", "pieces"))).alias("chunks"),
         F.count_if(F.col("chunk") == 0).alias("copies"),
     )
-    once = F.filter("chunks.pieces", lambda pieces, at: at % F.col("copies") == 0)
+    pieces = F.col("chunks.pieces").cast("array<string>")
     separator = F.lit(_BETWEEN_CHUNKS).cast("string")
-    text = F.call_function("array_join", once.cast("array<string>"), separator).cast("binary")
-    copies = F.array_repeat(text, F.col("copies").cast("int"))
-    return listed.select("doc_id", F.explode(copies).alias("text"))
+    text = F.call_function("array_join", pieces, separator).cast("binary")
+    joined = listed.select("doc_id", text.alias("text"), "copies")
+    return joined.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

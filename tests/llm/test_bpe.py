@@ -58,6 +58,13 @@ def test_odd_documents_in_small_chunks(spark, ranks, encode):
     assert_same_rows(rows_of(decoded), [(at, (text or "").encode()) for at, text in rows])
 
 
+def test_a_long_row_that_is_often_repeated(skew_spark, ranks, encode):
+    text = prose("repeated", 200)
+    rows = documents(skew_spark, [(None, text)] * 500)
+    counted = encode_documents(rows, ranks, Chunking(64, 16)).groupBy("doc_id", "ids").count()
+    assert rows_of(counted) == [(None, pack_ids(encode(text)), 500)]
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, ranks):
     values = [pack_ids([ranks[b"\xc3"]]), None, pack_ids([7, 999_999]), b"\x01"]
     decoded = decode_documents(frame(spark, "doc_id long, ids binary", enumerate(values)), ranks)
