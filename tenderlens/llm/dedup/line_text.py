@@ -99,13 +99,18 @@ def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
 def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
     """For each line, its number of words and then ``width`` integers with a bit set per word.
 
-    Every bit that only one of two lines has stands for a word that takes an edit.
+    Each repeat of a word sets a bit of its own. So every bit that only one of two lines has
+    stands for an occurrence that the other line cannot match.
     """
     found = []
     for hashes, offsets in hashed_words(lines):
         sizes = np.diff(offsets)
+        owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
+        tagged = np.sort((owners << _WORD_BITS) | (hashes >> _LINE_BITS))
+        repeats = np.arange(len(tagged)) - np.searchsorted(tagged, tagged)
+        occurrences = scramble((tagged << _LINE_BITS) + repeats.view(np.uint64), 0)
         bits = np.zeros((len(sizes), 64 * width), bool)
-        bits[np.repeat(np.arange(len(sizes)), sizes), hashes % np.uint64(64 * width)] = True
+        bits[owners, occurrences % np.uint64(64 * width)] = True
         found.append(np.column_stack([sizes, np.packbits(bits, axis=1).view(np.int64)]))
     return np.concatenate(found)
 

@@ -27,7 +27,7 @@ from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _BLOCK_BITS = 32
-_WORD_MASKS = [f"mask_{number}" for number in range(4)]
+_WORD_MASKS = [f"mask_{number}" for number in range(8)]
 
 
 @dataclass(frozen=True)
@@ -180,15 +180,19 @@ def _outlined(forms: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
-    """Rules out, by their outlines, only lines that are sure to be too many edits apart."""
+    """Rules out, by their outlines, only lines that are sure to be too many edits apart.
 
-    def lacking(first: Column, second: Column) -> Column:
+    Every unmatched word of a line must be replaced or deleted, and the shorter line needs an
+    insertion for each word of the difference besides.
+    """
+
+    def least_edits(first: Column, second: Column) -> Column:
         masks = (first[mask].bitwiseAND(F.bitwise_not(second[mask])) for mask in _WORD_MASKS)
-        return reduce(add, map(F.bit_count, masks))
+        insertions = F.greatest(second["length"] - first["length"], F.lit(0))
+        return reduce(add, map(F.bit_count, masks), insertions)
 
-    lengths = one["length"], other["length"]
-    edits = F.greatest(F.abs(lengths[0] - lengths[1]), lacking(one, other), lacking(other, one))
-    return 100 * edits <= F.greatest(*lengths) * (100 - percent)
+    edits = F.greatest(least_edits(one, other), least_edits(other, one))
+    return 100 * edits <= F.greatest(one["length"], other["length"]) * (100 - percent)
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
