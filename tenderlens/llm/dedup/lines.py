@@ -22,11 +22,12 @@ from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_b
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
-from tenderlens.scale.groups import hot_keys, lookup
+from tenderlens.scale.groups import hot_keys, lookup, sieve
 from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _BLOCK_BITS = 32
+_PLACE = ("doc_id", "content", "line")
 _WORD_MASKS = [f"mask_{number}" for number in range(8)]
 
 
@@ -66,13 +67,7 @@ def drop_repeated_lines(
     """
     with Steps(documents.sparkSession) as steps:
         occurrences = steps.store(_occurrences(documents, fuzzy))
-        forms = steps.store(
-            occurrences.groupBy("node").agg(
-                F.min(_place()).alias("first"),
-                F.count("*").alias("copies"),
-                *[F.first(part).alias(part) for part in fuzzy.parts],
-            )
-        )
+        forms = steps.store(_forms(occurrences, fuzzy))
         roots = _similar_forms(steps, documents, forms, fuzzy)
         surplus = steps.keep(_surplus(steps, occurrences, forms, roots))
     dropped = unused_name(documents.withColumn(count_as, F.lit(0)), "dropped")
@@ -83,10 +78,6 @@ def drop_repeated_lines(
     return rewritten.withColumn(count_as, count).drop(dropped)
 
 
-def _place() -> Column:
-    return F.struct("doc_id", "content", "line")
-
-
 def _without(lines: Column, numbers: Column) -> Column:
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
@@ -123,6 +114,18 @@ def _occurrences(documents: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     return spread(texts).mapInArrow(sign, schema)
 
 
+def _forms(occurrences: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """Each distinct form with its ``copies``, its signature and the place of any one occurrence.
+
+    All occurrences have the same words, and finding the earliest here would take a sort.
+    """
+    return occurrences.groupBy("node").agg(
+        F.count("*").alias("copies"),
+        *[F.first(name).alias(name) for name in _PLACE],
+        *[F.max(part).alias(part) for part in fuzzy.parts],
+    )
+
+
 def _similar_forms(
     steps: Steps, documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines
 ) -> DataFrame:
@@ -137,7 +140,8 @@ def _similar_forms(
     members = steps.store(in_shared_buckets(steps, dealt))
     # A form that shares many blocks is central to its group, and so a good first probe.
     ranks = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    contenders = steps.store(_outlined(_with_words(documents, forms.join(ranks, "node"), fuzzy)))
+    ranked = steps.store(forms.join(ranks, "node"))
+    contenders = steps.store(_outlined(_with_words(documents, ranked, fuzzy)))
 
     def is_close(one: Column, other: Column) -> Column:
         differences = [F.bit_count(one[part].bitwiseXOR(other[part])) for part in fuzzy.parts]
@@ -153,14 +157,16 @@ def _similar_forms(
 
 
 def _with_words(documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """Fetch the text of each form's first occurrence; few forms need it, so none carries it."""
-    form = F.struct("first.line", "node", "rank", F.struct(*fuzzy.parts).alias("traits"))
-    wanted = forms.groupBy("first.doc_id", "first.content").agg(F.collect_list(form).alias("forms"))
+    """Fetch the text of each form from its place; few forms need it, so none carries it."""
+    form = F.struct("line", "node", "rank", F.struct(*fuzzy.parts).alias("traits"))
+    wanted = forms.groupBy("doc_id", "content").agg(F.collect_list(form).alias("forms"))
 
     def fetch(lines: Column) -> Column:
         return F.transform("forms", lambda it: it.withField("words", F.get(lines, it["line"])))
 
-    sources = join_decisions(documents.select("doc_id", "text"), wanted, "inner")
+    key = F.zeroifnull(F.col("doc_id").cast("long")).alias("key")
+    likely = sieve(documents.select(key, "doc_id", "text"), forms.select(key), "key")
+    sources = join_decisions(likely, wanted, "inner")
     fetched = sources.select(F.inline(let(F.split(readable("text"), "\n"), fetch)))
     return fetched.drop("line").distinct()
 
@@ -207,16 +213,17 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 def _surplus(steps: Steps, occurrences: DataFrame, forms: DataFrame, roots: DataFrame) -> DataFrame:
     """Per document, the numbers of the ``lines`` that are not the first of their group."""
-    firsts = forms.join(roots, "node").groupBy("root").agg(F.min("first").alias("keeper"))
-    linked = lookup(roots, firsts, ["root"], hot=hot_keys(roots, ["root"]))
+    copied = forms.where("copies > 1").select("node", "copies")
+    groups = copied.join(roots, "node", "full").withColumn("root", F.coalesce("root", "node"))
+    grouped = lookup(occurrences, groups, ["node"], hot=hot_keys(copied, ["node"], "copies"))
+    repeats = steps.store(grouped.select("root", *_PLACE))
+    place = F.struct(*_PLACE)
     keepers = steps.store(
-        forms.join(linked, "node", "left")
-        .where("copies > 1 OR keeper IS NOT NULL")
-        .select("node", "copies", F.coalesce("keeper", "first").alias("keeper"))
+        repeats.groupBy("root").agg(F.min(place).alias("keeper"), F.count("*").alias("copies"))
     )
-    judged = lookup(occurrences, keepers, ["node"], hot=hot_keys(keepers, ["node"], "copies"))
+    judged = lookup(repeats, keepers, ["root"], hot=hot_keys(keepers, ["root"], "copies"))
     return (
-        judged.where(_place() != F.col("keeper"))
+        judged.where(place != F.col("keeper"))
         .groupBy("doc_id", "content")
         .agg(F.collect_set("line").alias("lines"))
     )
