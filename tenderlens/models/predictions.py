@@ -26,7 +26,12 @@ from tenderlens.workspace import materialize
 REJECTION = Design("record_id", ("vendor_name", "firm", "product", "organisation", "buyer"))
 COMPETITION = Design("bid_id", ("item", "product", "organisation", "buyer"), ("log_units",))
 UNIT_PRICE = Design(
-    "bid_id", ("item", "product", "organisation"), ("log_units",), "gaussian", smoothing=0.1
+    "bid_id",
+    ("item", "product", "organisation"),
+    ("log_units",),
+    "gaussian",
+    smoothing=0.1,
+    dilution=2.0,
 )
 
 # Beyond this the exponential of a predicted logarithm would no longer be a positive finite number.

@@ -29,7 +29,8 @@ class Design:
 
     ``factors`` and ``numbers`` name columns; ``item`` and ``product`` are derived from
     ``item_category``, and a row with several takes the mean of their effects. ``smoothing`` is
-    the number of average rows that each level starts with.
+    the number of average rows that each level starts with. A row with n levels of a factor says
+    less about each of them, and counts as ``n ** -dilution`` rows.
     """
 
     row_id: str
@@ -37,6 +38,7 @@ class Design:
     numbers: tuple[str, ...] = ()
     family: str = "binomial"
     smoothing: float = 5.0
+    dilution: float = 0.0
 
 
 @dataclass(frozen=True)
@@ -60,11 +62,11 @@ class EffectsRegression:
         folded = training.withColumn("fold", F.pmod(F.xxhash64("bid_id"), F.lit(_FOLDS)))
         levels = _levels(design, folded, vocabulary, "fold", "label")
 
-        level = Window.partitionBy("factor", "level")
+        level, share = Window.partitionBy("factor", "level"), F.col("share")
         folds = materialize(
             levels.where(F.col("level").isNotNull())
             .groupBy("factor", "level", "fold")
-            .agg(F.sum(F.col("label") - mean).alias("excess"), F.count("*").alias("rows"))
+            .agg(F.sum(share * (F.col("label") - mean)).alias("excess"), F.sum(share).alias("rows"))
             .withColumns({f"all_{name}": F.sum(name).over(level) for name in ("excess", "rows")})
         )
         excess, rows = F.col("all_excess"), F.col("all_rows") + design.smoothing
@@ -111,13 +113,17 @@ class EffectsRegression:
 
 
 def _levels(design: Design, rows: DataFrame, vocabulary: DataFrame, *kept: str) -> DataFrame:
-    """One row per input row, ``factor`` number and ``level``, so that one join serves them all."""
+    """One row per input row, ``factor`` number and ``level``, so that one join serves them all.
+
+    ``share`` is how much the row counts towards the level's effect.
+    """
     several = {"item": item_names("item_category"), "product": F.col("products")}
     levels = F.array(*[several.get(name, F.array(name)) for name in design.factors])
     columns = (design.row_id, *design.numbers, *kept)
     stored = materialize(with_products(rows, vocabulary).select(*columns, levels.alias("levels")))
     by_factor = stored.select(*columns, F.posexplode("levels").alias("factor", "levels"))
-    return by_factor.select(*columns, "factor", F.explode_outer("levels").alias("level"))
+    share = F.pow(F.greatest(F.size("levels"), F.lit(1)), -design.dilution).alias("share")
+    return by_factor.select(*columns, "factor", share, F.explode_outer("levels").alias("level"))
 
 
 def _features(design: Design, encoded: DataFrame, *kept: str) -> DataFrame:
