@@ -1,4 +1,4 @@
-"""What is computed from the text of lines: normal forms, SimHash signatures, edit distances."""
+"""What is computed from the text of lines: normal forms, rarest word grams, edit distances."""
 
 import string
 from collections.abc import Sequence
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenderlens.llm.support.batches import scramble, sorted_distinct
+from tenderlens.llm.support.batches import offsets_of, scramble
 from tenderlens.llm.support.words import Words, hashed_words
 
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK Symbols blocks.
@@ -19,14 +19,16 @@ _FOLD_ASCII = bytes.maketrans(
     string.digits.encode() + _ASCII_SEPARATORS, b"0" * 10 + b" " * len(_ASCII_SEPARATORS)
 )
 
-# A word's hash gives up these bits to the number of its line, so that one sort removes repeats.
+# A word's hash gives up these bits to the number of its line, so that one sort serves all lines.
 _LINE_BITS = np.uint64(20)
 _WORD_BITS = np.uint64(64) - _LINE_BITS
 
-# Fewer voters find more edited lines, but let unrelated lines meet through their common words.
-VOTERS = 9
+# Words are counted in so many slots, by their hash.
+WORD_SLOTS = 1 << 20
 
-_ALTERNATE_BITS = np.uint32(0x55555555)
+# The levels of the three words of a gram add up to a number of this many bits.
+_LEVEL_BITS = np.uint64(6)
+_TOP_LEVEL = 21
 
 
 def normalised(texts: pa.StringArray) -> list[bytes]:
@@ -39,61 +41,55 @@ def normalised(texts: pa.StringArray) -> list[bytes]:
     return [text.translate(_FOLD_ASCII) for text in lowered.cast(pa.binary()).to_pylist()]
 
 
-def sign_lines(lines: Sequence[bytes], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which of some lines have a word; for those, a hash of their words in order and a SimHash.
+def form_hashes(lines: Words) -> np.ndarray:
+    """For each line, a hash of its words in order."""
+    sizes = np.diff(lines.offsets)
+    placed = scramble(lines.hashes + _places(sizes).view(np.uint64), 0)
+    forms = np.zeros(len(sizes), np.uint64)
+    forms[sizes > 0] = np.add.reduceat(placed, lines.offsets[:-1][sizes > 0])
+    return forms
+
+
+def slots_of(hashes: np.ndarray) -> np.ndarray:
+    """The slot in which each word is counted."""
+    return hashes.view(np.int64) & (WORD_SLOTS - 1)
+
 
-    A SimHash is ``width`` 64-bit integers, or twice as many blocks of 32 bits. Every bit is a
-    majority vote of the line's *distinct* words; weighting words by their count would make all
-    long lines of a language look alike, through its articles and conjunctions.
+def word_levels(counts: np.ndarray) -> np.ndarray:
+    """How common the words of each slot are. The padding around lines, in slot 0, is commonest."""
+    levels = np.minimum(np.log2(counts + 1), _TOP_LEVEL).astype(np.uint8)
+    levels[0] = _TOP_LEVEL
+    return levels
 
-    The projection is sparse: in each block, only the ``VOTERS`` words that come first in the
-    block's own random order have a vote. An edit then spoils a few blocks and leaves the others
-    whole. If all words voted everywhere, it would flip about as many bits, but in every block.
+
+def rarest_grams(lines: Words, levels: np.ndarray, width: int, wanted: np.ndarray) -> np.ndarray:
+    """Line after line, hashes of the ``wanted`` number of its first grams of ``width`` words.
+
+    Lines are padded, so that every word is in ``width`` grams. The order is the same for all lines:
+    by the sum of the words' ``levels``, then by hash. Each repeat of a gram is a gram of its own.
     """
-    has_words, forms, signatures = [], [np.empty(0, np.int64)], [np.empty((0, width), np.int64)]
-    for hashes, offsets in hashed_words(lines):
-        has_words.append(np.diff(offsets) > 0)
-        if len(hashes):
-            filled = Words(hashes, sorted_distinct(offsets))
-            forms.append(_sequence_hashes(filled))
-            signatures.append(_simhashes(filled, width))
-    return np.concatenate(has_words), np.concatenate(forms), np.concatenate(signatures)
+    sizes, padding = np.diff(lines.offsets), width - 1
+    padded = np.insert(lines.hashes, np.repeat(lines.offsets, padding), 0)
+    commonness, count = levels[slots_of(padded)], len(padded) - padding
+    hashes = sum(scramble(padded[at : at + count], at) for at in range(width))
+    totals = sum(commonness[at : at + count] for at in range(width)).astype(np.uint64)
+    grams = (totals << (_WORD_BITS - _LEVEL_BITS)) | (hashes >> (_LINE_BITS + _LEVEL_BITS))
+    owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes + padding)
+    ranked = np.sort((owners << _WORD_BITS) | grams)
+    return _numbered(ranked[np.repeat(offsets_of(sizes + padding)[:-1], wanted) + _places(wanted)])
 
 
-def _sequence_hashes(lines: Words) -> np.ndarray:
-    places = np.arange(len(lines.hashes)) - np.repeat(lines.offsets[:-1], np.diff(lines.offsets))
-    placed = scramble(lines.hashes + places.view(np.uint64), 0)
-    return np.add.reduceat(placed, lines.offsets[:-1]).view(np.int64)
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Each item's place within its run, for consecutive runs of these sizes."""
+    return np.arange(sizes.sum()) - np.repeat(offsets_of(sizes)[:-1], sizes)
 
 
-def _simhashes(lines: Words, width: int) -> np.ndarray:
-    sizes = np.diff(lines.offsets)
-    numbers = np.arange(len(sizes), dtype=np.uint64) << _WORD_BITS
-    tagged = sorted_distinct(np.repeat(numbers, sizes) | (lines.hashes >> _LINE_BITS))
-    starts = np.searchsorted(tagged, numbers)
-    distinct = np.diff(starts, append=len(tagged))
-    tags, words = np.repeat(numbers, distinct), tagged << _LINE_BITS
-
-    seats = np.arange(VOTERS)[:, None]
-    places, is_taken = np.minimum(starts + seats, len(tagged) - 1), seats < distinct
-    # Multiplying by an odd number permutes the hashes, in another way for each block.
-    orders = scramble(np.arange(2 * width, dtype=np.uint64), 0) | np.uint64(1)
-    ballots = np.empty((VOTERS, len(sizes), len(orders)), np.uint32)
-    for block, order in enumerate(orders):
-        ranked = np.sort(tags | (words * order >> _LINE_BITS))
-        ballots[:, :, block] = scramble(ranked[places] << _LINE_BITS, block) * is_taken
-    return _majority(ballots, np.minimum(distinct, VOTERS)).view(np.int64)
-
-
-def _majority(ballots: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """By line and block, the bits that are set in most of the line's ballots."""
-    at_least = np.zeros((len(ballots) // 2 + 2, *ballots.shape[1:]), np.uint32)
-    at_least[0] = ~at_least[0]
-    for ballot in ballots:
-        at_least[1:] |= at_least[:-1] & ballot
-    lines = np.arange(len(voters))
-    # Ties go to 1 and 0 in turn, so that short lines do not crowd into a few blocks.
-    return at_least[voters // 2 + 1, lines] | (at_least[(voters + 1) // 2, lines] & _ALTERNATE_BITS)
+def _numbered(tagged: np.ndarray) -> np.ndarray:
+    """Hashes of sorted, line-tagged items that tell apart an item's repeats within a line."""
+    places = np.arange(len(tagged))
+    is_first = np.diff(tagged, prepend=tagged[:1]) != 0
+    repeats = places - np.maximum.accumulate(places * is_first)
+    return scramble((tagged << _LINE_BITS) + repeats.view(np.uint64), 0)
 
 
 def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
@@ -107,10 +103,8 @@ def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
         sizes = np.diff(offsets)
         owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes)
         tagged = np.sort((owners << _WORD_BITS) | (hashes >> _LINE_BITS))
-        repeats = np.arange(len(tagged)) - np.searchsorted(tagged, tagged)
-        occurrences = scramble((tagged << _LINE_BITS) + repeats.view(np.uint64), 0)
         bits = np.zeros((len(sizes), 64 * width), bool)
-        bits[owners, occurrences % np.uint64(64 * width)] = True
+        bits[owners, _numbered(tagged) % np.uint64(64 * width)] = True
         found.append(np.column_stack([sizes, np.packbits(bits, axis=1).view(np.int64)]))
     return np.concatenate(found)
 

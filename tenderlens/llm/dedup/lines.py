@@ -1,58 +1,42 @@
-"""Fuzzy line deduplication across a corpus: SimHash, pigeonhole blocks, edit similarity.
+"""Fuzzy line deduplication across a corpus: an exact join on word edit similarity.
 
 A line's *form* is its words after ``line_text.normalised``, and a 64-bit hash stands for the
-form. Equal forms collapse in an aggregate, however often they occur. Each distinct form's
-SimHash is cut into blocks of 32 bits; signatures that differ in fewer bits than there are blocks
-agree in a whole block, and so do many that differ in more. Forms that share a block are linked
-if their words are similar enough, and each connected group keeps its first occurrence.
+form. Equal forms collapse in an aggregate, however often they occur. Distinct forms meet on their
+rarest word grams or, where a crowd holds such a gram, on their rarest words. Similar forms always
+meet (see ``line_candidates``) and are linked, and each connected group keeps its first occurrence.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial, reduce
 from operator import add
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.dedup.line_text import normalised, outlines, sign_lines, within_edits
+from tenderlens.llm.dedup.line_candidates import (
+    CROWDED,
+    FuzzyLines,
+    rarest_words,
+    sampled_levels,
+    shared_grams,
+)
+from tenderlens.llm.dedup.line_text import form_hashes, normalised, outlines, within_edits
 from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
+from tenderlens.llm.support.words import hashed_words
 from tenderlens.scale.groups import hot_keys, lookup, sieve
 from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
-_BLOCK_BITS = 32
 _PLACE = ("doc_id", "content", "line")
 _WORD_MASKS = [f"mask_{number}" for number in range(8)]
 
 
-@dataclass(frozen=True)
-class FuzzyLines:
-    """When two different lines are near copies.
-
-    Their signatures of ``bits`` bits agree in a block and differ in at most ``max_distance``
-    bits, and the word edits between them leave ``percent`` or more of the longer line.
-    """
-
-    bits: int = 256
-    max_distance: int = 64
-    percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.bits < 64 or self.bits % 64 or not 0 < self.percent <= 100:
-            raise ValueError(f"Need a multiple of 64 bits and 0 < percent <= 100, not {self}")
-
-    @property
-    def parts(self) -> list[str]:
-        """The names of the 64-bit columns that hold a signature."""
-        return [f"bits_{first}" for first in range(0, self.bits, 64)]
-
-
 def drop_repeated_lines(
     documents: DataFrame, fuzzy: FuzzyLines = FuzzyLines(), count_as: str = "n_lines_dropped"
 ) -> DataFrame:
@@ -66,8 +50,8 @@ def drop_repeated_lines(
     only an id are ordered by a hash of their text. No rows give no rows.
     """
     with Steps(documents.sparkSession) as steps:
-        occurrences = steps.store(_occurrences(documents, fuzzy))
-        forms = steps.store(_forms(occurrences, fuzzy))
+        occurrences = steps.store(_occurrences(documents))
+        forms = steps.store(_forms(occurrences))
         roots = _similar_forms(steps, documents, forms, fuzzy)
         surplus = steps.keep(_surplus(steps, occurrences, forms, roots))
     dropped = unused_name(documents.withColumn(count_as, F.lit(0)), "dropped")
@@ -83,15 +67,17 @@ def _without(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _occurrences(documents: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """Every line with a word: its place, the hash of its form as ``node``, and its signature."""
+def _occurrences(documents: DataFrame) -> DataFrame:
+    """Every line with a word: its place, the hash of its form as ``node``, and its ``length``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
             texts = [text.split(b"\n") for text in normalised(batch["text"])]
             counts = list(map(len, texts))
             lines = [line for text in texts for line in text]
-            has_words, forms, signatures = sign_lines(lines, len(fuzzy.parts))
+            groups = [(form_hashes(it), np.diff(it.offsets)) for it in hashed_words(lines)]
+            forms, lengths = map(np.concatenate, zip(*groups))
+            has_words = lengths > 0
             owners = np.repeat(np.arange(len(texts)), counts)[has_words]
             numbers = np.flatnonzero(has_words) - offsets_of(counts)[owners]
             yield pa.record_batch(
@@ -99,8 +85,8 @@ def _occurrences(documents: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
                     "doc_id": batch["doc_id"].take(owners),
                     "content": batch["content"].take(owners),
                     "line": numbers.astype(np.int32),
-                    "node": forms,
-                    **dict(zip(fuzzy.parts, signatures.T)),
+                    "node": forms[has_words].view(np.int64),
+                    "length": lengths[has_words],
                 }
             )
 
@@ -109,20 +95,19 @@ def _occurrences(documents: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
         content_hash().alias("content"),
         readable("text").alias("text"),
     )
-    signature = ", ".join(f"{part} long" for part in fuzzy.parts)
-    schema = f"doc_id long, content long, line int, node long, {signature}"
+    schema = "doc_id long, content long, line int, node long, length long"
     return spread(texts).mapInArrow(sign, schema)
 
 
-def _forms(occurrences: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """Each distinct form with its ``copies``, its signature and the place of any one occurrence.
+def _forms(occurrences: DataFrame) -> DataFrame:
+    """Each distinct form with its ``copies``, its ``length`` and the place of any one occurrence.
 
     All occurrences have the same words, and finding the earliest here would take a sort.
     """
     return occurrences.groupBy("node").agg(
         F.count("*").alias("copies"),
         *[F.first(name).alias(name) for name in _PLACE],
-        *[F.max(part).alias(part) for part in fuzzy.parts],
+        F.max("length").alias("length"),
     )
 
 
@@ -130,35 +115,46 @@ def _similar_forms(
     steps: Steps, documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines
 ) -> DataFrame:
     """The connected groups of forms, as ``node`` and ``root``."""
-    blocks = [
-        F.shiftrightunsigned(part, shift).bitwiseAND(2**_BLOCK_BITS - 1)
-        for part in fuzzy.parts
-        for shift in range(0, 64, _BLOCK_BITS)
-    ]
-    buckets = F.array(*[block + (number << _BLOCK_BITS) for number, block in enumerate(blocks)])
-    dealt = forms.select("node", F.explode(buckets).alias("bucket"))
-    members = steps.store(in_shared_buckets(steps, dealt))
-    # A form that shares many blocks is central to its group, and so a good first probe.
+    texts = spread(documents.select(readable("text").alias("text")))
+    words = forms.agg(F.sum(F.col("length") * F.col("copies"))).first()[0] or 0
+    levels = sampled_levels(texts, words)
+    shared = steps.store(shared_grams(texts, words, levels, fuzzy))
+    likely = steps.store(_with_enough_evidence(forms, shared, fuzzy))
+    contenders = steps.store(_outlined(_with_words(documents, likely), levels, fuzzy))
+
+    by_gram = shared.where(F.col("bucket") != CROWDED).join(likely, "node", "left_semi")
+    by_word = contenders.select("node", F.explode("rarest").alias("bucket"))
+    members = steps.store(in_shared_buckets(steps, by_gram.drop("count").unionByName(by_word)))
+    # A form that shares many buckets is central to its group, and so a good first probe.
     ranks = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    ranked = steps.store(forms.join(ranks, "node"))
-    contenders = steps.store(_outlined(_with_words(documents, ranked, fuzzy)))
-
-    def is_close(one: Column, other: Column) -> Column:
-        differences = [F.bit_count(one[part].bitwiseXOR(other[part])) for part in fuzzy.parts]
-        is_near = reduce(add, differences) <= fuzzy.max_distance
-        return is_near & _may_be_similar(one, other, fuzzy.percent)
 
     def verify(pairs: DataFrame) -> DataFrame:
         compared = with_both_ends(pairs, contenders, "words")
         return compared.mapInArrow(partial(_similar, percent=fuzzy.percent), "one long, other long")
 
-    described = steps.store(members.join(contenders.drop("words"), "node"))
-    return link_buckets(steps, described, is_close, verify)
+    ranked = contenders.select("node", "traits").join(ranks, "node")
+    described = steps.store(members.join(ranked, "node"))
+    return link_buckets(steps, described, partial(_may_be_similar, percent=fuzzy.percent), verify)
 
 
-def _with_words(documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+def _with_enough_evidence(forms: DataFrame, shared: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The forms that share as many grams as they would with a near copy.
+
+    A form ``is_crowded`` if its crowded grams alone are enough. Any other form meets each of its
+    near copies in a small bucket.
+    """
+    in_crowds = F.when(F.col("bucket") == CROWDED, F.col("count")).otherwise(0)
+    met = shared.groupBy("node").agg(
+        F.sum("count").alias("evidence"), F.sum(in_crowds).alias("in_crowds")
+    )
+    needed = fuzzy.least_evidence(F.col("length"))
+    likely = forms.join(met, "node").where(F.col("evidence") >= needed)
+    return likely.withColumn("is_crowded", F.col("in_crowds") >= needed)
+
+
+def _with_words(documents: DataFrame, forms: DataFrame) -> DataFrame:
     """Fetch the text of each form from its place; few forms need it, so none carries it."""
-    form = F.struct("line", "node", "rank", F.struct(*fuzzy.parts).alias("traits"))
+    form = F.struct("line", "node", "is_crowded")
     wanted = forms.groupBy("doc_id", "content").agg(F.collect_list(form).alias("forms"))
 
     def fetch(lines: Column) -> Column:
@@ -171,18 +167,24 @@ def _with_words(documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines) -> Da
     return fetched.drop("line").distinct()
 
 
-def _outlined(forms: DataFrame) -> DataFrame:
-    """Add each form's ``line_text.outlines`` to its ``traits``."""
+def _outlined(forms: DataFrame, levels: Broadcast, fuzzy: FuzzyLines) -> DataFrame:
+    """Add each form's ``line_text.outlines`` as ``traits`` and, if crowded, its ``rarest`` words.
+
+    Single words part the lines around a common passage far better than grams do.
+    """
     names = ["length", *_WORD_MASKS]
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
-            columns = map(pa.array, outlines(normalised(batch["words"]), len(_WORD_MASKS)).T)
+            lines, flags = normalised(batch["words"]), batch["is_crowded"].to_pylist()
+            crowded = [line if is_crowded else b"" for line, is_crowded in zip(lines, flags)]
+            batch = batch.append_column("rarest", rarest_words(crowded, levels.value, fuzzy))
+            columns = map(pa.array, outlines(lines, len(_WORD_MASKS)).T)
             yield pa.record_batch([*batch.columns, *columns], [*batch.column_names, *names])
 
-    schema = ", ".join([forms.schema.toDDL(), *(f"{name} long" for name in names)])
-    traits = F.struct("traits.*", *names).alias("traits")
-    return forms.mapInArrow(outline, schema).select("node", "rank", "words", traits)
+    added = ["rarest array<long>", *(f"{name} long" for name in names)]
+    outlined = forms.mapInArrow(outline, ", ".join([forms.schema.toDDL(), *added]))
+    return outlined.select("node", "words", "rarest", F.struct(*names).alias("traits"))
 
 
 def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
