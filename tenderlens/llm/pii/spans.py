@@ -59,24 +59,28 @@ def redact_pii(documents: DataFrame, policy: PiiPolicy = PiiPolicy()) -> DataFra
 
 
 def _all_spans(text: Column, policy: PiiPolicy) -> Column:
-    def search(valid: Column) -> Column:
-        found = [_spans(valid, place, policy) for place in range(len(policy.recognisers))]
+    def search(valid: Column, cut: Callable[[Column, Column], Column]) -> Column:
+        found = [_spans(valid, cut, place, policy) for place in range(len(policy.recognisers))]
         return F.transform(F.sort_array(F.concat(*found)), lambda span: span.dropFields("place"))
 
-    searched = let(F.make_valid_utf8(text), search)
+    searched = let(F.make_valid_utf8(text), lambda it: with_slicer(it, lambda cut: search(it, cut)))
     return F.when(text.rlike(policy.clue), searched).otherwise(F.array())
 
 
-def _spans(text: Column, place: int, policy: PiiPolicy) -> Column:
+def _spans(
+    text: Column, cut: Callable[[Column, Column], Column], place: int, policy: PiiPolicy
+) -> Column:
     """The spans of one kind. Offsets are sums of the lengths of matches and the gaps between."""
     recogniser = policy.recognisers[place]
     reach = F.lit(policy.context_chars)
 
     def locate(matches: Column, gaps: Column) -> Column:
         def span(end: Column, at: Column) -> Column:
-            context = F.concat_ws(" ", F.right(gaps[at], reach), F.left(gaps[at + 1], reach))
+            start = end - F.length(matches[at])
+            before = cut(F.greatest(start - reach, F.lit(0)), start)
+            context = F.concat_ws(" ", before, cut(end, end + reach))
             found = F.struct(
-                (end - F.length(matches[at])).alias("start"),
+                start.alias("start"),
                 F.lit(place).alias("place"),
                 end.alias("end"),
                 F.lit(recogniser.kind).alias("kind"),

@@ -92,6 +92,24 @@ def test_context_moves_the_score_but_base_spans_stay(spark):
     assert [scores for _, scores in found] == [[0.6], [0.95], [0.25], [0.6], []]
 
 
+def test_context_reaches_past_neighbouring_matches_and_no_further(spark):
+    # These numbers and keys are made up for the test.
+    one, other, key = "555-123-4567", "555-234-5678", "0a1b2c3d4e5f6a7b8c9d0e1f"
+    both = "[LOCAL_PHONE], [LOCAL_PHONE]"
+    cases = {
+        f"Phone: {one}, {other}": f"Phone: {both}",
+        f"{one}, {other} (fax)": f"{both} (fax)",
+        f"token {key} {key}": "token [SECRET] [SECRET]",
+        "order 123-45-6789, 123-45-6780": "order 123-45-6789, 123-45-6780",
+        f"Phone{'😀' * 21}{one}, {other}": f"Phone{'😀' * 21}{both}",
+        f"Phone{'😀' * 22}{one}, {other}": f"Phone{'😀' * 22}[LOCAL_PHONE], {other}",
+        f"{one}, {other}{'😀' * 23}fax": f"{both}{'😀' * 23}fax",
+        f"{one}, {other}{'😀' * 24}fax": f"{one}, [LOCAL_PHONE]{'😀' * 24}fax",
+    }
+    redacted = redact_pii(documents(spark, enumerate(cases)))
+    assert rows_of(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
 @pytest.fixture(scope="module")
 def sample(spark, sample_dir):
     return queries.personal_data(spark, sample_dir)
