@@ -1,5 +1,6 @@
 """What is computed from the text of lines: normal forms, rarest word grams, edit distances."""
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -30,6 +31,9 @@ WORD_SLOTS = 1 << 20
 _LEVEL_BITS = np.uint64(6)
 _TOP_LEVEL = 21
 
+# So many rows of the table of edit distances are held as the bits of one integer.
+_BAND_ROWS = 4096
+
 
 def normalised(texts: pa.StringArray) -> list[bytes]:
     """The texts in lower case, with spaces for punctuation and every digit read as 0.
@@ -112,9 +116,34 @@ def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and substitutions turn one into the other.
 
-    Follows the furthest point on each diagonal (Ukkonen, 1985), so that similar sequences cost
-    little more than their length.
+    Following diagonals costs the square of the edits, so it is tried only for a few of them.
     """
+    few = min(most, math.isqrt(len(one)) // 2 + 1)
+    return _within_few_edits(one, other, few) or (few < most and _distance(one, other) <= most)
+
+
+def _distance(one: Sequence, other: Sequence) -> int:
+    """The edit distance, with the steps between neighbouring cells held as bits (Myers, 1999)."""
+    steps = [1] * len(other)
+    for start in range(0, len(one), _BAND_ROWS):
+        band, places = one[start : start + _BAND_ROWS], {}
+        for at, item in enumerate(band):
+            places[item] = places.get(item, 0) | 1 << at
+        last, rows = len(band) - 1, (1 << len(band)) - 1
+        rises, falls = rows, 0
+        for at, item in enumerate(other):
+            step = steps[at]
+            free = places.get(item, 0) | falls | (step < 0)
+            level = (((free & rises) + rises) ^ rises) | free
+            gains, losses = falls | rows & ~(level | rises), rises & level
+            steps[at] = (gains >> last) - (losses >> last)
+            gains, losses = gains << 1 | (step > 0), losses << 1 | (step < 0)
+            rises, falls = rows & (losses | ~(level | gains)), rows & gains & level
+    return len(one) + sum(steps)
+
+
+def _within_few_edits(one: Sequence, other: Sequence, most: int) -> bool:
+    """``within_edits`` by following the furthest point on each diagonal (Ukkonen, 1985)."""
     goal = len(other) - len(one)
     reach = {0: -1}
     for edits in range(most + 1):

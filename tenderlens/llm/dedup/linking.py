@@ -5,7 +5,8 @@ are already connected need not be looked at. Each pass picks some *probes* per b
 them with all members of other groups, and retires them. The first pass has one probe per bucket,
 which joins up a crowd of near copies with one comparison each. Later passes take
 ``PROBE_GROWTH`` times as many, from outside the bucket's largest group, until no bucket holds two
-groups. The result is that of comparing every pair.
+groups. Within a pass, a few pairs of each group are verified first, and the others only if their
+ends are still apart. The result is that of comparing every pair.
 """
 
 import itertools
@@ -17,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.scale.components import connected_components
-from tenderlens.scale.groups import hot_keys, lookup, tiled_join
+from tenderlens.scale.groups import hot_keys, lookup, tiled_join, top_per_key
 from tenderlens.workspace import Steps
 
 PROBE_GROWTH = 64
 LINKS_PER_TASK = 500_000
+TRIALS_PER_GROUP = 2
+# Verifying so few pairs costs less than finding out which of them are needed.
+FEW_PAIRS = 10_000
+_LOTS = 1 << 40
 
 Screen = Callable[[Column, Column], Column]
 Verifier = Callable[[DataFrame], DataFrame]
@@ -35,11 +40,13 @@ def in_shared_buckets(steps: Steps, members: DataFrame, **aggregates: Column) ->
     return lookup(members, shared, ["bucket"], hot=hot_keys(shared, ["bucket"], "size"))
 
 
-def with_both_ends(pairs: DataFrame, items: DataFrame, value: str) -> DataFrame:
+def with_both_ends(
+    pairs: DataFrame, items: DataFrame, value: str, how: str = "inner"
+) -> DataFrame:
     """Add the ``value`` of the items (keyed by ``node``) as ``of_one`` and ``of_other``."""
     for end in ("one", "other"):
         values = items.select(F.col("node").alias(end), F.col(value).alias(f"of_{end}"))
-        pairs = lookup(pairs, values, [end])
+        pairs = lookup(pairs, values, [end], how)
     return pairs
 
 
@@ -56,15 +63,44 @@ def link_buckets(steps: Steps, members: DataFrame, screen: Screen, verify: Verif
         contested = steps.store(_with_probes(members, roots, attempt))
         if contested.isEmpty():
             break
-        links = steps.store(verify(_candidate_pairs(contested, screen)).select("one", "other"))
-        if not links.isEmpty():
-            roots = _components(links.union(roots))
+        pairs = _candidate_pairs(contested, screen)
+        if attempt:
+            pairs, roots = _after_trials(steps, pairs, roots, verify)
+        roots = _linked(steps, pairs, roots, verify)
         if contested.where(~F.col("is_settled")).isEmpty():
             break
         members = contested.where(~F.col("is_settled") & ~F.col("is_probe")).select(members.columns)
     return roots
 
 
+def _linked(steps: Steps, pairs: DataFrame, roots: DataFrame, verify: Verifier) -> DataFrame:
+    """The ``roots`` once the pairs that pass ``verify`` are linked too."""
+    links = steps.store(verify(pairs.select("one", "other")).select("one", "other"))
+    return roots if links.isEmpty() else _components(links.union(roots))
+
+
+def _after_trials(
+    steps: Steps, pairs: DataFrame, roots: DataFrame, verify: Verifier
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs that are still in doubt, and the roots, after trying a few pairs of each group.
+
+    One link settles all the pairs between two groups. Trials go on while they halve the pairs.
+    """
+    pairs, before = steps.store(pairs), math.inf
+    while FEW_PAIRS < (left := pairs.count()) <= before / 2:
+        sides = pairs.select("one", "other", F.explode("roots").alias("root"))
+        lot = [F.xxhash64("one", "other"), "one", "other"]
+        drawn = top_per_key(sides, ["root"], lot, TRIALS_PER_GROUP)
+        trials = steps.store(drawn.select("one", "other").distinct())
+        roots = _linked(steps, trials, roots, verify)
+        untried = pairs.select("one", "other").join(trials, ["one", "other"], "left_anti")
+        ends = F.coalesce("of_one", "one"), F.coalesce("of_other", "other")
+        apart = with_both_ends(untried, roots, "root", "left").where(ends[0] != ends[1])
+        pairs = steps.store(apart.select("one", "other", F.array(*ends).alias("roots")))
+        before = left
+    return pairs, roots
+
+
 def _with_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
     """The members of buckets that hold several groups, marked as probes or not.
 
@@ -84,7 +120,9 @@ def _with_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFram
     )
     joined = tiled_join(buckets.where("outsiders > 0"), grouped, ["bucket"], "size", "node")
     probes = PROBE_GROWTH**attempt
-    is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.col("outsiders")) < probes
+    # A node has the same lot everywhere, so the many buckets of one crowd draw the same probes.
+    lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_LOTS)) / _LOTS
+    is_drawn = lot * F.col("outsiders") < probes
     is_probe = (F.col("root") != F.col("largest")) & is_drawn
     return joined.select(
         *members.columns,
@@ -102,8 +140,10 @@ def _candidate_pairs(contested: DataFrame, screen: Screen) -> DataFrame:
     met = tiled_join(probes, contested, ["bucket"], "size", "node").where(
         (F.col("probe.root") != F.col("root")) & screen(F.col("probe.traits"), F.col("traits"))
     )
-    ends = "probe.node", "node"
-    return met.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
+    ends, roots = ("probe.node", "node"), ("probe.root", "root")
+    return met.groupBy(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).agg(
+        F.array(F.min(F.least(*roots)), F.max(F.greatest(*roots))).alias("roots")
+    )
 
 
 def _components(links: DataFrame) -> DataFrame:
