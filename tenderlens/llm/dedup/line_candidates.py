@@ -20,7 +20,6 @@ from tenderlens.llm.dedup.line_text import (
     form_hashes,
     normalised,
     rarest_grams,
-    slots_of,
     word_levels,
 )
 from tenderlens.llm.support.batches import bounded, offsets_of, scramble
@@ -31,11 +30,11 @@ CROWDED = 0
 
 # These affect only the cost, never the result.
 CROWD = 64
-SAMPLE_WORDS = 4_000_000
 WORDS_PER_SLICE = 2_000_000
 _SLICES_PER_PARTITION = 8
 _WIDEST_GRAM = 3
 _EVIDENCE_DIVISOR = 3
+_TOP_COUNT = 1 << 21
 
 _POSTING = np.dtype([("gram", "<u8"), ("node", "<u8")])
 # One half of a gram's hash picks its slice, so only the other half travels.
@@ -79,20 +78,16 @@ class FuzzyLines:
         return 100 - self.width * (100 - self.percent)
 
 
-def sampled_levels(texts: DataFrame, words: int) -> Broadcast:
-    """The ``word_levels`` of texts with so many words. Any levels give the same groups of lines."""
+def corpus_levels(tallies: DataFrame) -> tuple[Broadcast, int]:
+    """The ``word_levels`` of a corpus and its number of words, from the ``words`` per ``slot``.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            hashes = np.concatenate([it.hashes for it in hashed_words(normalised(batch["text"]))])
-            slots, counts = np.unique(slots_of(hashes), return_counts=True)
-            yield pa.record_batch({"slot": slots, "count": counts})
-
-    sample = texts.sample(SAMPLE_WORDS / max(words, SAMPLE_WORDS), seed=0)
-    totals = sample.mapInArrow(count, "slot long, count long").groupBy("slot").sum("count")
+    The counts of a large corpus are scaled down, so that its common words keep distinct levels.
+    """
+    totals = tallies.groupBy("slot").sum("words")
     slots, seen = (column.to_numpy() for column in totals.toArrow().columns)
-    levels = word_levels(np.bincount(slots, seen, WORD_SLOTS))
-    return texts.sparkSession.sparkContext.broadcast(levels)
+    counts = np.bincount(slots, seen, WORD_SLOTS)
+    levels = word_levels(counts / max(counts.max() / _TOP_COUNT, 1))
+    return tallies.sparkSession.sparkContext.broadcast(levels), int(seen.sum())
 
 
 def shared_grams(texts: DataFrame, words: int, levels: Broadcast, fuzzy: FuzzyLines) -> DataFrame:

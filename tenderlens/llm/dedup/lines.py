@@ -15,15 +15,24 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tenderlens.llm.dedup.line_candidates import (
     CROWDED,
     FuzzyLines,
+    corpus_levels,
     rarest_words,
-    sampled_levels,
     shared_grams,
 )
-from tenderlens.llm.dedup.line_text import form_hashes, normalised, outlines, within_edits
+from tenderlens.llm.dedup.line_text import (
+    WORD_SLOTS,
+    form_hashes,
+    normalised,
+    outlines,
+    slots_of,
+    within_edits,
+)
 from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
@@ -50,9 +59,9 @@ def drop_repeated_lines(
     only an id are ordered by a hash of their text. No rows give no rows.
     """
     with Steps(documents.sparkSession) as steps:
-        occurrences = steps.store(_occurrences(documents))
+        occurrences, tallies = _lines_and_words(steps, documents)
         forms = steps.store(_forms(occurrences))
-        roots = _similar_forms(steps, documents, forms, fuzzy)
+        roots = _similar_forms(steps, documents, forms, tallies, fuzzy)
         surplus = steps.keep(_surplus(steps, occurrences, forms, roots))
     dropped = unused_name(documents.withColumn(count_as, F.lit(0)), "dropped")
     marked = join_decisions(documents, surplus.withColumnRenamed("lines", dropped), "left")
@@ -67,36 +76,56 @@ def _without(lines: Column, numbers: Column) -> Column:
     return F.array_join(F.transform(kept, lambda number: F.get(lines, number)), "\n")
 
 
-def _occurrences(documents: DataFrame) -> DataFrame:
-    """Every line with a word: its place, the hash of its form as ``node``, and its ``length``."""
+def _lines_and_words(steps: Steps, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two tables from one pass over all texts.
+
+    The first has every line with a word: its place, the hash of its form as ``node``, and its
+    ``length``. The second has each task's number of ``words`` in each ``slot``.
+    """
+    schema = StructType.fromDDL(
+        "doc_id long, content long, line int, node long, length long, slot long, words long"
+    )
+    fields = to_arrow_schema(schema)
+
+    def rows(size: int, columns: dict) -> pa.RecordBatch:
+        arrays = [columns.get(field.name, pa.nulls(size, field.type)) for field in fields]
+        return pa.record_batch(arrays, schema=fields)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = np.zeros(WORD_SLOTS, np.int64)
         for batch in bounded(batches):
             texts = [text.split(b"\n") for text in normalised(batch["text"])]
             counts = list(map(len, texts))
             lines = [line for text in texts for line in text]
-            groups = [(form_hashes(it), np.diff(it.offsets)) for it in hashed_words(lines)]
+            groups = []
+            for words in hashed_words(lines):
+                groups.append((form_hashes(words), np.diff(words.offsets)))
+                np.add.at(tally, slots_of(words.hashes), 1)
             forms, lengths = map(np.concatenate, zip(*groups))
             has_words = lengths > 0
             owners = np.repeat(np.arange(len(texts)), counts)[has_words]
             numbers = np.flatnonzero(has_words) - offsets_of(counts)[owners]
-            yield pa.record_batch(
+            yield rows(
+                len(owners),
                 {
                     "doc_id": batch["doc_id"].take(owners),
                     "content": batch["content"].take(owners),
                     "line": numbers.astype(np.int32),
                     "node": forms[has_words].view(np.int64),
                     "length": lengths[has_words],
-                }
+                },
             )
+        slots = np.flatnonzero(tally)
+        yield rows(len(slots), {"slot": slots, "words": tally[slots]})
 
     texts = documents.select(
         F.col("doc_id").cast("long"),
         content_hash().alias("content"),
         readable("text").alias("text"),
     )
-    schema = "doc_id long, content long, line int, node long, length long"
-    return spread(texts).mapInArrow(sign, schema)
+    found = steps.store(spread(texts).mapInArrow(sign, schema))
+    occurrences = found.where(F.isnull("slot")).drop("slot", "words")
+    return occurrences, found.where(F.isnotnull("slot")).select("slot", "words")
 
 
 def _forms(occurrences: DataFrame) -> DataFrame:
@@ -112,12 +141,11 @@ def _forms(occurrences: DataFrame) -> DataFrame:
 
 
 def _similar_forms(
-    steps: Steps, documents: DataFrame, forms: DataFrame, fuzzy: FuzzyLines
+    steps: Steps, documents: DataFrame, forms: DataFrame, tallies: DataFrame, fuzzy: FuzzyLines
 ) -> DataFrame:
     """The connected groups of forms, as ``node`` and ``root``."""
     texts = spread(documents.select(readable("text").alias("text")))
-    words = forms.agg(F.sum(F.col("length") * F.col("copies"))).first()[0] or 0
-    levels = sampled_levels(texts, words)
+    levels, words = corpus_levels(tallies)
     shared = steps.store(shared_grams(texts, words, levels, fuzzy))
     likely = steps.store(_with_enough_evidence(forms, shared, fuzzy))
     contenders = steps.store(_outlined(_with_words(documents, likely), levels, fuzzy))
