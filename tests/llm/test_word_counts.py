@@ -2,6 +2,7 @@
 
 import pytest
 
+from corpus_pipeline import remove_repeated_lines
 from tenderlens.llm.dedup import line_candidates
 from tenderlens.llm.dedup.lines import drop_repeated_lines
 from tests.llm.corpus import documents, prose
@@ -28,3 +29,9 @@ def five_million_words(spark):
 def test_every_word_of_a_large_corpus_is_counted(five_million_words, counted):
     drop_repeated_lines(five_million_words)
     assert counted == [5_000_000]
+
+
+def test_the_pipeline_counts_every_word_too(spark, five_million_words, counted):
+    kept = remove_repeated_lines(spark, five_million_words, "")
+    assert counted == [5_000_000]
+    assert [(row.doc_id, row.text) for row in kept.collect()] == [(0, prose("line", 100))]
