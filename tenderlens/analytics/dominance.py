@@ -19,9 +19,14 @@ class _Defeats:
 
     ``direct`` links a ``loser`` to a ``winner``. In a mass tie the links lead through the bid
     instead, from ``into_ties`` to ``out_of_ties``, and cost its rows rather than its pairs.
+
+    Vendors that never win all have the same score, so their direct links are summed up once per
+    winner, in ``from_winless``. Only the others, ``from_winners``, are followed again and again.
     """
 
     direct: DataFrame
+    from_winners: DataFrame
+    from_winless: DataFrame
     into_ties: DataFrame
     out_of_ties: DataFrame
     has_ties: bool
@@ -34,7 +39,9 @@ class _Defeats:
             scored = lookup(links, losers, ["loser"], "left")
             return scored.select(target, (F.col("share") * score).alias("flow"))
 
-        flows = flow(self.direct, "winner")
+        winless = self.from_winless.withColumn("received", F.lit(0.0))
+        flows = flow(self.from_winners, "winner")
+        flows = flows.union(winless.select("winner", F.col("share") * score))
         if self.has_ties:
             ties = flow(self.into_ties, "bid_id").groupBy("bid_id").agg(F.sum("flow").alias("flow"))
             flows = flows.union(lookup(self.out_of_ties, ties, ["bid_id"]).select("winner", "flow"))
@@ -71,9 +78,14 @@ def dominance(
     """
     with Steps(records.sparkSession) as steps:
         entered = steps.store(entries(records).select("bid_id", "vendor_name", "is_first"))
+        # Numbers stand in for the names, which would be shuffled in every iteration.
+        names = entered.select("vendor_name").distinct()
+        names = steps.store(names.withColumn("vendor", F.monotonically_increasing_id()))
+        entered = steps.store(lookup(entered, names, ["vendor_name"]).drop("vendor_name"))
         defeats = _defeats(steps, entered, mass_tie_above)
-        vendors = entered.select(F.col("vendor_name").alias("winner")).distinct()
-        return steps.keep(_scored(steps, vendors, defeats, iterations, damping))
+        vendors = names.select(F.col("vendor").alias("winner"))
+        scored = _scored(steps, vendors, defeats, iterations, damping)
+        return steps.keep(names.join(scored, "vendor").drop("vendor"))
 
 
 def _scored(
@@ -96,7 +108,7 @@ def _scored(
         vendors.join(received, "winner", "left")
         .join(defeats.rivals_beaten(), "winner", "left")
         .select(
-            F.col("winner").alias("vendor_name"),
+            F.col("winner").alias("vendor"),
             score(passed_on).alias("score"),
             F.zeroifnull("rivals_beaten").alias("rivals_beaten"),
         )
@@ -104,8 +116,8 @@ def _scored(
 
 
 def _defeats(steps: Steps, entered: DataFrame, mass_tie_above: int) -> _Defeats:
-    wins = entered.where("is_first").select("bid_id", F.col("vendor_name").alias("winner"))
-    losses = entered.where("not is_first").select("bid_id", F.col("vendor_name").alias("loser"))
+    wins = entered.where("is_first").select("bid_id", F.col("vendor").alias("winner"))
+    losses = entered.where("not is_first").select("bid_id", F.col("vendor").alias("loser"))
     fields = wins.groupBy("bid_id").agg(F.count("*").alias("winners"))
     losses = lookup(losses, fields, ["bid_id"])
     shares = losses.groupBy("loser").agg((1 / F.sum("winners")).alias("share"))
@@ -118,8 +130,14 @@ def _defeats(steps: Steps, entered: DataFrame, mass_tie_above: int) -> _Defeats:
         return steps.store(links.where(is_mass_tie)) if has_ties else links.limit(0)
 
     pairs = lookup(losses.where(~is_mass_tie), wins, ["bid_id"]).groupBy("loser", "winner")
+    victors = wins.select(F.col("winner").alias("loser"), F.lit(True).alias("has_won")).distinct()
+    links = pairs.agg(F.sum("share").alias("share"))
+    direct = steps.store(lookup(links, victors, ["loser"], "left"))
+    winless = direct.where(F.isnull("has_won")).groupBy("winner")
     return _Defeats(
-        direct=steps.store(pairs.agg(F.sum("share").alias("share"))),
+        direct=direct.drop("has_won"),
+        from_winners=direct.where("has_won").drop("has_won"),
+        from_winless=steps.store(winless.agg(F.sum("share").alias("share"))),
         into_ties=of_ties(losses).drop("winners"),
         out_of_ties=of_ties(lookup(wins, fields, ["bid_id"])).drop("winners"),
         has_ties=has_ties,
