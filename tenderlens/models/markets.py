@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import entries
-from tenderlens.scale.groups import lookup
+from tenderlens.scale.groups import lookup, sieve
+from tenderlens.scale.sequences import numbered
 from tenderlens.workspace import Steps
 
 # A smaller rise in modularity than this is rounding noise.
 _NOISE = 1e-9
 
+# Where more than this share of the nodes has moved, summing all edges anew is the cheaper way.
+_MANY_MOVES = 1 / 3
+
 
 def markets(records: DataFrame) -> DataFrame:
     """Each vendor's market, which is named after its busiest member.
@@ -24,32 +28,41 @@ def markets(records: DataFrame) -> DataFrame:
     ``inside_share`` is the share of its rivals, counted bid by bid, that are in its own market.
     A vendor that never met a rival is a market by itself and has none.
     """
-    ids = [F.xxhash64("bid_id").alias("bid"), F.xxhash64("vendor_name").alias("vendor")]
+    bid = F.xxhash64("bid_id").alias("bid")
     # An offer weighs more the more rivals it meets, though not so much that a few huge bids decide
     # everything. Whole numbers keep the result independent of the order of sums.
-    weight = F.floor(10 * F.sqrt("rivals")).alias("weight")
+    weight = F.floor(10 * F.sqrt("rivals"))
     with Steps(records.sparkSession) as steps:
-        entered = steps.store(entries(records).select("vendor_name", *ids))
+        entered = steps.store(entries(records).select("vendor_name", bid))
+        entered = entered.withColumn("hash", F.xxhash64("vendor_name"))
         fields = entered.groupBy("bid").agg((F.count("*") - 1).alias("rivals")).where("rivals > 0")
-        edges = lookup(entered, fields, ["bid"]).select("bid", "vendor", "rivals", weight)
-        edges = steps.store(edges)
-        of_vendors = _search(steps, edges, fields.select("bid", F.col("bid").alias("market")))
-        return steps.keep(_describe(entered, edges, of_vendors))
-
-
-def _search(steps: Steps, edges: DataFrame, of_bids: DataFrame) -> DataFrame:
+        # Small numbers shuffle far better than hashes. Their order is the same, and decides ties.
+        bids = numbered(fields, ["bid"], "number")
+        offers = lookup(entered, bids, ["bid"]).selectExpr("number AS bid", "hash", "rivals")
+        offers = steps.store(offers).withColumn("weight", weight)
+        vendors = offers.groupBy("hash").agg(F.sum("weight").alias("vendor_strength"))
+        vendors = steps.store(vendors.withColumn("vendor", F.monotonically_increasing_id()))
+        edges = steps.store(lookup(offers, vendors, ["hash"]).drop("hash"))
+        edges = edges.withColumn("bid_strength", (F.col("rivals") + 1) * F.col("weight"))
+        named = entered.groupBy("hash", "vendor_name").agg(F.count("*").alias("bids"))
+        named = named.join(vendors, "hash", "left").select("vendor", "vendor_name", "bids")
+        return steps.keep(_describe(steps, named, edges, _search(steps, edges)))
+
+
+def _search(steps: Steps, edges: DataFrame) -> DataFrame:
     """Each vendor's market, once another sweep from the bids' markets gains nothing."""
     total = edges.agg(F.sum("weight")).first()[0] or 1
-    ties = steps.store(_ties(edges, "vendor", of_bids))
+    bid_ties, vendor_ties = _Ties(steps, edges, "bid"), _Ties(steps, edges, "vendor")
+    ties = edges.selectExpr("vendor", "vendor_strength AS strength", "bid AS market", "weight")
     of_vendors = steps.store(_best_markets(ties, total))
     modularity = _modularity(of_vendors, total)
     while True:
-        merged = _merge(steps, of_vendors, ties, total)
-        of_bids = _best_markets(steps.store(_ties(edges, "bid", merged)), total)
-        ties = steps.store(_ties(edges, "vendor", of_bids))
+        merged = steps.store(_merge(steps, of_vendors, ties, total))
+        of_bids = steps.store(_best_markets(bid_ties.to(merged), total).drop("gain"))
+        ties = vendor_ties.to(of_bids)
         swept = steps.store(_best_markets(ties, total))
         if (reached := _modularity(swept, total)) <= modularity + _NOISE:
-            return of_vendors
+            return of_vendors.drop("gain")
         of_vendors, modularity = swept, reached
 
 
@@ -57,20 +70,45 @@ def _modularity(of_vendors: DataFrame, total: int) -> float:
     return (of_vendors.agg(F.sum("gain")).first()[0] or 0.0) / total
 
 
-def _ties(edges: DataFrame, side: str, settled: DataFrame) -> DataFrame:
-    """The ``weight`` from each node of one side to each ``market`` of the settled other side."""
-    placed = lookup(edges, settled, settled.columns[:1])
-    return placed.groupBy(side, "market").agg(F.sum("weight").alias("weight"))
+class _Ties:
+    """The ``weight`` from each node of one ``side`` to each ``market`` of the other side.
+
+    ``strength`` is all the weight of the node. Few nodes move in later sweeps, and then only their
+    edges are shuffled, to carry their weight from the old market to the new one.
+    """
+
+    def __init__(self, steps: Steps, edges: DataFrame, side: str) -> None:
+        self._steps = steps
+        self._edges = edges.withColumnRenamed(f"{side}_strength", "strength")
+        self._node = [side, "strength"]
+        self._settled = self._ties = None
+
+    def to(self, settled: DataFrame) -> DataFrame:
+        """The ties once the other side's nodes are in the markets of a stored table."""
+        sums = self._parts(settled).groupBy(*self._node, "market")
+        ties = self._steps.store(sums.agg(F.sum("weight").alias("weight")).where("weight > 0"))
+        self._settled, self._ties = settled, ties
+        return ties
+
+    def _parts(self, settled: DataFrame) -> DataFrame:
+        other = settled.columns[0]
+        if self._ties is not None:
+            compared = settled.join(self._settled.toDF(other, "former"), other)
+            moved = self._steps.store(compared.where("market != former"))
+            if moved.count() <= _MANY_MOVES * settled.count():
+                shifted = lookup(sieve(self._edges, moved, other), moved, [other])
+                changes = "stack(2, market, weight, former, -weight)"
+                return self._ties.union(shifted.selectExpr(*self._node, changes))
+        return lookup(self._edges, settled, [other])
 
 
 def _best_markets(ties: DataFrame, total: int) -> DataFrame:
     """For each node the market to which its weight most exceeds what chance would give."""
     node = ties.columns[0]
-    shares = ties.groupBy("market").agg((F.sum("weight") / total).alias("share"))
-    strengths = ties.groupBy(node).agg(F.sum("weight").alias("strength"))
-    gain = F.col("weight") - F.col("strength") * F.col("share")
+    volumes = ties.groupBy("market").agg(F.sum("weight").alias("volume"))
+    gain = F.col("weight") - F.col("strength") * (F.col("volume") / total)
     return (
-        lookup(lookup(ties, shares, ["market"]), strengths, [node])
+        lookup(ties, volumes, ["market"])
         .groupBy(node)
         .agg(F.max(F.struct(gain.alias("gain"), "market")).alias("best"))
         .select(node, "best.market", "best.gain")
@@ -80,30 +118,43 @@ def _best_markets(ties: DataFrame, total: int) -> DataFrame:
 def _merge(steps: Steps, of_vendors: DataFrame, ties: DataFrame, total: int) -> DataFrame:
     """Move the vendors of each market to the one it gains most by joining, if that is larger."""
     flows = lookup(ties.withColumnRenamed("market", "partner"), of_vendors, ["vendor"])
-    outward = flows.selectExpr("market", "partner", "weight AS sent", "0 AS got")
+    # Each pair of markets is held once, with the smaller one as ``market``.
+    is_outward, weight = F.col("market") <= F.col("partner"), F.col("weight")
+    ends = F.least("market", "partner"), F.greatest("market", "partner")
     pairs = steps.store(
-        outward.union(outward.select("partner", "market", "got", "sent"))
+        flows.select(*ends, F.when(is_outward, weight).otherwise(0), weight)
+        .toDF("market", "partner", "sent", "weight")
         .groupBy("market", "partner")
-        .agg(*[F.sum(name).cast("double").alias(name) for name in ("sent", "got")])
+        .agg(F.sum("sent").alias("sent"), F.sum("weight").alias("weight"))
+    )
+    sides = pairs.selectExpr(
+        "stack(2, market, sent, weight - sent, partner, weight - sent, sent) AS (market, sent, got)"
     )
-    volumes = pairs.groupBy("market").agg(
-        F.struct(F.sum("sent").alias("sent"), F.sum("got").alias("got"), "market").alias("own")
+    sums = (F.sum(name).alias(name) for name in ("sent", "got"))
+    volumes = steps.store(sides.groupBy("market").agg(*sums))
+    pairs = lookup(pairs.where("market != partner").drop("sent"), volumes, ["market"])
+    pairs = lookup(pairs, volumes.toDF("partner", "its_sent", "its_got"), ["partner"])
+
+    sent, got = F.col("sent").cast("double"), F.col("got").cast("double")
+    gain = weight - (sent * F.col("its_got") + got * F.col("its_sent")) / total
+    is_smaller = F.array("sent", "got", "market") < F.array("its_sent", "its_got", "partner")
+    offers = (
+        pairs.select("market", "partner", gain.alias("gain"), is_smaller.alias("is_smaller"))
+        .where("gain > 0")
+        .selectExpr("gain", "stack(2, market, partner, is_smaller, partner, market, !is_smaller)")
+        .toDF("gain", "market", "partner", "is_smaller")
     )
-    pairs = lookup(pairs.where("market != partner"), volumes, ["market"])
-    pairs = lookup(pairs, volumes.toDF("partner", "its"), ["partner"])
-
-    own, its = F.col("own"), F.col("its")
-    by_chance = (own["sent"] * its["got"] + own["got"] * its["sent"]) / total
-    gain = F.col("sent") + F.col("got") - by_chance
-    target = F.max_by(F.when(its > own, F.col("partner")), F.struct(gain, "partner"))
-    moves = pairs.where(gain > 0).groupBy("market").agg(target.alias("target"))
+    target = F.max_by(F.when(F.col("is_smaller"), F.col("partner")), F.struct("gain", "partner"))
+    moves = offers.groupBy("market").agg(target.alias("target")).where(F.isnotnull("target"))
     moved = lookup(of_vendors, moves, ["market"], "left")
     return moved.select("vendor", F.coalesce("target", "market").alias("market"))
 
 
-def _describe(entered: DataFrame, edges: DataFrame, of_vendors: DataFrame) -> DataFrame:
-    vendors = entered.groupBy("vendor", "vendor_name").agg(F.count("*").alias("bids"))
-    vendors = vendors.join(of_vendors, "vendor", "left")
+def _describe(
+    steps: Steps, vendors: DataFrame, edges: DataFrame, of_vendors: DataFrame
+) -> DataFrame:
+    vendors = vendors.select("vendor", "vendor_name", "bids")
+    vendors = steps.store(vendors.join(of_vendors, "vendor", "left"))
     names = (
         vendors.where(F.col("market").isNotNull())
         .groupBy("market")
