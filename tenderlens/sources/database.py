@@ -4,10 +4,10 @@ from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.scale.groups import hot_keys, lookup
+from tenderlens.scale.groups import Groups, hot_keys, lookup
 from tenderlens.schemas import BUYER_FIELDS, DATASET_FIELDS
 from tenderlens.sources.tables import write_table
 from tenderlens.workspace import materialize
@@ -18,6 +18,7 @@ _VERSION_FIELDS = (
     "bid_id", "item_category", "quantity", "bid_value", "award_date", "result_page_url",
     "num_bidders", "winner_price", "winner_name", *BUYER_FIELDS,
 )
+_NO_RECORD_ID = -(2**63)
 
 
 class DatabaseTables(NamedTuple):
@@ -35,14 +36,15 @@ class DatabaseTables(NamedTuple):
         def keyed(rows: DataFrame, key: str) -> DataFrame:
             return rows.distinct().select(F.monotonically_increasing_id().alias(key), "*")
 
-        dataset = materialize(dataset.select("record_id", *DATASET_FIELDS))
+        dataset = materialize(_with_version_key(dataset.select("record_id", *DATASET_FIELDS)))
         names = dataset.select(F.explode(F.array("vendor_name", "winner_name"))).toDF("vendor_name")
         vendors = write_table(keyed(names.dropna(), "vendor_key"), folder, "vendors")
         buyers = write_table(keyed(dataset.select(*BUYER_FIELDS), "buyer_key"), folder, "buyers")
-        versions = materialize(keyed(dataset.select(*_VERSION_FIELDS), "bid_version_key"))
+        firsts = dataset.where(F.col("bid_version_key") == _record_key())
+        versions = materialize(firsts.select("bid_version_key", *_VERSION_FIELDS))
 
-        offers = _follow(dataset, (versions, _VERSION_FIELDS), (vendors, ["vendor_name"]))
-        offers = offers.drop(*_VERSION_FIELDS, "vendor_name", "normalized_vendor_name")
+        offers = _follow(dataset.drop(*_VERSION_FIELDS), (vendors, ["vendor_name"]))
+        offers = offers.drop("vendor_name", "normalized_vendor_name")
         linked = _follow(versions, (buyers, BUYER_FIELDS), (_winners(vendors), ["winner_name"]))
         return cls(
             buyers,
@@ -70,17 +72,32 @@ class DatabaseTables(NamedTuple):
             raise ValueError(f"{broken.table} has {broken.rows} rows for the key {broken.key}")
 
     def joined(self) -> DataFrame:
-        """The dataset put together again, with the keys of each record."""
+        """The dataset put together again, with the keys of each record.
+
+        The widest table is joined last each time, so that no shuffle repeats its columns.
+        """
         versions = _follow(
             self.bid_versions,
-            (self.buyers, ["buyer_key"]),
             (_winners(self.vendors), ["winner_key"]),
+            (self.buyers, ["buyer_key"]),
         )
-        rows = _follow(self.offers, (versions, ["bid_version_key"]), (self.vendors, ["vendor_key"]))
+        rows = _follow(self.offers, (self.vendors, ["vendor_key"]), (versions, ["bid_version_key"]))
         named = rows.withColumn("normalized_vendor_name", F.col("vendor_name"))
         return named.select("record_id", *DATASET_FIELDS, *KEYS)
 
 
+def _record_key() -> Column:
+    return F.coalesce("record_id", F.lit(_NO_RECORD_ID))
+
+
+def _with_version_key(dataset: DataFrame) -> DataFrame:
+    """Key each bid version by its first record. Rows that lie together by bid are not shuffled."""
+    versioned = dataset.withColumn("_version", F.struct(*_VERSION_FIELDS))
+    bids = Groups(versioned, "bid_id", hot_keys(dataset, ["bid_id"]))
+    first = {"bid_version_key": F.min(_record_key())}
+    return bids.with_aggregates({}, "_version", first).drop("_version")
+
+
 def _winners(vendors: DataFrame) -> DataFrame:
     return vendors.toDF("winner_key", "winner_name")
 
