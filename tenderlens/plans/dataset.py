@@ -84,18 +84,22 @@ def insight_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def summarise_records(
-    records: DataFrame, output_dir: str | None = None, export: bool = False
+    records: DataFrame,
+    output_dir: str | None = None,
+    export: bool = False,
+    compression: str | None = None,
 ) -> DataFrame:
     """Clean raw records with whatever columns they have, and write and return their summary.
 
-    With ``export`` the clean dataset is written too, as CSV and as JSON.
+    With ``export`` the clean dataset is written too, as CSV and as JSON. Such text is many times
+    the size of the records; ``compression`` names a codec for its files, such as 'gzip'.
     """
     folder = output_folder(records.sparkSession, "insight_summary", output_dir)
     dataset = cleaning.clean(records)
     if export:
         dataset = materialize(dataset)
-        exports.write_dataset_csv(dataset, folder)
-        exports.write_dataset_json(dataset, folder)
+        exports.write_dataset_csv(dataset, folder, compression)
+        exports.write_dataset_json(dataset, folder, compression)
     summary = materialize(insights.summarise(dataset))
     write_document(records.sparkSession, summary_document(summary), f"{folder}/{SUMMARY}")
     return summary
