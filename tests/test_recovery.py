@@ -69,7 +69,7 @@ def test_a_stream_ignores_a_page_without_url_and_parses_none_twice(spark, tmp_pa
     *_, job = (OfferIngest(spark, str(tmp_path), fetches) for _ in range(2))
     listings = table(spark, "listings", [{"bid_id": "A", "result_page_url": ""}])
     assert rows_of(decide(listings, job.pages).outcomes, "outcome") == [("failed",)]
-    assert spark.read.parquet(f"{tmp_path}/pages/*").count() == 1
+    assert spark.read.parquet(f"{tmp_path}/pages/*/*").count() == 1
 
 
 def test_a_report_leaves_a_damaged_checkpoint_alone(spark, empty_dir, tmp_path):
