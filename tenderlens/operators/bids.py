@@ -48,7 +48,6 @@ def bids(records: DataFrame, **more: Column) -> DataFrame:
     offers = normalise(identified(records), only=("vendor_name", "vendor_price"))
     figures = {
         "offers": F.count("*"),
-        "named_vendors": F.count_distinct("vendor_name"),
         "lowest_price": F.min("vendor_price"),
         "highest_price": F.max("vendor_price"),
         "l1_price": lowest_price_at(FIRST_RANK),
@@ -59,6 +58,9 @@ def bids(records: DataFrame, **more: Column) -> DataFrame:
         *[F.min_by(name, "record_id").alias(name) for name in described],
         *[figure.alias(name) for name, figure in figures.items()],
     )
+    # Beside a distinct count, every other aggregate would be shuffled once for each vendor.
+    named = offers.groupBy("bid_id").agg(F.count_distinct("vendor_name").alias("named_vendors"))
+    condensed = condensed.join(named, "bid_id", "left")
     return normalise(condensed, only=described).withColumnRenamed("award_date", "award_time")
 
 

@@ -25,7 +25,26 @@ def overlapping_sets(
     elements and ``min_jaccard`` of their union. Returns ``owner_a`` < ``owner_b`` with ``shared``,
     ``size_a``, ``size_b`` and ``jaccard``. ``members`` is read several times, so store it first.
     """
-    ranked = _ranked(members, max(min_size, min_shared))
+    # Candidate pairs far outnumber the members, so numbers stand in for owners and elements.
+    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+    sizes = _with_number(sizes.where(F.col("size") >= max(min_size, min_shared)).dropna())
+    pairs = _overlaps(_ranked(members, sizes), min_shared, min_jaccard)
+    for side in "ab":
+        owners = sizes.select("number", F.struct("owner", "size"))
+        pairs = lookup(pairs, owners.toDF(f"owner_{side}", side), [f"owner_{side}"])
+    ends = {"a": F.least("a", "b"), "b": F.greatest("a", "b")}
+    return pairs.select(
+        *[ends[side][name].alias(f"{name}_{side}") for name in ("owner", "size") for side in ends],
+        "shared",
+        "jaccard",
+    )
+
+
+def _with_number(rows: DataFrame) -> DataFrame:
+    return materialize(rows.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _overlaps(ranked: DataFrame, min_shared: int, min_jaccard: Fraction) -> DataFrame:
     needed = F.greatest(F.lit(min_shared), _ceiling(F.col("size"), min_jaccard))
     ranked = ranked.withColumn("prefix", F.col("size") - needed + 1)
     in_prefix = F.col("position") <= F.col("prefix")
@@ -73,12 +92,12 @@ def overlapping_sets(
     )
 
 
-def _ranked(members: DataFrame, min_size: int) -> DataFrame:
-    """The members of large enough sets, each with its ``position`` in the set by rarity."""
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    rarity = members.groupBy("element").agg(F.count("*").alias("owners"))
-    described = lookup(members, sizes.where(F.col("size") >= min_size), ["owner"])
-    described = lookup(described, rarity, ["element"])
+def _ranked(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The members of the sets in ``sizes`` as numbers, each with its ``position`` by rarity."""
+    rarity = _with_number(members.groupBy("element").agg(F.count("*").alias("owners")))
+    described = members
+    for key, facts in (("owner", sizes), ("element", rarity)):
+        described = lookup(described, facts, [key]).withColumn(key, F.col("number")).drop("number")
     ordered = OrderedGroups.of(described, ["owner"], ["owners", "element"])
     return materialize(ordered.with_position("position").rows)
 
