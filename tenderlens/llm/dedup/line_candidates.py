@@ -22,7 +22,7 @@ from tenderlens.llm.dedup.line_text import (
     rarest_grams,
     word_levels,
 )
-from tenderlens.llm.support.batches import bounded, offsets_of, scramble
+from tenderlens.llm.support.batches import bounded, offsets_of, runs, scramble
 from tenderlens.llm.support.words import hashed_words
 
 # The bucket that stands for all the grams that more than ``CROWD`` forms hold.
@@ -35,7 +35,9 @@ _SLICES_PER_PARTITION = 8
 _WIDEST_GRAM = 3
 _EVIDENCE_DIVISOR = 3
 _TOP_COUNT = 1 << 21
+_SLOTS_PER_BLOCK = 1 << 13
 
+_TALLY = np.dtype([("slot", "<u2"), ("words", "<i8")])
 _POSTING = np.dtype([("gram", "<u8"), ("node", "<u8")])
 # One half of a gram's hash picks its slice, so only the other half travels.
 _PACKED_POSTING = np.dtype([("gram", "<u4"), ("node", "<u8")])
@@ -78,12 +80,22 @@ class FuzzyLines:
         return 100 - self.width * (100 - self.percent)
 
 
+def packed_tally(counts: np.ndarray) -> dict[str, Sequence]:
+    """The words counted in each slot, as two columns: a ``block`` of slots and its ``tally``."""
+    packed = []
+    for block in counts.reshape(-1, _SLOTS_PER_BLOCK):
+        tally = np.empty(np.count_nonzero(block), _TALLY)
+        tally["slot"], tally["words"] = np.flatnonzero(block), block[block > 0]
+        packed.append(tally.tobytes())
+    return {"block": np.arange(len(packed)), "tally": packed}
+
+
 def corpus_levels(tallies: DataFrame) -> tuple[Broadcast, int]:
-    """The ``word_levels`` of a corpus and its number of words, from the ``words`` per ``slot``.
+    """The ``word_levels`` of a corpus and its number of words, from each task's ``packed_tally``.
 
     The counts of a large corpus are scaled down, so that its common words keep distinct levels.
     """
-    totals = tallies.groupBy("slot").sum("words")
+    totals = tallies.groupBy("block").applyInArrow(_added_up, "slot long, words long")
     slots, seen = (column.to_numpy() for column in totals.toArrow().columns)
     counts = np.bincount(slots, seen, WORD_SLOTS)
     levels = word_levels(counts / max(counts.max() / _TOP_COUNT, 1))
@@ -135,47 +147,52 @@ def rarest_words(lines: Sequence[bytes], levels: np.ndarray, fuzzy: FuzzyLines)
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), keys.view(np.int64))
 
 
+def _added_up(tallies: pa.Table) -> pa.Table:
+    """The ``words`` of each used ``slot`` in one block."""
+    tally = np.frombuffer(b"".join(tallies["tally"].to_pylist()), _TALLY)
+    counts = np.bincount(tally["slot"], tally["words"], _SLOTS_PER_BLOCK).astype(np.int64)
+    slots = np.flatnonzero(counts)
+    first = tallies["block"][0].as_py() * _SLOTS_PER_BLOCK
+    return pa.table({"slot": first + slots, "words": counts[slots]})
+
+
 def _sliced(postings: np.ndarray, slices: int) -> pa.RecordBatch:
     """Pack postings by slice. A hot gram sends only enough of them to show that it is crowded.
 
-    Its other holders are marked as crowded here, and spread over all slices.
+    Its other holders are marked as crowded here, and every batch sends them to another slice.
     """
     postings = postings.take(np.argsort(postings["gram"]))
     grams, enough = postings["gram"], CROWD + 1
-    grams[enough:][grams[enough:] == grams[:-enough]] = CROWDED
-    targets = np.where(grams == CROWDED, postings["node"], grams >> 32) % np.uint64(slices)
-    order = np.argsort(targets.astype(np.min_scalar_type(slices)), kind="stable")
-    starts, sizes = _runs(targets[order])
-    postings = postings.take(order).astype(_PACKED_POSTING)
+    targets = (grams >> 32) * np.uint64(slices) >> 32
+    marked = enough + np.flatnonzero(grams[enough:] == grams[:-enough])
+    grams[marked] = CROWDED
+    targets[marked] = (targets[marked] + postings["node"].sum()) % np.uint64(slices)
+    starts, sizes = runs(targets)
+    postings = postings.astype(_PACKED_POSTING)
     packed = [postings[start : start + size].tobytes() for start, size in zip(starts, sizes)]
     return pa.record_batch(
-        {"slice": targets[order[starts]].view(np.int64), "postings": pa.array(packed, pa.binary())}
+        {"slice": targets[starts].view(np.int64), "postings": pa.array(packed, pa.binary())}
     )
 
 
 def _shared(packed: pa.Table) -> pa.Table:
     """The postings of the grams that several forms hold, with a hash of those as ``bucket``."""
     postings = np.frombuffer(b"".join(packed["postings"].to_pylist()), _PACKED_POSTING)
-    is_marked = postings["gram"] == CROWDED
-    marked, postings = postings["node"][is_marked], postings[~is_marked]
-    postings = postings.take(np.argsort(postings["gram"]))
-    _, sizes = _runs(postings["gram"])
-    postings = postings[np.repeat(sizes > 1, sizes)]
+    marked = postings["node"][postings["gram"] == CROWDED]
+    # Sorting the grams together with their places is much faster than an argsort.
+    places = np.arange(len(postings), dtype=np.uint64)
+    placed = np.sort(postings["gram"].astype(np.uint64) << 32 | places)
+    grams = placed >> 32
+    is_repeat = (grams[1:] == grams[:-1]) & (grams[1:] != CROWDED)
+    is_repeated = np.append(is_repeat, False) | np.append(False, is_repeat)
+    postings = postings.take(placed[is_repeated].astype(np.uint32))
     # Copies of a form come from several batches, and count once.
     postings = postings.take(np.lexsort((postings["node"], postings["gram"])))
-    postings = postings.take(_runs(postings)[0])
-    starts, sizes = _runs(postings["gram"])
+    postings = postings.take(runs(postings)[0])
+    starts, sizes = runs(postings["gram"])
     buckets = np.add.reduceat(scramble(postings["node"], 0), starts).view(np.int64)
     buckets[sizes > CROWD] = CROWDED
     is_shared = np.repeat(sizes > 1, sizes)
     nodes = np.append(postings["node"][is_shared], marked)
     buckets = np.append(np.repeat(buckets, sizes)[is_shared], np.full(len(marked), CROWDED))
     return pa.table({"node": nodes.view(np.int64), "bucket": buckets})
-
-
-def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and its size."""
-    is_first = np.ones(len(values), bool)
-    is_first[1:] = values[1:] != values[:-1]
-    starts = np.flatnonzero(is_first)
-    return starts, np.diff(starts, append=len(values))

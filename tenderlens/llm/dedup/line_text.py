@@ -1,6 +1,7 @@
 """What is computed from the text of lines: normal forms, rarest word grams, edit distances."""
 
 import math
+import operator
 import string
 from collections.abc import Sequence
 
@@ -116,8 +117,11 @@ def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and substitutions turn one into the other.
 
-    Following diagonals costs the square of the edits, so it is tried only for a few of them.
+    Substitutions alone often suffice, and are the cheapest to count. Following diagonals costs the
+    square of the edits, so it is tried only for a few of them.
     """
+    if sum(map(operator.ne, one, other)) + abs(len(one) - len(other)) <= most:
+        return True
     few = min(most, math.isqrt(len(one)) // 2 + 1)
     return _within_few_edits(one, other, few) or (few < most and _distance(one, other) <= most)
 

@@ -7,8 +7,7 @@ meet (see ``line_candidates``) and are linked, and each connected group keeps it
 """
 
 from collections.abc import Iterator
-from functools import partial, reduce
-from operator import add
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from tenderlens.llm.dedup.line_candidates import (
     CROWDED,
     FuzzyLines,
     corpus_levels,
+    packed_tally,
     rarest_words,
     shared_grams,
 )
@@ -33,12 +33,18 @@ from tenderlens.llm.dedup.line_text import (
     slots_of,
     within_edits,
 )
-from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
+from tenderlens.llm.dedup.linking import (
+    ends_of,
+    in_shared_buckets,
+    likely_among,
+    link_crowds,
+    with_both_ends,
+)
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
 from tenderlens.llm.support.words import hashed_words
-from tenderlens.scale.groups import hot_keys, lookup, sieve
+from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
@@ -80,10 +86,10 @@ def _lines_and_words(steps: Steps, documents: DataFrame) -> tuple[DataFrame, Dat
     """Two tables from one pass over all texts.
 
     The first has every line with a word: its place, the hash of its form as ``node``, and its
-    ``length``. The second has each task's number of ``words`` in each ``slot``.
+    ``length``. The second has each task's ``packed_tally`` of its words.
     """
     schema = StructType.fromDDL(
-        "doc_id long, content long, line int, node long, length long, slot long, words long"
+        "doc_id long, content long, line int, node long, length long, block long, tally binary"
     )
     fields = to_arrow_schema(schema)
 
@@ -115,8 +121,8 @@ def _lines_and_words(steps: Steps, documents: DataFrame) -> tuple[DataFrame, Dat
                     "length": lengths[has_words],
                 },
             )
-        slots = np.flatnonzero(tally)
-        yield rows(len(slots), {"slot": slots, "words": tally[slots]})
+        packed = packed_tally(tally)
+        yield rows(len(packed["block"]), packed)
 
     texts = documents.select(
         F.col("doc_id").cast("long"),
@@ -124,8 +130,8 @@ def _lines_and_words(steps: Steps, documents: DataFrame) -> tuple[DataFrame, Dat
         readable("text").alias("text"),
     )
     found = steps.store(spread(texts).mapInArrow(sign, schema))
-    occurrences = found.where(F.isnull("slot")).drop("slot", "words")
-    return occurrences, found.where(F.isnotnull("slot")).select("slot", "words")
+    occurrences = found.where(F.isnull("block")).drop("block", "tally")
+    return occurrences, found.where(F.isnotnull("block")).select("block", "tally")
 
 
 def _forms(occurrences: DataFrame) -> DataFrame:
@@ -152,17 +158,14 @@ def _similar_forms(
 
     by_gram = shared.where(F.col("bucket") != CROWDED).join(likely, "node", "left_semi")
     by_word = contenders.select("node", F.explode("rarest").alias("bucket"))
-    members = steps.store(in_shared_buckets(steps, by_gram.drop("count").unionByName(by_word)))
-    # A form that shares many buckets is central to its group, and so a good first probe.
-    ranks = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    members = in_shared_buckets(steps, by_gram.drop("count").unionByName(by_word))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        compared = with_both_ends(pairs, contenders, "words")
+        compared = with_both_ends(pairs, ends_of(pairs, contenders), "words")
         return compared.mapInArrow(partial(_similar, percent=fuzzy.percent), "one long, other long")
 
-    ranked = contenders.select("node", "traits").join(ranks, "node")
-    described = steps.store(members.join(ranked, "node"))
-    return link_buckets(steps, described, partial(_may_be_similar, percent=fuzzy.percent), verify)
+    described = steps.store(members.join(contenders.select("node", "traits"), "node"))
+    return link_crowds(steps, described, partial(_may_be_similar, percent=fuzzy.percent), verify)
 
 
 def _with_enough_evidence(forms: DataFrame, shared: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
@@ -182,17 +185,11 @@ def _with_enough_evidence(forms: DataFrame, shared: DataFrame, fuzzy: FuzzyLines
 
 def _with_words(documents: DataFrame, forms: DataFrame) -> DataFrame:
     """Fetch the text of each form from its place; few forms need it, so none carries it."""
-    form = F.struct("line", "node", "is_crowded")
-    wanted = forms.groupBy("doc_id", "content").agg(F.collect_list(form).alias("forms"))
-
-    def fetch(lines: Column) -> Column:
-        return F.transform("forms", lambda it: it.withField("words", F.get(lines, it["line"])))
-
-    key = F.zeroifnull(F.col("doc_id").cast("long")).alias("key")
-    likely = sieve(documents.select(key, "doc_id", "text"), forms.select(key), "key")
-    sources = join_decisions(likely, wanted, "inner")
-    fetched = sources.select(F.inline(let(F.split(readable("text"), "\n"), fetch)))
-    return fetched.drop("line").distinct()
+    texts = documents.select(F.col("doc_id").cast("long"), content_hash().alias("content"), "text")
+    numbered = F.posexplode(F.split(readable("text"), "\n")).alias("line", "words")
+    likely = likely_among(texts.select("doc_id", "content", numbered), forms, *_PLACE)
+    fetched = lookup(likely, forms.select(*_PLACE, "node", "is_crowded"), _PLACE)
+    return fetched.select("node", "is_crowded", "words").distinct()
 
 
 def _outlined(forms: DataFrame, levels: Broadcast, fuzzy: FuzzyLines) -> DataFrame:
@@ -215,20 +212,22 @@ def _outlined(forms: DataFrame, levels: Broadcast, fuzzy: FuzzyLines) -> DataFra
     return outlined.select("node", "words", "rarest", F.struct(*names).alias("traits"))
 
 
-def _may_be_similar(one: Column, other: Column, percent: int) -> Column:
+def _may_be_similar(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     """Rules out, by their outlines, only lines that are sure to be too many edits apart.
 
     Every unmatched word of a line must be replaced or deleted, and the shorter line needs an
     insertion for each word of the difference besides.
     """
 
-    def least_edits(first: Column, second: Column) -> Column:
-        masks = (first[mask].bitwiseAND(F.bitwise_not(second[mask])) for mask in _WORD_MASKS)
-        insertions = F.greatest(second["length"] - first["length"], F.lit(0))
-        return reduce(add, map(F.bit_count, masks), insertions)
+    def fits(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        bits = np.bitwise_count((first & ~second).view(np.uint64))
+        unmatched = np.einsum("ij->i", bits[:, 1:], dtype=np.int64)
+        longer = np.maximum(first[:, 0], second[:, 0])
+        return 100 * (unmatched + longer - first[:, 0]) <= longer * (100 - percent)
 
-    edits = F.greatest(least_edits(one, other), least_edits(other, one))
-    return 100 * edits <= F.greatest(one["length"], other["length"]) * (100 - percent)
+    verdicts = fits(one, other)
+    verdicts[verdicts] = fits(other[verdicts], one[verdicts])
+    return verdicts
 
 
 def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:

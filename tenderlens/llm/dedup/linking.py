@@ -7,6 +7,9 @@ which joins up a crowd of near copies with one comparison each. Later passes tak
 ``PROBE_GROWTH`` times as many, from outside the bucket's largest group, until no bucket holds two
 groups. Within a pass, a few pairs of each group are verified first, and the others only if their
 ends are still apart. The result is that of comparing every pair.
+
+``link_crowds`` screens inside tasks instead, where a member can stop at its first few partners. So
+it affords many probes from the start, and a crowd makes few pairs however many of them it fits.
 """
 
 import itertools
@@ -17,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tenderlens.llm.dedup.proposals import MEMBERS_PER_TILE, ArrayScreen, proposals
 from tenderlens.scale.components import connected_components
-from tenderlens.scale.groups import hot_keys, lookup, tiled_join, top_per_key
+from tenderlens.scale.groups import hot_keys, lookup, sieve, tiled_join, top_per_key
 from tenderlens.workspace import Steps
 
 PROBE_GROWTH = 64
@@ -26,7 +30,12 @@ LINKS_PER_TASK = 500_000
 TRIALS_PER_GROUP = 2
 # Verifying so few pairs costs less than finding out which of them are needed.
 FEW_PAIRS = 10_000
+# ``link_crowds`` starts with so many probes per bucket and partners per member. Both then grow.
+FIRST_PROBES = 512
+FIRST_PARTNERS = 2
+CROWD_GROWTH = 8
 _LOTS = 1 << 40
+_SIEVE_BITS_PER_ROW = 8
 
 Screen = Callable[[Column, Column], Column]
 Verifier = Callable[[DataFrame], DataFrame]
@@ -40,6 +49,19 @@ def in_shared_buckets(steps: Steps, members: DataFrame, **aggregates: Column) ->
     return lookup(members, shared, ["bucket"], hot=hot_keys(shared, ["bucket"], "size"))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows whose ``keys`` are wanted, and some others, unshuffled. ``wanted`` is read twice."""
+    bit = F.pmod(F.xxhash64(*keys), F.lit(_SIEVE_BITS_PER_ROW * wanted.count() + 1))
+    rows, wanted = (side.withColumn("_bit", bit) for side in (rows, wanted))
+    return sieve(rows, wanted, "_bit").drop("_bit")
+
+
+def ends_of(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The items that the pairs may need, so that a few pairs do not shuffle all of them."""
+    ends = pairs.select(F.col("one").alias("node")).union(pairs.select("other"))
+    return likely_among(items, ends, "node")
+
+
 def with_both_ends(
     pairs: DataFrame, items: DataFrame, value: str, how: str = "inner"
 ) -> DataFrame:
@@ -60,10 +82,10 @@ def link_buckets(steps: Steps, members: DataFrame, screen: Screen, verify: Verif
     members = members.select("bucket", "size", "node", "rank", "traits")
     roots = members.select("node", F.col("node").alias("root")).limit(0)
     for attempt in itertools.count():
-        contested = steps.store(_with_probes(members, roots, attempt))
+        contested = steps.store(_with_probes(members, roots, attempt, PROBE_GROWTH**attempt))
         if contested.isEmpty():
             break
-        pairs = _candidate_pairs(contested, screen)
+        pairs = steps.store(_candidate_pairs(contested, screen))
         if attempt:
             pairs, roots = _after_trials(steps, pairs, roots, verify)
         roots = _linked(steps, pairs, roots, verify)
@@ -73,8 +95,68 @@ def link_buckets(steps: Steps, members: DataFrame, screen: Screen, verify: Verif
     return roots
 
 
+def link_crowds(
+    steps: Steps, members: DataFrame, screen: ArrayScreen, verify: Verifier
+) -> DataFrame:
+    """Like ``link_buckets``, for integer nodes without a rank and a struct of integer ``traits``.
+
+    A bucket is taken up again, with more probes and partners, until it holds a single group or
+    has proposed every pair between its groups that passes the screen.
+    """
+    members = members.select("bucket", "size", "node", "traits")
+    roots = members.select("node", F.col("node").alias("root")).limit(0)
+    decided = roots.toDF("one", "other")
+    contested = members.select(
+        "*",
+        F.col("node").alias("root"),
+        _is_drawn(F.col("size"), 0, FIRST_PROBES).alias("is_probe"),
+        (F.col("size") <= FIRST_PROBES).alias("is_settled"),
+    )
+    for attempt in itertools.count():
+        if not (count := contested.count()):
+            break
+        growth = CROWD_GROWTH**attempt
+        found = steps.store(proposals(contested, count, screen, FIRST_PARTNERS * growth).distinct())
+        proposed = found.where(F.isnull("unfinished")).select(
+            "one", "other", F.array("of_one", "of_other").alias("roots")
+        )
+        if attempt:
+            proposed = steps.store(proposed.join(decided, ["one", "other"], "left_anti"))
+        pairs, roots = _after_trials(steps, proposed, roots, verify)
+        roots = _linked(steps, pairs, roots, verify)
+        decided = decided.union(proposed.select("one", "other"))
+
+        unfinished = found.select(F.col("unfinished").alias("bucket")).dropna()
+        unsettled = contested.where(~F.col("is_settled")).select("bucket").distinct()
+        left = steps.store(unfinished.union(unsettled))
+        if left.isEmpty():
+            break
+        again = likely_among(contested.select(members.columns), left, "bucket")
+        contested = steps.store(_with_many_probes(again, roots, attempt + 1))
+    return roots
+
+
+def _with_many_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+    """``_with_probes`` for the large buckets. In the others, every member is a probe."""
+    probes = FIRST_PROBES * CROWD_GROWTH**attempt
+    is_small = F.col("size") <= min(probes, MEMBERS_PER_TILE)
+    small = _with_roots(members.where(is_small), roots).withColumns(
+        {"is_probe": F.lit(True), "is_settled": F.lit(True)}
+    )
+    large = members.where(~is_small).withColumn("rank", F.lit(0))
+    if large.isEmpty():
+        return small
+    return small.unionByName(_with_probes(large, roots, attempt, probes).drop("rank"))
+
+
+def _with_roots(members: DataFrame, roots: DataFrame) -> DataFrame:
+    return lookup(members, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node"))
+
+
 def _linked(steps: Steps, pairs: DataFrame, roots: DataFrame, verify: Verifier) -> DataFrame:
     """The ``roots`` once the pairs that pass ``verify`` are linked too."""
+    if pairs.isEmpty():
+        return roots
     links = steps.store(verify(pairs.select("one", "other")).select("one", "other"))
     return roots if links.isEmpty() else _components(links.union(roots))
 
@@ -86,7 +168,7 @@ def _after_trials(
 
     One link settles all the pairs between two groups. Trials go on while they halve the pairs.
     """
-    pairs, before = steps.store(pairs), math.inf
+    before = math.inf
     while FEW_PAIRS < (left := pairs.count()) <= before / 2:
         sides = pairs.select("one", "other", F.explode("roots").alias("root"))
         lot = [F.xxhash64("one", "other"), "one", "other"]
@@ -101,14 +183,12 @@ def _after_trials(
     return pairs, roots
 
 
-def _with_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+def _with_probes(members: DataFrame, roots: DataFrame, attempt: int, probes: int) -> DataFrame:
     """The members of buckets that hold several groups, marked as probes or not.
 
     A bucket ``is_settled`` after this pass if those that are not probes are all in one group.
     """
-    grouped = lookup(members, roots, ["node"], "left").withColumn(
-        "root", F.coalesce("root", "node")
-    )
+    grouped = _with_roots(members, roots)
     groups = grouped.groupBy("bucket", "size", "root").agg(
         F.count("*").alias("members"), F.min("rank").alias("rank")
     )
@@ -119,11 +199,7 @@ def _with_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFram
         (F.sum("members") - largest["members"]).alias("outsiders"),
     )
     joined = tiled_join(buckets.where("outsiders > 0"), grouped, ["bucket"], "size", "node")
-    probes = PROBE_GROWTH**attempt
-    # A node has the same lot everywhere, so the many buckets of one crowd draw the same probes.
-    lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_LOTS)) / _LOTS
-    is_drawn = lot * F.col("outsiders") < probes
-    is_probe = (F.col("root") != F.col("largest")) & is_drawn
+    is_probe = (F.col("root") != F.col("largest")) & _is_drawn(F.col("outsiders"), attempt, probes)
     return joined.select(
         *members.columns,
         "root",
@@ -132,6 +208,12 @@ def _with_probes(members: DataFrame, roots: DataFrame, attempt: int) -> DataFram
     )
 
 
+def _is_drawn(among: Column, attempt: int, probes: int) -> Column:
+    """A node has the same lot everywhere, so the many buckets of one crowd draw the same probes."""
+    lot = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(_LOTS)) / _LOTS
+    return lot * among < probes
+
+
 def _candidate_pairs(contested: DataFrame, screen: Screen) -> DataFrame:
     """Each probe with the members of other groups in its bucket that pass the screen."""
     probes = contested.where("is_probe").select(
