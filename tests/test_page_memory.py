@@ -2,10 +2,12 @@
 
 import weakref
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tenderlens.operators.html import PagePart, read_html
+from tenderlens.operators.page_tables import TABLES
 
 
 def pages_held(spark, html):
@@ -29,3 +31,23 @@ def pages_held(spark, html):
 def test_results_are_handed_on_in_portions(spark):
     html = F.when(F.col("id") % 7 > 0, F.repeat(F.lit("x"), 20_000))
     assert max(pages_held(spark, html)) < 100
+
+
+def test_a_worker_is_sent_only_a_few_pages_at_a_time(spark):
+    def batch_sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    html = F.concat(F.repeat(F.lit("x"), 20_000), "id")
+    pages = spark.newSession().range(2000, numPartitions=1).withColumn("html", html)
+    read_html(pages, tables=TABLES)
+    sizes = [row.size for row in pages.mapInArrow(batch_sizes, "size long").collect()]
+    assert sum(sizes) > 40e6
+    assert max(sizes) < 5e6
+
+
+def test_a_batch_size_that_the_session_has_chosen_stays(spark):
+    session, setting = spark.newSession(), "spark.sql.execution.arrow.maxBytesPerBatch"
+    session.conf.set(setting, "32m")
+    read_html(session.range(1).withColumn("html", F.lit("")), tables=TABLES)
+    assert session.conf.get(setting) == "32m"
