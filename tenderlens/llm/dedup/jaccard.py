@@ -20,7 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tenderlens.llm.dedup.linking import in_shared_buckets, link_buckets, with_both_ends
+from tenderlens.llm.dedup.linking import (
+    ends_of,
+    in_shared_buckets,
+    likely_among,
+    link_buckets,
+    with_both_ends,
+)
 from tenderlens.llm.dedup.shingles import GlobalOrders, set_digest, shingle_sets
 from tenderlens.llm.support.batches import PerWorker, bounded, list_array, offsets_of
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name
@@ -103,7 +109,8 @@ def _grouped(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         contenders = classes.join(
             _sharing_a_prefix(texts, orders, join), F.xxhash64("node") == F.col("key"), "left_semi"
         )
-        sets = steps.store(_whole_sets(scan, contenders.select("first.*"), orders, join))
+        wanted = steps.store(contenders.select("first.doc_id", "first.content"))
+        sets = steps.store(_whole_sets(scan, wanted, orders, join))
         verify = partial(_verified, sets=sets, join=join)
         roots = link_buckets(steps, _postings(steps, sets, join), _sizes_fit, verify)
         leaders = _leaders(classes, roots)
@@ -241,7 +248,8 @@ def _whole_sets(
                 }
             )
 
-    chosen = lookup(texts, wanted.select("doc_id", "content"), ["doc_id", "content"], "left_semi")
+    keys = ["doc_id", "content"]
+    chosen = lookup(likely_among(texts, wanted, *keys), wanted, keys, "left_semi")
     return chosen.select("text").mapInArrow(
         build,
         "node binary, shingles array<long>, prefix array<long>, other_prefixes array<array<int>>",
@@ -276,6 +284,7 @@ def _sizes_fit(one: Column, other: Column) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs that overlap in the prefixes of all other orders, and then are truly similar."""
+    sets = ends_of(pairs, sets)
     overlaps = F.zip_with("of_one", "of_other", F.arrays_overlap)
     survivors = with_both_ends(pairs, sets, "other_prefixes").where(F.array_min(overlaps))
     shared = F.size(F.array_intersect("of_one", "of_other")).cast("long")
