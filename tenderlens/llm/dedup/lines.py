@@ -49,7 +49,8 @@ from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _PLACE = ("doc_id", "content", "line")
-_WORD_MASKS = [f"mask_{number}" for number in range(8)]
+# With fewer bits, lines just beyond the limit pass the screen against most of a crowd.
+_WORD_MASKS = [f"mask_{number}" for number in range(16)]
 
 
 def drop_repeated_lines(
