@@ -2,7 +2,9 @@
 
 If two sets are similar, their prefixes share a shingle under *every* total order of the shingles
 (Rong et al., 2013). Candidates meet on the prefixes of the first order, must also overlap in the
-prefixes of all the others, and only then have their whole sets compared. No filter loses a link.
+prefixes of all the others, and only then have their whole sets compared. The larger a corpus, the
+more pairs meet by chance, so a sketch of a few bits per shingle turns those away before anything
+larger is shuffled for them. No filter loses a link.
 
 Texts are read three times, and whole sets are stored only for documents that have a candidate:
 
@@ -27,7 +29,7 @@ from tenderlens.llm.dedup.linking import (
     link_buckets,
     with_both_ends,
 )
-from tenderlens.llm.dedup.shingles import GlobalOrders, set_digest, shingle_sets
+from tenderlens.llm.dedup.shingles import GlobalOrders, parity_sketch, set_digest, shingle_sets
 from tenderlens.llm.support.batches import PerWorker, bounded, list_array, offsets_of
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name
 from tenderlens.llm.support.expressions import or_empty
@@ -36,6 +38,8 @@ from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _EVIDENCE_DIVISOR = 16
+# Hashes give up these bits before they are added up, which leaves room for their sum.
+_CARRY_BITS = 24
 
 
 @dataclass(frozen=True)
@@ -111,7 +115,10 @@ def _grouped(documents: DataFrame, join: JaccardJoin) -> DataFrame:
         )
         wanted = steps.store(contenders.select("first.doc_id", "first.content"))
         sets = steps.store(_whole_sets(scan, wanted, orders, join))
-        verify = partial(_verified, sets=sets, join=join)
+
+        def verify(pairs: DataFrame) -> DataFrame:
+            return _verified(steps.store(_with_close_sketches(pairs, sets, join)), sets, join)
+
         roots = link_buckets(steps, _postings(steps, sets, join), _sizes_fit, verify)
         leaders = _leaders(classes, roots)
         labelled = lookup(
@@ -223,7 +230,7 @@ def _distinct_sets(batch: pa.RecordBatch, join: JaccardJoin) -> dict[bytes, np.n
 def _whole_sets(
     texts: DataFrame, wanted: DataFrame, orders: PerWorker, join: JaccardJoin
 ) -> DataFrame:
-    """The ``shingles`` of the wanted rows, their first ``prefix`` and their ``other_prefixes``.
+    """The ``shingles`` of the wanted rows, with ``sketch``, ``prefix`` and ``other_prefixes``.
 
     The other prefixes only have to overlap, so half of each hash is enough for them.
     """
@@ -237,10 +244,13 @@ def _whole_sets(
             prefix = partial(orders.value.prefix, percent=join.percent)
             others = [prefix(s, order=n) for s in sets.values() for n in range(1, join.orders)]
             per_set = pa.array(offsets_of([join.orders - 1] * len(sets)), pa.int32())
+            sizes = pa.array(map(len, sets.values()), pa.int64())
+            parities = list_array(list(map(parity_sketch, sets.values())))
             yield pa.record_batch(
                 {
                     "node": pa.array(list(sets), pa.binary()),
                     "shingles": list_array(list(sets.values())),
+                    "sketch": pa.StructArray.from_arrays([sizes, parities], ["size", "parities"]),
                     "prefix": list_array(list(map(prefix, sets.values()))),
                     "other_prefixes": pa.ListArray.from_arrays(
                         per_set, list_array(others, np.int32)
@@ -252,12 +262,13 @@ def _whole_sets(
     chosen = lookup(likely_among(texts, wanted, *keys), wanted, keys, "left_semi")
     return chosen.select("text").mapInArrow(
         build,
-        "node binary, shingles array<long>, prefix array<long>, other_prefixes array<array<int>>",
+        "node binary, shingles array<long>, sketch struct<size: long, parities: array<long>>, "
+        "prefix array<long>, other_prefixes array<array<int>>",
     )
 
 
 def _postings(steps: Steps, sets: DataFrame, join: JaccardJoin) -> DataFrame:
-    """A bucket for each shared shingle of the first prefixes.
+    """Buckets for the shared shingles of the first prefixes; those with the same holders make one.
 
     If a shingle is the first that two sets share, they overlap at most in what follows it, and
     that bounds the size of a partner. The set with the fewest rarer shingles is probed first, as
@@ -265,15 +276,20 @@ def _postings(steps: Steps, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """
     placed = sets.select(
         "node",
-        F.size("shingles").cast("long").alias("shingles"),
+        F.col("sketch.size").alias("shingles"),
         F.posexplode("prefix").alias("rank", "bucket"),
     )
     overlap = F.col("shingles") - F.col("rank")
     largest_partner = F.floor(overlap * (100 + join.percent) / join.percent) - F.col("shingles")
     traits = F.struct("shingles", largest_partner.alias("largest_partner"))
-    shared = in_shared_buckets(steps, placed, smallest=F.min("shingles"))
-    viable = shared.where(largest_partner >= F.col("smallest"))
-    return steps.store(viable.select("bucket", "size", "node", "rank", traits.alias("traits")))
+    holders = F.sum(F.shiftright(F.xxhash64("node"), _CARRY_BITS))
+    shared = in_shared_buckets(steps, placed, smallest=F.min("shingles"), holders=holders)
+    merged = (
+        shared.where(largest_partner >= F.col("smallest"))
+        .groupBy(F.xxhash64("holders", "size").alias("bucket"), "size", "node", "shingles")
+        .agg(F.min("rank").alias("rank"))
+    )
+    return steps.store(merged.select("bucket", "size", "node", "rank", traits.alias("traits")))
 
 
 def _sizes_fit(one: Column, other: Column) -> Column:
@@ -282,15 +298,40 @@ def _sizes_fit(one: Column, other: Column) -> Column:
     )
 
 
+def _with_close_sketches(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs without those whose sketches prove that too many of their shingles differ."""
+    sketched = with_both_ends(pairs, ends_of(pairs, sets), "sketch")
+    apart = _least_difference(F.col("of_one.parities"), F.col("of_other.parities"))
+    total = F.col("of_one.size") + F.col("of_other.size")
+    close = sketched.where(apart * (100 + join.percent) <= total * (100 - join.percent))
+    return close.select("one", "other")
+
+
+def _least_difference(one: Column, other: Column) -> Column:
+    """So many shingles, or more, are in just one of two sets, going by their ``parity_sketch``.
+
+    The longer sketch is folded to the slots of the shorter. Shared shingles then cancel out.
+    """
+    width, zero = F.least(F.size(one), F.size(other)), F.lit(0).cast("long")
+
+    def folded(sketch: Column, first: Column) -> Column:
+        places = F.sequence(first, F.size(sketch) - 1, width)
+        return F.aggregate(places, zero, lambda bits, at: bits.bitwiseXOR(F.get(sketch, at)))
+
+    def add_differing(count: Column, at: Column) -> Column:
+        return count + F.bit_count(folded(one, at).bitwiseXOR(folded(other, at)))
+
+    return F.aggregate(F.sequence(F.lit(0), width - 1), zero, add_differing)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs that overlap in the prefixes of all other orders, and then are truly similar."""
-    sets = ends_of(pairs, sets)
-    overlaps = F.zip_with("of_one", "of_other", F.arrays_overlap)
-    survivors = with_both_ends(pairs, sets, "other_prefixes").where(F.array_min(overlaps))
-    shared = F.size(F.array_intersect("of_one", "of_other")).cast("long")
-    total = F.size("of_one").cast("long") + F.size("of_other")
-    compared = with_both_ends(survivors.select("one", "other"), sets, "shingles")
-    return compared.where(shared * (100 + join.percent) >= total * join.percent)
+    ends = ends_of(pairs, sets).select("node", F.struct("other_prefixes", "shingles").alias("set"))
+    overlaps = F.zip_with("of_one.other_prefixes", "of_other.other_prefixes", F.arrays_overlap)
+    survivors = with_both_ends(pairs, ends, "set").where(F.array_min(overlaps))
+    shared = F.size(F.array_intersect("of_one.shingles", "of_other.shingles")).cast("long")
+    total = F.size("of_one.shingles").cast("long") + F.size("of_other.shingles")
+    return survivors.where(shared * (100 + join.percent) >= total * join.percent)
 
 
 def _leaders(classes: DataFrame, roots: DataFrame) -> DataFrame:

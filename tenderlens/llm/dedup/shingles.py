@@ -15,6 +15,8 @@ _WORD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 # A sieve with 16 to 32 slots per common shingle spares most rare ones the binary search.
 _SPARE_SIEVE_BITS = 4
 
+_SKETCH_BITS_PER_SHINGLE = 2
+
 
 def shingle_sets(texts: Sequence[bytes], width: int) -> Iterator[np.ndarray]:
     """The sorted hashes of each text's distinct shingles. Fewer than ``width`` words make one."""
@@ -41,6 +43,13 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """A set dealt into a power of two of slots, with a bit for each that holds an odd number."""
+    slots = max(64, 1 << (_SKETCH_BITS_PER_SHINGLE * len(shingles)).bit_length())
+    counts = np.bincount(shingles.view(np.int64) & (slots - 1), minlength=slots)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 class GlobalOrders:
     """Total orders of all shingles, numbered from 0.
 

@@ -1,6 +1,12 @@
 """The Jaccard join shuffles only the sets that it is about to compare."""
 
-from tenderlens.llm.dedup import jaccard
+import itertools
+
+import numpy as np
+
+from tenderlens.llm.dedup import jaccard, shingles
+from tenderlens.llm.support.batches import scramble
+from tests.llm.corpus import documents, edited, prose
 from tests.support import frame, rows_of
 
 SETS = "node binary, shingles array<long>, other_prefixes array<array<int>>"
@@ -19,3 +25,44 @@ def test_a_few_pairs_do_not_bring_all_sets_to_the_join(spark, monkeypatch):
     verified = jaccard._verified(pairs, sets, jaccard.JaccardJoin())
     assert rows_of(verified, "one", "other") == [(b"0", b"1"), (b"8", b"9")]
     assert max(offered) < 250
+
+
+def test_sets_that_only_share_a_passage_are_not_compared_whole(spark, monkeypatch):
+    compared, verified = [], jaccard._verified
+
+    def count_pairs(pairs, sets, join):
+        compared.append(pairs.count())
+        return verified(pairs, sets, join)
+
+    monkeypatch.setattr(jaccard, "_verified", count_pairs)
+    rows = [(at, f"{prose(f'passage {at // 2}', 300)} {prose(at, 200)}") for at in range(40)]
+    rows.append((40, edited(rows[0][1], 0, 3)))
+    groups = jaccard.near_duplicate_groups(documents(spark, rows))
+    assert rows_of(groups.where("doc_id != component_id"), "doc_id", "component_id") == [(40, 0)]
+    assert sum(compared) == 1
+
+
+def test_shingles_with_the_same_holders_make_one_bucket(spark, monkeypatch):
+    offered, link_buckets = [], jaccard.link_buckets
+
+    def count_members(steps, members, screen, verify):
+        offered.append(members.count())
+        return link_buckets(steps, members, screen, verify)
+
+    monkeypatch.setattr(jaccard, "link_buckets", count_members)
+    text = prose("original", 2000)
+    groups = jaccard.near_duplicate_groups(documents(spark, [(1, text), (2, edited(text, 0, 5))]))
+    assert rows_of(groups, "doc_id", "component_id") == [(1, 1), (2, 1)]
+    assert offered == [2]
+
+
+def test_sketches_never_overstate_a_difference(spark):
+    rows = []
+    for both, only_one, only_other in itertools.product([0, 1, 2, 31, 32, 63, 500], repeat=3):
+        universe = scramble(np.arange(both + only_one + only_other, dtype=np.uint64), both)
+        sets = universe[: only_one + both], universe[only_one:]
+        rows.append((only_one + only_other, *(shingles.parity_sketch(it).tolist() for it in sets)))
+    pairs = frame(spark, "apart long, one array<long>, other array<long>", rows)
+    bounds = pairs.select("apart", jaccard._least_difference(pairs.one, pairs.other))
+    for apart, least in rows_of(bounds):
+        assert apart % 2 <= least <= apart
