@@ -23,7 +23,7 @@ from tenderlens.llm.dedup.line_text import (
     word_levels,
 )
 from tenderlens.llm.support.batches import bounded, offsets_of, runs, scramble
-from tenderlens.llm.support.words import hashed_words
+from tenderlens.llm.support.words import hashed_lines, hashed_words
 
 # The bucket that stands for all the grams that more than ``CROWD`` forms hold.
 CROWDED = 0
@@ -36,11 +36,13 @@ _WIDEST_GRAM = 3
 _EVIDENCE_DIVISOR = 3
 _TOP_COUNT = 1 << 21
 _SLOTS_PER_BLOCK = 1 << 13
+_GRAMS_PER_SLOT = 16
 
 _TALLY = np.dtype([("slot", "<u2"), ("words", "<i8")])
 _POSTING = np.dtype([("gram", "<u8"), ("node", "<u8")])
 # One half of a gram's hash picks its slice, so only the other half travels.
 _PACKED_POSTING = np.dtype([("gram", "<u4"), ("node", "<u8")])
+_MEETING = np.dtype([("node", "<i8"), ("bucket", "<i8"), ("grams", "<u4")])
 
 
 @dataclass(frozen=True)
@@ -103,28 +105,36 @@ def corpus_levels(tallies: DataFrame) -> tuple[Broadcast, int]:
 
 
 def shared_grams(texts: DataFrame, words: int, levels: Broadcast, fuzzy: FuzzyLines) -> DataFrame:
-    """Each ``node`` whose prefix meets others, their ``bucket`` and the ``count`` of its grams.
+    """Each ``node`` whose prefix meets others, with the number of such grams as ``evidence``.
 
-    Grams with the same holders make one bucket. Most grams have a single holder, so they travel
-    packed, in slices by their hash, and only the shared ones become rows.
+    ``in_crowds`` of them are crowded; those may count again for a copy in another batch, which
+    only adds candidates. The others give its ``buckets``, one for all grams with the same holders.
+    Grams travel packed, in slices by their hash, and the shared ones again in slices by their
+    node, so that there is never a row for each.
     """
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(_SLICES_PER_PARTITION * partitions, math.ceil(words / WORDS_PER_SLICE))
+    node_slices = max(partitions, math.ceil(words / WORDS_PER_SLICE))
+    slices = max(_SLICES_PER_PARTITION * partitions, node_slices)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches):
-            lines = b"\n".join(normalised(batch["text"])).split(b"\n")
-            yield _sliced(gram_postings(lines, levels.value, fuzzy), slices)
+            yield _sliced(gram_postings(normalised(batch["text"]), levels.value, fuzzy), slices)
 
-    dealt = texts.mapInArrow(deal, "slice long, postings binary")
-    shared = dealt.groupBy("slice").applyInArrow(_shared, "node long, bucket long")
-    return shared.groupBy("node", "bucket").count()
+    def meet(rows: pa.Table) -> pa.Table:
+        meetings = _shared(_unpacked(rows["packed"], _PACKED_POSTING))
+        return pa.table(_packed(meetings, meetings["node"] % node_slices))
+
+    schema = "slice long, packed binary"
+    met = texts.mapInArrow(deal, schema).groupBy("slice").applyInArrow(meet, schema)
+    return met.groupBy("slice").applyInArrow(
+        _per_node, "node long, evidence long, in_crowds long, buckets array<long>"
+    )
 
 
-def gram_postings(lines: Sequence[bytes], levels: np.ndarray, fuzzy: FuzzyLines) -> np.ndarray:
-    """Each ``gram`` in the prefix of each distinct form, with the form's hash as ``node``."""
+def gram_postings(texts: Sequence[bytes], levels: np.ndarray, fuzzy: FuzzyLines) -> np.ndarray:
+    """Each ``gram`` in the prefix of each distinct line, with the line's hash as ``node``."""
     groups = []
-    for words in hashed_words(lines):
+    for words in hashed_lines(texts):
         lengths = np.diff(words.offsets)
         sizes = fuzzy.prefix(lengths, fuzzy.width, fuzzy.evidence(lengths))
         groups.append((form_hashes(words), sizes, rarest_grams(words, levels, fuzzy.width, sizes)))
@@ -149,50 +159,97 @@ def rarest_words(lines: Sequence[bytes], levels: np.ndarray, fuzzy: FuzzyLines)
 
 def _added_up(tallies: pa.Table) -> pa.Table:
     """The ``words`` of each used ``slot`` in one block."""
-    tally = np.frombuffer(b"".join(tallies["tally"].to_pylist()), _TALLY)
+    tally = _unpacked(tallies["tally"], _TALLY)
     counts = np.bincount(tally["slot"], tally["words"], _SLOTS_PER_BLOCK).astype(np.int64)
     slots = np.flatnonzero(counts)
     first = tallies["block"][0].as_py() * _SLOTS_PER_BLOCK
     return pa.table({"slot": first + slots, "words": counts[slots]})
 
 
+def _packed(records: np.ndarray, targets: np.ndarray) -> pa.RecordBatch:
+    """A row for each ``slice`` among the targets, with its records ``packed``."""
+    # Narrow integers are sorted by counting, in linear time.
+    targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))
+    order = np.argsort(targets, kind="stable")
+    records, targets = records.take(order), targets.take(order)
+    starts, sizes = runs(targets)
+    offsets = pa.array(offsets_of(sizes) * records.itemsize, pa.int32())
+    buffers = [None, offsets.buffers()[1], pa.py_buffer(records.view(np.uint8))]
+    packed = pa.Array.from_buffers(pa.binary(), len(starts), buffers)
+    return pa.record_batch({"slice": targets[starts].astype(np.int64), "packed": packed})
+
+
+def _unpacked(packed: pa.ChunkedArray, record: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(packed.to_pylist()), record)
+
+
 def _sliced(postings: np.ndarray, slices: int) -> pa.RecordBatch:
     """Pack postings by slice. A hot gram sends only enough of them to show that it is crowded.
 
     Its other holders are marked as crowded here, and every batch sends them to another slice.
     """
-    postings = postings.take(np.argsort(postings["gram"]))
-    grams, enough = postings["gram"], CROWD + 1
-    targets = (grams >> 32) * np.uint64(slices) >> 32
-    marked = enough + np.flatnonzero(grams[enough:] == grams[:-enough])
-    grams[marked] = CROWDED
+    targets = (postings["gram"] >> 32) * np.uint64(slices) >> 32
+    marked = _after_the_first(CROWD + 1, postings["gram"])
     targets[marked] = (targets[marked] + postings["node"].sum()) % np.uint64(slices)
-    starts, sizes = runs(targets)
     postings = postings.astype(_PACKED_POSTING)
-    packed = [postings[start : start + size].tobytes() for start, size in zip(starts, sizes)]
-    return pa.record_batch(
-        {"slice": targets[starts].view(np.int64), "postings": pa.array(packed, pa.binary())}
-    )
+    postings["gram"][marked] = CROWDED
+    return _packed(postings, targets)
+
+
+def _after_the_first(count: int, grams: np.ndarray) -> np.ndarray:
+    """The places of all but ``count`` occurrences of each gram. Only full slots need sorting."""
+    slots = grams.view(np.int64) & ((1 << (len(grams) // _GRAMS_PER_SLOT).bit_length()) - 1)
+    places = np.flatnonzero((np.bincount(slots) > count).take(slots))
+    places = places[np.argsort(grams[places])]
+    ordered = grams[places]
+    return places[count:][ordered[count:] == ordered[:-count]]
 
 
-def _shared(packed: pa.Table) -> pa.Table:
-    """The postings of the grams that several forms hold, with a hash of those as ``bucket``."""
-    postings = np.frombuffer(b"".join(packed["postings"].to_pylist()), _PACKED_POSTING)
+def _shared(postings: np.ndarray) -> np.ndarray:
+    """The postings of the grams that several forms hold, with a hash of those as ``bucket``.
+
+    A form's crowded ``grams`` are counted into one record.
+    """
     marked = postings["node"][postings["gram"] == CROWDED]
     # Sorting the grams together with their places is much faster than an argsort.
     places = np.arange(len(postings), dtype=np.uint64)
     placed = np.sort(postings["gram"].astype(np.uint64) << 32 | places)
     grams = placed >> 32
     is_repeat = (grams[1:] == grams[:-1]) & (grams[1:] != CROWDED)
-    is_repeated = np.append(is_repeat, False) | np.append(False, is_repeat)
-    postings = postings.take(placed[is_repeated].astype(np.uint32))
+    placed = placed[np.append(is_repeat, False) | np.append(False, is_repeat)]
+    grams, nodes = placed >> 32, postings["node"][placed.astype(np.uint32)]
     # Copies of a form come from several batches, and count once.
-    postings = postings.take(np.lexsort((postings["node"], postings["gram"])))
-    postings = postings.take(runs(postings)[0])
-    starts, sizes = runs(postings["gram"])
-    buckets = np.add.reduceat(scramble(postings["node"], 0), starts).view(np.int64)
-    buckets[sizes > CROWD] = CROWDED
-    is_shared = np.repeat(sizes > 1, sizes)
-    nodes = np.append(postings["node"][is_shared], marked)
-    buckets = np.append(np.repeat(buckets, sizes)[is_shared], np.full(len(marked), CROWDED))
-    return pa.table({"node": nodes.view(np.int64), "bucket": buckets})
+    order = np.argsort(grams << 32 | nodes >> 32, kind="stable")
+    order = order[runs(np.rec.fromarrays([grams, nodes[order]]))[0]]
+    grams, nodes = grams[order], nodes[order]
+    starts, sizes = runs(grams)
+    buckets = np.repeat(np.add.reduceat(scramble(nodes, 0), starts), sizes)
+    holders = np.repeat(sizes, sizes)
+    is_small = (holders > 1) & (holders <= CROWD)
+    crowded = np.sort(np.append(nodes[holders > CROWD], marked))
+    firsts, counts = runs(crowded)
+    in_crowds, in_buckets = np.empty(len(firsts), _MEETING), np.ones(is_small.sum(), _MEETING)
+    in_crowds["node"], in_crowds["bucket"], in_crowds["grams"] = crowded[firsts], CROWDED, counts
+    in_buckets["node"], in_buckets["bucket"] = nodes[is_small], buckets[is_small]
+    return np.append(in_crowds, in_buckets)
+
+
+def _per_node(rows: pa.Table) -> pa.Table:
+    """The rows of ``shared_grams`` for one slice of the nodes."""
+    meetings = _unpacked(rows["packed"], _MEETING)
+    meetings = meetings.take(np.argsort(meetings["node"]))
+    nodes, buckets, grams = (meetings[name].astype(np.int64) for name in _MEETING.names)
+    starts, sizes = runs(nodes)
+    is_small = buckets != CROWDED
+    owners, buckets = np.repeat(np.arange(len(starts)), sizes)[is_small], buckets[is_small]
+    buckets = buckets[np.argsort(owners << 32 | buckets.astype(np.uint32), kind="stable")]
+    firsts, _ = runs(np.rec.fromarrays([owners, buckets]))
+    offsets = offsets_of(np.bincount(owners[firsts], minlength=len(starts)))
+    return pa.table(
+        {
+            "node": nodes[starts],
+            "evidence": np.add.reduceat(grams, starts),
+            "in_crowds": np.add.reduceat(grams * ~is_small, starts),
+            "buckets": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), buckets[firsts]),
+        }
+    )

@@ -3,13 +3,14 @@
 import math
 import operator
 import string
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tenderlens.llm.support.batches import offsets_of, scramble
+from tenderlens.llm.support.batches import offsets_of, runs, scramble
 from tenderlens.llm.support.words import Words, hashed_words
 
 # Spaces and punctuation of the Latin-1, General Punctuation and CJK Symbols blocks.
@@ -18,7 +19,8 @@ _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 _UNSPACED = r"[\x{E00}-\x{EFF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 _ASCII_SEPARATORS = string.punctuation.encode() + bytes(range(0x1C, 0x20))
 _FOLD_ASCII = bytes.maketrans(
-    string.digits.encode() + _ASCII_SEPARATORS, b"0" * 10 + b" " * len(_ASCII_SEPARATORS)
+    (string.ascii_uppercase + string.digits).encode() + _ASCII_SEPARATORS,
+    string.ascii_lowercase.encode() + b"0" * 10 + b" " * len(_ASCII_SEPARATORS),
 )
 
 # A word's hash gives up these bits to the number of its line, so that one sort serves all lines.
@@ -32,6 +34,9 @@ WORD_SLOTS = 1 << 20
 _LEVEL_BITS = np.uint64(6)
 _TOP_LEVEL = 21
 
+# Any odd multiplier makes a gram's hash depend on the order of its words.
+_WORD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+
 # So many rows of the table of edit distances are held as the bits of one integer.
 _BAND_ROWS = 4096
 
@@ -41,9 +46,13 @@ def normalised(texts: pa.StringArray) -> list[bytes]:
 
     In a script without spaces, every character becomes a word.
     """
-    spaced = pc.replace_substring_regex(texts, f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
-    lowered = pc.utf8_lower(spaced)
-    return [text.translate(_FOLD_ASCII) for text in lowered.cast(pa.binary()).to_pylist()]
+    encoded = texts.cast(pa.binary()).to_pylist()
+    wide = np.flatnonzero([not text.isascii() for text in encoded])
+    pattern = f"{_WIDE_PUNCTUATION}|({_UNSPACED})"
+    lowered = pc.utf8_lower(pc.replace_substring_regex(texts.take(wide), pattern, r" \1 "))
+    for at, text in zip(wide, lowered.cast(pa.binary()).to_pylist()):
+        encoded[at] = text
+    return [text.translate(_FOLD_ASCII) for text in encoded]
 
 
 def form_hashes(lines: Words) -> np.ndarray:
@@ -75,13 +84,18 @@ def rarest_grams(lines: Words, levels: np.ndarray, width: int, wanted: np.ndarra
     """
     sizes, padding = np.diff(lines.offsets), width - 1
     padded = np.insert(lines.hashes, np.repeat(lines.offsets, padding), 0)
-    commonness, count = levels[slots_of(padded)], len(padded) - padding
-    hashes = sum(scramble(padded[at : at + count], at) for at in range(width))
-    totals = sum(commonness[at : at + count] for at in range(width)).astype(np.uint64)
-    grams = (totals << (_WORD_BITS - _LEVEL_BITS)) | (hashes >> (_LINE_BITS + _LEVEL_BITS))
-    owners = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes + padding)
-    ranked = np.sort((owners << _WORD_BITS) | grams)
-    return _numbered(ranked[np.repeat(offsets_of(sizes + padding)[:-1], wanted) + _places(wanted)])
+    commonness, count = levels.take(slots_of(padded)), len(padded) - padding
+    grams, totals = padded[:count].copy(), commonness[:count].copy()
+    for at in range(1, width):
+        grams *= _WORD_FACTOR
+        grams += padded[at : at + count]
+        totals += commonness[at : at + count]
+    grams >>= _LINE_BITS + _LEVEL_BITS
+    grams |= totals.astype(np.uint64) << (_WORD_BITS - _LEVEL_BITS)
+    grams |= np.repeat(np.arange(len(sizes), dtype=np.uint64) << _WORD_BITS, sizes + padding)
+    grams.sort()
+    skipped = np.repeat(offsets_of(sizes + padding - wanted)[:-1], wanted)
+    return _numbered(grams.take(np.arange(len(skipped)) + skipped))
 
 
 def _places(sizes: np.ndarray) -> np.ndarray:
@@ -91,10 +105,9 @@ def _places(sizes: np.ndarray) -> np.ndarray:
 
 def _numbered(tagged: np.ndarray) -> np.ndarray:
     """Hashes of sorted, line-tagged items that tell apart an item's repeats within a line."""
-    places = np.arange(len(tagged))
-    is_first = np.diff(tagged, prepend=tagged[:1]) != 0
-    repeats = places - np.maximum.accumulate(places * is_first)
-    return scramble((tagged << _LINE_BITS) + repeats.view(np.uint64), 0)
+    items, repeats = tagged << _LINE_BITS, 1 + np.flatnonzero(tagged[1:] == tagged[:-1])
+    items[repeats] += 1 + _places(runs(tagged[repeats])[1]).view(np.uint64)
+    return scramble(items, 0)
 
 
 def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
@@ -117,15 +130,25 @@ def outlines(lines: Sequence[bytes], width: int) -> np.ndarray:
 def within_edits(one: Sequence, other: Sequence, most: int) -> bool:
     """Whether at most ``most`` insertions, deletions and substitutions turn one into the other.
 
-    Substitutions alone often suffice, and are the cheapest to count. Following diagonals costs the
-    square of the edits, so it is tried only for a few of them.
+    Substitutions alone often suffice, and are the cheapest to count. A common start or end needs
+    no edit. Following diagonals costs the square of the edits, so it is tried only for a few.
     """
     if sum(map(operator.ne, one, other)) + abs(len(one) - len(other)) <= most:
         return True
+    start = _common_start(one, other)
+    one, other = one[start:], other[start:]
+    end = _common_start(reversed(one), reversed(other))
+    one, other = one[: len(one) - end], other[: len(other) - end]
+    if max(len(one), len(other)) <= most:
+        return True
     few = min(most, math.isqrt(len(one)) // 2 + 1)
     return _within_few_edits(one, other, few) or (few < most and _distance(one, other) <= most)
 
 
+def _common_start(one: Iterable, other: Iterable) -> int:
+    return sum(takewhile(bool, map(operator.eq, one, other)))
+
+
 def _distance(one: Sequence, other: Sequence) -> int:
     """The edit distance, with the steps between neighbouring cells held as bits (Myers, 1999)."""
     steps = [1] * len(other)

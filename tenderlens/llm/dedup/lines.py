@@ -18,7 +18,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tenderlens.llm.dedup.line_candidates import (
-    CROWDED,
     FuzzyLines,
     corpus_levels,
     packed_tally,
@@ -43,14 +42,14 @@ from tenderlens.llm.dedup.linking import (
 from tenderlens.llm.support.batches import bounded, offsets_of, readable
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
-from tenderlens.llm.support.words import hashed_words
+from tenderlens.llm.support.words import hashed_lines
 from tenderlens.scale.groups import hot_keys, lookup
 from tenderlens.scale.parallel import spread
 from tenderlens.workspace import Steps
 
 _PLACE = ("doc_id", "content", "line")
 # With fewer bits, lines just beyond the limit pass the screen against most of a crowd.
-_WORD_MASKS = [f"mask_{number}" for number in range(16)]
+_WORD_MASKS = 16
 
 
 def drop_repeated_lines(
@@ -65,7 +64,7 @@ def drop_repeated_lines(
     Rows that are equal in id and text are one document and get the same result; rows that share
     only an id are ordered by a hash of their text. No rows give no rows.
     """
-    with Steps(documents.sparkSession) as steps:
+    with Steps(documents.sparkSession, hash_joins=True) as steps:
         occurrences, tallies = _lines_and_words(steps, documents)
         forms = steps.store(_forms(occurrences))
         roots = _similar_forms(steps, documents, forms, tallies, fuzzy)
@@ -101,11 +100,10 @@ def _lines_and_words(steps: Steps, documents: DataFrame) -> tuple[DataFrame, Dat
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = np.zeros(WORD_SLOTS, np.int64)
         for batch in bounded(batches):
-            texts = [text.split(b"\n") for text in normalised(batch["text"])]
-            counts = list(map(len, texts))
-            lines = [line for text in texts for line in text]
+            texts = normalised(batch["text"])
+            counts = [text.count(b"\n") + 1 for text in texts]
             groups = []
-            for words in hashed_words(lines):
+            for words in hashed_lines(texts):
                 groups.append((form_hashes(words), np.diff(words.offsets)))
                 np.add.at(tally, slots_of(words.hashes), 1)
             forms, lengths = map(np.concatenate, zip(*groups))
@@ -157,9 +155,9 @@ def _similar_forms(
     likely = steps.store(_with_enough_evidence(forms, shared, fuzzy))
     contenders = steps.store(_outlined(_with_words(documents, likely), levels, fuzzy))
 
-    by_gram = shared.where(F.col("bucket") != CROWDED).join(likely, "node", "left_semi")
+    by_gram = likely.select("node", F.explode("buckets").alias("bucket"))
     by_word = contenders.select("node", F.explode("rarest").alias("bucket"))
-    members = in_shared_buckets(steps, by_gram.drop("count").unionByName(by_word))
+    members = in_shared_buckets(steps, by_gram.unionByName(by_word))
 
     def verify(pairs: DataFrame) -> DataFrame:
         compared = with_both_ends(pairs, ends_of(pairs, contenders), "words")
@@ -175,12 +173,8 @@ def _with_enough_evidence(forms: DataFrame, shared: DataFrame, fuzzy: FuzzyLines
     A form ``is_crowded`` if its crowded grams alone are enough. Any other form meets each of its
     near copies in a small bucket.
     """
-    in_crowds = F.when(F.col("bucket") == CROWDED, F.col("count")).otherwise(0)
-    met = shared.groupBy("node").agg(
-        F.sum("count").alias("evidence"), F.sum(in_crowds).alias("in_crowds")
-    )
     needed = fuzzy.least_evidence(F.col("length"))
-    likely = forms.join(met, "node").where(F.col("evidence") >= needed)
+    likely = forms.join(shared, "node").where(F.col("evidence") >= needed)
     return likely.withColumn("is_crowded", F.col("in_crowds") >= needed)
 
 
@@ -196,21 +190,21 @@ def _with_words(documents: DataFrame, forms: DataFrame) -> DataFrame:
 def _outlined(forms: DataFrame, levels: Broadcast, fuzzy: FuzzyLines) -> DataFrame:
     """Add each form's ``line_text.outlines`` as ``traits`` and, if crowded, its ``rarest`` words.
 
-    Single words part the lines around a common passage far better than grams do.
+    Single words part the lines around a common passage far better than grams do. An outline is
+    packed into one value, which costs much less to store and shuffle than a column per integer.
     """
-    names = ["length", *_WORD_MASKS]
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "words"):
             lines, flags = normalised(batch["words"]), batch["is_crowded"].to_pylist()
             crowded = [line if is_crowded else b"" for line, is_crowded in zip(lines, flags)]
             batch = batch.append_column("rarest", rarest_words(crowded, levels.value, fuzzy))
-            columns = map(pa.array, outlines(lines, len(_WORD_MASKS)).T)
-            yield pa.record_batch([*batch.columns, *columns], [*batch.column_names, *names])
+            packed = [row.tobytes() for row in outlines(lines, _WORD_MASKS)]
+            yield batch.append_column("outline", pa.array(packed, pa.binary()))
 
-    added = ["rarest array<long>", *(f"{name} long" for name in names)]
-    outlined = forms.mapInArrow(outline, ", ".join([forms.schema.toDDL(), *added]))
-    return outlined.select("node", "words", "rarest", F.struct(*names).alias("traits"))
+    schema = f"{forms.schema.toDDL()}, rarest array<long>, outline binary"
+    outlined = forms.mapInArrow(outline, schema)
+    return outlined.select("node", "words", "rarest", F.struct("outline").alias("traits"))
 
 
 def _may_be_similar(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:

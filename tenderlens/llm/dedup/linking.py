@@ -100,8 +100,9 @@ def link_crowds(
 ) -> DataFrame:
     """Like ``link_buckets``, for integer nodes without a rank and a struct of integer ``traits``.
 
-    A bucket is taken up again, with more probes and partners, until it holds a single group or
-    has proposed every pair between its groups that passes the screen.
+    A binary trait packs several integers of 64 bits. A bucket is taken up again, with more probes
+    and partners, until it holds a single group or has proposed every pair between its groups that
+    passes the screen.
     """
     members = members.select("bucket", "size", "node", "traits")
     roots = members.select("node", F.col("node").alias("root")).limit(0)

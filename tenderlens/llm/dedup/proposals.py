@@ -53,7 +53,7 @@ def _of_slice(rows: pa.Table, screen: ArrayScreen, partners: int) -> pa.Table:
     keys = ["bucket", "tile", "is_probe", "root", "node"]
     rows = rows.sort_by([(key, "ascending") for key in keys])
     buckets, tiles, is_probe, roots, nodes = (rows[key].to_numpy() for key in keys)
-    traits = np.column_stack([trait.to_numpy() for trait in rows["traits"].flatten()])
+    traits = np.column_stack([_integers(trait) for trait in rows["traits"].flatten()])
     starts, sizes = runs(np.rec.fromarrays([buckets, tiles]))
     ends = np.repeat(starts + sizes, sizes)
     probes = np.repeat(np.add.reduceat(is_probe.astype(np.int64), starts), sizes)
@@ -75,6 +75,13 @@ def _of_slice(rows: pa.Table, screen: ArrayScreen, partners: int) -> pa.Table:
     return pa.concat_tables(tables, promote_options="default").combine_chunks()
 
 
+def _integers(trait: pa.ChunkedArray) -> np.ndarray:
+    """A column of integers, or several from binary values that each pack as many 64-bit ones."""
+    if pa.types.is_integer(trait.type):
+        return trait.to_numpy()
+    return np.frombuffer(b"".join(trait.to_numpy()), np.int64).reshape(len(trait), -1)
+
+
 def _meetings(
     firsts: np.ndarray, ends: np.ndarray, passes: Callable, partners: int
 ) -> Iterator[np.ndarray]:

@@ -1,6 +1,5 @@
 """64-bit hashes of all the words of many texts, without a Python object for each word."""
 
-import string
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -12,10 +11,11 @@ from tenderlens.llm.support.batches import offsets_of, scramble, stretches
 # So much text is hashed at once: little enough for the arrays to stay in the processor's cache.
 GROUP_BYTES = 1 << 18
 
-_IS_IN_WORD = bytes(chr(byte) not in string.whitespace for byte in range(256))
+_TAB, _LINE_FEED, _CARRIAGE_RETURN, _SPACE = b"\t\n\r "
 _LANE = 8
 _LANE_MASKS = np.array([256**count - 1 for count in range(_LANE + 1)], np.uint64)
 _LONG_WORD = 4 * _LANE
+_LENGTH_HASHES = scramble(np.arange(_LONG_WORD + 1, dtype=np.uint64), 0)
 
 
 class Words(NamedTuple):
@@ -33,17 +33,36 @@ def hashed_words(texts: Sequence[bytes]) -> Iterator[Words]:
         yield Words(hashes, np.searchsorted(starts, offsets_of(sizes[first:last])))
 
 
+def hashed_lines(texts: Sequence[bytes]) -> Iterator[Words]:
+    """The ``hashed_words`` of the texts' lines, which end at ``\\n``, without an object for each."""
+    data, start = b"\n".join([*texts, b""]), 0
+    while start < len(data):
+        end = data.find(b"\n", start + GROUP_BYTES) + 1 or len(data)
+        padded = b"".join([b"\n", data[start:end], b" " * _LANE])
+        starts, hashes = _hash(padded)
+        breaks = np.flatnonzero(np.frombuffer(padded, np.uint8) == _LINE_FEED)
+        yield Words(hashes, np.searchsorted(starts, breaks))
+        start = end
+
+
 def _hash(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of a padded text start, and their hashes, mixed in eight bytes at a time."""
-    in_word = np.frombuffer(data.translate(_IS_IN_WORD), bool)
+    codes = np.frombuffer(data, np.uint8)
+    in_word = (codes != _SPACE) & ((codes < _TAB) | (codes > _CARRIAGE_RETURN))
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
     lanes = np.ndarray(len(data) - _LANE + 1, "<u8", data, strides=1)
-    hashes, pending = scramble(lengths.astype(np.uint64), 0), slice(None)
-    for done in range(0, _LONG_WORD, _LANE):
-        masks = _LANE_MASKS[np.minimum(lengths[pending] - done, _LANE)]
-        hashes[pending] = scramble(hashes[pending] ^ (lanes[starts[pending] + done] & masks), 0)
-        pending = np.flatnonzero(lengths > done + _LANE)
-    for word in pending:
-        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : starts[word] + lengths[word]])
+
+    def mixed(hashes: np.ndarray, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return scramble(hashes ^ (lanes[at] & _LANE_MASKS.take(left, mode="clip")), 0)
+
+    hashes = mixed(_LENGTH_HASHES.take(lengths, mode="clip"), starts, lengths)
+    pending = np.flatnonzero(lengths > _LANE)
+    for done in range(_LANE, _LONG_WORD, _LANE):
+        left = lengths[pending] - done
+        hashes[pending] = mixed(hashes[pending], starts[pending] + done, left)
+        pending = pending[left > _LANE]
+    spans = zip(starts[pending].tolist(), lengths[pending].tolist())
+    digests = (xxhash.xxh3_64_intdigest(data[start : start + length]) for start, length in spans)
+    hashes[pending] = np.fromiter(digests, np.uint64)
     return starts, hashes
