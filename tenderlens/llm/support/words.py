@@ -34,7 +34,7 @@ def hashed_words(texts: Sequence[bytes]) -> Iterator[Words]:
 
 
 def hashed_lines(texts: Sequence[bytes]) -> Iterator[Words]:
-    """The ``hashed_words`` of the texts' lines, which end at ``\\n``, without an object for each."""
+    """The ``hashed_words`` of the texts' lines, which end at ``\\n``, with no object for each."""
     data, start = b"\n".join([*texts, b""]), 0
     while start < len(data):
         end = data.find(b"\n", start + GROUP_BYTES) + 1 or len(data)
