@@ -22,7 +22,7 @@ from tenderlens.llm.dedup.line_text import (
     rarest_grams,
     word_levels,
 )
-from tenderlens.llm.support.batches import bounded, offsets_of, runs, scramble
+from tenderlens.llm.support.batches import BATCH_BYTES, bounded, offsets_of, runs, scramble
 from tenderlens.llm.support.words import hashed_lines, hashed_words
 
 # The bucket that stands for all the grams that more than ``CROWD`` forms hold.
@@ -37,6 +37,8 @@ _EVIDENCE_DIVISOR = 3
 _TOP_COUNT = 1 << 21
 _SLOTS_PER_BLOCK = 1 << 13
 _GRAMS_PER_SLOT = 16
+# About what even an empty text takes in a worker.
+_BYTES_PER_TEXT = 64
 
 _TALLY = np.dtype([("slot", "<u2"), ("words", "<i8")])
 _POSTING = np.dtype([("gram", "<u8"), ("node", "<u8")])
@@ -117,8 +119,8 @@ def shared_grams(texts: DataFrame, words: int, levels: Broadcast, fuzzy: FuzzyLi
     slices = max(_SLICES_PER_PARTITION * partitions, node_slices)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches):
-            yield _sliced(gram_postings(normalised(batch["text"]), levels.value, fuzzy), slices)
+        for texts in _pooled(batches):
+            yield _sliced(gram_postings(texts, levels.value, fuzzy), slices)
 
     def meet(rows: pa.Table) -> pa.Table:
         meetings = _shared(_unpacked(rows["packed"], _PACKED_POSTING))
@@ -157,6 +159,23 @@ def rarest_words(lines: Sequence[bytes], levels: np.ndarray, fuzzy: FuzzyLines)
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), keys.view(np.int64))
 
 
+def _pooled(batches: Iterator[pa.RecordBatch]) -> Iterator[list[bytes]]:
+    """The normalised texts in lists of about ``BATCH_BYTES``, however small the batches are.
+
+    The copies of a line within one list send their grams only once.
+    """
+    texts, size = [], 0
+    for batch in bounded(batches):
+        for text in normalised(batch["text"]):
+            texts.append(text)
+            size += len(text) + _BYTES_PER_TEXT
+            if size >= BATCH_BYTES:
+                yield texts
+                texts, size = [], 0
+    if texts:
+        yield texts
+
+
 def _added_up(tallies: pa.Table) -> pa.Table:
     """The ``words`` of each used ``slot`` in one block."""
     tally = _unpacked(tallies["tally"], _TALLY)

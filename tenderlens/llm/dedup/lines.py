@@ -39,7 +39,7 @@ from tenderlens.llm.dedup.linking import (
     link_crowds,
     with_both_ends,
 )
-from tenderlens.llm.support.batches import bounded, offsets_of, readable
+from tenderlens.llm.support.batches import bounded, offsets_of, readable, small_batches
 from tenderlens.llm.support.documents import content_hash, join_decisions, unused_name, with_text
 from tenderlens.llm.support.expressions import let
 from tenderlens.llm.support.words import hashed_lines
@@ -64,7 +64,8 @@ def drop_repeated_lines(
     Rows that are equal in id and text are one document and get the same result; rows that share
     only an id are ordered by a hash of their text. No rows give no rows.
     """
-    with Steps(documents.sparkSession, hash_joins=True) as steps:
+    spark = documents.sparkSession
+    with Steps(spark, hash_joins=True) as steps, small_batches(spark):
         occurrences, tallies = _lines_and_words(steps, documents)
         forms = steps.store(_forms(occurrences))
         roots = _similar_forms(steps, documents, forms, tallies, fuzzy)
