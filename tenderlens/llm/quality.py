@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tenderlens.llm.support.batches import bounded
+from tenderlens.llm.support.batches import bounded, small_batches
 from tenderlens.llm.support.documents import content_hash, join_decisions
 from tenderlens.llm.support.expressions import or_empty
 from tenderlens.scale.groups import hot_keys, lookup
@@ -171,11 +171,12 @@ def _judged(documents: DataFrame, host: str, rules: QualityRules) -> DataFrame:
     measures = ", ".join(f"{name} long" for name in Measures._fields)
     schema = f"doc_id long, content long, host string, {measures}"
     failures = [F.when(fails, name) for name, fails in rules.failures().items()]
-    measured = materialize_step(
-        spread(texts)
-        .mapInArrow(_measure_batches, schema)
-        .withColumn("failed_rules", F.concat_ws(",", *failures))
-    )
+    with small_batches(documents.sparkSession):
+        measured = materialize_step(
+            spread(texts)
+            .mapInArrow(_measure_batches, schema)
+            .withColumn("failed_rules", F.concat_ws(",", *failures))
+        )
     passes = F.col("failed_rules") == ""
     hosts = materialize_step(
         measured.groupBy("host").agg(

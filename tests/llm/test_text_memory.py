@@ -2,7 +2,9 @@
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import filter_by_quality, remove_repeated_lines
 from tenderlens.llm.dedup import line_candidates
 from tenderlens.llm.dedup.lines import drop_repeated_lines
 from tenderlens.llm.support import batches
@@ -50,6 +52,18 @@ def test_line_deduplication_sends_a_worker_few_texts_at_a_time(copies, sent):
     assert shortened.count() == 1000
 
 
+def test_the_first_two_cleaning_stages_send_a_worker_few_texts_at_a_time(copies, sent):
+    session = copies.sparkSession
+    good = filter_by_quality(session, copies.withColumn("source", F.lit("site")), "")
+    total, oversized = sent
+    assert total.value > 10e6
+    assert oversized.value == 0
+    kept = remove_repeated_lines(session, good, "")
+    assert total.value > 30e6
+    assert oversized.value == 0
+    assert rows_of(kept) == [(0, TEXT, "site")]
+
+
 def test_small_batches_are_pooled_again_before_their_grams_are_dealt(monkeypatch):
     monkeypatch.setattr(line_candidates, "BATCH_BYTES", 10_000)
     texts = [letter * 1000 for letter in "abcdefghijklmnopqrstuvwxy"]
