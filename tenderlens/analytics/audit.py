bid_audit_list: stop reshuffling all offers per screen

Symptom: bid_audit_list shuffled 607 MB for 44 MB of vendor records.
Evidence: Five stages each grouped all records by bid and vendor (34 to 40 MB apiece), and the ring, favoured-winner and burst screens shuffled every offer or bid to keep a few (53 MB).
Fix: The screens share one stored grouping and shuffle only the rows and columns they use; a bitmap of at most 131,072 words at any data size filters rows ahead of the exact joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1570 -> 1303 s, shuffle 6.48 -> 4.07 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.82 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 6270 -> 4826 s, shuffle 42.28 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 9.13 -> 4.96 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1424 -> 1388 s, shuffle 6.47 -> 4.05 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 0.82 GB, longest task 9 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,34 +8,34 @@ from pyspark.sql import functions as F
 from tenderlens.analytics import awards, collusion, prices
 from tenderlens.functions.prices import payable
 from tenderlens.functions.text import is_rejected, or_empty, without_white_space
-from tenderlens.operators.bids import BUYER_KEY, bids, entries
+from tenderlens.operators.bids import BUYER_KEY, bids
 from tenderlens.operators.cleaning import identified, normalise
-from tenderlens.scale.groups import hot_keys, lookup
+from tenderlens.scale.groups import hash_sieve, hot_keys, lookup
 from tenderlens.scale.parallel import side_by_side
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.schemas import FIRST_RANK
 from tenderlens.workspace import materialize
 
+_AWARD = (*BUYER_KEY, "winner_name")
+
 
 def audit_list(records: DataFrame) -> DataFrame:
     """Every bid with a red flag, placed within its ministry by its flags and then its price."""
-    award = [*BUYER_KEY, "winner_name"]
-    ministry = or_empty("ministry").alias("ministry")
-    tenders = materialize(
-        bids(records).select("bid_id", ministry, "named_vendors", "winner_price", *award)
-    )
+    # Grouping by bid and vendor shuffles nearly every record, so the screens share one result.
+    entered = materialize(prices.quoted_entries(records))
+    tenders = materialize(_tenders(records, entered))
     screens = {
         "single_bidder": lambda: tenders.where("named_vendors = 1"),
         "passed_over": lambda: prices.passed_over(records).where("NOT was_rejected"),
-        "identical_quotes": lambda: prices.quote_spread(records).where("identical_quotes > 0"),
+        "identical_quotes": lambda: prices.quote_spread(records, entered=entered).where(
+            "identical_quotes > 0"
+        ),
         "overpriced": lambda: prices.unit_price_outliers(records).where(
             "is_outlier AND unit_price > median_unit_price"
         ),
-        "favoured_winner": lambda: lookup(
-            tenders, awards.favoured_winners(records), award, "left_semi", hot_keys(tenders, award)
-        ),
+        "favoured_winner": lambda: _favoured_bids(records, tenders),
         "split_purchase": lambda: awards.bids_in_bursts(records),
-        "ring": lambda: _ring_bids(records),
+        "ring": lambda: _ring_bids(records, entered),
     }
     found = side_by_side(records.sparkSession, *screens.values())
     marks = [rows.select("bid_id", F.lit(flag).alias("flag")) for flag, rows in zip(screens, found)]
@@ -44,7 +44,7 @@ def audit_list(records: DataFrame) -> DataFrame:
         reduce(lambda rows, more: rows.union(more), marks)
         .groupBy("bid_id")
         .agg(F.array_compact(raised).alias("flags"))
-        .join(tenders, "bid_id")
+        .join(tenders.select("bid_id", "ministry", "winner_price"), "bid_id")
     )
     priority = F.struct(-F.size("flags"), F.isnull("winner_price"), -F.col("winner_price"))
     ordered = OrderedGroups.of(
@@ -94,7 +94,25 @@ def missing_winners(records: DataFrame) -> DataFrame:
     )
 
 
-def _ring_bids(records: DataFrame) -> DataFrame:
-    members = collusion.rings(records).select("vendor_name", "ring_name")
-    present = lookup(entries(records), members, ["vendor_name"]).groupBy("bid_id", "ring_name")
-    return present.count().where("count >= 2")
+def _tenders(records: DataFrame, entered: DataFrame) -> DataFrame:
+    """Each bid's ministry and award, with its ``named_vendors`` counted from the entries."""
+    named = entered.groupBy("bid_id").agg(F.count("*").alias("named_vendors"))
+    return (
+        bids(records)
+        .select("bid_id", or_empty("ministry").alias("ministry"), "winner_price", *_AWARD)
+        .join(named, "bid_id", "left")
+        .fillna({"named_vendors": 0})
+    )
+
+
+def _favoured_bids(records: DataFrame, tenders: DataFrame) -> DataFrame:
+    favoured = materialize(awards.favoured_winners(records, tenders=tenders).select(*_AWARD))
+    likely = hash_sieve(tenders, favoured, _AWARD)
+    return lookup(likely, favoured, _AWARD, "left_semi", hot_keys(likely, _AWARD))
+
+
+def _ring_bids(records: DataFrame, entered: DataFrame) -> DataFrame:
+    rings = collusion.rings(records, entered=entered)
+    members = materialize(rings.select("vendor_name", "ring_name"))
+    present = lookup(hash_sieve(entered, members, ["vendor_name"]), members, ["vendor_name"])
+    return present.groupBy("bid_id", "ring_name").count().where("count >= 2")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tenderlens.functions.prices import payable_total
 from tenderlens.functions.text import is_filled
 from tenderlens.operators.bids import BUYER_KEY, bids, has_buyer
-from tenderlens.scale.groups import hot_keys, lookup
+from tenderlens.scale.groups import hash_sieve, hot_keys, lookup
 from tenderlens.scale.sequences import OrderedGroups
 from tenderlens.workspace import materialize
 
@@ -18,11 +18,20 @@ _AWARD_ORDER = ("award_time", "bid_id")
 _SERIES = (*BUYER_KEY, "item_category")
 
 
-def favoured_winners(records: DataFrame, min_wins: int = 3, min_share: float = 0.25) -> DataFrame:
-    """The vendors that take a large share of an office's awards, and how they fare elsewhere."""
+def favoured_winners(
+    records: DataFrame,
+    min_wins: int = 3,
+    min_share: float = 0.25,
+    *,
+    tenders: DataFrame | None = None,
+) -> DataFrame:
+    """The vendors that take a large share of an office's awards, and how they fare elsewhere.
+
+    A caller that has stored the records' ``bids`` passes them as ``tenders``.
+    """
+    tenders = bids(records) if tenders is None else tenders
     wins = materialize(
-        bids(records)
-        .where(has_buyer() & F.col("winner_name").isNotNull())
+        tenders.where(has_buyer() & F.col("winner_name").isNotNull())
         .groupBy(*BUYER_KEY, "winner_name")
         .agg(
             F.count("*").alias("wins"),
@@ -64,7 +73,7 @@ def purchase_bursts(
     Such a burst may be one purchase that was cut up to stay below an approval limit.
     """
     return (
-        _numbered_bursts(records, max_gap)
+        _numbered_bursts(records, max_gap, "winner_price")
         .groupBy(*_SERIES, "burst")
         .agg(*_span("bids"), payable_total(F.col("winner_price")).alias("awarded_value"))
         .where(F.col("bids") >= min_bids)
@@ -76,14 +85,15 @@ def bids_in_bursts(
     records: DataFrame, max_gap: timedelta = BURST_GAP, min_bids: int = 3
 ) -> DataFrame:
     """The ``bid_id`` of every bid in one of the ``purchase_bursts``."""
-    numbered, burst = materialize(_numbered_bursts(records, max_gap)), [*_SERIES, "burst"]
-    long_enough = numbered.groupBy(*burst).count().where(F.col("count") >= min_bids)
-    hot = hot_keys(numbered, burst)
-    return lookup(numbered, long_enough, burst, "left_semi", hot).select("bid_id")
+    burst = [*_SERIES, "burst"]
+    numbered = materialize(_numbered_bursts(records, max_gap).select("bid_id", *burst))
+    long_enough = materialize(numbered.groupBy(*burst).count().where(F.col("count") >= min_bids))
+    likely, hot = hash_sieve(numbered, long_enough, burst), hot_keys(long_enough, burst, "count")
+    return lookup(likely, long_enough, burst, "left_semi", hot).select("bid_id")
 
 
-def _numbered_bursts(records: DataFrame, max_gap: timedelta) -> DataFrame:
-    purchases = _dated_bids(records, "item_category", "winner_price")
+def _numbered_bursts(records: DataFrame, max_gap: timedelta, *columns: str) -> DataFrame:
+    purchases = _dated_bids(records, "item_category", *columns)
     ordered = OrderedGroups.of(purchases.where(is_filled("item_category")), _SERIES, _AWARD_ORDER)
     return ordered.with_run_number(
         "burst", F.col("award_time"), lambda previous, time: time - previous > F.lit(max_gap)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.operators.bids import BUYER_KEY, bids, entries, has_buyer, named_offers
 from tenderlens.scale.components import connected_components
-from tenderlens.scale.groups import lookup, tiled_join
+from tenderlens.scale.groups import hash_sieve, lookup, tiled_join
 from tenderlens.scale.overlap import overlapping_sets
 from tenderlens.workspace import materialize
 
@@ -43,20 +43,25 @@ def cobidding_pairs(records: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def rings(
-    records: DataFrame, min_shared: int = 3, min_overlap: Fraction = Fraction(2, 5)
+    records: DataFrame,
+    min_shared: int = 3,
+    min_overlap: Fraction = Fraction(2, 5),
+    *,
+    entered: DataFrame | None = None,
 ) -> DataFrame:
     """Groups of vendors that are chained together by ties, each named after its smallest name.
 
     Two vendors are tied if they share ``min_shared`` bids, and ``min_overlap`` of the bids that
     either entered. ``ring_bids`` counts the bids in which at least two members took part.
+    A caller that has stored the records' ``entries`` passes them as ``entered``.
     """
-    attendance = _attendance(records)
+    attendance = _attendance(records, entered)
     ties = materialize(overlapping_sets(attendance, min_shared, min_overlap))
     members = connected_components(ties, "owner_a", "owner_b").toDF("owner", "ring_name")
     partners = ties.select(F.explode(F.array("owner_a", "owner_b")).alias("owner"))
     partners = partners.groupBy("owner").agg(F.count("*").alias("tied_vendors"))
     figures = (
-        lookup(attendance, members, ["owner"])
+        lookup(hash_sieve(attendance, members, ["owner"]), members, ["owner"])
         .groupBy("ring_name", "element")
         .count()
         .groupBy("ring_name")
@@ -139,6 +144,8 @@ def _in_place(placed: DataFrame, role: str, *columns: str) -> DataFrame:
     return placed.where(holds_place).select("bid_id", F.col("vendor_name").alias(role), *columns)
 
 
-def _attendance(records: DataFrame) -> DataFrame:
+def _attendance(records: DataFrame, entered: DataFrame | None = None) -> DataFrame:
     """Each vendor as the ``owner`` of the set of bids it entered."""
-    return materialize(entries(records).select("vendor_name", "bid_id").toDF("owner", "element"))
+    if entered is None:
+        entered = materialize(entries(records).select("vendor_name", "bid_id"))
+    return entered.select("vendor_name", "bid_id").toDF("owner", "element")

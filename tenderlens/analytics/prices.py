@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tenderlens.functions.prices import is_finite, payable, unit_count
 from tenderlens.functions.text import is_filled, is_rejected, or_empty
-from tenderlens.operators.bids import bids, named_offers, price_gap
+from tenderlens.operators.bids import bids, entries, price_gap
 from tenderlens.operators.columns import with_computed
 from tenderlens.operators.flags import is_dearer
 from tenderlens.scale.groups import hot_keys, lookup
@@ -50,19 +50,22 @@ def award_register(records: DataFrame) -> DataFrame:
     )
 
 
-def quote_spread(records: DataFrame, min_quotes: int = 3) -> DataFrame:
+def quoted_entries(records: DataFrame) -> DataFrame:
+    """One row per bid and named vendor, with its lowest payable price, if any, as ``quote``."""
+    quote = F.min(payable(F.col("vendor_price")))
+    return entries(records, quote=quote).select("bid_id", "vendor_name", "quote")
+
+
+def quote_spread(
+    records: DataFrame, min_quotes: int = 3, *, entered: DataFrame | None = None
+) -> DataFrame:
     """How close the vendors' quotes lie in each bid; agreed prices lie unusually close.
 
     A vendor's quote is its lowest payable price. ``variation`` is the coefficient of variation,
     and ``identical_quotes`` counts the vendors whose quote some other vendor gave too.
+    A caller that has stored the records' ``quoted_entries`` passes them as ``entered``.
     """
-    quotes = materialize(
-        named_offers(records)
-        .groupBy("bid_id", "vendor_name")
-        .agg(F.min(payable(F.col("vendor_price"))).alias("quote"))
-        .where(F.col("quote").isNotNull())
-        .drop("vendor_name")
-    )
+    quotes = materialize(_quotes(quoted_entries(records))) if entered is None else _quotes(entered)
     variation = F.when(F.min("quote") < F.max("quote"), F.stddev_samp("quote") / F.avg("quote"))
     spreads = quotes.groupBy("bid_id").agg(
         F.count("*").alias("quotes"),
@@ -140,6 +143,10 @@ def last_purchases(records: DataFrame) -> DataFrame:
     )
 
 
+def _quotes(entered: DataFrame) -> DataFrame:
+    return entered.where(F.col("quote").isNotNull()).select("bid_id", "quote")
+
+
 def _purchases(records: DataFrame, *columns: str) -> DataFrame:
     """The bids with a category and a known ``unit_price``."""
     unit_price = payable(F.col("winner_price")) / unit_count(F.col("quantity"))

@@ -70,8 +70,11 @@ def named_offers(records: DataFrame) -> DataFrame:
     return normalise(named, only=("vendor_name", "vendor_price"))
 
 
-def entries(records: DataFrame) -> DataFrame:
-    """One row per bid and named vendor: whether any of its rows came first, second or failed."""
+def entries(records: DataFrame, **more: Column) -> DataFrame:
+    """One row per bid and named vendor: whether any of its rows came first, second or failed.
+
+    ``more`` adds aggregates over those rows, as in ``bids``.
+    """
     rank = F.col("vendor_rank")
     return (
         named_offers(records)
@@ -80,5 +83,6 @@ def entries(records: DataFrame) -> DataFrame:
             F.bool_or(rank.eqNullSafe(FIRST_RANK)).alias("is_first"),
             F.bool_or(rank.eqNullSafe(SECOND_RANK)).alias("is_second"),
             F.bool_or(is_rejected("status_flag")).alias("is_rejected"),
+            *[figure.alias(name) for name, figure in more.items()],
         )
     )

@@ -21,6 +21,9 @@ MAX_TILES = 1024
 # A sieve broadcasts at most this many words of 64 bits.
 SIEVE_WORDS = 1 << 22
 
+# A sieve of hashes has at most this many bits, or 131,072 words, at any data size.
+HASH_SIEVE_BITS = 1 << 23
+
 # Grouping keys with the aggregates to compute for them, by name.
 _Level = tuple[list[str], Mapping[str, Column]]
 
@@ -140,6 +143,15 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
+def hash_sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``sieve``, for any ``keys`` that have the same types on both sides. Null matches null.
+
+    Use it before a join that keeps few rows. Store ``wanted`` first, as that join reads it again.
+    """
+    bit = F.pmod(F.xxhash64(*keys), F.lit(HASH_SIEVE_BITS))
+    return sieve(rows.withColumn("_bit", bit), wanted.withColumn("_bit", bit), "_bit").drop("_bit")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], size: str, right_id: str
 ) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
+from tenderlens.analytics.audit import audit_list
 from tenderlens.operators.bids import bids
-from tenderlens.scale import overlap
-from tests.support import frame, rows_of, table
+from tenderlens.scale import groups, overlap
+from tenderlens.sources.tables import read_records
+from tests.support import frame, rows_of, table, write_tables
 
 
 def test_the_fields_of_a_bid_are_not_shuffled_once_per_vendor(spark, capsys):
@@ -24,3 +28,53 @@ def test_candidate_pairs_carry_no_names(spark, monkeypatch):
     pairs = overlap.overlapping_sets(frame(spark, "owner string, element string", rows), 2)
     assert rows_of(pairs) == [("A", "Z", 4, 3, 2, 2 / 5), ("M", "Z", 2, 3, 2, 2 / 3)]
     assert "string" not in paired[0].schema.simpleString()
+
+
+def test_the_screens_group_the_records_by_vendor_only_once(spark, tmp_path, monkeypatch, capsys):
+    offers = [{"bid_id": bid, "vendor_name": name} for bid in "ABC" for name in "XY"]
+    records = read_records(spark, write_tables(tmp_path, offer_records=offers))
+    store = type(records).checkpoint
+    monkeypatch.setattr(type(records), "checkpoint", lambda rows: rows.explain() or store(rows))
+    audit_list(records).explain()
+    plans = capsys.readouterr().out
+    assert len(re.findall(r"hashpartitioning\(bid_id#\d+, vendor_name#", plans)) == 1
+
+
+@pytest.mark.parametrize("session", ["spark", "skew_spark"])
+def test_null_and_repeated_records_are_flagged_like_any_other(request, session):
+    office = {
+        "organisation": "Port", "office": "North", "item_category": "Tar", "winner_name": "x",
+        "award_date": "01-01-2025 9:00 AM", "ministry": "M",
+    }
+    offers = [{"bid_id": bid, "vendor_name": name, **office} for bid in "123" for name in "xy"]
+    offers += [
+        {"bid_id": bid, "vendor_name": name, "vendor_price": price}
+        for bid, quotes in {
+            None: [("x", "5")],
+            "": [("y", "5")],
+            "nameless": [(None, "5"), ("nan", "5"), (" ", "5")],
+            "spellings": [("a", "5"), (" A ", "5"), (None, "5")],
+            "unpriced": [("b", "5"), ("c", "5"), ("d", None), ("e", "0")],
+            "tied": [("f", "9"), ("f", "5"), ("g", "5"), ("h", "7")],
+        }.items()
+        for name, price in quotes
+    ]
+    records = table(request.getfixturevalue(session), "offer_records", offers)
+    rigged = "favoured_winner; split_purchase; ring"
+    assert rows_of(audit_list(records.union(records))) == [
+        *[(str(place), "M", place, 3, rigged, None) for place in (1, 2, 3)],
+        ("spellings", "", 1, 1, "single_bidder", None),
+        ("tied", "", 2, 1, "identical_quotes", None),
+    ]
+
+
+def test_no_records_give_an_empty_list(spark, empty_dir):
+    assert audit_list(read_records(spark, empty_dir)).isEmpty()
+
+
+def test_a_hash_sieve_keeps_every_wanted_row_however_full_it_is(spark, monkeypatch):
+    keys = [(None, None), (None, 1), ("", 1), ("a", 1), ("a", 1), ("a", 2), ("b", None)]
+    rows, wanted = (frame(spark, "name string, run long", it) for it in (keys, keys[:5]))
+    assert rows_of(groups.hash_sieve(rows, wanted, rows.columns)) == keys[:5]
+    monkeypatch.setattr(groups, "HASH_SIEVE_BITS", 1)
+    assert rows_of(groups.hash_sieve(rows, wanted, rows.columns)) == keys
