@@ -36,7 +36,8 @@ class DatabaseTables(NamedTuple):
         def keyed(rows: DataFrame, key: str) -> DataFrame:
             return rows.distinct().select(F.monotonically_increasing_id().alias(key), "*")
 
-        dataset = materialize(_with_version_key(dataset.select("record_id", *DATASET_FIELDS)))
+        dataset = dataset.select("record_id", *DATASET_FIELDS).drop("normalized_vendor_name")
+        dataset = materialize(_with_version_key(dataset))
         names = dataset.select(F.explode(F.array("vendor_name", "winner_name"))).toDF("vendor_name")
         vendors = write_table(keyed(names.dropna(), "vendor_key"), folder, "vendors")
         buyers = write_table(keyed(dataset.select(*BUYER_FIELDS), "buyer_key"), folder, "buyers")
@@ -44,7 +45,7 @@ class DatabaseTables(NamedTuple):
         versions = materialize(firsts.select("bid_version_key", *_VERSION_FIELDS))
 
         offers = _follow(dataset.drop(*_VERSION_FIELDS), (vendors, ["vendor_name"]))
-        offers = offers.drop("vendor_name", "normalized_vendor_name")
+        offers = offers.drop("vendor_name")
         linked = _follow(versions, (buyers, BUYER_FIELDS), (_winners(vendors), ["winner_name"]))
         return cls(
             buyers,
@@ -92,10 +93,9 @@ def _record_key() -> Column:
 
 def _with_version_key(dataset: DataFrame) -> DataFrame:
     """Key each bid version by its first record. Rows that lie together by bid are not shuffled."""
-    versioned = dataset.withColumn("_version", F.struct(*_VERSION_FIELDS))
-    bids = Groups(versioned, "bid_id", hot_keys(dataset, ["bid_id"]))
-    first = {"bid_version_key": F.min(_record_key())}
-    return bids.with_aggregates({}, "_version", first).drop("_version")
+    bids = Groups(dataset, "bid_id", hot_keys(dataset, ["bid_id"]))
+    details = [name for name in _VERSION_FIELDS if name != "bid_id"]
+    return bids.with_aggregates({}, details, {"bid_version_key": F.min(_record_key())})
 
 
 def _winners(vendors: DataFrame) -> DataFrame:

@@ -2,9 +2,13 @@
 
 import re
 
+import pytest
+
 from tenderlens.operators.cleaning import clean
+from tenderlens.schemas import DATASET_FIELDS
+from tenderlens.sources import database
 from tenderlens.sources.database import DatabaseTables
-from tests.support import rows_of, settings, table
+from tests.support import assert_same_rows, rows_of, settings, table
 
 QUANTITIES = ("1", None, "", "1", None)
 RECORDS = [{"bid_id": "A", "num_bidders": 5, "quantity": it} for it in QUANTITIES]
@@ -28,3 +32,45 @@ def test_versions_of_a_hot_bid_are_keyed_by_their_first_record(skew_spark, tmp_p
         (4, 1, "1"),
         (5, 2, None),
     ]
+
+
+def test_keying_versions_adds_one_sort_and_copies_no_column(spark, tmp_path, monkeypatch, capsys):
+    stored, store = [], database.materialize
+    monkeypatch.setattr(database, "materialize", lambda rows: stored.append(rows) or store(rows))
+    DatabaseTables.write(clean(table(spark, "offer_records", RECORDS)), str(tmp_path))
+    stored[0].select("*").explain("formatted")
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"^\(\d+\) Sort", plan, re.MULTILINE)) == 2
+    assert "struct(" not in plan and "normalized_vendor_name" not in plan
+
+
+@pytest.mark.parametrize("session", ["spark", "skew_spark"])
+def test_versions_tell_null_from_empty_and_repeated_ids_are_refused(request, session, tmp_path):
+    records = [
+        {"bid_id": "A", "office": "x"},
+        {"bid_id": "A", "state": "x"},
+        {"bid_id": "A", "state": "x", "office": ""},
+        {"bid_id": "A", "bid_value": "0", "winner_price": "inf"},
+        {"bid_id": "A", "bid_value": "-0", "winner_price": "Infinity"},
+        {"bid_id": "A", "winner_price": "inf"},
+        {"bid_id": "A", "bid_value": "0", "winner_price": "inf", "record_id": 5},
+        {"bid_id": "B"},
+        {"bid_id": ""},
+        {"bid_id": None},
+    ]
+    records = [{"num_bidders": 1, **it} for it in records]
+    dataset = clean(table(request.getfixturevalue(session), "offer_records", records))
+    tables = DatabaseTables.write(dataset, str(tmp_path))
+    joined = tables.joined()
+    assert rows_of(joined, "record_id", "bid_version_key") == [
+        (1, 1), (2, 2), (3, 3), (4, 4), (5, 4), (5, 4), (6, 6), (8, 8),
+    ]
+    assert_same_rows(rows_of(joined, *DATASET_FIELDS), rows_of(dataset, *DATASET_FIELDS))
+    with pytest.raises(ValueError, match="offers has 2 rows for the key 5"):
+        tables.validate()
+
+
+def test_no_records_give_empty_tables(spark, tmp_path):
+    tables = DatabaseTables.write(clean(table(spark, "offer_records", [])), str(tmp_path))
+    tables.validate()
+    assert all(rows.isEmpty() for rows in (*tables, tables.joined()))
